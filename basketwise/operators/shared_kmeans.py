@@ -1,0 +1,176 @@
+"""Many k-means fits in shared passes over one table of vectors.
+
+MLlib fits one model per call, and only from centres of its own choosing. Here every iteration is one Spark job
+that advances all unfinished models from given centres: a sweep over 195 cluster counts, or a fit inside each of
+21 clusters, takes no more passes than a single fit. Tasks return sums per centre, never vectors.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from functools import partial
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from basketwise.functions.geometry import cluster_totals, nearest_center, silhouettes
+from basketwise.functions.hashing import bucket
+from basketwise.functions.matrices import squared_norms, to_lists, to_matrix, unit_rows
+from basketwise.models import ClusterSettings
+from basketwise.operators.ordering import top_per_group
+from basketwise.session import run_together, task_count
+from basketwise.sources.scratch import checkpoint
+
+# Centres go to every task. Their number is a setting and not a property of the data; this is its upper limit.
+MAX_CENTER_BYTES = 256 * 2**20
+LEAST_TASK_ROWS, MOST_TASK_ROWS = 100, 1_000_000
+SEEDING_POOL = 1000
+SUMS_PER_TASK, SUMS_COLLECTED = 64, 8
+SUMS_SCHEMA = "model int, part int, sums array<double>"
+
+
+@dataclass(frozen=True)
+class Fit:
+    """Centres for one group of vectors, and the size, cost and mean of the vectors nearest to each."""
+
+    group: int
+    centers: np.ndarray
+    sizes: np.ndarray
+    costs: np.ndarray
+    means: np.ndarray
+
+    @property
+    def variances(self) -> np.ndarray:
+        """Each cluster's mean squared distance to its own mean."""
+        return np.maximum(self.costs / np.maximum(self.sizes, 1) - squared_norms(self.means - self.centers), 0.0)
+
+
+class VectorPasses:
+    """Rows of ``id, group, vector``, laid out once for many passes. Use it in a ``with`` block.
+
+    With ``lanes``, the rows are copied into groups 0 .. ``lanes`` - 1 with tasks of their own, so that many
+    models on few vectors can be divided by model. With ``unit``, vectors count by direction only.
+    """
+
+    def __init__(self, points: DataFrame, n_rows: int, *, lanes: int = 1, unit: bool = False):
+        self.spark, self.unit = points.sparkSession, unit
+        n_tasks = task_count(self.spark, n_rows * lanes, least_rows=LEAST_TASK_ROWS, most_rows=MOST_TASK_ROWS)
+        self.n_parts = ceil(n_tasks / lanes)
+        points = points.withColumn("part", bucket(self.n_parts, "id"))
+        if lanes > 1:
+            points = points.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+        task = F.col("part") + F.col("group") * self.n_parts if lanes > 1 else F.col("part")
+        self.points = checkpoint(points.repartitionById(self.n_parts * lanes, task).select("part", "group", "vector"))
+
+    def __enter__(self) -> "VectorPasses":
+        self.points.persist()
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.points.unpersist()
+
+    def fit(self, starts: Sequence[tuple[int, np.ndarray]], max_iterations: int) -> list[Fit]:
+        """Run Lloyd's iterations from each ``(group, centres)``. A centre without members stays where it is."""
+        fits: dict[int, Fit] = {}
+        moving = dict(enumerate(starts))
+        for _ in range(max_iterations + 1):
+            if not moving:
+                break
+            totals = self._sum(cluster_totals, list(moving.values()))
+            for (model, (group, centers)), total in zip(moving.items(), totals, strict=True):
+                total = total.reshape(len(centers), -1)
+                means = np.divide(total[:, 2:], total[:, :1], out=centers.copy(), where=total[:, :1] > 0)
+                fits[model] = Fit(group, centers, total[:, 0].astype(np.int64), total[:, 1], means)
+            moving = {
+                model: (group, fits[model].means)
+                for model, (group, centers) in moving.items()
+                if not np.array_equal(fits[model].means, centers)
+            }
+        return list(fits.values())
+
+    def mean_silhouettes(self, fits: Sequence[Fit]) -> list[float]:
+        """The mean silhouette of every fit, in one pass."""
+        totals = self._sum(_silhouette_total, [(f.group, f.centers, f.sizes, f.means, f.variances) for f in fits])
+        return [float(total[0] / fit.sizes.sum()) for fit, total in zip(fits, totals, strict=True)]
+
+    def _sum(self, measure: Callable, models: list[tuple]) -> list[np.ndarray]:
+        """For each ``(group, centres, ...)``, the sum of ``measure(vectors, centres, ...)`` over the group."""
+        if sum(model[1].nbytes for model in models) > MAX_CENTER_BYTES:
+            raise ValueError("too many centres for one pass; fit fewer models at a time")
+        shared, unit = self.spark.sparkContext.broadcast(models), self.unit
+
+        def measure_task(batches):
+            sums = {}
+            for batch in batches:
+                part, groups, points = batch["part"][0].as_py(), np.asarray(batch["group"]), to_matrix(batch["vector"])
+                points = unit_rows(points) if unit else points
+                members = {group: points[groups == group] for group in np.unique(groups).tolist()}
+                for model, (group, *arguments) in enumerate(shared.value):
+                    if group in members:
+                        sums[model] = sums.get(model, 0) + measure(members[group], *arguments)
+            for model, total in sums.items():
+                yield _sums_row(model, part, total)
+
+        parts, n_parts = self.points.mapInArrow(measure_task, SUMS_SCHEMA), self.n_parts
+        while n_parts > SUMS_COLLECTED:
+            teams = parts.withColumn("team", F.floor(F.col("part") / SUMS_PER_TASK)).groupBy("model", "team")
+            parts, n_parts = teams.applyInArrow(_add_team, SUMS_SCHEMA), ceil(n_parts / SUMS_PER_TASK)
+        rows = parts.toArrow().sort_by("part")
+        shared.destroy()
+
+        totals = [0] * len(models)
+        for model, sums in zip(rows["model"].to_pylist(), rows["sums"], strict=True):
+            totals[model] = totals[model] + np.asarray(sums.values)
+        return totals
+
+
+def fit_groups(points: DataFrame, settings: ClusterSettings) -> list[Fit]:
+    """Fit one model to each group of a table of ``id, group, vector``."""
+    steps = [partial(seed_centers, points, settings.n_clusters, settings.seed), lambda: VectorPasses(points, points.count())]
+    seeds, passes = run_together(points.sparkSession, steps)
+    with passes:
+        return passes.fit(list(seeds.items()), settings.max_iterations)
+
+
+def seed_centers(points: DataFrame, n_centers: int, seed: int) -> dict[int, np.ndarray]:
+    """Starting centres for each ``group``: ``n_centers`` distinct vectors, or all if there are fewer.
+
+    They are picked by k-means++ from a random pool, so every prefix of them is a good start too.
+    """
+    distinct = points.select("group", "vector").distinct()
+    pool = top_per_group(distinct, ["group"], [F.xxhash64(F.lit(seed), "vector")], max(SEEDING_POOL, n_centers))
+
+    def pick(rows: pa.Table) -> pa.Table:
+        chosen = _spread_out(to_matrix(rows.sort_by("rank")["vector"]), n_centers, np.random.default_rng(seed))
+        return pa.table({"group": rows["group"][:1], "n": [len(chosen)], "centers": to_lists(chosen[None])})
+
+    pool = pool.withColumn("group", F.col("group").cast("bigint"))
+    seeds = pool.groupBy("group").applyInArrow(pick, "group bigint, n bigint, centers array<double>")
+    return {group: np.reshape(centers, (n, -1)) for group, n, centers in sorted(seeds.collect())}
+
+
+def _spread_out(pool: np.ndarray, n_centers: int, random: np.random.Generator, tries: int = 5) -> np.ndarray:
+    """Greedy k-means++: draw a few vectors by their squared distance to the chosen ones, and keep the best."""
+    chosen, distances = [0], squared_norms(pool - pool[0])
+    while len(chosen) < n_centers and distances.sum() > 0:
+        drawn = random.choice(len(pool), tries, p=distances / distances.sum())
+        outcomes = {index: np.minimum(distances, squared_norms(pool - pool[index])) for index in drawn}
+        index, distances = min(outcomes.items(), key=lambda outcome: outcome[1].sum())
+        chosen.append(index)
+    return pool[chosen]
+
+
+def _silhouette_total(points: np.ndarray, centers: np.ndarray, *clusters: np.ndarray) -> np.ndarray:
+    return silhouettes(points, nearest_center(points, centers)[0], *clusters).sum(keepdims=True)
+
+
+def _sums_row(model: int, part: int, total: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"model": np.int32([model]), "part": np.int32([part]), "sums": to_lists(total[None])})
+
+
+def _add_team(rows: pa.Table) -> pa.Table:
+    """Add in a fixed order, so that centres which have settled repeat to the last bit."""
+    total = to_matrix(rows.sort_by("part")["sums"]).sum(axis=0)
+    return pa.Table.from_batches([_sums_row(rows["model"][0].as_py(), rows["team"][0].as_py(), total)])

@@ -1,0 +1,59 @@
+"""A Parquet table that a stream keeps current at a cost that depends on the batch, not on the table."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from basketwise.sources.commits import GrowingTable, staged, versions
+from basketwise.sources.folders import Location
+
+# Batches are folded into the base once they are this many and a quarter of its size, or else very many.
+FEW_BATCHES, MANY_BATCHES = 16, 1024
+
+
+class MergedTable:
+    """Each batch adds its own partial rows under ``changes``, and reading combines them with ``merge``.
+
+    ``merge`` must give the same however the rows are grouped or ordered. From time to time its result is stored
+    under ``base``, sorted by ``order``, so that a reader opens few folders and can skip most files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        order: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame] | None = None,
+    ):
+        self.spark, self.order, self.merge = spark, order, merge
+        self.base = Location(spark, path) / "base"
+        self.changes = GrowingTable(spark, (Location(spark, path) / "changes").path, schema)
+
+    def add(self, rows: DataFrame, batch: int) -> None:
+        """Store a batch's rows, which must be merged among themselves. A batch that is stored already is skipped."""
+        self._fold_before(batch)
+        self.changes.append(rows, batch)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were ``before`` the latest batch."""
+        base, batches = self._parts(before)
+        rows = self.changes.read(batches)
+        if base:
+            rows = rows.union(self.spark.read.schema(rows.schema).parquet(base.path))
+        return self.merge(rows) if self.merge and len(batches) + bool(base) > 1 else rows
+
+    def _parts(self, before: int | None) -> tuple[Location | None, list[int]]:
+        folded = max(versions(self.spark, self.base.path), default=-1)
+        batches = [number for number in self.changes.commits() if number > folded and (before is None or number < before)]
+        return (self.base / f"version={folded}" if folded >= 0 else None), batches
+
+    def _fold_before(self, batch: int) -> None:
+        base, batches = self._parts(batch)
+        if len(batches) < FEW_BATCHES or len(batches) % FEW_BATCHES:
+            return
+        pending = sum(self.changes.commit_folder(number).size() for number in batches)
+        if base is None or 4 * pending >= base.size() or len(batches) >= MANY_BATCHES:
+            rows = self.read(batch).repartitionByRange(*self.order).sortWithinPartitions(*self.order)
+            with staged(self.base, f"version={batches[-1]}") as folder:
+                rows.write.mode("append").parquet(folder.path)
