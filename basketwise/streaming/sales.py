@@ -9,6 +9,7 @@ from basketwise.operators.exports import MISSING
 from basketwise.operators.interactions import PAIR, rated_lines, to_interactions
 from basketwise.operators.recommending import score
 from basketwise.sources.saved_models import load_factor_model
+from basketwise.sources.scratch import checkpoint
 from basketwise.streaming.merged_table import MergedTable
 from basketwise.streaming.running import CATCH_UP, StreamSettings, read_stream, run_stream
 
@@ -76,8 +77,14 @@ def stream_daily_profile(spark: SparkSession, *, sales: str, target: str, settin
             F.max("quantity").alias("max_quantity"),
         )
     )
-    run_stream(days, _profile_table(spark, target).add, target, settings, output_mode="update")
-    return read_daily_profile(spark, target)
+    table = _profile_table(spark, target)
+
+    def add(changed_days: DataFrame, batch: int) -> None:
+        # A replayed batch has to be computed even if its rows are stored already, or Spark's state would lack it.
+        table.add(checkpoint(changed_days), batch)
+
+    run_stream(days, add, target, settings, output_mode="update")
+    return table.read()
 
 
 def read_daily_profile(spark: SparkSession, path: str) -> DataFrame:
