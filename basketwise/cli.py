@@ -27,6 +27,7 @@ JOBS = (
     recommender.backtest_recommender,
     recommender.tune_recommender,
     embeddings.train_embeddings,
+    embeddings.backtest_embeddings,
     embeddings.build_related_products,
     embeddings.build_product_groups,
     clusters.choose_clusters,
@@ -73,32 +74,39 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--show", type=int, default=20, help="how many rows of the result to show")
     commands = parser.add_subparsers(required=True, metavar="command")
     for job in JOBS:
-        summary, _, details = inspect.getdoc(job).partition("\n")
-        explanations = dict(re.findall(r"^(\w+): (.+)$", details, re.MULTILINE))
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=summary)
-        command.set_defaults(job=job)
-        for parameter in _parameters(job):
-            if is_dataclass(parameter.annotation):
-                group = command.add_argument_group("settings", inspect.getdoc(parameter.annotation))
-                for field in fields(parameter.annotation):
-                    _add_option(group, field.name, field.type, field.default, "")
-            else:
-                _add_option(command, parameter.name, parameter.annotation, parameter.default, explanations[parameter.name])
+        summary = inspect.getdoc(job).splitlines()[0]
+        _add_options(commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=summary), job)
     return parser
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
-    return [parameter for parameter in inspect.signature(job).parameters.values() if parameter.kind is parameter.KEYWORD_ONLY]
+    parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]
 
 
-def _add_option(command, name: str, annotation: type, default: object, explanation: str) -> None:
-    if annotation is bool:
+def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
+    """One option per parameter; a parameter that holds settings gives one option per setting."""
+    command.set_defaults(job=job)
+    explanations = dict(re.findall(r"^(\w+): (.+)$", inspect.getdoc(job), re.MULTILINE))
+    for parameter in _parameters(job):
+        kind = parameter.annotation
+        if is_dataclass(kind):
+            group = command.add_argument_group("settings", inspect.getdoc(kind))
+            for field in fields(kind):
+                _add_option(group, field.name, field.type, field.default, "")
+        else:
+            _add_option(command, parameter.name, kind, parameter.default, explanations[parameter.name])
+
+
+def _add_option(command, name: str, kind: type, default: object, explanation: str) -> None:
+    if kind is bool:
         form = {"action": argparse.BooleanOptionalAction}
     else:
-        form = {"type": (get_args(annotation) or [annotation])[0], "nargs": "+" if get_origin(annotation) is Sequence else None}
+        form = {"type": (get_args(kind) or [kind])[0], "nargs": "+" if get_origin(kind) is Sequence else None}
     required = default is inspect.Parameter.empty
-    note = "" if required or default is None else f" (default: {default})"
-    command.add_argument(f"--{name.replace('_', '-')}", required=required, default=default, help=explanation + note, **form)
+    if not required and default is not None:
+        explanation += f" (default: {default})"
+    command.add_argument(f"--{name.replace('_', '-')}", required=required, default=default, help=explanation, **form)
 
 
 def _value(parameter: inspect.Parameter, options: dict) -> object:

@@ -1,54 +1,71 @@
 """What a task measures about its vectors and a set of cluster centres."""
 
+from functools import cached_property
+
 import numpy as np
 
 from basketwise.functions.matrices import row_slices, squared_norms
 
+# Relative to the squared lengths involved: how far a distance from a matrix product may be off,
+# and below which distance that error would show in its leading digits.
+ROUNDING, NEARLY_ZERO = 1e-12, 1e-3
+
+
+class Points:
+    """A batch of vectors, to be measured against one or many sets of centres."""
+
+    def __init__(self, matrix: np.ndarray):
+        self.matrix, self.squares = matrix, squared_norms(matrix)
+
+    def nearest(self, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The index of each point's nearest centre, ties to the lower, and the squared distance to it."""
+        labels, distances = np.empty(len(self.matrix), np.int64), np.empty(len(self.matrix))
+        scales = self.squares + squared_norms(centers).max()
+        for part, rough in self._excess_distances(centers):
+            best = rough.argmin(axis=1)
+            least = rough[np.arange(len(best)), best]
+            close = rough <= (least + ROUNDING * scales[part])[:, None]
+            if np.count_nonzero(close) > len(best):
+                rows, columns = np.nonzero(close)
+                rough[:] = np.inf
+                rough[rows, columns] = squared_norms(self.matrix[part][rows] - centers[columns])
+                best = rough.argmin(axis=1)
+            labels[part], distances[part] = best, least + self.squares[part]
+        small = np.flatnonzero(distances <= NEARLY_ZERO * self.squares)
+        distances[small] = squared_norms(self.matrix[small] - centers[labels[small]])
+        return labels, distances
+
+    def cluster_totals(self, centers: np.ndarray) -> np.ndarray:
+        """One row per centre: its number of points, their summed squared distance to it, and their sum."""
+        labels, distances = self.nearest(centers)
+        return np.array([np.bincount(labels, values, len(centers)) for values in (None, distances, *self._columns)]).T
+
+    def silhouettes(
+        self, labels: np.ndarray, sizes: np.ndarray, means: np.ndarray, variances: np.ndarray
+    ) -> np.ndarray:
+        """Each point's silhouette under squared Euclidean distance; at least two clusters must have points.
+
+        The mean squared distance to a cluster's members is the squared distance to their mean plus their
+        variance, so no two points are ever compared.
+        """
+        rivals = np.empty_like(labels)
+        for part, spread in self._excess_distances(means):
+            spread += np.where(sizes > 0, variances, np.inf)
+            spread[np.arange(len(spread)), labels[part]] = np.inf
+            rivals[part] = spread.argmin(axis=1)
+        inside, outside = (squared_norms(self.matrix - means[which]) + variances[which] for which in (labels, rivals))
+        inside *= sizes[labels] / np.maximum(sizes[labels] - 1, 1)
+        defined = (sizes[labels] > 1) & (inside != outside)
+        return np.divide(outside - inside, np.maximum(inside, outside), out=np.zeros(len(labels)), where=defined)
+
+    @cached_property
+    def _columns(self) -> list[np.ndarray]:
+        return list(self.matrix.T.copy())
 
-def nearest_center(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index of each point's nearest centre, ties to the lower, and the squared distance to it."""
-    offsets = squared_norms(centers) / 2
-    rounding = 1e-12 * (squared_norms(points) + offsets.max())
-    labels = np.empty(len(points), np.int64)
-    for part in row_slices(len(points), len(centers)):
-        rough = offsets - points[part] @ centers.T
-        best = rough.argmin(axis=1)
-        close = rough <= (rough[np.arange(len(best)), best] + rounding[part])[:, None]
-        # The matrix product can't tell near ties apart, so those are measured directly.
-        if np.count_nonzero(close) > len(best):
-            exact = np.full(rough.shape, np.inf)
-            for index, rows in enumerate(close.T):
-                exact[rows, index] = squared_norms(points[part][rows] - centers[index])
-            best = exact.argmin(axis=1)
-        labels[part] = best
-    return labels, squared_norms(points - centers[labels])
-
-
-def cluster_totals(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
-    """One row per centre: its number of points, their summed squared distance to it, and their sum."""
-    labels, distances = nearest_center(points, centers)
-    n_centers, width = centers.shape
-    cells = (labels[:, None] * width + np.arange(width)).ravel()
-    sums = np.bincount(cells, points.ravel(), n_centers * width).reshape(n_centers, width)
-    return np.column_stack([np.bincount(labels, minlength=n_centers), np.bincount(labels, distances, n_centers), sums])
-
-
-def silhouettes(
-    points: np.ndarray, labels: np.ndarray, sizes: np.ndarray, means: np.ndarray, variances: np.ndarray
-) -> np.ndarray:
-    """Each point's silhouette under squared Euclidean distance; at least two clusters must have points.
-
-    The mean squared distance to a cluster's members is the squared distance to their mean plus their
-    variance, so no two points are ever compared.
-    """
-    origin = np.average(means, axis=0, weights=sizes)
-    points, means = points - origin, means - origin
-    spread = squared_norms(points)[:, None] - 2 * points @ means.T
-    spread += np.where(sizes > 0, squared_norms(means) + variances, np.inf)
-
-    own, own_size = (np.arange(len(points)), labels), sizes[labels]
-    inside = np.maximum(spread[own], 0.0) * own_size / np.maximum(own_size - 1, 1)
-    spread[own] = np.inf
-    outside = np.maximum(spread.min(axis=1), 0.0)
-    defined = (own_size > 1) & (inside != outside)
-    return np.divide(outside - inside, np.maximum(inside, outside), out=np.zeros(len(points)), where=defined)
+    def _excess_distances(self, centers: np.ndarray):
+        """Slice by slice, the squared distances to all centres less the point's own squared length."""
+        doubled, squares = -2 * centers.T, squared_norms(centers)
+        for part in row_slices(len(self.matrix), len(centers)):
+            excess = self.matrix[part] @ doubled
+            excess += squares
+            yield part, excess

@@ -9,6 +9,16 @@ def uniform(seed: int, *keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / float(2**53)
 
 
+def fingerprint(*columns: Column | str) -> tuple[Column, Column]:
+    """The two halves of a 128-bit hash, which stands in for values that are slow to sort or compare."""
+    return F.xxhash64(F.lit(1), *columns), F.xxhash64(F.lit(2), *columns)
+
+
 def bucket(n_buckets: Column | int, *keys: Column | str) -> Column:
     """A whole number spread evenly over 0 .. ``n_buckets`` - 1."""
     return F.pmod(F.xxhash64(*keys), F.lit(n_buckets)).cast("int")
+
+
+def every_bucket(n_buckets: Column | int) -> Column:
+    """Generator: a copy of the row for each of 0 .. ``n_buckets`` - 1, to meet rows that ``bucket`` has spread."""
+    return F.explode(F.sequence(F.lit(0), F.lit(n_buckets).cast("int") - 1))

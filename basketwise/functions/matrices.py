@@ -5,8 +5,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-# Scores that a task holds at a time: 2 MB of doubles, which stays in the processor's cache.
-SCORES_PER_SLICE = 2**18
+# Scores that a task holds at a time: few enough to stay in the processor's cache.
+SCORES_PER_SLICE = 2**17
 
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -7,11 +7,10 @@ import numpy as np
 from basketwise.functions.matrices import row_slices, squared_norms, unit_rows
 
 COSINE_DECIMALS = 6
-# Screening lets through scores this far, relatively, below a list's last one; that covers all rounding.
-SLACK = 10.0**-COSINE_DECIMALS
-FIRST_TILE, WIDEST_TILE = 64, 2048
+FIRST_TILE, WIDEST_TILE = 64, 1024
 
-Block = list[tuple[np.ndarray, np.ndarray, float]]
+# Tiles of ids, vectors, their greatest length, and the vectors divided by that length in single precision.
+Block = list[tuple[np.ndarray, np.ndarray, float, np.ndarray]]
 
 
 class Matches(NamedTuple):
@@ -29,8 +28,13 @@ class Matches(NamedTuple):
         return _positions(np.bincount(self.rows)) + 1
 
 
+def slack(width: int) -> float:
+    """By how much of the two vectors' lengths a single-precision score may differ from the final, rounded one."""
+    return 10.0**-COSINE_DECIMALS + (width + 4) * float(np.finfo(np.float32).eps)
+
+
 def prepare_block(ids: np.ndarray, vectors: np.ndarray, cosine: bool) -> Block:
-    """Cut candidates into tiles of ``(ids, vectors, greatest length)``, longest vectors first."""
+    """Cut candidates into tiles, longest vectors first, with ascending ids inside a tile."""
     vectors = unit_rows(vectors) if cosine else vectors
     lengths = np.sqrt(squared_norms(vectors))
     order = np.argsort(-lengths)
@@ -38,7 +42,8 @@ def prepare_block(ids: np.ndarray, vectors: np.ndarray, cosine: bool) -> Block:
     while start < len(order):
         members = order[start : start + min(max(2 * start, FIRST_TILE), WIDEST_TILE)]
         members = members[np.argsort(ids[members])]
-        tiles.append((ids[members], vectors[members], lengths[members].max()))
+        longest = lengths[members].max()
+        tiles.append((ids[members], vectors[members], longest, np.float32(vectors[members] / (longest or 1.0))))
         start += len(members)
     return tiles
 
@@ -46,39 +51,43 @@ def prepare_block(ids: np.ndarray, vectors: np.ndarray, cosine: bool) -> Block:
 def best_matches(queries: np.ndarray, depths: np.ndarray, floors: np.ndarray, block: Block, cosine: bool) -> Matches:
     """Each query's ``depth`` best candidates by falling score, then rising id. Scores below a floor may be left out.
 
-    Floors rise as lists fill up, and a query stops once the remaining vectors are too short to reach its floor.
+    Pairs are screened in single precision, and only those that may enter a list get their final score. Floors rise
+    as lists fill up, and a query stops once the remaining vectors are too short to reach its floor.
     """
-    queries = unit_rows(queries) if cosine else queries
+    directions = unit_rows(queries)
+    queries, directions = directions if cosine else queries, np.float32(directions)
     lengths = np.sqrt(squared_norms(queries))
     floors = np.where(lengths > 0, floors, np.inf)
     kept, pending = _lowest_ids(np.flatnonzero(lengths == 0), depths, block), []
-    for ids, vectors, longest in block:
-        bars = floors - SLACK * lengths * longest
-        active = np.flatnonzero(lengths * longest >= bars)
+    for ids, vectors, longest, scaled in block:
+        reach = np.where(lengths * longest > 0, lengths * longest, 1.0)
+        bars = np.float32((floors / reach).clip(-2, 2) - slack(vectors.shape[1]))
+        active = np.flatnonzero(bars <= 1)
         for part in row_slices(len(active), len(ids)):
             rows = active[part]
-            row, column, scores = _screen(queries[rows], depths[rows], bars[rows], vectors, cosine)
+            passed = directions[rows] @ scaled.T >= bars[rows, None]
+            row, column, scores = _final_scores(passed, queries[rows], depths[rows], vectors, cosine)
             pending.append(Matches(rows[row], ids[column], scores))
-        if 2 * sum(len(found.rows) for found in pending) > len(kept.rows):
+        if sum(len(found.rows) for found in pending) > len(kept.rows):
             kept, pending = _merge([kept, *pending], depths), []
             last = kept.take(kept.ranks() == depths[kept.rows])
             floors[last.rows] = np.maximum(floors[last.rows], last.scores)
     return _merge([kept, *pending], depths) if pending else kept
 
 
-def _screen(queries: np.ndarray, depths: np.ndarray, bars: np.ndarray, vectors: np.ndarray, cosine: bool):
-    """Rows, columns and final scores of the pairs in one tile that may enter a list."""
-    rough = queries @ vectors.T
-    passed = rough >= bars[:, None]
+def _final_scores(passed: np.ndarray, queries: np.ndarray, depths: np.ndarray, vectors: np.ndarray, cosine: bool):
+    """Rows, columns and scores of the pairs in one tile that may enter a list."""
     if np.count_nonzero(passed) <= 4 * depths.sum():
         row, column = np.divmod(np.flatnonzero(passed), len(vectors))
-        return row, column, _half_up(rough[row, column]) if cosine else _ordered_dot(queries[row], vectors[column])
+        left, right = queries[row], vectors[column]
+        return row, column, _half_up(np.einsum("ij,ij->i", left, right)) if cosine else _ordered_dot(left, right)
 
     # Too many pass, because lists are still empty or scores tie: keep just each query's best of this tile.
-    scores = _half_up(rough) if cosine else _ordered_dot(queries[:, None, :], vectors[None, :, :])
+    scores = _half_up(queries @ vectors.T) if cosine else _ordered_dot(queries[:, None, :], vectors[None, :, :])
     last = np.sort(scores, axis=1)[np.arange(len(scores)), np.maximum(len(vectors) - depths, 0)][:, None]
     above, level = scores > last, scores == last
-    row, column = np.nonzero(above | (level & (level.cumsum(axis=1) <= (depths - above.sum(axis=1))[:, None])))
+    best = above | (level & (level.cumsum(axis=1) <= (depths - above.sum(axis=1))[:, None]))
+    row, column = np.nonzero(best & passed)
     return row, column, scores[row, column]
 
 
@@ -104,7 +113,10 @@ def _lowest_ids(rows: np.ndarray, depths: np.ndarray, block: Block) -> Matches:
 
 def _merge(parts: list[Matches], depths: np.ndarray) -> Matches:
     found = Matches(*(np.concatenate(column) for column in zip(*parts, strict=True)))
-    found = found.take(np.lexsort((found.ids, -found.scores, found.rows)))
+    # One integer per match sorts much faster than three columns.
+    by_score, by_id = (np.unique(values, return_inverse=True)[1] for values in (-found.scores, found.ids))
+    order = np.argsort(by_score * len(by_id) + by_id)
+    found = found.take(order[np.sort(found.rows[order] * len(order) + np.arange(len(order))) % max(len(order), 1)])
     return found.take(found.ranks() <= depths[found.rows])
 
 

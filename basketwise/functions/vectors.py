@@ -1,22 +1,15 @@
-"""Vector arithmetic on array columns.
-
-Expressions are spelled out element by element, because Spark compiles those but interprets lambdas.
-"""
+"""Vector arithmetic on array columns."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def dot(left: str, right: str, width: int) -> Column:
-    """The dot product of two array columns, added from the left in double precision."""
-    return F.expr(" + ".join(["0d", *(f"double({left}[{i}]) * {right}[{i}]" for i in range(width))]))
+    """The dot product of two array columns, added from the left in double precision.
 
-
-def weighted_sum(vector: str, weight: str, width: int) -> Column:
-    """Aggregate: the sum of weighted vectors, in double precision."""
-    return F.expr(f"array({', '.join(f'sum(double({vector}[{i}]) * {weight})' for i in range(width))})").cast(
-        "array<double>"
-    )
+    It is spelled out element by element, because Spark compiles that but interprets lambdas.
+    """
+    return F.expr(" + ".join(["0d", *(f"double({left}[{i}]) * {right}[{i}]" for i in range(width))]))
 
 
 def is_nonzero(vector: str) -> Column:

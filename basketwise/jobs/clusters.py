@@ -30,7 +30,9 @@ def fit_clusters(spark: SparkSession, *, vectors: str, model: str, settings: Clu
     return _fit_and_assign(load_vectors(spark, vectors), "vector", model, settings)
 
 
-def fit_segments(spark: SparkSession, *, recommender: str, model: str, settings: ClusterSettings = STANDARD) -> DataFrame:
+def fit_segments(
+    spark: SparkSession, *, recommender: str, model: str, settings: ClusterSettings = STANDARD
+) -> DataFrame:
     """Group customers with similar preferences, by their features in the recommender.
 
     recommender: the saved customer recommender
@@ -104,7 +106,8 @@ def list_clusters(
     assigned = clustering.assign_clusters(load_vectors(spark, vectors), load_centers(spark, model))
     if cluster is not None:
         assigned = assigned.where(F.col("cluster_id") == cluster)
-    return list_members(assigned, read_catalog(spark, catalog), length, by_name=by_name, catalogued_only=catalogued_only)
+    names = read_catalog(spark, catalog)
+    return list_members(assigned, names, length, by_name=by_name, catalogued_only=catalogued_only)
 
 
 def fit_two_levels(
@@ -127,10 +130,11 @@ def fit_two_levels(
     """
     products, names = load_vectors(spark, vectors), read_catalog(spark, catalog)
     centers = clustering.fit_centers(products, settings)
-    levels = clustering.split_one_cluster(products, centers, parent, replace(settings, n_clusters=subclusters), label_all)
+    second_level = replace(settings, n_clusters=subclusters)
+    levels = clustering.split_one_cluster(products, centers, parent, second_level, label_all)
     nested = levels.where(F.col("subcluster_id").isNotNull())
     listing = list_members(nested, names, LIST_LENGTH, group="subcluster_id", catalogued_only=True)
-    report(f"subgroups of cluster {parent}", listing.orderBy("subcluster_id", "position").limit(subclusters * LIST_LENGTH))
+    report(f"subgroups of cluster {parent}", listing.orderBy("subcluster_id", "position"))
     return with_names(levels, names).select("product_id", "name", "cluster_id", "subcluster_id")
 
 

@@ -12,19 +12,25 @@ from basketwise.operators.baskets import collect_baskets
 from basketwise.operators.catalog import with_names
 from basketwise.operators.embeddings import learn_vectors
 from basketwise.operators.serving import CHECKOUT_OFFERS
-from basketwise.operators.similarity import neighbours
+from basketwise.operators.similarity import neighbour_hit_rates, neighbours
 from basketwise.operators.splits import hold_out_customers, side_sizes
 from basketwise.session import run_together
 from basketwise.sources.catalog import read_catalog
 from basketwise.sources.commits import publish, versions
 from basketwise.sources.saved_models import confirm_saved, load_vectors, save_vectors
+from basketwise.sources.scratch import materialize
 from basketwise.sources.tables import read_sales
 
 STANDARD = EmbeddingSettings()
 
 
 def train_embeddings(
-    spark: SparkSession, *, sales: str, model: str, validation_baskets: str | None = None, settings: EmbeddingSettings = STANDARD
+    spark: SparkSession,
+    *,
+    sales: str,
+    model: str,
+    validation_baskets: str | None = None,
+    settings: EmbeddingSettings = STANDARD,
 ) -> DataFrame:
     """Learn product vectors from the baskets of nine tenths of the customers, save them and check the saved copy.
 
@@ -43,6 +49,32 @@ def train_embeddings(
     return saved
 
 
+def backtest_embeddings(
+    spark: SparkSession, *, sales: str, length: int = CHECKOUT_OFFERS, settings: EmbeddingSettings = STANDARD
+) -> DataFrame:
+    """Learn vectors from the training customers, and measure on each side how often a neighbour is in the basket.
+
+    sales: the stored sales
+    length: neighbours per product
+    """
+    sides = hold_out_customers(read_sales(spark, sales))
+    vectors = materialize(learn_vectors(sides.where(F.col("side") == "train"), settings))
+
+    def measure(side: str) -> DataFrame:
+        rates = neighbour_hit_rates(sides.where(F.col("side") == side), vectors, length)
+        n_trials, n_hits = F.zeroifnull(F.sum("n_baskets")), F.zeroifnull(F.sum("n_hits"))
+        return rates.agg(
+            F.lit(side).alias("side"),
+            F.count("*").alias("n_products"),
+            n_trials.alias("n_trials"),
+            n_hits.alias("n_hits"),
+            F.try_divide(n_hits, n_trials).alias("hit_rate"),
+        )
+
+    training, validation = run_together(spark, [partial(measure, "train"), partial(measure, "validation")])
+    return training.union(validation)
+
+
 def build_related_products(
     spark: SparkSession,
     *,

@@ -33,7 +33,12 @@ def split_lines(
 
 
 def split_customers(
-    spark: SparkSession, *, sales: str, target: str, share: float = splits.HOLDOUT_SHARE, seed: int = splits.CUSTOMER_SEED
+    spark: SparkSession,
+    *,
+    sales: str,
+    target: str,
+    share: float = splits.HOLDOUT_SHARE,
+    seed: int = splits.CUSTOMER_SEED,
 ) -> DataFrame:
     """Split customers repeatably into training and validation, each with all their sales.
 

@@ -10,7 +10,9 @@ from basketwise.functions.dates import day_of
 from basketwise.operators.skew import join_lookup
 from basketwise.sources.scratch import materialize
 
-BASKET = ("sale_day", "shop_id", "contact_id")
+# The customer comes first because sorting is fastest when the first key tells most rows apart.
+BASKET = ("contact_id", "sale_day", "shop_id")
+BASKET_AS_SHOWN = ("sale_day", "shop_id", "contact_id")
 
 
 def basket_lines(sales: DataFrame) -> DataFrame:
@@ -24,18 +26,23 @@ def basket_members(lines: DataFrame) -> DataFrame:
     return lines.select(*BASKET, "product_id").distinct()
 
 
-def lines_in_order() -> Column:
-    """Aggregate: ``(line_id, product_id)`` in the order of scanning."""
-    return F.sort_array(F.collect_list(F.struct("line_id", "product_id")))
+def gather(lines: DataFrame, content: Column, *pieces: str) -> DataFrame:
+    """One row per basket, or per piece of one, with an aggregate that collects its ``content``."""
+    # Collecting sorts by the keys; a leading hash keeps that fast even among the baskets of a house card.
+    return lines.groupBy(F.xxhash64(*BASKET).alias("_hash"), *BASKET, *pieces).agg(content).drop("_hash")
+
+
+def gather_lines(lines: DataFrame, *pieces: str) -> DataFrame:
+    """One row per basket, or per piece of one, with ``lines``: ``(line_id, product_id)`` in scanning order."""
+    return gather(lines, F.sort_array(F.collect_list(F.struct("line_id", "product_id"))).alias("lines"), *pieces)
 
 
 def collect_baskets(sales: DataFrame) -> DataFrame:
     """One row per basket, with a readable ``order_id`` and its products as words in scanning order."""
-    baskets = basket_lines(sales).groupBy(*BASKET).agg(lines_in_order()["product_id"].alias("products"))
-    return baskets.select(
-        F.concat_ws("_", *(F.col(key).cast("string") for key in BASKET)).alias("order_id"),
-        *BASKET,
-        F.col("products").cast("array<string>").alias("actual_products"),
+    return gather_lines(basket_lines(sales)).select(
+        F.concat_ws("_", *(F.col(key).cast("string") for key in BASKET_AS_SHOWN)).alias("order_id"),
+        *BASKET_AS_SHOWN,
+        F.col("lines.product_id").cast("array<string>").alias("actual_products"),
     )
 
 
@@ -45,5 +52,7 @@ def split_by_length(lines: DataFrame, max_lines: int) -> tuple[DataFrame, DataFr
     long_keys = materialize(sizes.where(F.col("count") > max_lines).select(*BASKET))
     if long_keys.isEmpty():
         return lines, None
-    short, long = (join_lookup(lines, long_keys, BASKET, how, spread_by=["line_id"]) for how in ("left_anti", "left_semi"))
-    return short, long
+    return (
+        join_lookup(lines, long_keys, BASKET, "left_anti", spread_by=["line_id"]),
+        join_lookup(lines, long_keys, BASKET, "left_semi", spread_by=["line_id"]),
+    )

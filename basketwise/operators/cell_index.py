@@ -10,21 +10,23 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from basketwise.functions.geometry import nearest_center
-from basketwise.functions.hashing import bucket
+from basketwise.functions.geometry import Points
+from basketwise.functions.hashing import bucket, every_bucket
 from basketwise.functions.matrices import row_slices, squared_norms, to_matrix, unit_rows
-from basketwise.functions.top_matches import SLACK, prepare_block
+from basketwise.functions.top_matches import prepare_block, slack
+from basketwise.operators.kmeans import VectorPasses
 from basketwise.operators.matching import match_queries, match_schema
-from basketwise.operators.shared_kmeans import VectorPasses
+from basketwise.session import shuffle_partitions
 from basketwise.sources.local import small_table
 from basketwise.sources.scratch import materialize
 
 MAX_CELLS = 16_384
 SHARD_ROWS = 50_000
 LANE_ROWS = 20_000
+MEETING = ("cell", "shard", "lane")
 
 # Per cell: ``axis``, the widest ``angle`` of a member to it, the ``longest`` member, ``size`` and ``lowest_id``.
 Directory = dict[str, np.ndarray]
@@ -57,16 +59,20 @@ class CellIndex:
         return self._route(queries, _reachable_cells)
 
     def visit(self, routed: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The best matches of every query in each shard of its ``_cells``; ``_probe`` is the cell's place in that list."""
+        """Every query's best matches in each shard of its ``_cells``; ``_probe`` is the cell's place in that list."""
         visits = routed.select("*", F.posexplode("_cells").alias("_probe", "cell")).drop("_cells")
         demand = visits.groupBy("cell").count().collect()
         cuts = [(cell, ceil(self.sizes[cell] / SHARD_ROWS), ceil(n / LANE_ROWS)) for cell, n in demand]
         cuts = F.broadcast(small_table(self.spark, cuts, "cell bigint, n_shards int, n_lanes int"))
 
-        visitors = visits.join(cuts, "cell").withColumn("shard", _each("n_shards"))
-        visitors = visitors.withColumn("lane", bucket(F.col("n_lanes"), *keys))
-        members = self.members.select("cell", "match_id", "vector").join(cuts, "cell").withColumn("lane", _each("n_lanes"))
-        members = members.withColumn("shard", bucket(F.col("n_shards"), "match_id"))
+        def by_meeting(rows: DataFrame, shard: Column, lane: Column) -> GroupedData:
+            dealt = rows.join(cuts, "cell").select(*rows.columns, shard.alias("shard"), lane.alias("lane"))
+            # Scoring costs far more than the shuffled bytes suggest, so these don't decide the number of tasks.
+            return dealt.repartition(shuffle_partitions(self.spark), *MEETING).groupBy(*MEETING)
+
+        n_shards, n_lanes = F.col("n_shards"), F.col("n_lanes")
+        visitors = by_meeting(visits, every_bucket(n_shards), bucket(n_lanes, *keys))
+        members = by_meeting(self.members.drop("angle", "length"), bucket(n_shards, "match_id"), every_bucket(n_lanes))
         carried, cosine = [*keys, "_probe"], self.cosine
 
         def meet(lane: pa.Table, shard: pa.Table) -> pa.Table:
@@ -75,11 +81,7 @@ class CellIndex:
             found = [matches for batch in batches for matches in match_queries(batch, carried, block, cosine)]
             return pa.Table.from_batches(found) if found else pa.table({})
 
-        # Scoring costs far more than the shuffled bytes suggest, so the number of tasks is not left to their size.
-        n_tasks, meeting = int(self.spark.conf.get("spark.sql.shuffle.partitions")), ("cell", "shard", "lane")
-        sides = [side.drop("n_shards", "n_lanes").repartition(n_tasks, *meeting) for side in (visitors, members)]
-        meetings = sides[0].groupBy(*meeting).cogroup(sides[1].groupBy(*meeting))
-        return meetings.applyInArrow(meet, match_schema(visits, carried))
+        return visitors.cogroup(members).applyInArrow(meet, match_schema(visits, carried))
 
     def _route(self, queries: DataFrame, choose: Callable) -> DataFrame:
         """``choose`` gives, per query, an order of the directory's rows and which places of that order to visit."""
@@ -98,10 +100,6 @@ class CellIndex:
         return materialize(queries.mapInArrow(route, f"{kept.schema.toDDL()}, _cells array<bigint>"))
 
 
-def _each(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-
 def _cell_centers(candidates: DataFrame, n_candidates: int, cosine: bool) -> np.ndarray:
     """Random candidates, each moved once to the mean of those nearest to it. Finer centres gain little."""
     n_cells = min(MAX_CELLS, ceil(sqrt(n_candidates) / 2))
@@ -120,10 +118,12 @@ def _place(candidates: DataFrame, centers: np.ndarray, cosine: bool) -> DataFram
             vectors = to_matrix(batch["vector"])
             directions = unit_rows(vectors)
             vectors = directions if cosine else vectors
-            cells = nearest_center(vectors, shared.value)[0]
+            cells = Points(vectors).nearest(shared.value)[0]
             alignment = np.einsum("ij,ij->i", directions, unit_rows(shared.value[cells]))
-            measures = {"cell": cells, "angle": np.arccos(alignment.clip(-1, 1)), "length": np.sqrt(squared_norms(vectors))}
-            yield pa.record_batch({"match_id": batch["match_id"], "vector": batch["vector"], **measures})
+            angles, lengths = np.arccos(alignment.clip(-1, 1)), np.sqrt(squared_norms(vectors))
+            yield pa.record_batch(
+                [*batch.columns, cells, angles, lengths], [*batch.column_names, "cell", "angle", "length"]
+            )
 
     return candidates.mapInArrow(place, f"{candidates.schema.toDDL()}, cell bigint, angle double, length double")
 
@@ -141,7 +141,7 @@ def _reachable_cells(queries: pa.RecordBatch, directory: Directory) -> tuple[np.
     vectors = to_matrix(queries["_vector"])
     lengths = np.sqrt(squared_norms(vectors))[:, None]
     gap = np.arccos((unit_rows(vectors) @ directory["axis"].T).clip(-1, 1)) - directory["angle"]
-    ceiling = lengths * directory["longest"] * (np.cos(gap.clip(0, np.pi / 2)) + 2 * SLACK)
+    ceiling = lengths * directory["longest"] * (np.cos(gap.clip(0, np.pi / 2)) + slack(vectors.shape[1]))
     reachable = ceiling >= np.asarray(queries["_floor"])[:, None]
 
     # For an all-zero query everything ties, and the n lowest ids lie in the n cells that start lowest.

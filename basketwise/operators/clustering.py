@@ -11,18 +11,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.functions.geometry import nearest_center, silhouettes
+from basketwise.functions.geometry import Points
 from basketwise.functions.matrices import to_matrix
 from basketwise.models import ClusterSettings
-from basketwise.operators.shared_kmeans import Fit, VectorPasses, fit_groups, seed_centers
+from basketwise.operators.kmeans import Fit, VectorPasses, fit_groups, seed_centers
 from basketwise.sources.local import small_table
 from basketwise.sources.saved_models import center_table
 from basketwise.sources.scratch import materialize
 
 MAX_CENTERS = 65_536
 # In a sweep, a task should see this many vectors per model, or its sums would outweigh its input.
-SWEEP_TASK_ROWS = 2_000
-SWEEP_SCHEMA = "n_clusters int, cluster_id bigint, center array<double>, n_products bigint, score double, score_rank int"
+SWEEP_TASK_ROWS = 20_000
+CLUSTER_FIELDS = "cluster_id bigint, center array<double>, n_products bigint"
+SWEEP_SCHEMA = f"n_clusters int, {CLUSTER_FIELDS}, score double, score_rank int"
 
 
 def fit_centers(vectors: DataFrame, settings: ClusterSettings, vector: str = "vector") -> DataFrame:
@@ -31,7 +32,9 @@ def fit_centers(vectors: DataFrame, settings: ClusterSettings, vector: str = "ve
     return center_table(vectors.sparkSession, fits[0].centers if fits else [])
 
 
-def assign_clusters(vectors: DataFrame, centers: DataFrame, vector: str = "vector", keep_vector: bool = False) -> DataFrame:
+def assign_clusters(
+    vectors: DataFrame, centers: DataFrame, vector: str = "vector", keep_vector: bool = False
+) -> DataFrame:
     """Add the nearest centre's ``cluster_id``, ties to the lower, and the ``squared_distance`` to it."""
     assigned = _assign(vectors.withColumn("group", F.lit(0)), {0: _collect_centers(centers)}, vector, keep_vector)
     return assigned.drop("group")
@@ -41,7 +44,7 @@ def refine_centers(vectors: DataFrame, centers: DataFrame, max_iterations: int)
     """Move saved centres by k-means iterations, keeping their ids; with each one's ``n_products`` and ``cost``."""
     ids, fit = _fit_from(vectors, centers, max_iterations)
     rows = zip(ids, fit.centers, fit.sizes, fit.costs, strict=True)
-    return small_table(vectors.sparkSession, rows, "cluster_id bigint, center array<double>, n_products bigint, cost double")
+    return small_table(vectors.sparkSession, rows, f"{CLUSTER_FIELDS}, cost double")
 
 
 def silhouette_by_cluster(vectors: DataFrame, centers: DataFrame) -> DataFrame:
@@ -52,16 +55,25 @@ def silhouette_by_cluster(vectors: DataFrame, centers: DataFrame) -> DataFrame:
     def measure(batches):
         cluster_ids, matrix, sizes, means, variances = shared.value
         for batch in batches:
-            points = to_matrix(batch["vector"])
-            labels = nearest_center(points, matrix)[0]
-            comparable = np.count_nonzero(sizes) > 1
-            values = silhouettes(points, labels, sizes, means, variances) if comparable else pa.nulls(len(points), "f8")
+            points = Points(to_matrix(batch["vector"]))
+            labels, _ = points.nearest(matrix)
+            if np.count_nonzero(sizes) > 1:
+                values = points.silhouettes(labels, sizes, means, variances)
+            else:
+                values = pa.nulls(len(labels), pa.float64())
             yield pa.record_batch({"cluster_id": cluster_ids[labels], "silhouette": values})
 
-    measured = vectors.select("vector").where(F.lit(len(ids) > 0)).mapInArrow(measure, "cluster_id bigint, silhouette double")
-    clusters = measured.groupBy("cluster_id").agg(F.count("*").alias("n_products"), F.avg("silhouette").alias("silhouette"))
-    overall = F.sum(F.col("silhouette") * F.col("n_products")) / F.sum("n_products")
-    together = clusters.agg(F.collect_list(F.struct(*clusters.columns)).alias("clusters"), overall.alias("overall_silhouette"))
+    clusters = (
+        vectors.select("vector")
+        .where(F.lit(len(ids) > 0))
+        .mapInArrow(measure, "cluster_id bigint, silhouette double")
+        .groupBy("cluster_id")
+        .agg(F.count("*").alias("n_products"), F.avg("silhouette").alias("silhouette"))
+    )
+    together = clusters.agg(
+        F.collect_list(F.struct(*clusters.columns)).alias("clusters"),
+        (F.sum(F.col("silhouette") * F.col("n_products")) / F.sum("n_products")).alias("overall_silhouette"),
+    )
     return together.select(F.inline("clusters"), "overall_silhouette")
 
 
@@ -152,11 +164,14 @@ def _fit_from(vectors: DataFrame, centers: DataFrame, max_iterations: int) -> tu
         return ids, passes.fit([(0, start)], max_iterations)[0]
 
 
-def _assign(points: DataFrame, models: dict[int, tuple[np.ndarray, np.ndarray]], vector: str, keep_vector: bool) -> DataFrame:
+def _assign(
+    points: DataFrame, models: dict[int, tuple[np.ndarray, np.ndarray]], vector: str, keep_vector: bool
+) -> DataFrame:
     """Label every row with the nearest of the ``(ids, centres)`` of its ``group``."""
     kept = points if keep_vector else points.drop(vector)
     names = kept.columns
-    shared = points.sparkSession.sparkContext.broadcast({group: model for group, model in models.items() if len(model[0])})
+    usable = {group: (ids, centers) for group, (ids, centers) in models.items() if len(ids)}
+    shared = points.sparkSession.sparkContext.broadcast(usable)
 
     def label(batches):
         for batch in batches:
@@ -164,7 +179,7 @@ def _assign(points: DataFrame, models: dict[int, tuple[np.ndarray, np.ndarray]],
             for group in shared.value.keys() & set(groups.tolist()):
                 members = batch.filter(groups == group)
                 ids, centers = shared.value[group]
-                labels, distances = nearest_center(to_matrix(members[vector]), centers)
+                labels, distances = Points(to_matrix(members[vector])).nearest(centers)
                 columns = {name: members[name] for name in names}
                 yield pa.record_batch({**columns, "cluster_id": ids[labels], "squared_distance": distances})
 

@@ -1,32 +1,34 @@
-"""Exact counts of products that share baskets.
+"""Exact counts of the baskets that two products share.
 
 Only short baskets are expanded into pairs, which bounds the rows per line. A wholesale basket stays one row per
 product and is never gathered: it is probed for just those pairs that upper bounds can't rule out.
+
+A table of pairs is ``product_id, partner_id, n_together``.
 """
 
 from dataclasses import dataclass
-from fractions import Fraction
-from functools import reduce
-from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.functions.hashing import bucket
-from basketwise.operators.baskets import BASKET, basket_lines, basket_members, split_by_length
-from basketwise.operators.ordering import top_per_group
+from basketwise.functions.hashing import bucket, every_bucket, fingerprint
+from basketwise.operators.baskets import BASKET, basket_members, gather, split_by_length
 from basketwise.operators.skew import join_lookup
 from basketwise.session import run_together
 from basketwise.sources.scratch import materialize
 
 SHORT_BASKET_LINES = 64
 PRODUCTS_PER_LANE = 64
-PAIR = ["product_id", "partner_id"]
+PRODUCT_PAIR = ["product_id", "partner_id"]
 
 
 @dataclass(frozen=True)
 class BasketSets:
-    """``short``: each distinct ascending list of ``products`` with its ``n_baskets``. ``long``: basket members, if any."""
+    """Baskets as sets of products.
+
+    ``short`` has each distinct ascending list of ``products`` with its ``n_baskets``.
+    ``long`` has one row per basket and product, and is None if there are no long baskets.
+    """
 
     short: DataFrame
     long: DataFrame | None
@@ -35,167 +37,88 @@ class BasketSets:
 def basket_sets(lines: DataFrame) -> BasketSets:
     """Turn basket lines into sets of products."""
     short, long = split_by_length(lines, SHORT_BASKET_LINES)
-    lists = short.groupBy(*BASKET).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    lists = gather(short, F.sort_array(F.collect_set("product_id")).alias("products"))
     lists = lists.groupBy("products").agg(F.count("*").alias("n_baskets"))
-    steps = [lambda: materialize(lists), lambda: None if long is None else materialize(basket_members(long))]
+    if long is None:
+        return BasketSets(materialize(lists), None)
+    steps = [lambda: materialize(lists), lambda: materialize(basket_members(long))]
     return BasketSets(*run_together(lines.sparkSession, steps))
 
 
-def top_partners(sales: DataFrame, k: int) -> DataFrame:
-    """Each product's ``k`` most frequent partners, ties to the lower id, and their ``share`` of its baskets."""
-    baskets = basket_sets(basket_lines(sales))
-    holders = baskets.short.select(F.explode("products").alias("product_id"), "n_baskets")
-    pairs = _short_pairs(baskets.short)
-    if baskets.long is None:
-        pairs = _both_ways(pairs)
-    else:
-        holders = holders.union(baskets.long.select("product_id", F.lit(1)))
-        pairs = _contenders(_both_ways(materialize(pairs)), baskets.long, k)
-    totals = holders.groupBy("product_id").agg(F.sum("n_baskets").alias("n_baskets"))
-    share = (F.col("n_together") / F.col("n_baskets")).alias("share")
-    return _best(pairs, "product_id", k).join(totals, "product_id").select("product_id", "rank", "partner_id", "n_together", share)
-
+def after_index(products: str) -> Column:
+    """The part of a list behind the element that the column ``index`` counts from 0."""
+    return F.slice(products, F.col("index") + 2, F.size(products))
 
-def frequent_sets(sales: DataFrame, min_baskets: int, min_support: Fraction) -> DataFrame:
-    """All sets of two or more products that lie in ``min_baskets`` baskets and in ``min_support`` of all baskets.
 
-    Sets grow by one product per step. A basket is carried along as a frequent ``prefix`` that it holds and the
-    ``rest`` of its products that extend this prefix to another frequent set; equal remainders are merged.
-    """
-    lines = basket_lines(sales)
-    total = lines.select(*BASKET).distinct().count()
-    needed = max(min_baskets, ceil(total * min_support))
-    popular = materialize(lines.groupBy("product_id").count().where(F.col("count") >= needed).select("product_id"))
-    baskets = basket_sets(join_lookup(lines, popular, "product_id", "left_semi", spread_by=["line_id"]))
-
-    pairs = _short_pairs(baskets.short)
-    holders = _descend(baskets.short.select(F.array().cast("array<bigint>").alias("prefix"), F.col("products").alias("rest"), "n_baskets"))
-    if baskets.long is not None:
-        pairs, long_holders = _frequent_pairs(pairs, baskets.long, needed)
-        holders = holders.unionByName(long_holders)
-
-    level = pairs.select(F.array("product_id").alias("prefix"), F.col("partner_id").alias("last"), F.col("n_together").alias("n_baskets"))
-    levels = [materialize(level.where(F.col("n_baskets") >= needed))]
-    while not levels[-1].isEmpty():
-        extensions = levels[-1].groupBy("prefix").agg(F.collect_list("last").alias("extensions"))
-        extendable = join_lookup(holders, extensions.where(F.size("extensions") > 1), "prefix", spread_by=["rest"])
-        narrowed = extendable.withColumn("rest", F.sort_array(F.array_intersect("extensions", "rest")))
-        holders = materialize(_descend(narrowed).groupBy("prefix", "rest").agg(F.sum("n_baskets").alias("n_baskets")))
-        level = holders.withColumn("last", F.explode("rest")).groupBy("prefix", "last").agg(F.sum("n_baskets").alias("n_baskets"))
-        levels.append(materialize(level.where(F.col("n_baskets") >= needed)))
-
-    products = F.array_append("prefix", F.col("last"))
-    return reduce(DataFrame.union, levels).select(
-        F.array_join(products.cast("array<string>"), ",").alias("product_set"),
-        F.size(products).alias("n_products"),
-        "n_baskets",
-        F.try_divide("n_baskets", F.lit(total)).alias("support"),
+def short_pairs(short: DataFrame) -> DataFrame:
+    """The pairs of the short baskets, with the lower id first."""
+    return (
+        short.select("*", F.posexplode("products").alias("index", "product_id"))
+        .withColumn("partner_id", F.explode(after_index("products")))
+        .groupBy(PRODUCT_PAIR)
+        .agg(F.sum("n_baskets").alias("n_together"))
     )
 
 
-def _after(products: str) -> Column:
-    """The part of a list behind the element that ``index`` counts from 0."""
-    return F.slice(products, F.col("index") + 2, F.size(products))
-
-
-def _short_pairs(short: DataFrame) -> DataFrame:
-    """``n_together`` in the short baskets, with the lower id first."""
-    firsts = short.select("*", F.posexplode("products").alias("index", "product_id"))
-    pairs = firsts.select("product_id", F.explode(_after("products")).alias("partner_id"), "n_baskets")
-    return pairs.groupBy(PAIR).agg(F.sum("n_baskets").alias("n_together"))
-
+def long_presence(long: DataFrame) -> DataFrame:
+    """Per product: ``n_long`` long baskets hold it, and products in just the same ones share a ``signature``."""
+    signature = F.struct(*map(F.bit_xor, fingerprint(*BASKET)))
+    return long.groupBy("product_id").agg(F.count("*").alias("n_long"), signature.alias("signature"))
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    ways = (F.struct(F.col(one).alias("product_id"), F.col(other).alias("partner_id")) for one, other in (PAIR, PAIR[::-1]))
-    return pairs.select(F.inline(F.array(*ways)), "n_together")
 
+def long_pairs(long: DataFrame, products: DataFrame, partners: DataFrame) -> DataFrame:
+    """In how many long baskets each of some ``products`` meets each of some ``partners``.
 
-def _best(pairs: DataFrame, key: str, k: int) -> DataFrame:
-    return top_per_group(pairs, [key], [F.desc("n_together"), "partner_id"], k)
+    A basket's products are dealt into lanes, so that several tasks share its work.
+    """
 
+    def members(chosen: DataFrame) -> DataFrame:
+        return join_lookup(long, chosen.select("product_id"), "product_id", spread_by=BASKET)
 
-def _descend(holders: DataFrame) -> DataFrame:
-    """Move each product of the rest into the prefix in turn, keeping what follows it."""
-    steps = holders.where(F.size("rest") > 1).select("*", F.posexplode("rest").alias("index", "next"))
-    steps = steps.where(F.col("index") + 1 < F.size("rest"))
-    return steps.select(F.array_append("prefix", F.col("next")).alias("prefix"), _after("rest").alias("rest"), "n_baskets")
+    asking = members(products)
+    lanes = asking.groupBy(*BASKET).agg(F.ceil(F.count("*") / PRODUCTS_PER_LANE).alias("n_lanes"))
 
+    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+        counted = join_lookup(side, lanes, BASKET, spread_by=["product_id"], keys_as_in=long)
+        return counted.select(*BASKET, lane.alias("lane"), "product_id")
 
-def _long_presence(long: DataFrame) -> DataFrame:
-    """Per product: ``n_long`` baskets hold it, and products in just the same ones share a 128-bit ``signature``."""
-    signature = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), *BASKET)).alias(half) for half in ("low", "high")))
-    return long.groupBy("product_id").agg(F.count("*").alias("n_long"), signature.alias("signature"))
+    left = in_lanes(asking, bucket(F.col("n_lanes"), "product_id"))
+    right = in_lanes(members(partners), every_bucket(F.col("n_lanes"))).withColumnRenamed("product_id", "partner_id")
+    meetings = left.join(right.hint("merge"), [*BASKET, "lane"])
+    return meetings.groupBy(PRODUCT_PAIR).agg(F.count("*").alias("n_together"))
 
 
-def _contenders(short_pairs: DataFrame, long: DataFrame, k: int) -> DataFrame:
-    """Full counts of all pairs that may be among a product's best ``k``.
+def open_pairs(counted: DataFrame, uncounted: DataFrame, presence: DataFrame) -> DataFrame:
+    """The pairs that long baskets could still lift to the ``bar`` that ``presence`` sets for their first product.
 
-    A partner must reach the product's ``bar``, its k-th best count in the short baskets. One that shares no short
-    basket can only do so if the product is in that many long ones, and then only from the top ``k`` by long
-    baskets alone. Products of one signature have the same such list, and tie in everybody else's.
+    ``counted`` pairs bring their counts from the short baskets, and ``uncounted`` ones start from 0.
     """
-    leaders = materialize(_best(short_pairs, "product_id", k))
-    bars = leaders.where(F.col("rank") == k).select("product_id", F.col("n_together").alias("bar"))
-    presence = materialize(_long_presence(long).join(bars, "product_id", "left").fillna({"bar": 0}))
-
-    undecided = presence.where(F.col("n_long") >= F.col("bar"))
-    speakers = undecided.groupBy("signature").agg(F.min("product_id").alias("product_id"))
-    lowest = top_per_group(presence, ["signature"], ["product_id"], k + 1)
-    lists = _best(_meetings(long, speakers, lowest), "product_id", k + 1).join(speakers, "product_id")
-    newcomers = join_lookup(undecided, lists.select("signature", "partner_id"), "signature", spread_by=["product_id"])
-    newcomers = newcomers.where(F.col("product_id") != F.col("partner_id")).select(*PAIR, F.lit(0).alias("n_together"))
-
-    counted = _add_long_counts(_open_pairs(short_pairs, newcomers, presence), long)
-    return leaders.drop("rank").unionByName(counted).groupBy(PAIR).agg(F.max("n_together").alias("n_together"))
-
-
-def _frequent_pairs(short_pairs: DataFrame, long: DataFrame, needed: int) -> tuple[DataFrame, DataFrame]:
-    """The frequent pairs with their full counts, and the long baskets as holders of those pairs."""
-    short_pairs = materialize(short_pairs)
-    presence = materialize(_long_presence(long).withColumn("bar", F.lit(needed)))
-    regulars = presence.where(F.col("n_long") >= needed)
-    newcomers = _meetings(long, regulars, regulars).where((F.col("n_together") >= needed) & (F.col("product_id") < F.col("partner_id")))
-    candidates = _open_pairs(short_pairs, newcomers.withColumn("n_together", F.lit(0)), presence)
-
-    pairs = short_pairs.unionByName(_add_long_counts(candidates, long)).where(F.col("n_together") >= needed)
-    pairs = materialize(pairs.groupBy(PAIR).agg(F.max("n_together").alias("n_together")))
-    held = _probe(candidates.join(pairs, PAIR, "left_semi"), long)
-    holders = held.groupBy(*BASKET, "product_id").agg(F.sort_array(F.collect_list("partner_id")).alias("rest"))
-    return pairs, holders.select(F.array("product_id").alias("prefix"), "rest", F.lit(1).alias("n_baskets"))
-
-
-def _open_pairs(short_pairs: DataFrame, newcomers: DataFrame, presence: DataFrame) -> DataFrame:
-    """The pairs that long baskets could lift to their first product's ``bar``, and which of the two is ``rarer`` there."""
-    pairs = short_pairs.unionByName(newcomers)
-    for key, lookup in (
-        ("product_id", presence.select("product_id", "n_long", "bar")),
-        ("partner_id", presence.select("product_id", "n_long").toDF("partner_id", "partner_n_long")),
-    ):
-        pairs = join_lookup(pairs, lookup, key, spread_by=PAIR, keys_as_in=short_pairs)
-    rarer = F.when(F.col("n_long") <= F.col("partner_n_long"), F.col("product_id")).otherwise(F.col("partner_id"))
-    within_reach = pairs.where(F.col("n_together") + F.least("n_long", "partner_n_long") >= F.col("bar"))
-    return materialize(within_reach.groupBy(*PAIR, rarer.alias("rarer")).agg(F.max("n_together").alias("n_together")))
-
-
-def _probe(pairs: DataFrame, long: DataFrame) -> DataFrame:
-    """One row per given pair and long basket that holds it, found by way of the rarer product's baskets."""
-    other = F.when(F.col("rarer") == F.col("product_id"), F.col("partner_id")).otherwise(F.col("product_id"))
-    wanted = pairs.select(*PAIR, "rarer", other.alias("other"))
-    visits = join_lookup(long.toDF(*BASKET, "rarer"), wanted, "rarer", spread_by=BASKET)
-    return visits.join(long.toDF(*BASKET, "other"), [*BASKET, "other"], "left_semi").select(*BASKET, *PAIR)
+    first = presence.select("product_id", "n_long", "bar")
+    second = presence.select("product_id", "n_long").toDF("partner_id", "partner_n_long")
+    pairs = counted.unionByName(uncounted.select(*PRODUCT_PAIR, F.lit(0).alias("n_together")))
+    pairs = join_lookup(pairs, first, "product_id", spread_by=PRODUCT_PAIR, keys_as_in=counted)
+    pairs = join_lookup(pairs, second, "partner_id", spread_by=PRODUCT_PAIR, keys_as_in=counted)
+    return materialize(
+        pairs.where(F.col("n_together") + F.least("n_long", "partner_n_long") >= F.col("bar"))
+        .groupBy(*PRODUCT_PAIR, (F.col("n_long") <= F.col("partner_n_long")).alias("first_is_rarer"))
+        .agg(F.max("n_together").alias("n_together"))
+    )
 
 
-def _add_long_counts(pairs: DataFrame, long: DataFrame) -> DataFrame:
-    counts = pairs.select(*PAIR, "n_together").union(_probe(pairs, long).select(*PAIR, F.lit(1)))
-    return counts.groupBy(PAIR).agg(F.sum("n_together").alias("n_together"))
+def probe(pairs: DataFrame, long: DataFrame) -> DataFrame:
+    """One row per open pair and long basket that holds it, found by way of the rarer product's baskets."""
+    first, second, first_is_rarer = F.col("product_id"), F.col("partner_id"), F.col("first_is_rarer")
+    wanted = pairs.select(
+        *PRODUCT_PAIR,
+        F.when(first_is_rarer, first).otherwise(second).alias("rarer"),
+        F.when(first_is_rarer, second).otherwise(first).alias("other"),
+    )
+    visits = join_lookup(long.toDF(*BASKET, "rarer"), wanted, "rarer", spread_by=BASKET)
+    return visits.join(long.toDF(*BASKET, "other"), [*BASKET, "other"], "left_semi").select(*BASKET, *PRODUCT_PAIR)
 
 
-def _meetings(long: DataFrame, products: DataFrame, partners: DataFrame) -> DataFrame:
-    """In how many long baskets each of ``products`` meets each of ``partners``. A basket is worked in several lanes."""
-    left, right = (join_lookup(long, side.select("product_id"), "product_id", spread_by=BASKET) for side in (products, partners))
-    lanes = left.groupBy(*BASKET).agg(F.ceil(F.count("*") / PRODUCTS_PER_LANE).cast("int").alias("n_lanes"))
-    left, right = (join_lookup(side, lanes, BASKET, spread_by=["product_id"], keys_as_in=long) for side in (left, right))
-    left = left.select(*BASKET, bucket(F.col("n_lanes"), "product_id").alias("lane"), "product_id")
-    each_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
-    right = right.select(*BASKET, each_lane.alias("lane"), F.col("product_id").alias("partner_id"))
-    return left.join(right.hint("merge"), [*BASKET, "lane"]).groupBy(PAIR).agg(F.count("*").alias("n_together"))
+def with_long_counts(settled: DataFrame, pairs: DataFrame, long: DataFrame) -> DataFrame:
+    """The open ``pairs`` with their counts over all baskets, and the ``settled`` pairs that are not among them."""
+    parts = pairs.select(*PRODUCT_PAIR, "n_together").union(probe(pairs, long).select(*PRODUCT_PAIR, F.lit(1)))
+    totals = parts.groupBy(PRODUCT_PAIR).agg(F.sum("n_together").alias("n_together"))
+    return settled.unionByName(totals).groupBy(PRODUCT_PAIR).agg(F.max("n_together").alias("n_together"))

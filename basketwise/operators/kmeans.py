@@ -1,8 +1,10 @@
-"""Many k-means fits in shared passes over one table of vectors.
+"""K-means for any number of models, in shared passes over one table of vectors.
 
-MLlib fits one model per call, and only from centres of its own choosing. Here every iteration is one Spark job
-that advances all unfinished models from given centres: a sweep over 195 cluster counts, or a fit inside each of
-21 clusters, takes no more passes than a single fit. Tasks return sums per centre, never vectors.
+Every iteration is one Spark job that advances all unfinished models: a sweep over 195 cluster counts, or a fit
+inside each of 21 clusters, takes no more passes than a single fit. Tasks return sums per centre, never vectors.
+
+MLlib's KMeans doesn't serve here. It fits one model per call, can't start from saved centres, and fails on a
+cluster with fewer distinct vectors than the subgroups asked for.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.functions.geometry import cluster_totals, nearest_center, silhouettes
-from basketwise.functions.hashing import bucket
+from basketwise.functions.geometry import Points
+from basketwise.functions.hashing import bucket, every_bucket
 from basketwise.functions.matrices import squared_norms, to_lists, to_matrix, unit_rows
 from basketwise.models import ClusterSettings
 from basketwise.operators.ordering import top_per_group
@@ -25,7 +27,7 @@ from basketwise.sources.scratch import checkpoint
 
 # Centres go to every task. Their number is a setting and not a property of the data; this is its upper limit.
 MAX_CENTER_BYTES = 256 * 2**20
-LEAST_TASK_ROWS, MOST_TASK_ROWS = 100, 1_000_000
+LEAST_TASK_ROWS, MOST_TASK_ROWS = 1_000, 1_000_000
 SEEDING_POOL = 1000
 SUMS_PER_TASK, SUMS_COLLECTED = 64, 8
 SUMS_SCHEMA = "model int, part int, sums array<double>"
@@ -60,7 +62,7 @@ class VectorPasses:
         self.n_parts = ceil(n_tasks / lanes)
         points = points.withColumn("part", bucket(self.n_parts, "id"))
         if lanes > 1:
-            points = points.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+            points = points.withColumn("group", every_bucket(lanes))
         task = F.col("part") + F.col("group") * self.n_parts if lanes > 1 else F.col("part")
         self.points = checkpoint(points.repartitionById(self.n_parts * lanes, task).select("part", "group", "vector"))
 
@@ -78,7 +80,7 @@ class VectorPasses:
         for _ in range(max_iterations + 1):
             if not moving:
                 break
-            totals = self._sum(cluster_totals, list(moving.values()))
+            totals = self._sum(Points.cluster_totals, list(moving.values()))
             for (model, (group, centers)), total in zip(moving.items(), totals, strict=True):
                 total = total.reshape(len(centers), -1)
                 means = np.divide(total[:, 2:], total[:, :1], out=centers.copy(), where=total[:, :1] > 0)
@@ -96,7 +98,7 @@ class VectorPasses:
         return [float(total[0] / fit.sizes.sum()) for fit, total in zip(fits, totals, strict=True)]
 
     def _sum(self, measure: Callable, models: list[tuple]) -> list[np.ndarray]:
-        """For each ``(group, centres, ...)``, the sum of ``measure(vectors, centres, ...)`` over the group."""
+        """For each ``(group, centres, ...)``, the sum of ``measure(points, centres, ...)`` over the group."""
         if sum(model[1].nbytes for model in models) > MAX_CENTER_BYTES:
             raise ValueError("too many centres for one pass; fit fewer models at a time")
         shared, unit = self.spark.sparkContext.broadcast(models), self.unit
@@ -106,7 +108,7 @@ class VectorPasses:
             for batch in batches:
                 part, groups, points = batch["part"][0].as_py(), np.asarray(batch["group"]), to_matrix(batch["vector"])
                 points = unit_rows(points) if unit else points
-                members = {group: points[groups == group] for group in np.unique(groups).tolist()}
+                members = {group: Points(points[groups == group]) for group in np.unique(groups).tolist()}
                 for model, (group, *arguments) in enumerate(shared.value):
                     if group in members:
                         sums[model] = sums.get(model, 0) + measure(members[group], *arguments)
@@ -128,8 +130,8 @@ class VectorPasses:
 
 def fit_groups(points: DataFrame, settings: ClusterSettings) -> list[Fit]:
     """Fit one model to each group of a table of ``id, group, vector``."""
-    steps = [partial(seed_centers, points, settings.n_clusters, settings.seed), lambda: VectorPasses(points, points.count())]
-    seeds, passes = run_together(points.sparkSession, steps)
+    choose_seeds = partial(seed_centers, points, settings.n_clusters, settings.seed)
+    seeds, passes = run_together(points.sparkSession, [choose_seeds, lambda: VectorPasses(points, points.count())])
     with passes:
         return passes.fit(list(seeds.items()), settings.max_iterations)
 
@@ -162,8 +164,8 @@ def _spread_out(pool: np.ndarray, n_centers: int, random: np.random.Generator, t
     return pool[chosen]
 
 
-def _silhouette_total(points: np.ndarray, centers: np.ndarray, *clusters: np.ndarray) -> np.ndarray:
-    return silhouettes(points, nearest_center(points, centers)[0], *clusters).sum(keepdims=True)
+def _silhouette_total(points: Points, centers: np.ndarray, *clusters: np.ndarray) -> np.ndarray:
+    return points.silhouettes(points.nearest(centers)[0], *clusters).sum(keepdims=True)
 
 
 def _sums_row(model: int, part: int, total: np.ndarray) -> pa.RecordBatch:

@@ -12,7 +12,8 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from basketwise.functions.matrices import to_matrix
 from basketwise.functions.top_matches import Block, best_matches
@@ -21,6 +22,17 @@ from basketwise.functions.top_matches import Block, best_matches
 MATCHES_AT_ONCE = 2_000_000
 
 
+def query_rows(queries: DataFrame, keys: Sequence[str], vector: str, depth: Column, own_id: str | None) -> DataFrame:
+    """Bring queries into the form above, leaving out those that ask for nothing."""
+    return queries.where(depth > 0).select(
+        *keys,
+        F.col(vector).alias("_vector"),
+        depth.cast("bigint").alias("_depth"),
+        (F.col(own_id) if own_id else F.lit(None)).cast("bigint").alias("_own_id"),
+        F.lit(-np.inf).alias("_floor"),
+    )
+
+
 def match_schema(queries: DataFrame, keys: Sequence[str]) -> str:
     """The schema of the rows that ``match_queries`` yields."""
     return f"{queries.select(*keys).schema.toDDL()}, rank int, match_id bigint, score double"
@@ -34,7 +46,9 @@ def match_queries(queries: pa.RecordBatch, keys: Sequence[str], block: Block, co
         yield _match(queries[start:end], depths[start:end], keys, block, cosine)
 
 
-def _match(queries: pa.RecordBatch, depths: np.ndarray, keys: Sequence[str], block: Block, cosine: bool) -> pa.RecordBatch:
+def _match(
+    queries: pa.RecordBatch, depths: np.ndarray, keys: Sequence[str], block: Block, cosine: bool
+) -> pa.RecordBatch:
     skips, own_ids = np.asarray(queries["_own_id"].is_valid()), np.asarray(queries["_own_id"].fill_null(0))
     found = best_matches(to_matrix(queries["_vector"]), depths + skips, np.asarray(queries["_floor"]), block, cosine)
     found = found.take(~skips[found.rows] | (found.ids != own_ids[found.rows]))

@@ -12,6 +12,7 @@ from basketwise.operators.baskets import BASKET, basket_lines, basket_members
 from basketwise.operators.catalog import with_names
 from basketwise.operators.skew import join_lookup
 from basketwise.operators.splits import lines_between
+from basketwise.sources.scratch import materialize
 
 MEMBER = (*BASKET, "product_id")
 
@@ -43,7 +44,7 @@ def match_lines(offered: DataFrame, lines: DataFrame) -> DataFrame:
 
 def weekly_ranking_metrics(offer_log: DataFrame, sales: DataFrame, k: int) -> DataFrame:
     """Mean precision, NDCG and average precision of the shown lists against their baskets, by week and kind."""
-    offers, members = distinct_offers(offer_log), _members_while_offering(sales, offer_log)
+    offers, members = distinct_offers(offer_log), materialize(_offered_baskets(sales, offer_log))
     listed = offers.select("offer_id", *BASKET, F.posexplode("recommendations").alias("index", "product_id"))
     hits = (
         join_lookup(listed, members, MEMBER, spread_by=["offer_id"])
@@ -67,7 +68,7 @@ def weekly_ranking_metrics(offer_log: DataFrame, sales: DataFrame, k: int) -> Da
 
 def conversion_by_product(offer_log: DataFrame, sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """For every offered product, in how many offers it stood and in how many of their baskets it then lay."""
-    bought = _members_while_offering(sales, offer_log).withColumn("bought", F.lit(True))
+    bought = basket_members(basket_lines(sales_while_offering(sales, offer_log))).withColumn("bought", F.lit(True))
     shown = join_lookup(offered_products(distinct_offers(offer_log)), bought, MEMBER, "left", spread_by=["offer_id"])
     counts = shown.groupBy("product_id").agg(F.count("*").alias("n_shown"), F.count("bought").alias("n_bought"))
     conversion = (F.col("n_bought") / F.col("n_shown")).alias("conversion")
@@ -75,7 +76,7 @@ def conversion_by_product(offer_log: DataFrame, sales: DataFrame, catalog: DataF
 
 
 def baskets_with_offers(sales: DataFrame, offer_log: DataFrame) -> DataFrame:
-    """One row per basket: ``n_lines``, ``n_products``, ``n_offers``, ``n_shown`` (not blank) and whether one was ``taken``.
+    """One row per basket: ``n_lines``, ``n_products``, ``n_offers``, ``n_shown`` (not blank) and ``taken``.
 
     Lines and offers are counted side by side instead of being joined, so a basket may have any number of both.
     """
@@ -104,7 +105,11 @@ def basket_sizes_by_outcome(sales: DataFrame, offer_log: DataFrame) -> DataFrame
     return (
         baskets_with_offers(sales, offer_log)
         .groupBy(week_start("sale_day").alias("week_start"), outcome.alias("outcome"))
-        .agg(F.count("*").alias("n_baskets"), F.avg("n_lines").alias("mean_lines"), F.avg("n_products").alias("mean_products"))
+        .agg(
+            F.count("*").alias("n_baskets"),
+            F.avg("n_lines").alias("mean_lines"),
+            F.avg("n_products").alias("mean_products"),
+        )
     )
 
 
@@ -113,5 +118,8 @@ def sales_while_offering(sales: DataFrame, offer_log: DataFrame) -> DataFrame:
     return lines_between(sales, *offer_log.agg(F.min(day_of("offered_at")), F.max(day_of("offered_at"))).first())
 
 
-def _members_while_offering(sales: DataFrame, offer_log: DataFrame) -> DataFrame:
-    return basket_members(basket_lines(sales_while_offering(sales, offer_log)))
+def _offered_baskets(sales: DataFrame, offer_log: DataFrame) -> DataFrame:
+    """The members of the baskets that had an offer."""
+    lines = basket_lines(sales_while_offering(sales, offer_log))
+    keys = offer_log.withColumn("sale_day", day_of("offered_at")).select(*BASKET).distinct()
+    return basket_members(join_lookup(lines, keys, BASKET, "left_semi", spread_by=["line_id"]))

@@ -8,6 +8,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketwise.session import shuffle_partitions
 from basketwise.sources.local import small_table
 from basketwise.sources.scratch import materialize
 
@@ -16,7 +17,7 @@ PARTITION_SHIFT = 33
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: Column | int, name: str = "rank"
+    rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column | str], k: Column | int, name: str = "rank"
 ) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1.
 
@@ -32,20 +33,24 @@ def first_rows(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:
     return rows.orderBy(*order).limit(k).agg(F.sort_array(F.collect_list(row)).alias("rows"))
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
-    """Number all rows without gaps in the given order, which must have no ties.
+def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number all rows from 1 in the given order, which must have no ties."""
+    return number_as_laid_out(rows.repartitionByRange(*order).sortWithinPartitions(*order), name)
 
-    Each range of the order is numbered by its own task and shifted by the sizes of the ranges before it.
+
+def number_as_laid_out(rows: DataFrame, name: str) -> DataFrame:
+    """Compute ``rows`` once, and number them from 1 through one partition after the other.
+
+    Each task numbers its own rows, which are then shifted by the sizes of the partitions before.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = materialize(ranges.withColumn("_slot", F.monotonically_increasing_id()))
-    ranges = ranges.withColumn("_range", F.shiftright("_slot", PARTITION_SHIFT))
-
-    # One row per shuffle partition, whatever the size of the table.
-    sizes = sorted(ranges.groupBy("_range").count().collect())
-    firsts = accumulate((size for _, size in sizes), initial=start)
-    shifts = [(number, first - (number << PARTITION_SHIFT)) for (number, _), first in zip(sizes, firsts, strict=False)]
-    shifted = ranges.join(F.broadcast(small_table(rows.sparkSession, shifts, "_range bigint, _shift bigint")), "_range")
+    stored = materialize(rows.withColumn("_slot", F.monotonically_increasing_id()))
+    stored = stored.withColumn("_part", F.shiftright("_slot", PARTITION_SHIFT))
+
+    # One row per partition, whatever the size of the table.
+    sizes = sorted(stored.groupBy("_part").count().collect())
+    firsts = accumulate((size for _, size in sizes), initial=1)
+    shifts = [(part, first - (part << PARTITION_SHIFT)) for (part, _), first in zip(sizes, firsts, strict=False)]
+    shifted = stored.join(F.broadcast(small_table(rows.sparkSession, shifts, "_part bigint, _shift bigint")), "_part")
     return shifted.select(*rows.columns, (F.col("_slot") + F.col("_shift")).alias(name))
 
 
@@ -55,7 +60,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: str, totals: Map
     The order is cut at its quantiles. A key's rows are summed stretch by stretch in different tasks, and each
     stretch then gets the totals of the key's earlier stretches added.
     """
-    n_stretches = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * 4
+    n_stretches = 4 * shuffle_partitions(rows.sparkSession)
     cuts = rows.approxQuantile(order, [i / n_stretches for i in range(1, n_stretches)], 0.25 / n_stretches)
     cutter = Bucketizer(splits=[-inf, *sorted({0.0, *cuts}), inf], inputCol=order, outputCol="_stretch")
     stretches = cutter.transform(rows.withColumns(dict(totals)))

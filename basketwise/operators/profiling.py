@@ -48,23 +48,23 @@ def profile_columns(table: DataFrame, summarize: Sequence[str] = ("quantity",))
 
 def matrix_stats(sales: DataFrame, scopes: dict[str, Column]) -> DataFrame:
     """Size and sparsity of the customer-product matrix, for each named condition on the lines."""
-    flagged = sales.select(*PAIR, *(condition.alias(scope) for scope, condition in scopes.items()))
-    pairs = flagged.groupBy(*PAIR).agg(*(F.count_if(scope).alias(scope) for scope in scopes))
+    lines = sales.select(*PAIR, *(condition.cast("int").alias(scope) for scope, condition in scopes.items()))
+    pairs = lines.groupBy(*PAIR).agg(*(F.sum(scope).alias(scope) for scope in scopes))
 
-    def per(key: str, **totals: Column) -> DataFrame:
-        in_scope = pairs.unpivot(key, list(scopes), "scope", "n_lines").where(F.col("n_lines") > 0)
-        ids = in_scope.groupBy("scope", key).agg(F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_pairs"))
+    def per(key: str, rows: DataFrame, **totals: Column) -> DataFrame:
+        in_scope = rows.unpivot(key, list(scopes), "scope", "n_lines").where(F.col("n_lines") > 0)
+        ids = in_scope.groupBy(key, "scope").agg(F.sum("n_lines").alias("n_lines"), F.count("*").alias("n_rows"))
         return ids.groupBy("scope").agg(*(total.alias(name) for name, total in totals.items()))
 
-    users = per("contact_id", n_rows=F.sum("n_lines"), n_users=F.count("*"))
-    items = per("product_id", n_items=F.count("*"), n_pairs=F.sum("n_pairs"))
+    users = per("contact_id", pairs, n_rows=F.sum("n_lines"), n_users=F.count("*"), n_pairs=F.sum("n_rows"))
+    items = per("product_id", lines, n_items=F.count("*"))
     names = sales.sparkSession.range(1).select(F.explode(F.lit(list(scopes))).alias("scope"))
     sizes = names.join(users, "scope", "left").join(items, "scope", "left").fillna(0)
 
     def sparsity(filled: str) -> Column:
         return 100 * (1 - F.try_divide(filled, F.col("n_users").cast("double") * F.col("n_items")))
 
-    return sizes.withColumns(
+    return sizes.select("scope", "n_rows", "n_users", "n_items", "n_pairs").withColumns(
         {
             "sparsity": sparsity("n_rows"),
             "pair_sparsity": sparsity("n_pairs"),

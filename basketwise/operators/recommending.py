@@ -21,7 +21,9 @@ def with_features(rows: DataFrame, model: FactorModel, how: str = "inner", *, sp
     return join_lookup(scored, products, "product_id", how, spread_by=spread_by, keys_as_in=rows)
 
 
-def score(rows: DataFrame, model: FactorModel, how: str = "inner", *, spread_by: Sequence[str] = ("line_id",)) -> DataFrame:
+def score(
+    rows: DataFrame, model: FactorModel, how: str = "inner", *, spread_by: Sequence[str] = ("line_id",)
+) -> DataFrame:
     """Add ``prediction``. Rows with an unknown customer or product are dropped, or get null if ``how`` is 'left'."""
     prediction = dot("customer_features", "product_features", model.rank)
     joined = with_features(rows, model, how, spread_by=spread_by)
@@ -33,7 +35,9 @@ def product_search(model: FactorModel) -> VectorSearch:
     return VectorSearch(model.products.select("product_id", "features"), cosine=False)
 
 
-def recommend(model: FactorModel, k: int, customers: DataFrame | None = None, *, approximate: bool = False) -> DataFrame:
+def recommend(
+    model: FactorModel, k: int, customers: DataFrame | None = None, *, approximate: bool = False
+) -> DataFrame:
     """The ``k`` best products as ``contact_id, rank, product_id, score``, for all customers or only the given ones."""
     queries = model.customers.select("contact_id", "features")
     if customers is not None:

@@ -1,6 +1,6 @@
 """For every query vector, the best candidates by dot product or cosine, without a table of all pairs.
 
-Candidates within the broadcast limit go to every task, and queries are answered where they lie. Beyond it they
+Candidates within the broadcast limit go to every task, which answers its own share of the queries. Beyond it they
 are grouped into cells: a query visits its nearest cell, and then only those whose score bound could still beat
 what it found. Both ways are exact and give the same rows. The approximate search skips the second visit.
 
@@ -9,27 +9,47 @@ and all-zero vectors take no part in a cosine search.
 """
 
 import logging
-from collections.abc import Sequence
-from functools import cached_property
+from dataclasses import dataclass
 from math import inf
 
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketwise.functions.hashing import fingerprint, uniform
 from basketwise.functions.matrices import to_matrix
 from basketwise.functions.top_matches import prepare_block
 from basketwise.functions.vectors import is_nonzero
 from basketwise.operators.cell_index import MAX_CELLS, CellIndex
-from basketwise.operators.matching import match_queries, match_schema
+from basketwise.operators.matching import match_queries, match_schema, query_rows
 from basketwise.operators.ordering import top_per_group
-from basketwise.session import matrix_fits_broadcast
+from basketwise.session import matrix_fits_broadcast, shuffle_partitions
 from basketwise.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-TRIAL_QUERIES = 500
+# Scanning so many candidates costs a query less than travelling to a few cells, so nothing is gained by guessing.
+FEW_CANDIDATES = 25_000
+TRIAL_QUERIES, TRIAL_SEED = 500, 1
 DEFAULT_RECALL = 0.98
+# Lists shorter than this are served by an index from which surplus copies of a vector have been removed.
+LONG_LIST = 1000
+
+
+@dataclass(frozen=True)
+class _Lists:
+    """What is asked for: ``length`` matches for each value of ``keys``, none of them in ``exclude``."""
+
+    keys: list[str]
+    length: Column
+    exclude: DataFrame | None = None
+
+    def best_of(self, matches: DataFrame) -> DataFrame:
+        matches = matches.select(*self.keys, "match_id", "score")
+        if self.exclude is not None:
+            matches = matches.join(self.exclude, [*self.keys, "match_id"], "left_anti")
+        ranked = top_per_group(matches, self.keys, [F.desc("score"), "match_id"], self.length)
+        return ranked.select(*self.keys, "rank", "match_id", "score")
 
 
 class VectorSearch:
@@ -41,13 +61,27 @@ class VectorSearch:
 
     def __init__(self, candidates: DataFrame, *, cosine: bool):
         self.spark, self.cosine = candidates.sparkSession, cosine
-        self.candidates = candidates.toDF("match_id", "vector").where(self._usable("vector"))
+        self.candidates = self._usable(candidates.toDF("match_id", "vector"), "vector")
         self.n_candidates, width = self.candidates.agg(F.count("*"), F.max(F.size("vector"))).first()
         self.is_small = self.n_candidates == 0 or matrix_fits_broadcast(self.spark, self.n_candidates, width)
-        self._indexes: dict[int, CellIndex] = {}
+        self._block: Broadcast | None = None
+        self._indexes: dict[float, CellIndex] = {}
+
+    def prepare(self, k: int) -> None:
+        """Do now what the first search for lists of ``k`` would have to do."""
+        if self.is_small:
+            self._shared_block()
+        else:
+            self._index(k)
 
     def top_k(
-        self, queries: DataFrame, vector: str, k: int | str, *, own_id: str | None = None, exclude: DataFrame | None = None
+        self,
+        queries: DataFrame,
+        vector: str,
+        k: int | str,
+        *,
+        own_id: str | None = None,
+        exclude: DataFrame | None = None,
     ) -> DataFrame:
         """The exact ``k`` best candidates of every query.
 
@@ -55,29 +89,21 @@ class VectorSearch:
         query must not get. ``exclude`` has one row of keys and ``match_id`` for each further such pair; a query
         fetches that many more, so the excluded ids are never gathered.
         """
-        keys = [name for name in queries.columns if name != vector]
-        wanted = depth = F.col(k) if isinstance(k, str) else F.lit(k)
+        lists = _Lists(queries.drop(vector).columns, F.col(k) if isinstance(k, str) else F.lit(k), exclude)
+        depth = lists.length
         if exclude is not None:
-            queries = queries.join(exclude.groupBy(keys).agg(F.count("*").alias("_excluded")), keys, "left")
-            depth = wanted + F.zeroifnull("_excluded")
-        queries = self._query_rows(queries, keys, vector, depth, own_id)
-
-        def best(matches: DataFrame) -> DataFrame:
-            allowed = matches if exclude is None else matches.join(exclude, [*keys, "match_id"], "left_anti")
-            return _best(allowed, keys, wanted)
+            queries = queries.join(exclude.groupBy(lists.keys).agg(F.count("*").alias("_excluded")), lists.keys, "left")
+            depth += F.zeroifnull("_excluded")
+        queries = self._spread(query_rows(self._usable(queries, vector), lists.keys, vector, depth, own_id), lists)
 
         if self.is_small:
-            matches = self._match_everywhere(queries, keys)
-            return matches if exclude is None else best(matches)
-
-        queries = materialize(queries)
-        index = self._index(queries.agg(F.max("_depth")).first()[0] or 0)
-        routed = index.route_to_nearest(queries, 1)
-        nearby = materialize(best(index.visit(routed, keys)))
-        floors = nearby.where(F.col("rank") == wanted).select(*keys, F.col("score").alias("_floor"))
-        bounded = routed.drop("_floor").join(floors, keys, "left").fillna({"_floor": -inf})
-        further = index.visit(index.route_to_reachable(bounded), keys)
-        return best(nearby.unionByName(further.select(nearby.columns)))
+            matches = self._match_everywhere(queries, lists.keys)
+            return matches if exclude is None else lists.best_of(matches)
+
+        queries, is_long = materialize(queries), F.col("_depth") >= LONG_LIST
+        usual_depth, n_long = queries.agg(F.max(F.when(~is_long, F.col("_depth"))), F.count_if(is_long)).first()
+        found = _search_cells(self._index(usual_depth or 0), queries.where(~is_long), lists)
+        return found.union(_search_cells(self._index(inf), queries.where(is_long), lists)) if n_long else found
 
     def approximate_top_k(
         self, queries: DataFrame, vector: str, k: int, *, own_id: str | None = None, recall: float = DEFAULT_RECALL
@@ -87,39 +113,36 @@ class VectorSearch:
         How many cells that takes depends on the data, so it is measured first: a few random queries visit all
         cells and note how far down their route the true matches lay.
         """
-        if self.n_candidates == 0:
-            return self.top_k(queries, vector, k)
-        keys = [name for name in queries.columns if name != vector]
-        queries, index = self._query_rows(queries, keys, vector, F.lit(k), own_id), self._index(k)
-
-        trial = index.route_to_nearest(queries.orderBy(F.xxhash64(F.lit("trial"), *keys)).limit(TRIAL_QUERIES), MAX_CELLS)
-        truth = top_per_group(index.visit(trial, keys), keys, [F.desc("score"), "_probe"], k)
+        if self.is_small and self.n_candidates <= FEW_CANDIDATES:
+            return self.top_k(queries, vector, k, own_id=own_id)
+        lists, index = _Lists(queries.drop(vector).columns, F.lit(k)), self._index(k)
+        queries = query_rows(self._usable(queries, vector), lists.keys, vector, lists.length, own_id)
+
+        trial = queries.orderBy(uniform(TRIAL_SEED, *lists.keys)).limit(TRIAL_QUERIES)
+        everywhere = index.visit(index.route_to_nearest(trial, MAX_CELLS), lists.keys)
+        truth = top_per_group(everywhere, lists.keys, [F.desc("score"), "_probe"], k)
         n_cells = 1 + (truth.agg(F.percentile_approx("_probe", recall)).first()[0] or 0)
         log.info("each query visits %d of %d cells", n_cells, len(index.sizes))
-        return _best(index.visit(index.route_to_nearest(queries, n_cells), keys), keys, F.lit(k))
-
-    def _usable(self, vector: str) -> Column:
-        return is_nonzero(vector) if self.cosine else F.lit(True)
-
-    def _query_rows(self, queries: DataFrame, keys: list[str], vector: str, depth: Column, own_id: str | None) -> DataFrame:
-        rows = queries.where(self._usable(vector) & (depth > 0)).select(
-            *keys,
-            F.col(vector).alias("_vector"),
-            depth.cast("bigint").alias("_depth"),
-            (F.col(own_id) if own_id else F.lit(None)).cast("bigint").alias("_own_id"),
-            F.lit(-inf).alias("_floor"),
-        )
-        # A query costs far more to answer than to move, and a file of them is too small for Spark to split.
-        return rows.repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-    @cached_property
+
+        routed = index.route_to_nearest(self._spread(queries, lists), n_cells)
+        return lists.best_of(index.visit(routed, lists.keys))
+
+    def _usable(self, rows: DataFrame, vector: str) -> DataFrame:
+        return rows.where(is_nonzero(vector)) if self.cosine else rows
+
+    def _spread(self, queries: DataFrame, lists: _Lists) -> DataFrame:
+        """A query costs far more to answer than to move, and a file of them may be too small for Spark to split."""
+        return queries.repartition(shuffle_partitions(self.spark), *lists.keys)
+
     def _shared_block(self) -> Broadcast:
-        table = self.candidates.toArrow()
-        block = prepare_block(table["match_id"].to_numpy(), to_matrix(table["vector"]), self.cosine)
-        return self.spark.sparkContext.broadcast(block)
+        if self._block is None:
+            table = self.candidates.toArrow()
+            block = prepare_block(table["match_id"].to_numpy(), to_matrix(table["vector"]), self.cosine)
+            self._block = self.spark.sparkContext.broadcast(block)
+        return self._block
 
     def _match_everywhere(self, queries: DataFrame, keys: list[str]) -> DataFrame:
-        block, cosine = self._shared_block, self.cosine
+        block, cosine = self._shared_block(), self.cosine
 
         def match(batches):
             for batch in batches:
@@ -127,14 +150,22 @@ class VectorSearch:
 
         return queries.mapInArrow(match, match_schema(queries, keys))
 
-    def _index(self, depth: int) -> CellIndex:
+    def _index(self, depth: float) -> CellIndex:
         """An index for lists up to ``depth``. Of equal vectors, only the lowest ids can ever enter such a list."""
-        if depth > max(self._indexes, default=-1):
-            needed = materialize(top_per_group(self.candidates, ["vector"], ["match_id"], depth + 1).drop("rank"))
-            self._indexes[depth] = CellIndex(needed, self.n_candidates, self.cosine)
-        return self._indexes[max(self._indexes)]
-
-
-def _best(matches: DataFrame, keys: Sequence[str], k: Column) -> DataFrame:
-    ranked = top_per_group(matches.select(*keys, "match_id", "score"), keys, [F.desc("score"), "match_id"], k)
-    return ranked.select(*keys, "rank", "match_id", "score")
+        if sufficient := [known for known in self._indexes if known >= depth]:
+            return self._indexes[min(sufficient)]
+        members = self.candidates
+        if depth < LONG_LIST:
+            members = materialize(top_per_group(members, fingerprint("vector"), ["match_id"], depth + 1).drop("rank"))
+        self._indexes[depth] = CellIndex(members, self.n_candidates, self.cosine)
+        return self._indexes[depth]
+
+
+def _search_cells(index: CellIndex, queries: DataFrame, lists: _Lists) -> DataFrame:
+    """The last score of a list from the nearest cell is a floor that most other cells provably can't reach."""
+    routed = index.route_to_nearest(queries, 1)
+    nearby = materialize(lists.best_of(index.visit(routed, lists.keys)))
+    floors = nearby.where(F.col("rank") == lists.length).select(*lists.keys, F.col("score").alias("_floor"))
+    bounded = routed.drop("_floor").join(floors, lists.keys, "left").fillna({"_floor": -inf})
+    further = index.visit(index.route_to_reachable(bounded), lists.keys)
+    return lists.best_of(nearby.unionByName(further.select(nearby.columns)))

@@ -16,6 +16,7 @@ from basketwise.operators.recommending import as_lists, product_search
 from basketwise.operators.search import VectorSearch
 from basketwise.operators.skew import join_lookup
 from basketwise.session import run_together
+from basketwise.sources.scratch import materialize
 
 # A cashier is shown three offers; a request that names no length asks for five.
 CHECKOUT_OFFERS = 3
@@ -40,7 +41,8 @@ class OfferSource:
 
     @classmethod
     def for_both(cls, model: FactorModel, vectors: DataFrame) -> list["OfferSource"]:
-        return run_together(vectors.sparkSession, [partial(cls.for_customers, model), partial(cls.for_products, vectors)])
+        steps = [partial(cls.for_customers, model), partial(cls.for_products, vectors)]
+        return run_together(vectors.sparkSession, steps)
 
     @property
     def kind(self) -> str:
@@ -83,7 +85,9 @@ def named_neighbours(requests: DataFrame, vectors: DataFrame, catalog: DataFrame
     named = with_names(source.offers_as_asked(asks), catalog, how="inner")
     named = with_names(named, catalog, product="subject_id", name="requested_name")
     answered = join_lookup(asks, named, ["subject_id", "length"], spread_by=["request_id"])
-    return answered.select("request_id", "rank", "product_id", "name", F.col("score").alias("similarity"), "requested_name")
+    return answered.select(
+        "request_id", "rank", "product_id", "name", F.col("score").alias("similarity"), "requested_name"
+    )
 
 
 def named_offers(
@@ -100,7 +104,9 @@ def checkout_offers(
     requests: DataFrame, model: FactorModel, vectors: DataFrame, catalog: DataFrame, length: int = CHECKOUT_OFFERS
 ) -> DataFrame:
     """Two separate named lists for every request: one for its customer and one for its product."""
-    subjects = requests.select("request_id", F.col("contact_id").alias("customer"), F.col("product_id").alias("product"))
+    subjects = requests.select(
+        "request_id", F.col("contact_id").alias("customer"), F.col("product_id").alias("product")
+    )
     asks = subjects.distinct().unpivot("request_id", ["customer", "product"], "kind", "subject_id")
     offers = named_offers(model, vectors, catalog, length, requests)
     answered = join_lookup(asks, offers, ["kind", "subject_id"], spread_by=["request_id"])
@@ -116,12 +122,14 @@ def checkout_lists(requests: DataFrame, sources: list[OfferSource], length: int
     return answered.select("request_id", *map(_or_empty, names))
 
 
-def best_seller_offers(requests: DataFrame, known: DataFrame, sales: DataFrame, length: int = CHECKOUT_OFFERS) -> DataFrame:
-    """For requests whose customer is not ``known``: the shop's best sellers, or the chain's if the shop has no sales."""
+def best_seller_offers(
+    requests: DataFrame, known: DataFrame, sales: DataFrame, length: int = CHECKOUT_OFFERS
+) -> DataFrame:
+    """For requests without a ``known`` customer: the shop's best sellers, or the chain's if it has no sales."""
     asks = requests.select("request_id", "shop_id", "contact_id").distinct()
     cold = join_lookup(asks, known.select("contact_id"), "contact_id", "left_anti", spread_by=["request_id"])
 
-    counts = sales.groupBy("shop_id", "product_id").agg(F.count("*").alias("n_lines"))
+    counts = materialize(sales.groupBy("shop_id", "product_id").agg(F.count("*").alias("n_lines")))
     ordered = F.sort_array(F.collect_list(F.struct(-F.col("n_lines"), "product_id", "n_lines")))
     shop_tops = top_per_group(counts, ["shop_id"], [F.desc("n_lines"), "product_id"], length)
     shop_lists = shop_tops.groupBy("shop_id").agg(ordered.alias("shop_list"))

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.functions.vectors import is_nonzero, weighted_sum
-from basketwise.models import vector_width
-from basketwise.operators.baskets import BASKET, basket_lines, basket_members
+from basketwise.functions.vectors import is_nonzero
+from basketwise.operators.baskets import BASKET, basket_lines
+from basketwise.operators.cooccurrence import basket_sets
 from basketwise.operators.search import VectorSearch
-from basketwise.operators.skew import is_broadcast_size, join_lookup
+from basketwise.operators.skew import join_lookup
+from basketwise.operators.vector_sums import sum_product_vectors
+from basketwise.session import run_together
 from basketwise.sources.scratch import materialize
 
 
@@ -22,20 +24,9 @@ def neighbours(vectors: DataFrame, k: int, *, approximate: bool = False) -> Data
     return found.toDF(key, "rank", "neighbour_id", "similarity")
 
 
-def sum_vectors(rows: DataFrame, vectors: DataFrame, key: str) -> DataFrame:
-    """Per ``key``: ``n_lines``, its number of rows whose product has a vector, and ``vector``, their sum."""
-    counts = rows.groupBy(key, "product_id").agg(F.count("*").alias("n_lines"))
-    if is_broadcast_size(vectors):
-        # Then a key has few products with vectors, and moving its counts is cheaper than moving partial sums.
-        counts = counts.join(vectors, "product_id", "left_semi").repartition(key)
-    weighted = join_lookup(counts, vectors.select("product_id", "vector"), "product_id", spread_by=[key])
-    total = weighted_sum("vector", "n_lines", vector_width(vectors, "vector"))
-    return weighted.groupBy(key).agg(F.sum("n_lines").alias("n_lines"), total.alias("vector"))
-
-
 def taste_vectors(sales: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each customer's mean product vector, every line counting once."""
-    totals = sum_vectors(sales, vectors, "contact_id")
+    totals = sum_product_vectors(sales, vectors, "contact_id")
     return totals.withColumn("vector", F.transform("vector", lambda total: total / F.col("n_lines")))
 
 
@@ -43,36 +34,40 @@ def addon_offers(requests: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     """For every request, the ``k`` unscanned products nearest in direction to the sum of the scanned ones."""
     lists = requests.select("request_id", "scanned_products").distinct()
     scanned = materialize(lists.select("request_id", F.explode("scanned_products").alias("product_id")))
-    counters = sum_vectors(scanned, vectors, "request_id").select("request_id", "vector")
+    counters = sum_product_vectors(scanned, vectors, "request_id").select("request_id", "vector")
     search = VectorSearch(vectors.select("product_id", "vector"), cosine=True)
     found = search.top_k(counters, "vector", k, exclude=scanned.toDF("request_id", "match_id").distinct())
     return found.toDF("request_id", "rank", "product_id", "similarity")
 
 
 def neighbour_hit_rates(sales: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """Per product, how many of its baskets with company hold one of its ``k`` nearest neighbours.
-
-    Each basket member looks up just its ``k`` neighbours, so the work is linear in the length of a basket.
-    """
-    members = materialize(basket_members(basket_lines(sales)))
-    contents = members.groupBy(*BASKET).agg(F.count("*").alias("size"), F.min("product_id").alias("product_id"))
-    nearest = materialize(neighbours(vectors.select("product_id", "vector"), k).select("product_id", "neighbour_id"))
-    hits = (
-        join_lookup(members, nearest, "product_id", spread_by=BASKET)
-        .join(members.toDF(*BASKET, "neighbour_id"), [*BASKET, "neighbour_id"], "left_semi")
-        .select(*BASKET, "product_id")
-        .distinct()
+    """Per product, how many of its baskets with two or more products hold one of its ``k`` nearest neighbours."""
+
+    def find_nearest() -> DataFrame:
+        ranked = neighbours(vectors.select("product_id", "vector"), k)
+        lists = ranked.groupBy("product_id").agg(F.collect_list("neighbour_id").alias("nearest"))
+        return materialize(vectors.where(is_nonzero("vector")).select("product_id").join(lists, "product_id", "left"))
+
+    nearest, baskets = run_together(sales.sparkSession, [find_nearest, lambda: basket_sets(basket_lines(sales))])
+    members = baskets.short.where(F.size("products") > 1).withColumn("product_id", F.explode("products"))
+    outcomes = join_lookup(members, nearest, "product_id", spread_by=["products"])
+    outcomes = outcomes.select("product_id", "n_baskets", F.arrays_overlap("nearest", "products").alias("hit"))
+    if baskets.long is not None:
+        outcomes = outcomes.unionByName(_long_outcomes(baskets.long, nearest))
+
+    n_baskets, n_hits = F.sum("n_baskets"), F.sum(F.when(F.col("hit"), F.col("n_baskets")).otherwise(0))
+    return outcomes.groupBy("product_id").agg(
+        n_baskets.alias("n_baskets"), n_hits.alias("n_hits"), (n_hits / n_baskets).alias("hit_rate")
     )
 
-    def tally(rows: DataFrame, n_baskets: int, n_hits: int) -> DataFrame:
-        return rows.select("product_id", F.lit(n_baskets).alias("n_baskets"), F.lit(n_hits).alias("n_hits"))
-
-    # Baskets with company are all of a product's baskets less those that it has to itself.
-    tallies = tally(members, 1, 0).union(tally(contents.where(F.col("size") == 1), -1, 0)).union(tally(hits, 0, 1))
-    return (
-        tallies.groupBy("product_id")
-        .agg(F.sum("n_baskets").alias("n_baskets"), F.sum("n_hits").alias("n_hits"))
-        .where(F.col("n_baskets") > 0)
-        .join(vectors.where(is_nonzero("vector")).select("product_id"), "product_id")
-        .withColumn("hit_rate", F.col("n_hits") / F.col("n_baskets"))
-    )
+
+def _long_outcomes(members: DataFrame, nearest: DataFrame) -> DataFrame:
+    """In a basket too long to gather, each member looks up just its own few neighbours."""
+    with_company = members.groupBy(*BASKET).count().where(F.col("count") > 1).select(*BASKET)
+    asking = join_lookup(members, with_company, BASKET, "left_semi", spread_by=["product_id"])
+    asking = join_lookup(asking, nearest, "product_id", spread_by=BASKET, keys_as_in=members)
+    present = members.select(*BASKET, F.col("product_id").alias("neighbour_id"), F.lit(True).alias("hit"))
+    questions = asking.withColumn("neighbour_id", F.explode_outer("nearest"))
+    answers = questions.join(present, [*BASKET, "neighbour_id"], "left")
+    outcomes = answers.groupBy(*BASKET, "product_id").agg(F.max("hit").alias("hit"))
+    return outcomes.select("product_id", F.lit(1).alias("n_baskets"), "hit")

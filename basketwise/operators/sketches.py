@@ -82,9 +82,10 @@ def dominant_ids(sales: DataFrame, one_in: int = 200) -> DataFrame:
     The sketch never counts too low, so no such id is missed; ids just below the share may be listed too.
     """
     kinds = {"customer": "contact_id", "product": "product_id"}
-    sketches = sales.agg(F.count("*").alias("total"), *(heaviest(key, 2 * one_in).alias(kind) for kind, key in kinds.items()))
+    sketches = (heaviest(key, 2 * one_in).alias(kind) for kind, key in kinds.items())
     return (
-        sketches.unpivot("total", list(kinds), "kind", "frequent")
+        sales.agg(F.count("*").alias("total"), *sketches)
+        .unpivot("total", list(kinds), "kind", "frequent")
         .select("total", "kind", F.inline("frequent").alias("id", "n_lines"))
         .where(F.col("n_lines") * one_in >= F.col("total"))
         .drop("total")

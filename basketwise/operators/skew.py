@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwise.functions.hashing import bucket
+from basketwise.functions.hashing import bucket, every_bucket
+from basketwise.session import shuffle_partitions
 
 # A key is hot from 1/200 of the rows on, so there are at most 200 hot keys.
 MAX_HOT_KEYS = 200
@@ -37,20 +38,20 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``facts`` to a table with few rows per key; ``how`` is inner, left, left_semi or left_anti.
 
-    A small lookup is left for Spark to broadcast. Otherwise the rows of each hot key are spread over all
+    A join with a small side is left to Spark. Otherwise the rows of each hot key are spread over all
     shuffle partitions by the ``spread_by`` columns, and only the lookup rows of those keys are copied.
     Hot keys are found in one scan of ``facts``, or of ``keys_as_in`` if that has the same keys at less cost.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    hot = [] if is_broadcast_size(lookup) else _hot_key_hashes(facts if keys_as_in is None else keys_as_in, keys)
+    counted = facts if keys_as_in is None else keys_as_in
+    hot = [] if is_broadcast_size(lookup) or is_broadcast_size(counted) else _hot_key_hashes(counted, keys)
     if not hot:
         return facts.join(lookup, keys, how)
 
-    n_partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    n_salts = F.when(key_hash.isin(hot), 4 * n_partitions).otherwise(1)
+    n_salts = F.when(key_hash.isin(hot), 4 * shuffle_partitions(facts.sparkSession)).otherwise(1)
     salted = facts.withColumn("_salt", bucket(n_salts, *spread_by))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    copied = lookup.withColumn("_salt", every_bucket(n_salts))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 

@@ -40,7 +40,8 @@ def offer_uplift(sales: DataFrame, offer_log: DataFrame) -> DataFrame:
         _comparison("blank_list", F.when(called, shown), F.col("n_offers")),
         _comparison("placebo", F.when(~shown, called), customer),
     )
-    observations = baskets.select(F.inline(comparisons), *(F.col(f"n_{name}").cast("double").alias(name) for name in MEASURES))
+    sizes = (F.col(f"n_{name}").cast("double").alias(name) for name in MEASURES)
+    observations = baskets.select(F.inline(comparisons), *sizes)
     estimates = _pooled_differences(_group_moments(observations.where(F.col("treated").isNotNull())))
     uplift, margin = F.col("uplift"), INTERVAL_WIDTH * F.col("std_error")
     return estimates.withColumns(
@@ -87,7 +88,9 @@ def _pooled_differences(groups: DataFrame) -> DataFrame:
     departure = freedom * weight * (n1**3 + n0**3) / n**3
 
     uplift = F.sum(weight * difference) / F.sum(weight)
-    between = F.sum(departure * difference**2) - 2 * uplift * F.sum(departure * difference) + uplift**2 * F.sum(departure)
+    # This is the sum of departure * (difference - uplift)^2, multiplied out so that one pass is enough.
+    squares, firsts, weights = (F.sum(departure * difference**power) for power in (2, 1, 0))
+    between = squares - 2 * uplift * firsts + uplift**2 * weights
     return groups.groupBy("method", "measure").agg(
         F.sum("n1").alias("n_treated"),
         F.sum("n0").alias("n_control"),

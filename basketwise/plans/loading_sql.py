@@ -19,7 +19,8 @@ _VALID_LINES = f"""(
            try_cast(f[7] AS BIGINT) AS product_category_id, try_cast(f[8] AS BIGINT) AS brand_id,
            try_cast(replace(f[9], ',', '.') AS DOUBLE) AS quantity
     FROM {_FIELDS}
-    WHERE (f[1] = '' OR regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND year(try_cast(f[1] AS DATE)) > 0)
+    WHERE (f[1] = '' OR regexp_full_match(f[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                        AND year(try_cast(f[1] AS DATE)) > 0)
       AND list_bool_and([regexp_full_match(f[i], '-?[0-9]{{1,18}}') FOR i IN [2, 3, 4, 6, 7, 8]])
       AND regexp_full_match(f[9], '(-?[0-9]+([.,][0-9]+)?)?')
 )"""

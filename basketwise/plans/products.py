@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.jobs import embeddings as jobs
-from basketwise.operators import cooccurrence, similarity
+from basketwise.operators import similarity
 from basketwise.operators.embeddings import vocabulary
+from basketwise.operators.frequent_sets import frequent_sets
+from basketwise.operators.partners import top_partners
 from basketwise.operators.serving import CHECKOUT_OFFERS, DEFAULT_LENGTH
 from basketwise.sources.saved_models import load_vectors
 from basketwise.sources.scratch import fresh_path
@@ -27,6 +29,11 @@ def train_product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backtest_product_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether freshly learned neighbours also turn up in the baskets of customers that training never saw."""
+    return jobs.backtest_embeddings(spark, sales=table_path(data_dir, "receipt_lines"))
+
+
 def baskets_to_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn fresh vectors from all baskets, and publish each product's three nearest products by name."""
     return jobs.build_related_products(
@@ -75,9 +82,9 @@ def validate_neighbours_on_baskets(spark: SparkSession, data_dir: str) -> DataFr
 
 def bought_together_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find, for every product, the three products most often bought together with it."""
-    return cooccurrence.top_partners(load(spark, data_dir, "receipt_lines"), CHECKOUT_OFFERS)
+    return top_partners(load(spark, data_dir, "receipt_lines"), CHECKOUT_OFFERS)
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all sets of products that are often bought together, as candidates for bundled offers."""
-    return cooccurrence.frequent_sets(load(spark, data_dir, "receipt_lines"), BUNDLE_BASKETS, BUNDLE_SUPPORT)
+    return frequent_sets(load(spark, data_dir, "receipt_lines"), BUNDLE_BASKETS, BUNDLE_SUPPORT)

@@ -45,7 +45,10 @@ GROUP BY ALL
 NEIGHBOUR_HIT_RATES = f"""
 SELECT product_id, count(*) AS n_baskets, count(*) FILTER (list_has_any(products, nearest)) AS n_hits,
        n_hits / n_baskets AS hit_rate
-FROM (SELECT product_id, list(product_id) OVER (PARTITION BY sale_day, shop_id, contact_id) AS products FROM {BASKET_MEMBERS})
+FROM (
+    SELECT product_id, list(product_id) OVER (PARTITION BY sale_day, shop_id, contact_id) AS products
+    FROM {BASKET_MEMBERS}
+)
 JOIN {NONZERO_VECTORS} USING (product_id)
 LEFT JOIN (
     SELECT product_id, list(neighbour_id) AS nearest FROM {RANKED_NEIGHBOURS} WHERE rank <= 3 GROUP BY ALL

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from math import ceil
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,7 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     builder = (
         SparkSession.builder.appName("basketwise")
         .config("spark.ui.enabled", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config(map=dict(settings or {}))
     )
@@ -31,12 +33,17 @@ def matrix_fits_broadcast(spark: SparkSession, n_rows: int, width: int) -> bool:
 
 def task_count(spark: SparkSession, n_rows: int, *, least_rows: int, most_rows: int) -> int:
     """Choose a number of tasks that uses all cores, within bounds on the rows that one task gets."""
-    worthwhile = min(spark.sparkContext.defaultParallelism, ceil(n_rows / least_rows))
-    return max(1, worthwhile, ceil(n_rows / most_rows))
+    cores, needed = spark.sparkContext.defaultParallelism, ceil(n_rows / most_rows)
+    return max(1, needed, min(cores * ceil(needed / cores), n_rows // least_rows))
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable]) -> list:
     """Submit independent steps at once, so that one uses the cores that another leaves idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

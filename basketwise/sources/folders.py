@@ -1,7 +1,9 @@
 """Paths on whichever file system Spark is configured for."""
 
 import json
+import uuid
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -17,52 +19,67 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        return self._files.exists(self._handle)
+        return self.file_system.exists(self.handle)
 
     def is_folder(self) -> bool:
-        return self._files.isDirectory(self._handle)
+        return self.file_system.isDirectory(self.handle)
 
     def names(self, pattern: str) -> list[str]:
         """The names of the entries that match a glob pattern."""
-        return [entry.getPath().getName() for entry in self._files.globStatus((self / pattern)._handle) or []]
+        return [entry.getPath().getName() for entry in self.file_system.globStatus((self / pattern).handle) or []]
+
+    def holds(self, pattern: str) -> bool:
+        """Whether any entry matches a glob pattern."""
+        return bool(self.file_system.globStatus((self / pattern).handle))
 
     def size(self) -> int:
         """The bytes of all files at or below this location."""
-        return self._files.getContentSummary(self._handle).getLength()
+        return self.file_system.getContentSummary(self.handle).getLength()
 
-    def create_folder(self, *, temporary: bool = False) -> None:
-        """Create a folder that doesn't exist yet. A temporary one goes away when the application ends."""
+    def create_folder(self) -> None:
+        """Create a folder that doesn't exist yet."""
         if self.exists():
             raise FileExistsError(self.path)
-        self._files.mkdirs(self._handle)
-        if temporary:
-            self._files.deleteOnExit(self._handle)
+        self.file_system.mkdirs(self.handle)
 
     def rename_to(self, target: "Location") -> None:
         """Give this folder a name that is still free."""
-        renamed = not target.exists() and self._files.rename(self._handle, target._handle)
+        renamed = not target.exists() and self.file_system.rename(self.handle, target.handle)
         # If a rival writer took the name in between, Hadoop moves this folder into theirs.
-        if not renamed or (target / self._handle.getName()).exists():
+        if not renamed or (target / self.handle.getName()).exists():
             raise FileExistsError(f"could not rename {self.path} to {target.path}")
 
     def write_json(self, content: object) -> None:
-        stream = self._files.create(self._handle, False)
+        stream = self.file_system.create(self.handle, False)
         try:
             stream.write(json.dumps(content, indent=2, ensure_ascii=False, default=str).encode())
         finally:
             stream.close()
 
     def read_json(self) -> object:
-        stream = self._files.open(self._handle)
+        stream = self.file_system.open(self.handle)
         try:
             return json.loads(bytes(stream.readAllBytes()))
         finally:
             stream.close()
 
-    @property
-    def _handle(self):
+    @cached_property
+    def handle(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
 
-    @property
-    def _files(self):
-        return self._handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+    @cached_property
+    def file_system(self):
+        return self.handle.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+
+class TemporaryFolder:
+    """A new folder of a random name, which goes away with the application at the latest."""
+
+    def __init__(self, parent: Location):
+        self.location = parent / f"basketwise-scratch-{uuid.uuid4().hex}"
+        self.location.create_folder()
+        self.location.file_system.deleteOnExit(self.location.handle)
+
+    def remove(self) -> None:
+        self.location.file_system.cancelDeleteOnExit(self.location.handle)
+        self.location.file_system.delete(self.location.handle, True)

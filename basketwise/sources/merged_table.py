@@ -1,6 +1,7 @@
 """A Parquet table that a stream keeps current at a cost that depends on the batch, not on the table."""
 
 from collections.abc import Callable, Sequence
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,12 +31,15 @@ class MergedTable:
         self.base = Location(spark, path) / "base"
         self.changes = GrowingTable(spark, (Location(spark, path) / "changes").path, schema)
 
+    def exists(self) -> bool:
+        return self.changes.folder.is_folder()
+
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's rows, which must be merged among themselves. A batch that is stored already is skipped."""
         self._fold_before(batch)
         self.changes.append(rows, batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
+    def read(self, before: float = inf) -> DataFrame:
         """The current rows, or the rows as they were ``before`` the latest batch."""
         base, batches = self._parts(before)
         rows = self.changes.read(batches)
@@ -43,9 +47,9 @@ class MergedTable:
             rows = rows.union(self.spark.read.schema(rows.schema).parquet(base.path))
         return self.merge(rows) if self.merge and len(batches) + bool(base) > 1 else rows
 
-    def _parts(self, before: int | None) -> tuple[Location | None, list[int]]:
+    def _parts(self, before: float) -> tuple[Location | None, list[int]]:
         folded = max(versions(self.spark, self.base.path), default=-1)
-        batches = [number for number in self.changes.commits() if number > folded and (before is None or number < before)]
+        batches = [number for number in self.changes.commits() if folded < number < before]
         return (self.base / f"version={folded}" if folded >= 0 else None), batches
 
     def _fold_before(self, batch: int) -> None:

@@ -30,9 +30,12 @@ Settings = FactorSettings | EmbeddingSettings | ClusterSettings
 
 def save_factor_model(model: FactorModel, path: str, settings: FactorSettings, report: object = None) -> FactorModel:
     """Publish the customer recommender and return it as read back."""
-    tables = {"customer_factors": model.customers, "product_factors": model.products}
-    single = {name: table.withColumn("features", F.col("features").cast("array<float>")) for name, table in tables.items()}
-    return FactorModel(*_save(single, path, settings, report))
+    single_precision = F.col("features").cast("array<float>")
+    tables = {
+        "customer_factors": model.customers.withColumn("features", single_precision),
+        "product_factors": model.products.withColumn("features", single_precision),
+    }
+    return FactorModel(*_save(tables, path, settings, report))
 
 
 def save_vectors(vectors: DataFrame, path: str, settings: EmbeddingSettings, report: object = None) -> DataFrame:
@@ -50,8 +53,11 @@ def load_factor_model(spark: SparkSession, path: str) -> FactorModel:
     folder = current_version(spark, path)
     if _is_mllib_model(folder):
         model = ALSModel.load(folder.path)
-        sides = {"contact_id": model.userFactors, "product_id": model.itemFactors}
-        return FactorModel(*(side.select(F.col("id").cast("bigint").alias(key), "features") for key, side in sides.items()))
+        wide_id = F.col("id").cast("bigint")
+        return FactorModel(
+            model.userFactors.select(wide_id.alias("contact_id"), "features"),
+            model.itemFactors.select(wide_id.alias("product_id"), "features"),
+        )
     return FactorModel(load(spark, folder.path, "customer_factors"), load(spark, folder.path, "product_factors"))
 
 
@@ -84,8 +90,9 @@ def load_report(spark: SparkSession, path: str) -> object:
 def confirm_saved(fitted: DataFrame, loaded: DataFrame) -> None:
     """Raise unless a loaded table has exactly the fitted rows, at the precision that it is stored in."""
     expected = fitted.select(*(F.col(field.name).cast(field.dataType) for field in loaded.schema))
-    signed = [table.select(F.xxhash64(*table.columns).alias("row"), F.lit(sign).alias("sign")) for table, sign in ((expected, 1), (loaded, -1))]
-    balance = signed[0].union(signed[1]).groupBy("row").agg(F.sum("sign").alias("surplus"))
+    row = F.xxhash64(*loaded.columns).alias("row")
+    signed = expected.select(row, F.lit(1).alias("sign")).union(loaded.select(row, F.lit(-1)))
+    balance = signed.groupBy("row").agg(F.sum("sign").alias("surplus"))
     if not balance.where(F.col("surplus") != 0).isEmpty():
         raise RuntimeError("the saved model differs from the fitted one")
 
@@ -105,7 +112,8 @@ def center_table(spark: SparkSession, centers) -> DataFrame:
 def _save(tables: Mapping[str, DataFrame], path: str, settings: Settings, report: object) -> list[DataFrame]:
     spark = next(iter(tables.values())).sparkSession
     with new_version(spark, path) as folder:
-        run_together(spark, (partial(rows.write.parquet, table_path(folder.path, name)) for name, rows in tables.items()))
+        writes = (partial(rows.write.parquet, table_path(folder.path, name)) for name, rows in tables.items())
+        run_together(spark, writes)
         (folder / SETTINGS_FILE).write_json(asdict(settings))
         if report is not None:
             (folder / REPORT_FILE).write_json(report)

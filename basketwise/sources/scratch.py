@@ -2,13 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketwise.sources.folders import Location
+from basketwise.sources.folders import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -29,18 +34,33 @@ def fresh_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a table that lasts as long as the application, and read it back.
+    """Compute ``rows`` once into a scratch table, and read it back, with the session ``spark`` if one is given.
 
-    That cuts the lineage and tells later joins the true size. ``spark`` is the session to read with.
+    That cuts the lineage and tells later joins the true size. The table lasts until the application ends, or
+    the enclosing ``scratch_scope``.
     """
     spark = spark or rows.sparkSession
-    folder = Location(spark, fresh_path(spark, "scratch"))
-    folder.create_folder(temporary=True)
-    rows.write.parquet((folder / "rows").path)
-    return spark.read.schema(rows.schema).parquet((folder / "rows").path)
+    folder = TemporaryFolder(shared_folder(spark))
+    _made_in_scope.get([]).append(folder)
+    table = folder.location / "rows"
+    rows.write.parquet(table.path)
+    return spark.read.schema(rows.schema).parquet(table.path)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep their partitions as they are, for work that passes over them often."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables that a block makes when it ends, so that a long-lived stream doesn't pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()

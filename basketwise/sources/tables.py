@@ -1,10 +1,13 @@
 """The standard tables, their declared schemas and their readers."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketwise.sources.commits import current_version
 from basketwise.sources.local import as_schema
 
+PANDAS_INDEX = "__index_level_0__"
+
 SALE_FIELDS = (
     "sale_date_date timestamp_ntz, contact_id bigint, shop_id bigint, product_id bigint, "
     "product_sub_category_id bigint, product_category_id bigint, brand_id bigint, quantity double"
@@ -47,5 +50,8 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored sales: plain Parquet, or a sales store that the loading job wrote."""
-    return read_table(spark, path, "receipt_lines")
+    """Read stored sales: a sales store, or plain Parquet. In a file from pandas, the stored index is the line id."""
+    schema = as_schema(SCHEMAS["receipt_lines"])
+    reader = spark.read.schema(f"{SCHEMAS['receipt_lines']}, {PANDAS_INDEX} bigint")
+    stored = reader.parquet(current_version(spark, path).path)
+    return stored.withColumn("line_id", F.coalesce("line_id", PANDAS_INDEX)).select(schema.names)

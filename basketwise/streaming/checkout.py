@@ -6,20 +6,29 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwise.operators.baskets import BASKET, basket_lines
+from basketwise.operators.baskets import basket_lines
 from basketwise.operators.offers import distinct_offers, match_lines, offered_products
-from basketwise.operators.serving import OfferSource, checkout_lists
+from basketwise.operators.serving import CHECKOUT_OFFERS, OfferSource, checkout_lists
 from basketwise.session import run_together
+from basketwise.sources.merged_table import MergedTable
 from basketwise.sources.saved_models import load_factor_model, load_vectors
 from basketwise.sources.scratch import materialize
-from basketwise.streaming.merged_table import MergedTable
 from basketwise.streaming.running import CATCH_UP, StreamSettings, read_stream, run_stream
 
+BY_DAY = ("sale_day", "shop_id", "contact_id", "product_id")
 MEMBER_FIELDS = "sale_day date, shop_id bigint, contact_id bigint, product_id bigint"
+SHOWN_SCHEMA = f"{MEMBER_FIELDS}, offer_id bigint, kind string, position int"
+SOLD_SCHEMA = f"{MEMBER_FIELDS}, line_id bigint"
 
 
 def stream_responses(
-    spark: SparkSession, *, requests: str, recommender: str, vectors: str, target: str, settings: StreamSettings = CATCH_UP
+    spark: SparkSession,
+    *,
+    requests: str,
+    recommender: str,
+    vectors: str,
+    target: str,
+    settings: StreamSettings = CATCH_UP,
 ) -> DataFrame:
     """Answer each request once, with three products for its customer and three for its product.
 
@@ -29,6 +38,7 @@ def stream_responses(
     target: the table of responses
     """
     sources = OfferSource.for_both(load_factor_model(spark, recommender), load_vectors(spark, vectors))
+    run_together(spark, (partial(source.search.prepare, CHECKOUT_OFFERS) for source in sources))
     responses = _response_table(spark, target)
 
     def answer(arrived: DataFrame, batch: int) -> None:
@@ -55,8 +65,8 @@ def stream_conversions(
     target: the table of matches; both sides are remembered inside it
     """
     matches = _match_table(spark, target)
-    shown = MergedTable(spark, f"{target}/offers", f"{MEMBER_FIELDS}, offer_id bigint, kind string, position int", BASKET)
-    sold = MergedTable(spark, f"{target}/lines", f"{MEMBER_FIELDS}, line_id bigint", BASKET)
+    shown = MergedTable(spark, f"{target}/offers", SHOWN_SCHEMA, BY_DAY)
+    sold = MergedTable(spark, f"{target}/lines", SOLD_SCHEMA, BY_DAY)
 
     def match(arrived: DataFrame, batch: int) -> None:
         listed = offered_products(distinct_offers(arrived.where(F.col("offer_id").isNotNull())))
@@ -82,7 +92,9 @@ def read_conversions(spark: SparkSession, path: str) -> DataFrame:
     return _match_table(spark, path).read()
 
 
-def _unseen(rows: DataFrame, table: MergedTable, batch: int, keys: list[str], nearby: Callable[[DataFrame], Column]) -> DataFrame:
+def _unseen(
+    rows: DataFrame, table: MergedTable, batch: int, keys: list[str], nearby: Callable[[DataFrame], Column]
+) -> DataFrame:
     """The rows whose keys no earlier batch stored. ``nearby`` narrows the table to where their copies could be."""
     return rows.join(table.read(before=batch).where(nearby(rows)), keys, "left_anti") if batch > 0 else rows
 

@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.jobs.loading import SalesStore, set_aside
-from basketwise.operators.catalog import PRECEDENCE, latest_names
+from basketwise.operators.catalog import latest_names
 from basketwise.session import run_together
-from basketwise.sources.catalog import read_catalog
-from basketwise.streaming.merged_table import MergedTable
+from basketwise.sources.catalog import read_catalog, streamed_catalog
 from basketwise.streaming.running import CATCH_UP, StreamSettings, read_stream, run_stream
 
 
@@ -23,7 +22,8 @@ def stream_sales(
     quarantine: where invalid lines go, with their file name and line number
     """
     sales = SalesStore(spark, store)
-    run_stream(read_stream(spark, export, "export_lines", settings), lambda lines, _: sales.load(lines, quarantine), store, settings)
+    lines = read_stream(spark, export, "export_lines", settings)
+    run_stream(lines, lambda rows, _: sales.load(rows, quarantine), store, settings)
     return sales.read()
 
 
@@ -39,11 +39,11 @@ def stream_catalog(
     """Keep a catalogue current from dictionary rows in any order; an older delivery never undoes a newer one.
 
     dictionary: the folder in which deliveries arrive
-    catalog: the catalogue that this stream keeps
+    catalog: the catalogue that this stream keeps; other jobs can read it like any catalogue
     quarantine: where rows without an id go
     initial: a catalogue to start from; any delivery outranks its names
     """
-    table = _catalog_table(spark, catalog)
+    table = streamed_catalog(spark, catalog)
     if initial:
         undelivered = {"delivered": F.lit(False), "exported_at": F.lit(None).cast("timestamp_ntz")}
         table.add(read_catalog(spark, initial).withColumns(undelivered), 0)
@@ -55,16 +55,6 @@ def stream_catalog(
         ]
         run_together(spark, steps)
 
-    deliveries = read_stream(spark, dictionary, "product_dict", settings).withColumnRenamed("index_level_0", "product_id")
-    run_stream(deliveries, upsert, catalog, settings)
-    return read_streamed_catalog(spark, catalog)
-
-
-def read_streamed_catalog(spark: SparkSession, path: str) -> DataFrame:
-    """The current ``product_id, name, exported_at`` of a catalogue that ``stream_catalog`` keeps."""
-    return _catalog_table(spark, path).read().select("product_id", "name", "exported_at")
-
-
-def _catalog_table(spark: SparkSession, path: str) -> MergedTable:
-    schema = "product_id bigint, delivered boolean, exported_at timestamp_ntz, name string"
-    return MergedTable(spark, path, schema, ["product_id"], partial(latest_names, precedence=("delivered", *PRECEDENCE)))
+    deliveries = read_stream(spark, dictionary, "product_dict", settings)
+    run_stream(deliveries.withColumnRenamed("index_level_0", "product_id"), upsert, catalog, settings)
+    return table.read().select("product_id", "name", "exported_at")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketwise.sources.folders import Location
 from basketwise.sources.local import as_schema
+from basketwise.sources.scratch import scratch_scope
 from basketwise.sources.tables import SCHEMAS
 
 
@@ -46,7 +47,7 @@ def run_stream(
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     checkpoint = Location(stream.sparkSession, target) / "_checkpoint"
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint.path)
-    query = writer.trigger(**trigger).foreachBatch(write_batch).start()
+    query = writer.trigger(**trigger).foreachBatch(scratch_scope()(write_batch)).start()
     try:
         query.awaitTermination()
     finally:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.functions.dates import day_of, week_start
-from basketwise.operators.baskets import BASKET, basket_lines, lines_in_order
+from basketwise.operators.baskets import BASKET_AS_SHOWN, basket_lines, gather, gather_lines
 from basketwise.operators.exports import MISSING
 from basketwise.operators.interactions import PAIR, rated_lines, to_interactions
 from basketwise.operators.recommending import score
+from basketwise.sources.merged_table import MergedTable
 from basketwise.sources.saved_models import load_factor_model
-from basketwise.sources.scratch import checkpoint
-from basketwise.streaming.merged_table import MergedTable
+from basketwise.sources.scratch import materialize
 from basketwise.streaming.running import CATCH_UP, StreamSettings, read_stream, run_stream
 
 
@@ -21,11 +21,8 @@ def stream_baskets(spark: SparkSession, *, sales: str, target: str, settings: St
     target: the basket table
     """
     table = _basket_table(spark, target)
-
-    def add(lines: DataFrame, batch: int) -> None:
-        table.add(lines.groupBy(*BASKET).agg(lines_in_order().alias("lines")), batch)
-
-    run_stream(basket_lines(read_stream(spark, sales, "receipt_lines", settings)), add, target, settings)
+    lines = basket_lines(read_stream(spark, sales, "receipt_lines", settings))
+    run_stream(lines, lambda rows, batch: table.add(gather_lines(rows), batch), target, settings)
     return read_baskets(spark, target)
 
 
@@ -33,7 +30,7 @@ def read_baskets(spark: SparkSession, path: str) -> DataFrame:
     """The current baskets of a table that ``stream_baskets`` keeps."""
     baskets = _basket_table(spark, path).read()
     return baskets.select(
-        *BASKET,
+        *BASKET_AS_SHOWN,
         F.col("lines.product_id").alias("product_ids"),
         F.size("lines").cast("bigint").alias("n_lines"),
         F.array_max("lines.line_id").alias("last_line_id"),
@@ -48,7 +45,9 @@ def stream_matrix(spark: SparkSession, *, sales: str, target: str, settings: Str
     """
     table = _matrix_table(spark, target)
     ratings = to_interactions(rated_lines(read_stream(spark, sales, "receipt_lines", settings)))
-    cells = ratings.select("user_id", "item_id", F.lit(1).alias("n_lines"), day_of().alias("first_day"), day_of().alias("last_day"))
+    cells = ratings.select(
+        "user_id", "item_id", F.lit(1).alias("n_lines"), day_of().alias("first_day"), day_of().alias("last_day")
+    )
     run_stream(cells, lambda rows, batch: table.add(_merge_cells(rows), batch), target, settings)
     return table.read()
 
@@ -58,7 +57,9 @@ def read_matrix(spark: SparkSession, path: str) -> DataFrame:
     return _matrix_table(spark, path).read()
 
 
-def stream_daily_profile(spark: SparkSession, *, sales: str, target: str, settings: StreamSettings = CATCH_UP) -> DataFrame:
+def stream_daily_profile(
+    spark: SparkSession, *, sales: str, target: str, settings: StreamSettings = CATCH_UP
+) -> DataFrame:
     """Track each day's volume, null quantities, missing brands and range of quantities.
 
     sales: the folder in which sales arrive
@@ -81,7 +82,7 @@ def stream_daily_profile(spark: SparkSession, *, sales: str, target: str, settin
 
     def add(changed_days: DataFrame, batch: int) -> None:
         # A replayed batch has to be computed even if its rows are stored already, or Spark's state would lack it.
-        table.add(checkpoint(changed_days), batch)
+        table.add(materialize(changed_days), batch)
 
     run_stream(days, add, target, settings, output_mode="update")
     return table.read()
@@ -125,10 +126,10 @@ def read_model_error(spark: SparkSession, path: str) -> DataFrame:
 
 def _basket_table(spark: SparkSession, path: str) -> MergedTable:
     def merge(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(*BASKET).agg(F.sort_array(F.flatten(F.collect_list("lines"))).alias("lines"))
+        return gather(parts, F.sort_array(F.flatten(F.collect_list("lines"))).alias("lines"))
 
-    schema = "sale_day date, shop_id bigint, contact_id bigint, lines array<struct<line_id: bigint, product_id: bigint>>"
-    return MergedTable(spark, path, schema, BASKET, merge)
+    schema = "sale_day date, shop_id bigint, contact_id bigint, lines array<struct<line_id bigint, product_id bigint>>"
+    return MergedTable(spark, path, schema, BASKET_AS_SHOWN, merge)
 
 
 def _merge_cells(cells: DataFrame) -> DataFrame:

@@ -116,7 +116,9 @@ def awkward_tables() -> dict[str, list[tuple]]:
         "receipt_lines": sales,
         "export_lines": _awkward_export(chance),
         "product_catalog": [(product, NAMES[i % len(NAMES)]) for i, product in enumerate([999, *products[:70]])],
-        "product_dict": [(chance.choice([None, *products[60:80]]), chance.choice(NAMES), chance.choice(times)) for _ in range(50)] * 2,
+        "product_dict": [
+            (chance.choice([None, *products[60:80]]), chance.choice(NAMES), chance.choice(times)) for _ in range(50)
+        ] * 2,
         "customer_factors": factors([*customers[:20], 999]),
         "product_factors": factors([*products[:75], 999]),
         "product_vectors": model([*products[:79], 999], vectors),
@@ -140,15 +142,40 @@ def _awkward_sales(chance: random.Random, customers: list[int], products: list[i
             quantity = chance.choice([1.0, 1.0, 1.0, 0.5, 0.0, -0.0, -2.0, 2454.0, None])
             lines.append((moment, customer, shop, product, 4, chance.randint(1, 3), chance.choice([-1, 5]), quantity))
     lines += [*lines[:20], (datetime(2024, 12, 1), 555, 3, 777, 4, 2, -1, 1.0)]
-    return [(line_id, *line) for line_id, line in zip(chance.sample(range(-(2**40), 2**60), len(lines)), lines, strict=True)]
+    return [
+        (line_id, *line) for line_id, line in zip(chance.sample(range(-(2**40), 2**60), len(lines)), lines, strict=True)
+    ]
 
 
 def _awkward_export(chance: random.Random) -> list[tuple]:
     good = ["2025-01-03", "100", "1", "10", "Чай", "4", "2", "-1", "1"]
     ids = ["-1", "-01", "007", '"11"', "", " 5", "5 ", "+5", "1e3", "1.0", "9" * 18, "9" * 19, "NULL", "５"]
     variants = {
-        0: ["", '""', '"2024-12-30"', "2024-02-29", "2025-02-29", "2025-1-7", "2025-01-03 00:00:00", "0000-01-01", "1500-03-01"],
-        4: ["", '"a, ""b"""', '""""', '" a "', 'a"b', '"a"b', '"open', "a,b", "back\\", '"\\"', "#", '"' + 'я"",' * 3000 + '"'],
+        0: [
+            "",
+            '""',
+            '"2024-12-30"',
+            "2024-02-29",
+            "2025-02-29",
+            "2025-1-7",
+            "2025-01-03 00:00:00",
+            "0000-01-01",
+            "1500-03-01",
+        ],
+        4: [
+            "",
+            '"a, ""b"""',
+            '""""',
+            '" a "',
+            'a"b',
+            '"a"b',
+            '"open',
+            "a,b",
+            "back\\",
+            '"\\"',
+            "#",
+            '"' + 'я"",' * 3000 + '"',
+        ],
         8: ["", '"0,5"', "0.5", "0,5", '"-1,000"', "-1.0", "-1", "-2", "0", ".5", "5.", "NaN", "2 уп", "1\r"],
         **dict.fromkeys([1, 2, 3, 5, 6, 7], ids),
     }
@@ -179,8 +206,12 @@ def _awkward_requests(chance: random.Random, customers: list[int], products: lis
 
 def _awkward_offers(chance: random.Random, sales: list[tuple], products: list[int]) -> list[tuple]:
     offers = []
-    for number, (_, moment, customer, shop, product, *_) in enumerate(chance.choices([s for s in sales if s[1]], k=120)):
-        shown = chance.choice([None, [], [None], [product, product], chance.choices([None, *products[:12]], k=8), products[:3]])
+    for number, (_, moment, customer, shop, product, *_) in enumerate(
+        chance.choices([s for s in sales if s[1]], k=120)
+    ):
+        shown = chance.choice(
+            [None, [], [None], [product, product], chance.choices([None, *products[:12]], k=8), products[:3]]
+        )
         shop, customer = (chance.choice([value] * 8 + [None, 404]) for value in (shop, customer))
         offers.append((number, moment.replace(hour=12), shop, customer, chance.choice([None, product]), shown))
     return offers + offers[::4]

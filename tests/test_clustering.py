@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from basketwise.jobs.clusters import choose_clusters, list_clusters, refine_clusters
 from basketwise.models import ClusterSettings
-from basketwise.operators import clustering, shared_kmeans
+from basketwise.operators import clustering, kmeans
 from basketwise.plans import clusters, clusters_sql
 from basketwise.sources.local import small_table
 from basketwise.sources.saved_models import center_table, load_centers, load_report, load_settings, load_vectors
@@ -42,11 +42,15 @@ def assert_is_kmeans(points, labels, at_least):
 def nested_blobs():
     """Three groups far apart, each of two subgroups of 20 points."""
     middles = [(x + shift, y) for x, y in [(0, 0), (100, 0), (0, 100)] for shift in (0, 6)]
-    return list(enumerate(np.float32(np.repeat(middles, 20, axis=0) + np.random.default_rng(1).normal(0, 0.5, (120, 2)))))
+    return list(
+        enumerate(np.float32(np.repeat(middles, 20, axis=0) + np.random.default_rng(1).normal(0, 0.5, (120, 2))))
+    )
 
 
 @pytest.mark.parametrize(
-    ("fit", "table"), [(clusters.fit_product_clusters, "product_vectors"), (clusters.segment_customers, "customer_factors")]
+    ("fit", "table"), [
+        (clusters.fit_product_clusters, "product_vectors"), (clusters.segment_customers, "customer_factors")
+    ]
 )
 def test_a_fit_settles(spark, sample_dir, fit, table):
     (ids, points), result = read_vectors(sample_dir, table), columns(fit(spark, sample_dir))
@@ -58,7 +62,9 @@ def test_a_fit_settles(spark, sample_dir, fit, table):
 def test_cost_and_silhouette_hold_up_against_mllib(spark, medium_dir):
     vectors = load_vectors(spark, medium_dir)
     centers = clustering.fit_centers(vectors, ClusterSettings())
-    assigned = clustering.assign_clusters(vectors, centers, keep_vector=True).withColumn("features", array_to_vector("vector"))
+    assigned = clustering.assign_clusters(vectors, centers, keep_vector=True).withColumn(
+        "features", array_to_vector("vector")
+    )
     assert assigned.agg(F.sum("squared_distance")).first()[0] <= KMeans(k=21, seed=3).fit(assigned).summary.trainingCost
     theirs = ClusteringEvaluator(predictionCol="cluster_id").evaluate(assigned)
     assert clustering.silhouette_by_cluster(vectors, centers).first().overall_silhouette == pytest.approx(theirs)
@@ -67,17 +73,23 @@ def test_cost_and_silhouette_hold_up_against_mllib(spark, medium_dir):
 
 def test_one_cluster_has_no_silhouette(spark):
     vectors = small_table(spark, nested_blobs(), SCHEMAS["product_vectors"])
-    assert rows_of(clustering.silhouette_by_cluster(vectors, center_table(spark, [[0.0, 0.0], [1e6, 0.0]]))) == [(0, 120, None, None)]
+    assert rows_of(
+        clustering.silhouette_by_cluster(vectors, center_table(spark, [[0.0, 0.0], [1e6, 0.0]]))
+    ) == [(0, 120, None, None)]
 
 
 def test_refining_follows_dense_iterations_when_sums_are_added_in_stages(spark, sample_dir, tmp_path, monkeypatch):
-    (_, points), (ids, centers) = read_vectors(sample_dir, "product_vectors"), read_vectors(sample_dir, "cluster_centers")
-    monkeypatch.setattr(shared_kmeans, "MOST_TASK_ROWS", len(points) // 4)
-    monkeypatch.setattr(shared_kmeans, "SUMS_PER_TASK", 3)
-    monkeypatch.setattr(shared_kmeans, "SUMS_COLLECTED", 2)
+    (_, points), (ids, centers) = read_vectors(sample_dir, "product_vectors"), read_vectors(
+        sample_dir, "cluster_centers"
+    )
+    monkeypatch.setattr(kmeans, "MOST_TASK_ROWS", len(points) // 4)
+    monkeypatch.setattr(kmeans, "SUMS_PER_TASK", 3)
+    monkeypatch.setattr(kmeans, "SUMS_COLLECTED", 2)
     for _ in range(20):
         labels = distances(points, centers).argmin(axis=1)
-        centers = np.array([points[labels == i].mean(axis=0) if i in labels else center for i, center in enumerate(centers)])
+        centers = np.array(
+            [points[labels == i].mean(axis=0) if i in labels else center for i, center in enumerate(centers)]
+        )
     labels, nearest = distances(points, centers).argmin(axis=1), distances(points, centers).min(axis=1)
     sizes, costs = np.bincount(labels, minlength=len(ids)), np.bincount(labels, nearest, len(ids))
 
@@ -97,7 +109,9 @@ def test_every_fit_of_the_sweep_is_scored_by_its_true_silhouette(spark, awkward_
         member, sizes = np.eye(len(fit))[labels], np.bincount(labels)
         a = (apart @ member * member).sum(axis=1) / np.maximum(sizes[labels] - 1, 1)
         b = np.where(member, np.inf, apart @ member / sizes).min(axis=1)
-        assert fit.score.tolist() == pytest.approx([np.where(sizes[labels] > 1, (b - a) / np.maximum(a, b), 0).mean()] * len(fit))
+        assert fit.score.tolist() == pytest.approx(
+            [np.where(sizes[labels] > 1, (b - a) / np.maximum(a, b), 0).mean()] * len(fit)
+        )
     ranking = fits.drop_duplicates("n_clusters").sort_values(["score", "n_clusters"], ascending=[False, True])
     assert ranking.score_rank.tolist() == list(range(1, len(ranking) + 1))
 
@@ -114,7 +128,9 @@ def test_planted_subgroups_are_found(spark):
     vectors = small_table(spark, nested_blobs(), SCHEMAS["product_vectors"])
     centers, two = center_table(spark, [[0.0, 0.0], [100.0, 0.0], [0.0, 100.0], [1e6, 0.0]]), ClusterSettings(2)
     tree = rows_of(clustering.split_all_clusters(vectors, centers, two))
-    assert len({(product // 20, *groups) for product, *groups in tree}) == len({tuple(groups) for _, *groups in tree}) == 6
+    assert len({(product // 20, *groups) for product, *groups in tree}) == len(
+        {tuple(groups) for _, *groups in tree}
+    ) == 6
     assert id_matrix(clustering.cluster_members(vectors, centers, 1))[0].tolist() == list(range(40, 80))
 
     labels = columns(clustering.split_one_cluster(vectors, centers, 0, two, label_all=True))["subcluster_id"]
@@ -124,11 +140,15 @@ def test_planted_subgroups_are_found(spark):
 
 def test_every_saved_cluster_is_split_on_its_own(spark, sample_dir):
     tree = clusters.subcluster_all_clusters(spark, sample_dir)
-    assert_matches_sql(tree.drop("subcluster_id"), sample_dir, f"SELECT product_id, cluster_id FROM ({clusters_sql.NEAREST_CENTERS})")
+    assert_matches_sql(
+        tree.drop("subcluster_id"), sample_dir, f"SELECT product_id, cluster_id FROM ({clusters_sql.NEAREST_CENTERS})"
+    )
     points, tree = read_vectors(sample_dir, "product_vectors")[1], columns(tree)
     assert set(tree["subcluster_id"]) <= set(range(8))
     for cluster in set(tree["cluster_id"]):
-        assert_is_kmeans(points[tree["cluster_id"] == cluster], tree["subcluster_id"][tree["cluster_id"] == cluster], at_least=6)
+        assert_is_kmeans(
+            points[tree["cluster_id"] == cluster], tree["subcluster_id"][tree["cluster_id"] == cluster], at_least=6
+        )
 
 
 def test_only_the_parent_cluster_gets_subgroups_and_they_are_reported(spark, medium_dir, caplog):

@@ -8,6 +8,8 @@ from itertools import combinations, permutations
 import pytest
 
 from basketwise.operators import cooccurrence
+from basketwise.operators.frequent_sets import frequent_sets
+from basketwise.operators.partners import top_partners
 from tests.comparing import assert_same_rows, rows_of
 from tests.samples import sales_of
 
@@ -27,22 +29,24 @@ def test_partners_are_exact_however_many_baskets_count_as_long(spark, monkeypatc
     for product, n_baskets in Counter(product for basket in baskets for product in set(basket)).items():
         best = sorted((-n, partner) for (one, partner), n in together.items() if one == product)[:3]
         expected += [(product, rank, partner, -n, -n / n_baskets) for rank, (n, partner) in enumerate(best, 1)]
-    assert_same_rows(cooccurrence.top_partners(sales_of(spark, enumerate(baskets)), 3), expected)
+    assert_same_rows(top_partners(sales_of(spark, enumerate(baskets)), 3), expected)
 
 
 @pytest.mark.parametrize("longest_short", [0, 9])
 def test_frequent_sets_are_exact_however_many_baskets_count_as_long(spark, monkeypatch, longest_short):
     monkeypatch.setattr(cooccurrence, "SHORT_BASKET_LINES", longest_short)
     baskets = random_baskets(longest_short, 30)
-    subsets = Counter(subset for basket in baskets for n in range(2, 13) for subset in combinations(sorted(set(basket)), n))
+    subsets = Counter(
+        subset for basket in baskets for n in range(2, 13) for subset in combinations(sorted(set(basket)), n)
+    )
     expected = [(",".join(map(str, subset)), len(subset), n, n / 150) for subset, n in subsets.items() if n >= 8]
     assert max(row[1] for row in expected) >= 4
-    assert_same_rows(cooccurrence.frequent_sets(sales_of(spark, enumerate(baskets)), 2, Fraction(1, 20)), expected)
+    assert_same_rows(frequent_sets(sales_of(spark, enumerate(baskets)), 2, Fraction(1, 20)), expected)
 
 
 def test_wholesale_baskets_are_not_expanded_into_their_billions_of_pairs(spark):
     sales = sales_of(spark, [(1, range(40_000)), (2, range(10_000, 50_000)), (3, [49_999, 25_000])])
-    partners = cooccurrence.top_partners(sales, 3)
+    partners = top_partners(sales, 3)
     assert partners.count() == 150_000
     found = rows_of(partners.where("product_id in (0, 49999)").drop("rank", "share"))
     assert found == [(0, 1, 1), (0, 2, 1), (0, 3, 1), (49_999, 10_000, 1), (49_999, 10_001, 1), (49_999, 25_000, 2)]

@@ -66,7 +66,9 @@ def test_the_pieces_of_a_very_long_basket_keep_all_neighbours(spark, monkeypatch
 
 def test_training_leaves_the_validation_customers_out(spark, small_dir, tmp_path):
     model, baskets = str(tmp_path / "model"), str(tmp_path / "baskets")
-    saved = jobs.train_embeddings(spark, sales=table_path(small_dir, "receipt_lines"), model=model, validation_baskets=baskets)
+    saved = jobs.train_embeddings(
+        spark, sales=table_path(small_dir, "receipt_lines"), model=model, validation_baskets=baskets
+    )
     held_out = {row.contact_id for row in spark.read.parquet(baskets).collect()}
     lines = query(small_dir, f"SELECT contact_id, product_id FROM {DATED_LINES}")
     counts = Counter(product for customer, product in lines if customer not in held_out)

@@ -32,7 +32,9 @@ KNOWN_CUSTOMER = "contact_id IN (SELECT contact_id FROM customer_factors)"
 def test_the_solver_finds_the_best_of_all_choices_of_positive_variables(seed, width, ridge):
     random = np.random.default_rng(seed)
     roots = random.normal(size=(10, width, 3)) + random.choice([0, 5])
-    quadratic, linear = roots @ roots.transpose(0, 2, 1) + ridge * np.eye(width), random.normal(size=(10, width)).round(1)
+    quadratic, linear = roots @ roots.transpose(0, 2, 1) + ridge * np.eye(width), random.normal(
+        size=(10, width)
+    ).round(1)
     for a, b, x in zip(quadratic, linear, solve_nonnegative(quadratic, linear), strict=True):
         choices = [np.flatnonzero(free) for free in product([0, 1], repeat=width)]
         solved = [(b[free], np.linalg.solve(a[np.ix_(free, free)], b[free])) for free in choices]
@@ -41,7 +43,9 @@ def test_the_solver_finds_the_best_of_all_choices_of_positive_variables(seed, wi
 
 
 def test_continued_training_follows_dense_alternation(spark, awkward_dir, tmp_path):
-    pairs = query(awkward_dir, f"SELECT contact_id, product_id FROM {RECENT_LINES} WHERE {KNOWN_PRODUCT} AND {KNOWN_CUSTOMER}")
+    pairs = query(
+        awkward_dir, f"SELECT contact_id, product_id FROM {RECENT_LINES} WHERE {KNOWN_PRODUCT} AND {KNOWN_CUSTOMER}"
+    )
     (customers, x), (products, y) = (read_vectors(awkward_dir, f"{side}_factors") for side in ("customer", "product"))
     counts = dense_model.count_matrix(pairs, customers, products)
     active, sold = counts.any(axis=1), counts.any(axis=0)
@@ -52,7 +56,9 @@ def test_continued_training_follows_dense_alternation(spark, awkward_dir, tmp_pa
         x[active] = dense_model.best_features(counts, y[sold])
         expected.append(dense_model.loss(counts, x[active], y[sold]))
 
-    losses = continue_training(spark, sales=table_path(awkward_dir, "receipt_lines"), model=awkward_dir, new_model=str(tmp_path))
+    losses = continue_training(
+        spark, sales=table_path(awkward_dir, "receipt_lines"), model=awkward_dir, new_model=str(tmp_path)
+    )
     assert_same_rows(losses, [(iteration, float(value)) for iteration, value in enumerate(expected)])
     saved = load_factor_model(spark, str(tmp_path))
     np.testing.assert_allclose(id_matrix(saved.customers)[1], x, atol=1e-6)
@@ -61,8 +67,12 @@ def test_continued_training_follows_dense_alternation(spark, awkward_dir, tmp_pa
 
 def test_new_customers_get_the_exact_minimiser(spark, either_way, sample_dir, monkeypatch):
     monkeypatch.setattr(purchase_tiles, "MOST_PARTNERS", 12)
-    pairs = query(sample_dir, f"SELECT contact_id, product_id FROM receipt_lines WHERE {KNOWN_PRODUCT} AND NOT {KNOWN_CUSTOMER}")
-    newcomers, (products, y) = np.unique([customer for customer, _ in pairs]), read_vectors(sample_dir, "product_factors")
+    pairs = query(
+        sample_dir, f"SELECT contact_id, product_id FROM receipt_lines WHERE {KNOWN_PRODUCT} AND NOT {KNOWN_CUSTOMER}"
+    )
+    newcomers, (products, y) = np.unique([customer for customer, _ in pairs]), read_vectors(
+        sample_dir, "product_factors"
+    )
     counts = dense_model.count_matrix(pairs, newcomers, products)
     x = dense_model.best_features(counts, y)
     s = x @ y.T
@@ -70,12 +80,16 @@ def test_new_customers_get_the_exact_minimiser(spark, either_way, sample_dir, mo
     found = recommender.fold_in_new_customers(spark, sample_dir).toArrow().sort_by("contact_id").to_pydict()
     assert found["contact_id"] == newcomers.tolist() and found["n_lines"] == counts.sum(1).tolist()
     np.testing.assert_allclose(found["features"], x, atol=1e-9)
-    np.testing.assert_allclose(found["loss"], (s**2 + counts * (s**2 - 4 * s + 0.1 * (x**2).sum(1)[:, None])).sum(1), atol=1e-9)
+    np.testing.assert_allclose(
+        found["loss"], (s**2 + counts * (s**2 - 4 * s + 0.1 * (x**2).sum(1)[:, None])).sum(1), atol=1e-9
+    )
 
 
 def test_the_loss_is_the_one_that_mllib_minimises(spark, tmp_path):
     sales = sales_of(spark, planted_baskets())
-    estimator = ALS(userCol="contact_id", itemCol="product_id", ratingCol="quantity", implicitPrefs=True, nonnegative=True)
+    estimator = ALS(
+        userCol="contact_id", itemCol="product_id", ratingCol="quantity", implicitPrefs=True, nonnegative=True
+    )
     theirs = estimator.setMaxIter(3).setNumBlocks(2).setSeed(1).fit(sales)
     theirs.save(str(tmp_path / "model"))
     loaded = load_factor_model(spark, str(tmp_path / "model"))
@@ -105,7 +119,6 @@ def test_no_tile_holds_all_of_a_house_card(spark, monkeypatch):
     monkeypatch.setattr(purchase_tiles, "MOST_TILE_PAIRS", 500)
     side = purchase_tiles.tile_side(pair_counts(sales_of(spark, [(7, range(4000)), (8, range(5))])), *PAIR)
     sizes = [len(tile["counts"]) for tile in side.split.collect()]
-    side.unpersist()
     assert sum(sizes) == 4000 and max(sizes) <= 1200
 
 

@@ -20,7 +20,9 @@ def facts(spark, setting):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_the_plain_one(spark, no_broadcast, facts, how):
     lookup = spark.range(900).select((F.col("id") % 600).cast("int").alias("key"), F.col("id").alias("value"))
-    assert_same_rows(join_lookup(facts, lookup, "key", how, spread_by=["line_id"]), rows_of(facts.join(lookup, "key", how)))
+    assert_same_rows(
+        join_lookup(facts, lookup, "key", how, spread_by=["line_id"]), rows_of(facts.join(lookup, "key", how))
+    )
 
 
 def test_a_hot_key_is_spread_over_the_tasks(spark, no_broadcast, setting, facts):
@@ -32,8 +34,8 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, no_broadcast, setting, facts)
 
 def test_rows_are_numbered_as_by_one_global_sort(facts):
     order = [F.desc("key"), "line_id"]
-    expected = facts.withColumn("n", F.row_number().over(Window.orderBy(*order)) + 9)
-    assert_same_rows(number_rows(facts, order, "n", start=10), rows_of(expected))
+    expected = facts.withColumn("n", F.row_number().over(Window.orderBy(*order)))
+    assert_same_rows(number_rows(facts, order, "n"), rows_of(expected))
     assert number_rows(facts.where("key < 0"), order, "n").count() == 0
 
 

@@ -27,7 +27,9 @@ def test_texts_for_people(spark):
 
 
 def test_a_profile_handles_columns_of_any_plain_type(spark):
-    table = small_table(spark, [("-1", True, -1.0), ("a", None, None), ("a", True, None)], "s string, b boolean, x double")
+    table = small_table(
+        spark, [("-1", True, -1.0), ("a", None, None), ("a", True, None)], "s string, b boolean, x double"
+    )
     nothing = (None,) * 4
     expected = [
         ("s", 1, "string", 3, 0, 1, 2, *nothing),
@@ -52,7 +54,9 @@ def test_rolling_matrix_estimates(spark, sample_dir):
             FROM (SELECT DISTINCT week_start FROM {DATED_LINES}) w
             JOIN {DATED_LINES} l ON l.week_start BETWEEN w.week_start - 98 AND w.week_start GROUP BY 1 ORDER BY 1""",
     )
-    for estimated, truth in zip(sorted(rows_of(profiling.approx_rolling_matrix_size(spark, sample_dir))), exact, strict=True):
+    for estimated, truth in zip(
+        sorted(rows_of(profiling.approx_rolling_matrix_size(spark, sample_dir))), exact, strict=True
+    ):
         assert estimated[:2] == truth[:2]
         assert_within_five_percent(estimated[2:], truth[2:])
 

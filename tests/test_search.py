@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketwise.functions.matrices import unit_rows
 from basketwise.functions.top_matches import best_matches, prepare_block
-from basketwise.operators import cell_index, matching
+from basketwise.operators import cell_index, matching, search
 from basketwise.operators.search import VectorSearch
 from basketwise.operators.similarity import neighbours
 from basketwise.plans import checkout, checkout_sql, products, products_sql, recommender, recommender_sql
@@ -17,6 +17,11 @@ from tests.comparing import assert_matches_sql, rows_of
 from tests.samples import read_vectors
 
 
+@pytest.fixture(autouse=True)
+def approximate_even_few_candidates(monkeypatch):
+    monkeypatch.setattr(search, "FEW_CANDIDATES", 0)
+
+
 def vector_table(spark, vectors):
     return small_table(spark, enumerate(vectors), "id bigint, vector array<double>")
 
@@ -26,7 +31,9 @@ def recall(found, query_ids, candidate_ids, scores, k, tolerance):
     table = found.toArrow().sort_by([(found.columns[0], "ascending"), ("rank", "ascending")])
     owners, ranks, ids, given_scores = (column.to_numpy().reshape(-1, k) for column in table.columns)
     assert (owners == query_ids[:, None]).all() and (ranks == np.arange(1, k + 1)).all()
-    np.testing.assert_allclose(given_scores, np.take_along_axis(scores, np.searchsorted(candidate_ids, ids), 1), atol=6e-7)
+    np.testing.assert_allclose(
+        given_scores, np.take_along_axis(scores, np.searchsorted(candidate_ids, ids), 1), atol=6e-7
+    )
     assert ((np.diff(given_scores) < 0) | ((np.diff(given_scores) == 0) & (np.diff(ids) > 0))).all()
     return (given_scores >= np.sort(scores)[:, [-k]] - tolerance).mean()
 
@@ -50,7 +57,9 @@ def test_a_task_ranks_its_block_like_a_full_sort(seed, n_candidates, width, cosi
 
     queries, candidates = draw(40), draw(n_candidates)
     ids, depths = random.permutation(len(candidates)) - 3, random.choice([1, 3, 5, 90], len(queries))
-    found = best_matches(queries, depths, np.full(len(queries), -np.inf), prepare_block(ids, candidates, cosine), cosine)
+    found = best_matches(
+        queries, depths, np.full(len(queries), -np.inf), prepare_block(ids, candidates, cosine), cosine
+    )
 
     scores = (unit_rows(queries) @ unit_rows(candidates).T).round(6) if cosine else queries @ candidates.T
     for row, depth in enumerate(depths):
@@ -101,7 +110,9 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, sample_dir, quer
 
 def test_approximate_neighbours_hold_up_on_vectors_without_any_groups(spark):
     vectors = np.random.default_rng(2).normal(size=(3000, 50))
-    assert neighbour_recall(neighbours(vector_table(spark, vectors), 5, approximate=True), np.arange(3000), vectors) >= 0.95
+    assert neighbour_recall(
+        neighbours(vector_table(spark, vectors), 5, approximate=True), np.arange(3000), vectors
+    ) >= 0.95
 
 
 def test_approximate_recommendations_are_mostly_the_true_ones(spark, sample_dir):

@@ -28,14 +28,26 @@ def assert_a_tenth_is_held_out(sides):
 
 
 def test_week_numbers_ignore_the_year_and_calendar_weeks_do_not(spark):
-    lines = lines_on(spark, "2017-10-01", "2018-09-09", "2018-09-10", "2018-09-23 23:59", "2018-09-24", "2018-12-30", "2018-12-31 12:00", None)
+    lines = lines_on(
+        spark,
+        "2017-10-01",
+        "2018-09-09",
+        "2018-09-10",
+        "2018-09-23 23:59",
+        "2018-09-24",
+        "2018-12-30",
+        "2018-12-31 12:00",
+        None,
+    )
     assert ids(splits.recent_lines(lines)) == [0, 2, 3, 4, 5]
     assert ids(splits.last_calendar_weeks(lines)) == [4, 5, 6]
     assert ids(splits.label_by_calendar_week(lines).where("period = 'after'")) == [4, 5, 6]
 
 
 def test_training_ends_the_day_before_the_test_period(spark):
-    lines = lines_on(spark, "2024-01-05 23:59", "2024-01-06", "2024-01-08 23:59:59.999999", "2024-01-09", "2024-01-10 08:00", None)
+    lines = lines_on(
+        spark, "2024-01-05 23:59", "2024-01-06", "2024-01-08 23:59:59.999999", "2024-01-09", "2024-01-10 08:00", None
+    )
     assert [ids(side) for side in splits.split_by_time(lines, train_days=3, test_days=2)] == [[1, 2], [3, 4]]
     assert [ids(side) for side in splits.split_by_time(lines_on(spark, None), 3, 2)] == [[], []]
 
@@ -52,7 +64,9 @@ def test_a_tenth_of_the_lines_is_held_out_in_every_part_of_the_table(spark, medi
 
 def test_a_tenth_of_the_customers_is_held_out_with_all_their_lines(spark, medium_dir):
     customers = preparing.split_customers_holdout(spark, medium_dir).toArrow().sort_by("contact_id")
-    assert_same_rows(customers.drop_columns("side"), query(medium_dir, "SELECT contact_id, count(*) FROM receipt_lines GROUP BY 1"))
+    assert_same_rows(
+        customers.drop_columns("side"), query(medium_dir, "SELECT contact_id, count(*) FROM receipt_lines GROUP BY 1")
+    )
     sides = customers["side"].to_numpy()
     for part in (sides, sides[: len(sides) // 2], sides[len(sides) // 2 :]):
         assert_a_tenth_is_held_out(part)
@@ -69,7 +83,9 @@ def test_both_sides_are_delivered_and_their_sizes_reported(spark, awkward_dir, t
     reported = json.loads((tmp_path / "version=1" / SIZES_FILE).read_text())
     for size in reported:
         delivered = spark.read.parquet(str(tmp_path / "version=1" / f"side={size['side']}"))
-        assert (delivered.select("contact_id").distinct().count(), delivered.count()) == (size["n_customers"], size["n_lines"])
+        assert (delivered.select("contact_id").distinct().count(), delivered.count()) == (
+            size["n_customers"], size["n_lines"]
+        )
 
     sizes = preparing.split_sizes(spark, awkward_dir)
     assert_same_rows(sizes.where("split = 'lines'").drop("split"), [tuple(size.values()) for size in reported])

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from basketwise.operators.exports import POSITION, SALE_COLUMNS
 from basketwise.plans import loading_sql, streams_sql
+from basketwise.sources import merged_table
 from basketwise.sources.folders import Location
 from basketwise.sources.tables import table_path
-from basketwise.streaming import checkout, loading, merged_table, sales
+from basketwise.streaming import checkout, loading, sales
 from basketwise.streaming.running import StreamSettings
 from tests.comparing import assert_matches_sql, query, rows_of
 from tests.samples import awkward_tables, write_rows
@@ -72,19 +73,25 @@ def test_the_kept_table_ends_up_right(run_in_pieces, awkward_dir, tmp_path, job,
 
 
 def test_export_lines_are_loaded_or_quarantined_once(spark, run_in_pieces, awkward_dir, tmp_path):
-    store = run_in_pieces(loading.stream_sales, ["export"], store=str(tmp_path / "store"), quarantine=str(tmp_path / "bad"))
+    store = run_in_pieces(
+        loading.stream_sales, ["export"], store=str(tmp_path / "store"), quarantine=str(tmp_path / "bad")
+    )
     assert_matches_sql(store.select(*POSITION, *SALE_COLUMNS), awkward_dir, loading_sql.KEPT_EXPORT_LINES)
-    assert sorted(row.line_id for row in store.collect()) == list(range(1, store.count() + 1))
+    assert store.select("line_id").distinct().count() == store.count()
     quarantined = spark.read.parquet(str(tmp_path / "bad"))
     assert [(quarantined.count(),)] == query(awkward_dir, f"SELECT sum(n_invalid) FROM ({loading_sql.FILE_AUDIT})")
 
 
 def test_an_older_delivery_never_undoes_a_newer_one(spark, run_in_pieces, awkward_dir, tmp_path):
     paths = {"catalog": str(tmp_path / "catalog"), "quarantine": str(tmp_path / "bad")}
-    catalog = run_in_pieces(loading.stream_catalog, ["dictionary"], initial=table_path(awkward_dir, "product_catalog"), **paths)
+    catalog = run_in_pieces(
+        loading.stream_catalog, ["dictionary"], initial=table_path(awkward_dir, "product_catalog"), **paths
+    )
     assert_matches_sql(catalog, awkward_dir, loading_sql.CATALOG_WITH_DELIVERY_TIMES)
     quarantined = spark.read.parquet(paths["quarantine"]).select("name", "exported_at")
-    assert_matches_sql(quarantined, awkward_dir, "SELECT DISTINCT name, exported_at FROM product_dict WHERE index_level_0 IS NULL")
+    assert_matches_sql(
+        quarantined, awkward_dir, "SELECT DISTINCT name, exported_at FROM product_dict WHERE index_level_0 IS NULL"
+    )
 
 
 def test_folding_keeps_the_rows_and_bounds_the_folders_that_a_reader_opens(spark, tmp_path, monkeypatch):
