@@ -1,5 +1,7 @@
 """The step of a vector search that runs inside a task: a batch of queries against one block of candidates."""
 
+from collections import defaultdict
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -8,9 +10,12 @@ from basketwise.functions.matrices import row_slices, squared_norms, unit_rows
 
 COSINE_DECIMALS = 6
 FIRST_TILE, WIDEST_TILE = 64, 1024
+# Copies of a vector beyond so many are put into tiles of their own, which only very long lists need.
+USUAL_COPIES = 16
 
-# Tiles of ids, vectors, their greatest length, and the vectors divided by that length in single precision.
-Block = list[tuple[np.ndarray, np.ndarray, float, np.ndarray]]
+# A tile has ascending ``ids``, their ``vectors``, the length of the ``longest``, the vectors ``scaled`` by that length
+# in single precision, and the fewest ``copies_ahead`` of any member: equal vectors with lower ids.
+Block = list[dict]
 
 
 class Matches(NamedTuple):
@@ -34,16 +39,24 @@ def slack(width: int) -> float:
 
 
 def prepare_block(ids: np.ndarray, vectors: np.ndarray, cosine: bool) -> Block:
-    """Cut candidates into tiles, longest vectors first, with ascending ids inside a tile."""
+    """Cut candidates into tiles, longest vectors first."""
     vectors = unit_rows(vectors) if cosine else vectors
-    lengths = np.sqrt(squared_norms(vectors))
-    order = np.argsort(-lengths)
+    lengths, copies_ahead = np.sqrt(squared_norms(vectors)), _copies_ahead(ids, vectors)
+    order = np.lexsort((-lengths, copies_ahead // USUAL_COPIES))
     tiles, start = [], 0
     while start < len(order):
         members = order[start : start + min(max(2 * start, FIRST_TILE), WIDEST_TILE)]
         members = members[np.argsort(ids[members])]
         longest = lengths[members].max()
-        tiles.append((ids[members], vectors[members], longest, np.float32(vectors[members] / (longest or 1.0))))
+        tiles.append(
+            {
+                "ids": ids[members],
+                "vectors": vectors[members],
+                "longest": longest,
+                "scaled": np.float32(vectors[members] / (longest or 1.0)),
+                "copies_ahead": copies_ahead[members].min(),
+            }
+        )
         start += len(members)
     return tiles
 
@@ -59,15 +72,16 @@ def best_matches(queries: np.ndarray, depths: np.ndarray, floors: np.ndarray, bl
     lengths = np.sqrt(squared_norms(queries))
     floors = np.where(lengths > 0, floors, np.inf)
     kept, pending = _lowest_ids(np.flatnonzero(lengths == 0), depths, block), []
-    for ids, vectors, longest, scaled in block:
-        reach = np.where(lengths * longest > 0, lengths * longest, 1.0)
-        bars = np.float32((floors / reach).clip(-2, 2) - slack(vectors.shape[1]))
-        active = np.flatnonzero(bars <= 1)
-        for part in row_slices(len(active), len(ids)):
+    for tile in block:
+        # Scaled scores lie within -1 and 1, and a bar is a query's floor on that scale.
+        reach = lengths * tile["longest"]
+        bars = np.float32((floors / np.where(reach > 0, reach, 1.0)).clip(-2, 2) - slack(queries.shape[1]))
+        active = np.flatnonzero((bars <= 1) & (depths > tile["copies_ahead"]))
+        for part in row_slices(len(active), len(tile["ids"])):
             rows = active[part]
-            passed = directions[rows] @ scaled.T >= bars[rows, None]
-            row, column, scores = _final_scores(passed, queries[rows], depths[rows], vectors, cosine)
-            pending.append(Matches(rows[row], ids[column], scores))
+            passed = directions[rows] @ tile["scaled"].T >= bars[rows, None]
+            row, column, scores = _final_scores(passed, queries[rows], depths[rows], tile["vectors"], cosine)
+            pending.append(Matches(rows[row], tile["ids"][column], scores))
         if sum(len(found.rows) for found in pending) > len(kept.rows):
             kept, pending = _merge([kept, *pending], depths), []
             last = kept.take(kept.ranks() == depths[kept.rows])
@@ -104,9 +118,17 @@ def _half_up(cosines: np.ndarray) -> np.ndarray:
     return np.trunc(cosines * scale + np.copysign(0.5, cosines)) / scale + 0.0
 
 
+def _copies_ahead(ids: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """For each candidate, the number of equal vectors with lower ids."""
+    ahead, seen = np.empty(len(ids), np.int64), defaultdict(count)
+    for row in np.argsort(ids).tolist():
+        ahead[row] = next(seen[vectors[row].tobytes()])
+    return ahead
+
+
 def _lowest_ids(rows: np.ndarray, depths: np.ndarray, block: Block) -> Matches:
     """The lists of all-zero queries, for which every candidate ties."""
-    ids = np.sort(np.concatenate([tile[0] for tile in block])) if block and len(rows) else np.empty(0, np.int64)
+    ids = np.sort(np.concatenate([tile["ids"] for tile in block])) if block and len(rows) else np.empty(0, np.int64)
     counts = np.minimum(depths[rows], len(ids))
     return Matches(np.repeat(rows, counts), ids[_positions(counts)], np.zeros(counts.sum()))
 

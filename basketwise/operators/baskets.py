@@ -28,8 +28,10 @@ def basket_members(lines: DataFrame) -> DataFrame:
 
 def gather(lines: DataFrame, content: Column, *pieces: str) -> DataFrame:
     """One row per basket, or per piece of one, with an aggregate that collects its ``content``."""
-    # Collecting sorts by the keys; a leading hash keeps that fast even among the baskets of a house card.
-    return lines.groupBy(F.xxhash64(*BASKET).alias("_hash"), *BASKET, *pieces).agg(content).drop("_hash")
+    # Collecting doesn't shrink the rows, so they are shuffled first, in their plain form. It then sorts by the
+    # keys, and a leading hash keeps that fast even among the baskets of a house card.
+    keys = [*BASKET, *pieces]
+    return lines.repartition(*keys).groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(content).drop("_hash")
 
 
 def gather_lines(lines: DataFrame, *pieces: str) -> DataFrame:

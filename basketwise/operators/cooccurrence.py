@@ -7,6 +7,8 @@ A table of pairs is ``product_id, partner_id, n_together``.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +29,8 @@ class BasketSets:
     """Baskets as sets of products.
 
     ``short`` has each distinct ascending list of ``products`` with its ``n_baskets``.
-    ``long`` has one row per basket and product, and is None if there are no long baskets.
+    ``long`` has one row per basket and product, marked ``in_longest`` for the basket with most products. It is None
+    if there are no long baskets.
     """
 
     short: DataFrame
@@ -41,7 +44,7 @@ def basket_sets(lines: DataFrame) -> BasketSets:
     lists = lists.groupBy("products").agg(F.count("*").alias("n_baskets"))
     if long is None:
         return BasketSets(materialize(lists), None)
-    steps = [lambda: materialize(lists), lambda: materialize(basket_members(long))]
+    steps = [lambda: materialize(lists), lambda: _mark_longest(materialize(basket_members(long)))]
     return BasketSets(*run_together(lines.sparkSession, steps))
 
 
@@ -62,30 +65,35 @@ def short_pairs(short: DataFrame) -> DataFrame:
 
 def long_presence(long: DataFrame) -> DataFrame:
     """Per product: ``n_long`` long baskets hold it, and products in just the same ones share a ``signature``."""
-    signature = F.struct(*map(F.bit_xor, fingerprint(*BASKET)))
-    return long.groupBy("product_id").agg(F.count("*").alias("n_long"), signature.alias("signature"))
+    return long.groupBy("product_id").agg(
+        F.count("*").alias("n_long"),
+        F.max("in_longest").alias("in_longest"),
+        F.struct(*map(F.bit_xor, fingerprint(*BASKET))).alias("signature"),
+    )
 
 
 def long_pairs(long: DataFrame, products: DataFrame, partners: DataFrame) -> DataFrame:
-    """In how many long baskets each of some ``products`` meets each of some ``partners``.
+    """In how many long baskets ``products`` meet ``partners``, both given as rows of ``long_presence``.
 
-    A basket's products are dealt into lanes, so that several tasks share its work.
+    The longest basket may hold the whole catalogue. It adds to the counts of pairs that also meet elsewhere, but
+    pairs that meet only there are left out. Other baskets are dealt into lanes, so that tasks share their work.
     """
+    ordinary = long.where(~F.col("in_longest")).drop("in_longest")
 
     def members(chosen: DataFrame) -> DataFrame:
-        return join_lookup(long, chosen.select("product_id"), "product_id", spread_by=BASKET)
+        return join_lookup(ordinary, chosen.select("product_id", "in_longest"), "product_id", spread_by=BASKET)
 
     asking = members(products)
     lanes = asking.groupBy(*BASKET).agg(F.ceil(F.count("*") / PRODUCTS_PER_LANE).alias("n_lanes"))
 
-    def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
+    def in_lanes(side: DataFrame, lane: Column, *names: str) -> DataFrame:
         counted = join_lookup(side, lanes, BASKET, spread_by=["product_id"], keys_as_in=long)
-        return counted.select(*BASKET, lane.alias("lane"), "product_id")
+        return counted.select(*BASKET, lane, "product_id", "in_longest").toDF(*BASKET, "lane", *names)
 
-    left = in_lanes(asking, bucket(F.col("n_lanes"), "product_id"))
-    right = in_lanes(members(partners), every_bucket(F.col("n_lanes"))).withColumnRenamed("product_id", "partner_id")
-    meetings = left.join(right.hint("merge"), [*BASKET, "lane"])
-    return meetings.groupBy(PRODUCT_PAIR).agg(F.count("*").alias("n_together"))
+    left = in_lanes(asking, bucket(F.col("n_lanes"), "product_id"), "product_id", "in_longest")
+    right = in_lanes(members(partners), every_bucket(F.col("n_lanes")), "partner_id", "partner_in_longest")
+    n_together = F.count("*") + F.max(F.col("in_longest") & F.col("partner_in_longest")).cast("int")
+    return left.join(right.hint("merge"), [*BASKET, "lane"]).groupBy(PRODUCT_PAIR).agg(n_together.alias("n_together"))
 
 
 def open_pairs(counted: DataFrame, uncounted: DataFrame, presence: DataFrame) -> DataFrame:
@@ -113,8 +121,9 @@ def probe(pairs: DataFrame, long: DataFrame) -> DataFrame:
         F.when(first_is_rarer, first).otherwise(second).alias("rarer"),
         F.when(first_is_rarer, second).otherwise(first).alias("other"),
     )
-    visits = join_lookup(long.toDF(*BASKET, "rarer"), wanted, "rarer", spread_by=BASKET)
-    return visits.join(long.toDF(*BASKET, "other"), [*BASKET, "other"], "left_semi").select(*BASKET, *PRODUCT_PAIR)
+    members = long.select(*BASKET, "product_id")
+    visits = join_lookup(members.toDF(*BASKET, "rarer"), wanted, "rarer", spread_by=BASKET)
+    return visits.join(members.toDF(*BASKET, "other"), [*BASKET, "other"], "left_semi").select(*BASKET, *PRODUCT_PAIR)
 
 
 def with_long_counts(settled: DataFrame, pairs: DataFrame, long: DataFrame) -> DataFrame:
@@ -122,3 +131,8 @@ def with_long_counts(settled: DataFrame, pairs: DataFrame, long: DataFrame) -> D
     parts = pairs.select(*PRODUCT_PAIR, "n_together").union(probe(pairs, long).select(*PRODUCT_PAIR, F.lit(1)))
     totals = parts.groupBy(PRODUCT_PAIR).agg(F.sum("n_together").alias("n_together"))
     return settled.unionByName(totals).groupBy(PRODUCT_PAIR).agg(F.max("n_together").alias("n_together"))
+
+
+def _mark_longest(members: DataFrame) -> DataFrame:
+    longest = members.groupBy(*BASKET).count().orderBy(F.desc("count"), *BASKET).first()
+    return members.withColumn("in_longest", reduce(and_, (F.col(key) == longest[key] for key in BASKET)))

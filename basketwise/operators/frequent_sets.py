@@ -21,6 +21,8 @@ from basketwise.sources.scratch import materialize
 
 def frequent_sets(sales: DataFrame, min_baskets: int, min_support: Fraction) -> DataFrame:
     """All sets of two or more products that lie in ``min_baskets`` baskets and in ``min_support`` of all baskets."""
+    if min_baskets < 2:
+        raise ValueError("a frequent set must lie in at least two baskets")
     lines = basket_lines(sales)
     total = lines.select(*BASKET).distinct().count()
     needed = max(min_baskets, ceil(total * min_support))

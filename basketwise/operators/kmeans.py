@@ -30,7 +30,8 @@ MAX_CENTER_BYTES = 256 * 2**20
 LEAST_TASK_ROWS, MOST_TASK_ROWS = 1_000, 1_000_000
 SEEDING_POOL = 1000
 SUMS_PER_TASK, SUMS_COLLECTED = 64, 8
-SUMS_SCHEMA = "model int, part int, sums array<double>"
+# The sums of one model from one task, as the bytes of an array of doubles, which Spark passes on unread.
+SUMS_SCHEMA = "model int, part int, sums binary"
 
 
 @dataclass(frozen=True)
@@ -124,7 +125,7 @@ class VectorPasses:
 
         totals = [0] * len(models)
         for model, sums in zip(rows["model"].to_pylist(), rows["sums"], strict=True):
-            totals[model] = totals[model] + np.asarray(sums.values)
+            totals[model] = totals[model] + np.frombuffer(sums.as_buffer())
         return totals
 
 
@@ -169,10 +170,10 @@ def _silhouette_total(points: Points, centers: np.ndarray, *clusters: np.ndarray
 
 
 def _sums_row(model: int, part: int, total: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"model": np.int32([model]), "part": np.int32([part]), "sums": to_lists(total[None])})
+    return pa.record_batch({"model": np.int32([model]), "part": np.int32([part]), "sums": [total.tobytes()]})
 
 
 def _add_team(rows: pa.Table) -> pa.Table:
     """Add in a fixed order, so that centres which have settled repeat to the last bit."""
-    total = to_matrix(rows.sort_by("part")["sums"]).sum(axis=0)
+    total = sum(np.frombuffer(sums.as_buffer()) for sums in rows.sort_by("part")["sums"])
     return pa.Table.from_batches([_sums_row(rows["model"][0].as_py(), rows["team"][0].as_py(), total)])

@@ -40,7 +40,7 @@ def match_schema(queries: DataFrame, keys: Sequence[str]) -> str:
 
 def match_queries(queries: pa.RecordBatch, keys: Sequence[str], block: Block, cosine: bool) -> Iterator[pa.RecordBatch]:
     """Rank one block of candidates for a batch of queries, inside a task."""
-    depths = np.minimum(np.asarray(queries["_depth"]), sum(len(tile[0]) for tile in block))
+    depths = np.minimum(np.asarray(queries["_depth"]), sum(len(tile["ids"]) for tile in block))
     starts = np.flatnonzero(np.diff(np.cumsum(depths) // MATCHES_AT_ONCE, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(queries)], strict=False):
         yield _match(queries[start:end], depths[start:end], keys, block, cosine)

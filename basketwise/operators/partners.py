@@ -57,8 +57,13 @@ def _wholesale_partners(long: DataFrame, presence: DataFrame, k: int) -> DataFra
     tie in every other list, so only their lowest ids can be chosen.
     """
     receptive = presence.where(F.col("n_long") >= F.col("bar"))
-    speakers = receptive.groupBy("signature").agg(F.min("product_id").alias("product_id"))
+    speakers = receptive.groupBy("signature", "in_longest").agg(F.min("product_id").alias("product_id"))
     eligible = top_per_group(presence, ["signature"], ["product_id"], k + 1)
     lists = _best(cooccurrence.long_pairs(long, speakers, eligible), k + 1).join(speakers, "product_id")
     partners = join_lookup(receptive, lists.select("signature", "partner_id"), "signature", spread_by=["product_id"])
+
+    # Partners that share nothing but the longest basket all tie as well.
+    lowest = presence.where("in_longest").orderBy("product_id").limit(k + 1).agg(F.collect_list("product_id"))
+    fillers = receptive.where("in_longest").withColumn("lowest", lowest.scalar())
+    partners = partners.select("product_id", "partner_id").union(fillers.select("product_id", F.explode("lowest")))
     return partners.where(F.col("product_id") != F.col("partner_id"))
