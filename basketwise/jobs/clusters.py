@@ -139,7 +139,8 @@ def fit_two_levels(
 
 
 def _fit_and_assign(vectors: DataFrame, vector: str, model: str, settings: ClusterSettings) -> DataFrame:
-    saved = save_centers(clustering.fit_centers(vectors, settings, vector), model, settings)
-    if load_settings(vectors.sparkSession, model, ClusterSettings) != settings:
+    spark = vectors.sparkSession
+    save_centers(clustering.fit_centers(vectors, settings, vector), model, settings)
+    if load_settings(spark, model, ClusterSettings) != settings:
         raise RuntimeError(f"the settings saved at {model} differ from those of the fit")
-    return clustering.assign_clusters(vectors, saved, vector)
+    return clustering.assign_clusters(vectors, load_centers(spark, model), vector)

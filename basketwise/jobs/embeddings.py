@@ -95,7 +95,8 @@ def build_related_products(
     """
     vectors = save_vectors(learn_vectors(read_sales(spark, sales), settings), model, settings)
     nearest = neighbours(vectors.select("product_id", "vector"), length)
-    named = with_names(nearest, read_catalog(spark, catalog), product="neighbour_id", name="neighbour_name")
+    names = read_catalog(spark, catalog)
+    named = with_names(nearest, names, product="neighbour_id", name="neighbour_name", spread_by=["product_id"])
     return publish(named.select("product_id", "rank", "neighbour_id", "neighbour_name", "similarity"), target)
 
 

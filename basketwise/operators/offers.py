@@ -3,6 +3,8 @@
 An offer's basket is its customer's basket in that shop on that day. A null id matches no basket.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +70,8 @@ def weekly_ranking_metrics(offer_log: DataFrame, sales: DataFrame, k: int) -> Da
 
 def conversion_by_product(offer_log: DataFrame, sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """For every offered product, in how many offers it stood and in how many of their baskets it then lay."""
-    bought = basket_members(basket_lines(sales_while_offering(sales, offer_log))).withColumn("bought", F.lit(True))
+    lines = basket_lines(lines_between(sales, *offer_period(offer_log)))
+    bought = basket_members(lines).withColumn("bought", F.lit(True))
     shown = join_lookup(offered_products(distinct_offers(offer_log)), bought, MEMBER, "left", spread_by=["offer_id"])
     counts = shown.groupBy("product_id").agg(F.count("*").alias("n_shown"), F.count("bought").alias("n_bought"))
     conversion = (F.col("n_bought") / F.col("n_shown")).alias("conversion")
@@ -113,13 +116,13 @@ def basket_sizes_by_outcome(sales: DataFrame, offer_log: DataFrame) -> DataFrame
     )
 
 
-def sales_while_offering(sales: DataFrame, offer_log: DataFrame) -> DataFrame:
-    """The sales from the first to the last day of the offer log."""
-    return lines_between(sales, *offer_log.agg(F.min(day_of("offered_at")), F.max(day_of("offered_at"))).first())
+def offer_period(offer_log: DataFrame) -> tuple[date | None, date | None]:
+    """The first and the last day of the offer log. Sales outside them need not be read."""
+    return tuple(offer_log.agg(F.min(day_of("offered_at")), F.max(day_of("offered_at"))).first())
 
 
 def _offered_baskets(sales: DataFrame, offer_log: DataFrame) -> DataFrame:
     """The members of the baskets that had an offer."""
-    lines = basket_lines(sales_while_offering(sales, offer_log))
+    lines = basket_lines(lines_between(sales, *offer_period(offer_log)))
     keys = offer_log.withColumn("sale_day", day_of("offered_at")).select(*BASKET).distinct()
     return basket_members(join_lookup(lines, keys, BASKET, "left_semi", spread_by=["line_id"]))

@@ -1,6 +1,7 @@
 """Exact profiles of the sales and of the matrix that the recommender trains on."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,6 +77,7 @@ def matrix_stats(sales: DataFrame, scopes: dict[str, Column]) -> DataFrame:
 
 def matrix_report(stats: DataFrame) -> DataFrame:
     """Lay out ``matrix_stats`` for reading, as ``scope, statistic, value``."""
+    # The report's labels, in the order in which they are shown.
     lines = {
         "total number of rows": F.col("rows_text"),
         "number of users": with_thousands_marks("n_users"),
@@ -98,10 +100,9 @@ def weekly_coverage(
 ) -> DataFrame:
     """How much of each week's trade the factor tables, the product vectors and the catalogue know."""
     tables = {"has_factors": products, "has_vector": vectors, "catalogued": catalog}
-    first, *others = (table.select("product_id", F.lit(True).alias(flag)) for flag, table in tables.items())
-    for other in others:
-        first = first.unionByName(other, allowMissingColumns=True)
-    known = first.groupBy("product_id").agg(*(F.max(flag).alias(flag) for flag in tables))
+    mentions = (table.select("product_id", F.lit(True).alias(flag)) for flag, table in tables.items())
+    known = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), mentions)
+    known = known.groupBy("product_id").agg(*(F.max(flag).alias(flag) for flag in tables))
 
     dated = sales.where(F.col("sale_date_date").isNotNull()).select("line_id", *PAIR, week_start().alias("week_start"))
     visits = (

@@ -82,7 +82,7 @@ def named_neighbours(requests: DataFrame, vectors: DataFrame, catalog: DataFrame
     """For every request with a product, those of its ``n_recs`` nearest products that the catalogue has."""
     source = OfferSource.for_products(vectors)
     asks = source.asks(requests)
-    named = with_names(source.offers_as_asked(asks), catalog, how="inner")
+    named = with_names(source.offers_as_asked(asks), catalog, how="inner", spread_by=["subject_id"])
     named = with_names(named, catalog, product="subject_id", name="requested_name")
     answered = join_lookup(asks, named, ["subject_id", "length"], spread_by=["request_id"])
     return answered.select(

@@ -7,10 +7,13 @@ under increasingly strict notions of similar:
 ``unadjusted``      all baskets of the days on which offers ran
 ``same_shop_week``  the same shop and week, which removes season and location
 ``same_customer``   the same customer, which removes who is more likely to get offers
-``blank_list``      the same number of logged calls, but all of them returned nothing to show. This also removes
-                    whatever makes a till call at all, such as several visits that merge into one basket
-``placebo``         blank lists against no call, for the same customer. Nothing was shown, so an effect here is
-                    bias that ``same_customer`` has as well
+``personal_card``   the same, without cards that have more baskets than there are days. On such a shared card the
+                    visits of many people merge, which makes a basket both larger and likelier to have an offer.
+                    This is the ``preferred`` estimate
+``blank_list``      as many logged calls, but none returned anything to show. This removes whatever makes a till
+                    call at all, but rests on few baskets
+``placebo``         blank lists against no call, on the same personal card. Nothing was shown, so an effect here
+                    is bias that ``personal_card`` has as well
 
 The sales have no prices, so a receipt's size is its number of lines or of distinct products.
 """
@@ -19,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.functions.dates import week_start
-from basketwise.operators.offers import baskets_with_offers, sales_while_offering
+from basketwise.operators.offers import baskets_with_offers, offer_period
+from basketwise.operators.splits import lines_between
 
 MEASURES = ("lines", "products")
 # Standard errors on either side of an estimate that make a 95% interval.
@@ -31,21 +35,31 @@ def offer_uplift(sales: DataFrame, offer_log: DataFrame) -> DataFrame:
 
     A comparison for which no group has baskets of both kinds gives no row.
     """
-    baskets = baskets_with_offers(sales_while_offering(sales, offer_log), offer_log)
+    first_day, last_day = offer_period(offer_log)
+    n_days = (last_day - first_day).days + 1 if last_day else 0
+    baskets = baskets_with_offers(lines_between(sales, first_day, last_day), offer_log)
     shown, called, customer = F.col("n_shown") > 0, F.col("n_offers") > 0, F.col("contact_id")
     comparisons = F.array(
         _comparison("unadjusted", shown),
         _comparison("same_shop_week", shown, F.col("shop_id"), week_start("sale_day")),
         _comparison("same_customer", shown, customer),
+        _comparison("personal_card", shown, customer),
         _comparison("blank_list", F.when(called, shown), F.col("n_offers")),
         _comparison("placebo", F.when(~shown, called), customer),
     )
     sizes = (F.col(f"n_{name}").cast("double").alias(name) for name in MEASURES)
     observations = baskets.select(F.inline(comparisons), *sizes)
-    estimates = _pooled_differences(_group_moments(observations.where(F.col("treated").isNotNull())))
+    groups = _group_moments(observations.where(F.col("treated").isNotNull()))
+    shared_card = F.col("method").isin("personal_card", "placebo") & (F.col("n1") + F.col("n0") > n_days)
+
     uplift, margin = F.col("uplift"), INTERVAL_WIDTH * F.col("std_error")
-    return estimates.withColumns(
-        {"ci_low": uplift - margin, "ci_high": uplift + margin, "relative_uplift": uplift / F.col("baseline")}
+    return _pooled_differences(groups.where(~shared_card)).withColumns(
+        {
+            "ci_low": uplift - margin,
+            "ci_high": uplift + margin,
+            "relative_uplift": uplift / F.col("baseline"),
+            "preferred": F.col("method") == "personal_card",
+        }
     )
 
 

@@ -1,6 +1,7 @@
 """Learning product vectors."""
 
 from collections import Counter
+from math import comb
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from basketwise.plans.common_sql import DATED_LINES, NAMES
 from basketwise.sources.saved_models import load_report
 from basketwise.sources.tables import load, table_path
 from tests.comparing import query, rows_of
-from tests.samples import id_matrix, planted_baskets, sales_of
+from tests.samples import id_matrix, planted_baskets, sales_of, sales_rows, write_tables
 
 SIDE_BY_SIDE = f"""
 SELECT product_id, lead(product_id) OVER (PARTITION BY sale_day, shop_id, contact_id ORDER BY line_id) AS next
@@ -104,3 +105,11 @@ def test_product_groups_go_on_from_the_saved_vectors_after_a_stop(spark, awkward
     rows = jobs.build_product_groups(spark, **paths).collect()
     assert sorted((row.product_id,) for row in rows) == query(awkward_dir, VOCABULARY)
     assert {row.cluster_id for row in rows} == set(range(21))
+
+
+def test_neighbours_turn_up_in_the_baskets_of_unseen_customers(spark, tmp_path):
+    data_dir = write_tables(tmp_path, {"receipt_lines": sales_rows(planted_baskets())})
+    sides = {row.side: row for row in products.backtest_product_embeddings(spark, data_dir).collect()}
+    assert sides["train"].n_trials + sides["validation"].n_trials == 4 * len(planted_baskets())
+    # Three of a group's nine other products are in the basket, and three are neighbours.
+    assert sides["validation"].hit_rate == pytest.approx(1 - comb(6, 3) / comb(9, 3), abs=0.06)

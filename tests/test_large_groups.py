@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from basketwise.operators.ordering import number_rows, running_totals
 from basketwise.operators.skew import join_lookup
+from basketwise.operators.vector_sums import sum_product_vectors
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -44,3 +45,12 @@ def test_running_totals_equal_those_of_one_window_per_key(facts):
     window = Window.partitionBy("key").orderBy("line_id")
     expected = rows.withColumns({name: F.sum(value).over(window) for name, value in totals.items()})
     assert_same_rows(running_totals(rows, ["key"], "line_id", totals), rows_of(expected))
+
+
+def test_vector_sums_carry_a_key_across_batches(spark, either_way, setting, facts):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    lines = facts.select((F.col("key") % 20).alias("key"), F.pmod("line_id", F.lit(60)).alias("product_id")).dropna()
+    vectors = spark.range(50).select(F.col("id").alias("product_id"), F.array("id", F.lit(0.5)).alias("vector"))
+    totals = F.count("*"), F.array(F.sum("product_id"), F.count("*") / 2)
+    expected = lines.where("product_id < 50").groupBy("key").agg(*totals)
+    assert_same_rows(sum_product_vectors(lines, vectors, "key"), rows_of(expected))

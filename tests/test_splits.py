@@ -52,6 +52,13 @@ def test_training_ends_the_day_before_the_test_period(spark):
     assert [ids(side) for side in splits.split_by_time(lines_on(spark, None), 3, 2)] == [[], []]
 
 
+def test_a_span_of_days_and_the_needed_columns_reach_the_scan(spark, awkward_dir, capsys):
+    splits.last_calendar_weeks(load(spark, awkward_dir, "receipt_lines")).select("product_id").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(sale_date_date" in plan
+    assert "struct<sale_date_date:timestamp_ntz,product_id:bigint>" in plan
+
+
 def test_a_tenth_of_the_lines_is_held_out_in_every_part_of_the_table(spark, medium_dir):
     sales = load(spark, medium_dir, "receipt_lines")
     months = sales.select("line_id", F.trunc("sale_date_date", "month").alias("month"))

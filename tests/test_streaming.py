@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from basketwise.operators.exports import POSITION, SALE_COLUMNS
 from basketwise.plans import loading_sql, streams_sql
 from basketwise.sources import merged_table
+from basketwise.sources.catalog import read_catalog
 from basketwise.sources.folders import Location
 from basketwise.sources.tables import table_path
 from basketwise.streaming import checkout, loading, sales
@@ -56,20 +57,22 @@ def run_in_pieces(spark, tmp_path, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    ("job", "sources", "models", "sql"),
+    ("job", "reader", "inputs", "sql"),
     [
-        (sales.stream_baskets, ["sales"], [], streams_sql.FINAL_BASKETS),
-        (sales.stream_matrix, ["sales"], [], streams_sql.INTERACTION_MATRIX),
-        (sales.stream_daily_profile, ["sales"], [], streams_sql.DAILY_PROFILE),
-        (sales.stream_model_error, ["sales"], ["recommender"], streams_sql.WEEKLY_MODEL_ERROR),
-        (checkout.stream_responses, ["requests"], ["recommender", "vectors"], streams_sql.RESPONSES),
-        (checkout.stream_conversions, ["offers", "sales"], [], streams_sql.OFFER_MATCHES),
+        (sales.stream_baskets, sales.read_baskets, "sales", streams_sql.FINAL_BASKETS),
+        (sales.stream_matrix, sales.read_matrix, "sales", streams_sql.INTERACTION_MATRIX),
+        (sales.stream_daily_profile, sales.read_daily_profile, "sales", streams_sql.DAILY_PROFILE),
+        (sales.stream_model_error, sales.read_model_error, "sales recommender", streams_sql.WEEKLY_MODEL_ERROR),
+        (checkout.stream_responses, checkout.read_responses, "requests recommender vectors", streams_sql.RESPONSES),
+        (checkout.stream_conversions, checkout.read_conversions, "offers sales", streams_sql.OFFER_MATCHES),
     ],
     ids=["baskets", "matrix", "daily_profile", "model_error", "responses", "conversions"],
 )
-def test_the_kept_table_ends_up_right(run_in_pieces, awkward_dir, tmp_path, job, sources, models, sql):
-    table = run_in_pieces(job, sources, target=str(tmp_path / "target"), **dict.fromkeys(models, awkward_dir))
-    assert_matches_sql(table, awkward_dir, sql)
+def test_the_kept_table_ends_up_right(spark, run_in_pieces, awkward_dir, tmp_path, job, reader, inputs, sql):
+    sources = [name for name in inputs.split() if name in SOURCES]
+    models = {name: awkward_dir for name in inputs.split() if name not in SOURCES}
+    run_in_pieces(job, sources, target=str(tmp_path / "target"), **models)
+    assert_matches_sql(reader(spark, str(tmp_path / "target")), awkward_dir, sql)
 
 
 def test_export_lines_are_loaded_or_quarantined_once(spark, run_in_pieces, awkward_dir, tmp_path):
@@ -88,6 +91,7 @@ def test_an_older_delivery_never_undoes_a_newer_one(spark, run_in_pieces, awkwar
         loading.stream_catalog, ["dictionary"], initial=table_path(awkward_dir, "product_catalog"), **paths
     )
     assert_matches_sql(catalog, awkward_dir, loading_sql.CATALOG_WITH_DELIVERY_TIMES)
+    assert_matches_sql(read_catalog(spark, paths["catalog"]), awkward_dir, loading_sql.UPSERTED_CATALOG)
     quarantined = spark.read.parquet(paths["quarantine"]).select("name", "exported_at")
     assert_matches_sql(
         quarantined, awkward_dir, "SELECT DISTINCT name, exported_at FROM product_dict WHERE index_level_0 IS NULL"
