@@ -6,6 +6,7 @@ one shard with one lane has a bounded size.
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from math import ceil, sqrt
 
 import numpy as np
@@ -52,11 +53,11 @@ class CellIndex:
 
     def route_to_nearest(self, queries: DataFrame, n_cells: int) -> DataFrame:
         """Set ``_cells`` to each query's ``n_cells`` most promising cells, best first; more if its list needs more."""
-        return self._route(queries, lambda batch, directory: _nearest_cells(batch, directory, n_cells))
+        return self._route(queries, partial(_nearest_cells, n_cells=n_cells))
 
     def route_to_reachable(self, queries: DataFrame) -> DataFrame:
         """Replace ``_cells`` by all other cells in which a member could reach the query's ``_floor``."""
-        return self._route(queries, _reachable_cells)
+        return self._route(queries, partial(_reachable_cells, cosine=self.cosine))
 
     def visit(self, routed: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Every query's best matches in each shard of its ``_cells``; ``_probe`` is the cell's place in that list."""
@@ -136,10 +137,10 @@ def _nearest_cells(queries: pa.RecordBatch, directory: Directory, n_cells: int)
     return order, still_short | (np.arange(order.shape[1]) < n_cells)
 
 
-def _reachable_cells(queries: pa.RecordBatch, directory: Directory) -> tuple[np.ndarray, np.ndarray]:
+def _reachable_cells(queries: pa.RecordBatch, directory: Directory, cosine: bool) -> tuple[np.ndarray, np.ndarray]:
     """No member lies closer in angle to a query than the cell's axis less the cell's width, which bounds its score."""
     vectors = to_matrix(queries["_vector"])
-    lengths = np.sqrt(squared_norms(vectors))[:, None]
+    lengths = 1.0 if cosine else np.sqrt(squared_norms(vectors))[:, None]
     gap = np.arccos((unit_rows(vectors) @ directory["axis"].T).clip(-1, 1)) - directory["angle"]
     ceiling = lengths * directory["longest"] * (np.cos(gap.clip(0, np.pi / 2)) + slack(vectors.shape[1]))
     reachable = ceiling >= np.asarray(queries["_floor"])[:, None]

@@ -22,6 +22,8 @@ from basketwise.sources.scratch import materialize
 MAX_CENTERS = 65_536
 # In a sweep, a task should see this many vectors per model, or its sums would outweigh its input.
 SWEEP_TASK_ROWS = 20_000
+# A fit of the sweep stops once another iteration would gain less than this fraction of its cost.
+SWEEP_TOLERANCE = 1e-4
 CLUSTER_FIELDS = "cluster_id bigint, center array<double>, n_products bigint"
 SWEEP_SCHEMA = f"n_clusters int, {CLUSTER_FIELDS}, score double, score_rank int"
 
@@ -94,7 +96,8 @@ def sweep_cluster_counts(vectors: DataFrame, counts: Iterable[int], max_iteratio
     n_rows = vectors.count()
     lanes = max(1, min(len(counts), spark.sparkContext.defaultParallelism // ceil(n_rows / SWEEP_TASK_ROWS)))
     with VectorPasses(points, n_rows, lanes=lanes) as passes:
-        fits = passes.fit([(index % lanes, seeds[:k]) for index, k in enumerate(counts)], max_iterations)
+        starts = [(index % lanes, seeds[:k]) for index, k in enumerate(counts)]
+        fits = passes.fit(starts, max_iterations, SWEEP_TOLERANCE)
         scores = passes.mean_silhouettes(fits)
 
     ranking = sorted(zip(scores, counts, fits, strict=True), key=lambda entry: (-entry[0], entry[1]))

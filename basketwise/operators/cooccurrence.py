@@ -14,9 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.functions.hashing import bucket, every_bucket, fingerprint
+from basketwise.functions.lists import behind
 from basketwise.operators.baskets import BASKET, basket_members, gather, split_by_length
 from basketwise.operators.skew import join_lookup
-from basketwise.session import run_together
+from basketwise.session import run_together, shuffle_partitions
 from basketwise.sources.scratch import materialize
 
 SHORT_BASKET_LINES = 64
@@ -48,16 +49,11 @@ def basket_sets(lines: DataFrame) -> BasketSets:
     return BasketSets(*run_together(lines.sparkSession, steps))
 
 
-def after_index(products: str) -> Column:
-    """The part of a list behind the element that the column ``index`` counts from 0."""
-    return F.slice(products, F.col("index") + 2, F.size(products))
-
-
 def short_pairs(short: DataFrame) -> DataFrame:
     """The pairs of the short baskets, with the lower id first."""
     return (
         short.select("*", F.posexplode("products").alias("index", "product_id"))
-        .withColumn("partner_id", F.explode(after_index("products")))
+        .withColumn("partner_id", F.explode(behind("products", "index")))
         .groupBy(PRODUCT_PAIR)
         .agg(F.sum("n_baskets").alias("n_together"))
     )
@@ -88,7 +84,9 @@ def long_pairs(long: DataFrame, products: DataFrame, partners: DataFrame) -> Dat
 
     def in_lanes(side: DataFrame, lane: Column, *names: str) -> DataFrame:
         counted = join_lookup(side, lanes, BASKET, spread_by=["product_id"], keys_as_in=long)
-        return counted.select(*BASKET, lane, "product_id", "in_longest").toDF(*BASKET, "lane", *names)
+        dealt = counted.select(*BASKET, lane, "product_id", "in_longest").toDF(*BASKET, "lane", *names)
+        # The join gives many more rows than it takes, so Spark must not merge its tasks by their input.
+        return dealt.repartition(shuffle_partitions(long.sparkSession), *BASKET, "lane")
 
     left = in_lanes(asking, bucket(F.col("n_lanes"), "product_id"), "product_id", "in_longest")
     right = in_lanes(members(partners), every_bucket(F.col("n_lanes")), "partner_id", "partner_in_longest")

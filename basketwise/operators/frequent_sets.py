@@ -13,6 +13,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketwise.functions.lists import behind, no_ids
 from basketwise.operators import cooccurrence
 from basketwise.operators.baskets import BASKET, basket_lines
 from basketwise.operators.skew import join_lookup
@@ -50,7 +51,7 @@ def frequent_sets(sales: DataFrame, min_baskets: int, min_support: Fraction) ->
 def _frequent_pairs(baskets: cooccurrence.BasketSets, needed: int) -> tuple[DataFrame, DataFrame]:
     """The frequent sets of two, and the holders of all prefixes of one product."""
     pairs = cooccurrence.short_pairs(baskets.short)
-    whole = baskets.short.withColumns({"prefix": F.array().cast("array<bigint>"), "rest": F.col("products")})
+    whole = baskets.short.withColumns({"prefix": no_ids(), "rest": F.col("products")})
     holders = _descend(whole)
     if baskets.long is not None:
         pairs, long_holders = _with_long_baskets(materialize(pairs), baskets.long, needed)
@@ -88,7 +89,7 @@ def _descend(holders: DataFrame) -> DataFrame:
     steps = holders.select("*", F.posexplode("rest").alias("index", "next"))
     return steps.where(F.col("index") + 1 < F.size("rest")).select(
         F.array_append("prefix", F.col("next")).alias("prefix"),
-        cooccurrence.after_index("rest").alias("rest"),
+        behind("rest", "index").alias("rest"),
         "n_baskets",
     )
 

@@ -28,7 +28,7 @@ def rated_lines(sales: DataFrame) -> DataFrame:
 
 def pair_counts(sales: DataFrame, *by: str) -> DataFrame:
     """One row per customer, product and ``by`` columns, with ``n_lines``."""
-    return sales.groupBy(*by, *PAIR).agg(F.count("*").alias("n_lines"))
+    return sales.groupBy(*PAIR, *by).agg(F.count("*").alias("n_lines"))
 
 
 def collect_histories(sales: DataFrame) -> DataFrame:

@@ -44,6 +44,10 @@ class Fit:
     costs: np.ndarray
     means: np.ndarray
 
+    def has_settled(self, tolerance: float) -> bool:
+        """Whether moving the centres to the means would lower the cost by at most this fraction."""
+        return self.sizes @ squared_norms(self.means - self.centers) <= tolerance * self.costs.sum()
+
     @property
     def variances(self) -> np.ndarray:
         """Each cluster's mean squared distance to its own mean."""
@@ -74,7 +78,7 @@ class VectorPasses:
     def __exit__(self, *_) -> None:
         self.points.unpersist()
 
-    def fit(self, starts: Sequence[tuple[int, np.ndarray]], max_iterations: int) -> list[Fit]:
+    def fit(self, starts: Sequence[tuple[int, np.ndarray]], max_iterations: int, tolerance: float = 0.0) -> list[Fit]:
         """Run Lloyd's iterations from each ``(group, centres)``. A centre without members stays where it is."""
         fits: dict[int, Fit] = {}
         moving = dict(enumerate(starts))
@@ -86,11 +90,7 @@ class VectorPasses:
                 total = total.reshape(len(centers), -1)
                 means = np.divide(total[:, 2:], total[:, :1], out=centers.copy(), where=total[:, :1] > 0)
                 fits[model] = Fit(group, centers, total[:, 0].astype(np.int64), total[:, 1], means)
-            moving = {
-                model: (group, fits[model].means)
-                for model, (group, centers) in moving.items()
-                if not np.array_equal(fits[model].means, centers)
-            }
+            moving = {model: (fit.group, fit.means) for model, fit in fits.items() if not fit.has_settled(tolerance)}
         return list(fits.values())
 
     def mean_silhouettes(self, fits: Sequence[Fit]) -> list[float]:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.functions.dates import day_of, week_start
+from basketwise.functions.lists import or_empty
 from basketwise.functions.ranking import average_precision, ndcg_at, precision_at
 from basketwise.operators.baskets import BASKET, basket_lines, basket_members
 from basketwise.operators.catalog import with_names
@@ -27,7 +28,7 @@ def distinct_offers(offer_log: DataFrame) -> DataFrame:
         "shop_id",
         "contact_id",
         F.when(F.col("product_id").isNull(), "customer").otherwise("product").alias("kind"),
-        F.coalesce("recommendations", F.array().cast("array<bigint>")).alias("recommendations"),
+        or_empty("recommendations"),
     ).distinct()
 
 

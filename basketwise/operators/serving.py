@@ -5,9 +5,10 @@ A customer or product is searched once however many requests name it, and a null
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketwise.functions.lists import or_empty
 from basketwise.models import FactorModel
 from basketwise.operators.catalog import with_names
 from basketwise.operators.interactions import best_sellers
@@ -75,7 +76,7 @@ def customer_lists(requests: DataFrame, model: FactorModel) -> DataFrame:
     source = OfferSource.for_customers(model)
     asks, keys = source.asks(requests), ["subject_id", "length"]
     answered = join_lookup(asks, as_lists(source.offers_as_asked(asks), keys), keys, "left", spread_by=["request_id"])
-    return answered.select("request_id", F.col("subject_id").alias("contact_id"), _or_empty("recommendations"))
+    return answered.select("request_id", F.col("subject_id").alias("contact_id"), or_empty("recommendations"))
 
 
 def named_neighbours(requests: DataFrame, vectors: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -119,7 +120,7 @@ def checkout_lists(requests: DataFrame, sources: list[OfferSource], length: int
     for source, name in zip(sources, names, strict=True):
         lists = as_lists(source.offers(length, requests), ["subject_id"]).toDF(source.key, name)
         answered = join_lookup(answered, lists, source.key, "left", spread_by=["request_id"], keys_as_in=requests)
-    return answered.select("request_id", *map(_or_empty, names))
+    return answered.select("request_id", *map(or_empty, names))
 
 
 def best_seller_offers(
@@ -142,7 +143,3 @@ def best_seller_offers(
     )
     offers = listed.select("request_id", "scope", F.posexplode("offers").alias("index", "offer"))
     return offers.select("request_id", (F.col("index") + 1).alias("rank"), "offer.product_id", "offer.n_lines", "scope")
-
-
-def _or_empty(ids: str) -> Column:
-    return F.coalesce(ids, F.array().cast("array<bigint>")).alias(ids)

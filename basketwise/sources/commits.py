@@ -69,12 +69,16 @@ class GrowingTable:
     def commit_folder(self, number: int) -> Location:
         return self.folder / f"commit={number}"
 
-    def append(self, rows: DataFrame, number: int | None = None) -> None:
-        """Add rows as one commit. A ``number`` that is already taken is a replay, and adds nothing."""
-        if number is None:
-            number = max(self.commits(), default=-1) + 1
-        elif self.commit_folder(number).exists():
-            return
+    def next_number(self) -> int:
+        return max(self.commits(), default=-1) + 1
+
+    def append_once(self, rows: DataFrame, number: int) -> None:
+        """Add rows as the commit ``number``, unless that exists because this is a replay."""
+        if not self.commit_folder(number).exists():
+            self.append(rows, number)
+
+    def append(self, rows: DataFrame, number: int) -> None:
+        """Add rows as the commit ``number``. This fails if another writer has taken the number in the meantime."""
         rows = rows.select(self.schema.names)
         if self.partition_by:
             # Few files for a small partition, and several writers for a large one.

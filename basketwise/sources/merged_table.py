@@ -37,7 +37,7 @@ class MergedTable:
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's rows, which must be merged among themselves. A batch that is stored already is skipped."""
         self._fold_before(batch)
-        self.changes.append(rows, batch)
+        self.changes.append_once(rows, batch)
 
     def read(self, before: float = inf) -> DataFrame:
         """The current rows, or the rows as they were ``before`` the latest batch."""

@@ -86,6 +86,19 @@ def test_the_search_through_cells_shards_and_lanes_is_exact(spark, no_broadcast,
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)
 
 
+@pytest.mark.parametrize("cosine", [False, True], ids=["dot", "cosine"])
+def test_skipping_cells_loses_no_match_whatever_the_lengths_and_signs(spark, request, cosine):
+    random = np.random.default_rng(6)
+    queries, candidates = random.normal(size=(2, 1500, 4)) * random.lognormal(0, 3, size=(2, 1500, 1))
+    queries[::50], candidates[::70] = 0, 0
+    # Some queries then have nothing but negative scores.
+    queries, candidates = vector_table(spark, queries), vector_table(spark, np.abs(candidates))
+
+    expected = rows_of(VectorSearch(candidates, cosine=cosine).top_k(queries, "vector", 30))
+    request.getfixturevalue("no_broadcast")
+    assert rows_of(VectorSearch(candidates, cosine=cosine).top_k(queries, "vector", 30)) == expected
+
+
 def test_a_third_of_equal_vectors_tie_by_id(spark, either_way):
     vectors = np.random.default_rng(1).normal(size=(900, 7))
     vectors[::3] = vectors[0]
