@@ -9,6 +9,7 @@ from dataclasses import fields, is_dataclass
 from typing import get_args, get_origin
 
 from basketwise.jobs import clusters, embeddings, exploring, loading, recommender, refresh, serving
+from basketwise.plans import by_name
 from basketwise.session import create_session
 from basketwise.sources.commits import publish
 from basketwise.streaming import checkout as checkout_streams
@@ -39,6 +40,7 @@ JOBS = (
     serving.serve_customers,
     serving.serve_products,
     serving.serve_checkout,
+    serving.serve_one,
     refresh.refresh_offers,
     loading_streams.stream_sales,
     loading_streams.stream_catalog,
@@ -48,12 +50,16 @@ JOBS = (
     sales_streams.stream_model_error,
     checkout_streams.stream_responses,
     checkout_streams.stream_conversions,
+    by_name.query,
 )
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and publish or show its result."""
     options = vars(build_parser().parse_args(argv))
+    if "job" not in options:
+        print(by_name.describe_queries())
+        return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("basketwise").setLevel(logging.INFO)
 
@@ -76,6 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
     for job in JOBS:
         summary = inspect.getdoc(job).splitlines()[0]
         _add_options(commands.add_parser(job.__name__.replace("_", "-"), help=summary, description=summary), job)
+    commands.add_parser("list-queries", help="Show the ready-made queries and what each is for.")
     return parser
 
 

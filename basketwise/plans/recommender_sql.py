@@ -16,7 +16,8 @@ FROM {SCORES} ANTI JOIN receipt_lines USING (contact_id, product_id) QUALIFY ran
 """
 
 _TOP_FIVE_LISTS = f"""(
-    SELECT contact_id, list(product_id ORDER BY rank) AS recommendations FROM ({TOP_FIVE_PRODUCTS}) GROUP BY ALL
+    SELECT contact_id, coalesce(list(product_id ORDER BY rank) FILTER (rank > 0), []) AS recommendations
+    FROM customer_factors LEFT JOIN ({TOP_FIVE_PRODUCTS}) USING (contact_id) GROUP BY ALL
 )"""
 
 PURCHASES_BESIDE_RECOMMENDATIONS = f"""
@@ -42,8 +43,8 @@ _RANKING_METRICS = """
 QUALITY_REPORT = f"""
 WITH lines AS (SELECT * FROM {RECENT_LINES} WHERE quantity IS NOT NULL),
 ranking AS (
-    SELECT contact_id, rank AS i, list_contains(actual, product_id)::INT AS hit, len(actual) AS n_relevant
-    FROM ({TOP_FIVE_PRODUCTS})
+    SELECT contact_id, i, coalesce(list_contains(actual, recommendations[i])::INT, 0) AS hit, len(actual) AS n_relevant
+    FROM (SELECT *, unnest(range(1, 6)) AS i FROM {_TOP_FIVE_LISTS})
     JOIN (SELECT contact_id, list(DISTINCT product_id) AS actual FROM lines GROUP BY ALL) USING (contact_id)
 )
 {_RANKING_METRICS}
@@ -55,7 +56,8 @@ SWAPPED_QUALITY_REPORT = f"""
 WITH ranking AS (
     SELECT contact_id, row_number() OVER (PARTITION BY contact_id ORDER BY line_id) AS i,
            list_contains(recommendations, product_id)::INT AS hit, len(recommendations) AS n_relevant
-    FROM {RECENT_LINES} JOIN {_TOP_FIVE_LISTS} USING (contact_id) WHERE quantity IS NOT NULL
+    FROM {RECENT_LINES} JOIN {_TOP_FIVE_LISTS} USING (contact_id)
+    WHERE quantity IS NOT NULL AND len(recommendations) > 0
 )
 {_RANKING_METRICS}
 """

@@ -19,6 +19,8 @@ from pyspark.sql.types import StructType
 from basketwise.sources.folders import Location
 from basketwise.sources.local import as_schema, small_table
 
+SUMMARY_FILE = "_summary.json"
+
 
 @contextmanager
 def staged(parent: Location, name: str) -> Iterator[Location]:
@@ -61,6 +63,7 @@ class GrowingTable:
         self.folder = Location(spark, path)
         self.schema = as_schema(schema)
         self.partition_by = list(partition_by)
+        self._summaries: dict[int, dict] = {}
 
     def commits(self) -> list[int]:
         """The commit numbers, ascending."""
@@ -77,14 +80,22 @@ class GrowingTable:
         if not self.commit_folder(number).exists():
             self.append(rows, number)
 
-    def append(self, rows: DataFrame, number: int) -> None:
-        """Add rows as the commit ``number``. This fails if another writer has taken the number in the meantime."""
+    def append(self, rows: DataFrame, number: int, summary: dict | None = None) -> None:
+        """Add rows, and a ``summary`` of them, as the commit ``number``. This fails if another writer has taken it."""
         rows = rows.select(self.schema.names)
         if self.partition_by:
             # Few files for a small partition, and several writers for a large one.
             rows = rows.hint("rebalance", *self.partition_by)
         with staged(self.folder, f"commit={number}") as folder:
             rows.write.mode("append").partitionBy(self.partition_by).parquet(folder.path)
+            if summary is not None:
+                (folder / SUMMARY_FILE).write_json(summary)
+
+    def summary(self, number: int) -> dict:
+        """What was stored with a commit. Commits never change, so it is read only once."""
+        if number not in self._summaries:
+            self._summaries[number] = (self.commit_folder(number) / SUMMARY_FILE).read_json()
+        return self._summaries[number]
 
     def without_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The rows whose keys the table doesn't hold yet; null equals null."""
