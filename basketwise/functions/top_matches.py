@@ -135,10 +135,10 @@ def _lowest_ids(rows: np.ndarray, depths: np.ndarray, block: Block) -> Matches:
 
 def _merge(parts: list[Matches], depths: np.ndarray) -> Matches:
     found = Matches(*(np.concatenate(column) for column in zip(*parts, strict=True)))
-    # One integer per match sorts much faster than three columns.
+    # Sorting by one wide integer and then by one narrow one is several times faster than by three columns.
     by_score, by_id = (np.unique(values, return_inverse=True)[1] for values in (-found.scores, found.ids))
-    order = np.argsort(by_score * len(by_id) + by_id)
-    found = found.take(order[np.sort(found.rows[order] * len(order) + np.arange(len(order))) % max(len(order), 1)])
+    found = found.take(np.argsort(by_score * len(by_id) + by_id))
+    found = found.take(np.argsort(found.rows.astype(np.min_scalar_type(len(depths))), kind="stable"))
     return found.take(found.ranks() <= depths[found.rows])
 
 

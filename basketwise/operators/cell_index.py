@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from basketwise.functions.geometry import Points
-from basketwise.functions.hashing import bucket, every_bucket
+from basketwise.functions.hashing import bucket, every_bucket, uniform
 from basketwise.functions.matrices import row_slices, squared_norms, to_matrix, unit_rows
 from basketwise.functions.top_matches import prepare_block, slack
 from basketwise.operators.kmeans import VectorPasses
@@ -25,6 +25,7 @@ from basketwise.sources.local import small_table
 from basketwise.sources.scratch import materialize
 
 MAX_CELLS = 16_384
+CELL_SEED, SPARE_LOTS = 0, 1000
 SHARD_ROWS = 50_000
 LANE_ROWS = 20_000
 MEETING = ("cell", "shard", "lane")
@@ -36,9 +37,9 @@ Directory = dict[str, np.ndarray]
 class CellIndex:
     """An index over a non-empty table of ``match_id, vector``."""
 
-    def __init__(self, candidates: DataFrame, n_candidates: int, cosine: bool):
+    def __init__(self, candidates: DataFrame, cosine: bool):
         self.spark, self.cosine = candidates.sparkSession, cosine
-        centers = _cell_centers(candidates, n_candidates, cosine)
+        centers = _cell_centers(candidates, cosine)
         self.members = materialize(_place(candidates, centers, cosine))
         cells = self.members.groupBy("cell").agg(
             F.max("angle").alias("angle"),
@@ -101,10 +102,14 @@ class CellIndex:
         return materialize(queries.mapInArrow(route, f"{kept.schema.toDDL()}, _cells array<bigint>"))
 
 
-def _cell_centers(candidates: DataFrame, n_candidates: int, cosine: bool) -> np.ndarray:
+def _cell_centers(candidates: DataFrame, cosine: bool) -> np.ndarray:
     """Random candidates, each moved once to the mean of those nearest to it. Finer centres gain little."""
+    n_candidates = candidates.count()
     n_cells = min(MAX_CELLS, ceil(sqrt(n_candidates) / 2))
-    drawn = to_matrix(candidates.orderBy(F.xxhash64("match_id")).limit(n_cells).toArrow()["vector"])
+    # The lowest lots win. Those far too high to do so are dropped at once, so that few rows meet in one task.
+    lot = uniform(CELL_SEED, "match_id")
+    drawn = candidates.where(lot * n_candidates < n_cells + SPARE_LOTS).orderBy(lot).limit(n_cells)
+    drawn = to_matrix(drawn.toArrow()["vector"])
     start = np.unique(unit_rows(drawn) if cosine else drawn, axis=0)
     points = candidates.select(F.col("match_id").alias("id"), F.lit(0).alias("group"), "vector")
     return VectorPasses(points, n_candidates, unit=cosine).fit([(0, start)], max_iterations=0)[0].means

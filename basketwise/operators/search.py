@@ -157,7 +157,7 @@ class VectorSearch:
         members = self.candidates
         if depth < LONG_LIST:
             members = materialize(top_per_group(members, fingerprint("vector"), ["match_id"], depth + 1).drop("rank"))
-        self._indexes[depth] = CellIndex(members, self.n_candidates, self.cosine)
+        self._indexes[depth] = CellIndex(members, self.cosine)
         return self._indexes[depth]
 
 

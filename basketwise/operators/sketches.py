@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from basketwise.functions.dates import week_start
 from basketwise.operators.baskets import BASKET, basket_lines
 from basketwise.operators.interactions import PAIR
-from basketwise.operators.skew import heaviest
+from basketwise.operators.skew import for_sketching, heaviest
 from basketwise.operators.splits import TRAINING_WEEKS
 
 # 2^14 HyperLogLog registers: 8 KB per sketch and a standard error of 0.8%.
@@ -30,7 +30,7 @@ def estimate_distinct(table: DataFrame) -> DataFrame:
         )
         for name in table.columns
     )
-    return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    return for_sketching(table).agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
 def rolling_matrix_size(sales: DataFrame, weeks: int = TRAINING_WEEKS) -> DataFrame:
@@ -40,7 +40,8 @@ def rolling_matrix_size(sales: DataFrame, weeks: int = TRAINING_WEEKS) -> DataFr
     """
     measures = {"n_users": ["contact_id"], "n_items": ["product_id"], "n_pairs": PAIR}
     weekly = (
-        sales.where(F.col("sale_date_date").isNotNull())
+        for_sketching(sales)
+        .where(F.col("sale_date_date").isNotNull())
         .groupBy(week_start().alias("week"))
         .agg(F.count("*").alias("n_lines"), *(_distinct_sketch(*keys).alias(name) for name, keys in measures.items()))
     )
@@ -59,7 +60,7 @@ def rolling_matrix_size(sales: DataFrame, weeks: int = TRAINING_WEEKS) -> DataFr
 def sales_quantiles(sales: DataFrame, percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
     """Percentiles of the quantity and of the lines per basket, customer and product."""
     measures = {
-        "quantity": sales.select("quantity"),
+        "quantity": for_sketching(sales).select("quantity"),
         "basket_lines": basket_lines(sales).groupBy(*BASKET).count().select("count"),
         "customer_lines": sales.groupBy("contact_id").count().select("count"),
         "product_lines": sales.groupBy("product_id").count().select("count"),
@@ -84,7 +85,8 @@ def dominant_ids(sales: DataFrame, one_in: int = 200) -> DataFrame:
     kinds = {"customer": "contact_id", "product": "product_id"}
     sketches = (heaviest(key, 2 * one_in).alias(kind) for kind, key in kinds.items())
     return (
-        sales.agg(F.count("*").alias("total"), *sketches)
+        for_sketching(sales)
+        .agg(F.count("*").alias("total"), *sketches)
         .unpivot("total", list(kinds), "kind", "frequent")
         .select("total", "kind", F.inline("frequent").alias("id", "n_lines"))
         .where(F.col("n_lines") * one_in >= F.col("total"))

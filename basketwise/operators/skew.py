@@ -21,6 +21,12 @@ def heaviest(value: Column | str, n: int) -> Column:
     return F.call_function("approx_top_k", value, F.lit(n), F.lit(max(n, SKETCH_COUNTERS)))
 
 
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Fewer, longer scan tasks. Each sends one sketch to a single task, which can't take one per file block."""
+    spark = rows.sparkSession
+    return rows.coalesce(max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism))
+
+
 def is_broadcast_size(table: DataFrame) -> bool:
     """Tell whether Spark's own size check will let it broadcast this table in a join."""
     estimate = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -56,5 +62,5 @@ def join_lookup(
 
 
 def _hot_key_hashes(facts: DataFrame, keys: list[str]) -> list[int]:
-    n_rows, frequent = facts.agg(F.count("*"), heaviest(F.xxhash64(*keys), MAX_HOT_KEYS)).first()
+    n_rows, frequent = for_sketching(facts).agg(F.count("*"), heaviest(F.xxhash64(*keys), MAX_HOT_KEYS)).first()
     return [key for key, n in frequent or [] if n * MAX_HOT_KEYS >= n_rows]

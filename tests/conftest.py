@@ -12,13 +12,16 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # Thousands of tiny jobs gain more from a quick compiler than from a thorough one.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone far from UTC shows up any result that depends on the zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = create_session("local[4]", settings)
+    # Four cores, and a second attempt for every task, as on a cluster.
+    session = create_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
