@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -47,6 +47,15 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(table.path)
 
 
+def materialize_and_release(build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``build`` returns, and remove the scratch tables that it made on the way there."""
+    with scratch_scope():
+        result = materialize(build())
+        folder = _made_in_scope.get().pop()
+    _made_in_scope.get([]).append(folder)
+    return result
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep their partitions as they are, for work that passes over them often."""
     shared_folder(rows.sparkSession)
