@@ -5,6 +5,9 @@ from string import ascii_lowercase, ascii_uppercase
 _LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 _ALPHANUMERIC_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 _SPACED_WORDS = rf"regexp_extract_all({_LOWERED}, '[^\x20\x09-\x0D]+')"
+_FOLLOWING = [f"lead(word, {gap}) OVER onward" for gap in range(10)]
+_FIVE_WORDS = f"concat_ws(' ', {', '.join(_FOLLOWING[:5])})"
+_TEN_WORDS = f"concat_ws(' ', {', '.join(_FOLLOWING)})"
 
 EXACT_DUPLICATES = """
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -15,25 +18,24 @@ WINDOW same AS (PARTITION BY coalesce(text, ''))
 
 NEAR_DUPLICATE_COMPONENTS = f"""
 WITH RECURSIVE
-split AS (SELECT row_number() OVER () AS row, doc_id, {_SPACED_WORDS} AS words FROM documents),
-sets AS MATERIALIZED (
-    SELECT row, doc_id, list_distinct([
-        array_to_string(words[i : i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0
-    ]) AS shingles
-    FROM split),
-postings AS MATERIALIZED (SELECT row, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+docs AS MATERIALIZED (SELECT row_number() OVER () AS row, doc_id, {_SPACED_WORDS} AS words FROM documents),
+placed AS (SELECT row, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM docs),
+shingles AS (
+    SELECT DISTINCT row, {_FIVE_WORDS} AS shingle
+    FROM placed WINDOW onward AS (PARTITION BY row ORDER BY place) QUALIFY place <= greatest(n_words - 4, 1)),
+postings AS MATERIALIZED (SELECT *, count(*) OVER (PARTITION BY row) AS size FROM shingles),
 links AS MATERIALIZED (
     SELECT a.row AS one, b.row AS other
     FROM postings a JOIN postings b USING (shingle)
     GROUP BY a.row, b.row, a.size, b.size
     HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
 reached AS (
-    SELECT row, doc_id FROM sets
+    SELECT row, doc_id FROM docs
     UNION
     SELECT other, doc_id FROM reached JOIN links ON row = one),
 components AS (SELECT row, min(doc_id) AS component_id FROM reached GROUP BY row)
-SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id IS NOT DISTINCT FROM component_id AS kept
-FROM sets JOIN components USING (row)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id IS NOT DISTINCT FROM component_id AS kept
+FROM docs JOIN components USING (row) LEFT JOIN (SELECT DISTINCT row, size FROM postings) USING (row)
 """
 
 PAGE_RECORDS = """
@@ -49,17 +51,21 @@ FROM judged
 """
 
 BENCHMARK_OVERLAPS = f"""
-WITH items AS (SELECT item_id::VARCHAR AS item_id, {_ALPHANUMERIC_WORDS} AS words FROM benchmark),
-windows AS (
-    SELECT item_id, least(len(words), 10) AS n,
-           unnest([array_to_string(words[i : i + 9], ' ') FOR i IN range(1, greatest(len(words) - 8, 2))]) AS phrase
-    FROM items WHERE len(words) > 0),
+WITH
 docs AS MATERIALIZED (SELECT row_number() OVER () AS row, doc_id, {_ALPHANUMERIC_WORDS} AS words FROM documents),
-places AS (
-    SELECT row, unnest(range(1, len(words) - n + 2)) AS first,
-           unnest([array_to_string(words[i : i + n - 1], ' ') FOR i IN range(1, len(words) - n + 2)]) AS phrase
-    FROM docs, (SELECT DISTINCT n FROM windows)),
-covered AS (SELECT row, item_id, unnest(range(first, first + n)) AS word FROM places JOIN windows USING (phrase)),
+texts AS (
+    SELECT row, NULL AS item_id, words FROM docs
+    UNION ALL
+    SELECT -row_number() OVER (), item_id::VARCHAR, {_ALPHANUMERIC_WORDS} FROM benchmark),
+placed AS (
+    SELECT row, item_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts),
+phrases AS MATERIALIZED (
+    SELECT *, {_TEN_WORDS} || ' ' AS phrase FROM placed WINDOW onward AS (PARTITION BY row ORDER BY place)),
+covered AS (
+    SELECT doc.row, item.item_id, unnest(range(doc.place, doc.place + least(item.n_words, 10))) AS word
+    FROM phrases doc JOIN phrases item ON doc.word = item.word AND starts_with(doc.phrase, item.phrase)
+    WHERE doc.row > 0 AND item.row < 0 AND item.place <= greatest(item.n_words - 9, 1)),
 hits AS (
     SELECT row, count(DISTINCT word) AS n_hit, count(DISTINCT item_id) AS n_items,
            string_agg(DISTINCT item_id, ',' ORDER BY item_id) AS items
