@@ -4,7 +4,6 @@ Tables of vectors have an id as their first column. Tables of centres are ``clus
 """
 
 from collections.abc import Iterable
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from basketwise.functions.geometry import Points
 from basketwise.functions.matrices import to_matrix
 from basketwise.models import ClusterSettings
-from basketwise.operators.kmeans import Fit, VectorPasses, fit_groups, seed_centers
+from basketwise.operators.kmeans import Fit, VectorPasses, fit_groups
 from basketwise.sources.local import small_table
 from basketwise.sources.saved_models import center_table
 from basketwise.sources.scratch import materialize
@@ -22,8 +21,6 @@ from basketwise.sources.scratch import materialize
 MAX_CENTERS = 65_536
 # In a sweep, a task should see this many vectors per model, or its sums would outweigh its input.
 SWEEP_TASK_ROWS = 20_000
-# A fit of the sweep stops once another iteration would gain less than this fraction of its cost.
-SWEEP_TOLERANCE = 1e-4
 CLUSTER_FIELDS = "cluster_id bigint, center array<double>, n_products bigint"
 SWEEP_SCHEMA = f"n_clusters int, {CLUSTER_FIELDS}, score double, score_rank int"
 
@@ -87,17 +84,12 @@ def sweep_cluster_counts(vectors: DataFrame, counts: Iterable[int], max_iteratio
     spark, counts = vectors.sparkSession, sorted(set(counts))
     if not counts or counts[0] < 2:
         raise ValueError("give at least one cluster count, and none below 2")
-    points = _one_group(vectors)
-    seeds = seed_centers(points, counts[-1], seed).get(0, [])
-    counts = [k for k in counts if k <= len(seeds)]
-    if not counts:
-        return small_table(spark, [], SWEEP_SCHEMA)
-
     n_rows = vectors.count()
-    lanes = max(1, min(len(counts), spark.sparkContext.defaultParallelism // ceil(n_rows / SWEEP_TASK_ROWS)))
-    with VectorPasses(points, n_rows, lanes=lanes) as passes:
-        starts = [(index % lanes, seeds[:k]) for index, k in enumerate(counts)]
-        fits = passes.fit(starts, max_iterations, SWEEP_TOLERANCE)
+    lanes = max(1, min(len(counts), spark.sparkContext.defaultParallelism // (1 + n_rows // SWEEP_TASK_ROWS)))
+    with VectorPasses(_one_group(vectors), n_rows, lanes=lanes) as passes:
+        seeds = passes.seed(counts[-1], seed).get(0, [])
+        counts = [k for k in counts if k <= len(seeds)]
+        fits = passes.fit([(index % lanes, seeds[:k]) for index, k in enumerate(counts)], max_iterations)
         scores = passes.mean_silhouettes(fits)
 
     ranking = sorted(zip(scores, counts, fits, strict=True), key=lambda entry: (-entry[0], entry[1]))

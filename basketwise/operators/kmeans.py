@@ -9,26 +9,28 @@ cluster with fewer distinct vectors than the subgroups asked for.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from itertools import count
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwise.functions.geometry import Points
-from basketwise.functions.hashing import bucket, every_bucket
-from basketwise.functions.matrices import squared_norms, to_lists, to_matrix, unit_rows
+from basketwise.functions.hashing import bucket, every_bucket, uniform
+from basketwise.functions.matrices import squared_norms, to_matrix, unit_rows
 from basketwise.models import ClusterSettings
 from basketwise.operators.ordering import top_per_group
-from basketwise.session import run_together, task_count
+from basketwise.session import task_count
 from basketwise.sources.scratch import checkpoint
 
 # Centres go to every task. Their number is a setting and not a property of the data; this is its upper limit.
 MAX_CENTER_BYTES = 256 * 2**20
 LEAST_TASK_ROWS, MOST_TASK_ROWS = 1_000, 1_000_000
-SEEDING_POOL = 1000
+# Seeding draws twice as many candidates as centres in each round, and at least so many.
+SEEDING_ROUNDS, FEWEST_DRAWS = 3, 64
 SUMS_PER_TASK, SUMS_COLLECTED = 64, 8
 # The sums of one model from one task, as the bytes of an array of doubles, which Spark passes on unread.
 SUMS_SCHEMA = "model int, part int, sums binary"
@@ -44,9 +46,10 @@ class Fit:
     costs: np.ndarray
     means: np.ndarray
 
-    def has_settled(self, tolerance: float) -> bool:
-        """Whether moving the centres to the means would lower the cost by at most this fraction."""
-        return self.sizes @ squared_norms(self.means - self.centers) <= tolerance * self.costs.sum()
+    @property
+    def has_settled(self) -> bool:
+        """Whether another iteration would change nothing."""
+        return np.array_equal(self.means, self.centers)
 
     @property
     def variances(self) -> np.ndarray:
@@ -69,7 +72,8 @@ class VectorPasses:
         if lanes > 1:
             points = points.withColumn("group", every_bucket(lanes))
         task = F.col("part") + F.col("group") * self.n_parts if lanes > 1 else F.col("part")
-        self.points = checkpoint(points.repartitionById(self.n_parts * lanes, task).select("part", "group", "vector"))
+        self.points = checkpoint(points.repartitionById(self.n_parts * lanes, task))
+        self._each_once = self.points.where(F.col("group") == 0) if lanes > 1 else self.points
 
     def __enter__(self) -> "VectorPasses":
         self.points.persist()
@@ -78,8 +82,28 @@ class VectorPasses:
     def __exit__(self, *_) -> None:
         self.points.unpersist()
 
-    def fit(self, starts: Sequence[tuple[int, np.ndarray]], max_iterations: int, tolerance: float = 0.0) -> list[Fit]:
-        """Run Lloyd's iterations from each ``(group, centres)``. A centre without members stays where it is."""
+    def seed(self, n_centers: int, seed: int) -> dict[int, np.ndarray]:
+        """Starting centres for each group: ``n_centers`` distinct vectors, or all if there are fewer.
+
+        This is k-means|| (Bahmani et al., 2012). Every round draws from all rows, by their squared distance to the
+        candidates so far, so a small distant group can't be overlooked. The candidates, weighted by the rows nearest
+        to them, are thinned out by k-means++, which makes every prefix of the centres a good start too.
+        """
+        candidates: dict[int, np.ndarray] = {}
+        for n_rounds in count(1):
+            drawn = self._draw(candidates, max(FEWEST_DRAWS, 2 * n_centers), uniform(seed, F.lit(n_rounds), "id"))
+            for group, vectors in drawn.items():
+                candidates[group] = np.unique(np.vstack([vectors, *candidates.get(group, ())]), axis=0)
+            if not drawn or n_rounds >= SEEDING_ROUNDS and all(len(candidates[group]) >= n_centers for group in drawn):
+                break
+        weights = self._sum(_member_counts, list(candidates.items()))
+        return {
+            group: _spread_out(vectors, weight, n_centers, np.random.default_rng(seed))
+            for (group, vectors), weight in zip(candidates.items(), weights, strict=True)
+        }
+
+    def fit(self, starts: Sequence[tuple[int, np.ndarray]], max_iterations: int) -> list[Fit]:
+        """Run Lloyd's iterations from each ``(group, centres)`` until they settle. A centre without members stays."""
         fits: dict[int, Fit] = {}
         moving = dict(enumerate(starts))
         for _ in range(max_iterations + 1):
@@ -90,7 +114,7 @@ class VectorPasses:
                 total = total.reshape(len(centers), -1)
                 means = np.divide(total[:, 2:], total[:, :1], out=centers.copy(), where=total[:, :1] > 0)
                 fits[model] = Fit(group, centers, total[:, 0].astype(np.int64), total[:, 1], means)
-            moving = {model: (fit.group, fit.means) for model, fit in fits.items() if not fit.has_settled(tolerance)}
+            moving = {model: (fit.group, fit.means) for model, fit in fits.items() if not fit.has_settled}
         return list(fits.values())
 
     def mean_silhouettes(self, fits: Sequence[Fit]) -> list[float]:
@@ -98,11 +122,38 @@ class VectorPasses:
         totals = self._sum(_silhouette_total, [(f.group, f.centers, f.sizes, f.means, f.variances) for f in fits])
         return [float(total[0] / fit.sizes.sum()) for fit, total in zip(fits, totals, strict=True)]
 
-    def _sum(self, measure: Callable, models: list[tuple]) -> list[np.ndarray]:
-        """For each ``(group, centres, ...)``, the sum of ``measure(points, centres, ...)`` over the group."""
+    def _draw(self, candidates: dict[int, np.ndarray], n: int, lot: Column) -> dict[int, np.ndarray]:
+        """Up to ``n`` rows of each group: the first in a race that each runs at its squared distance as its speed."""
+        shared = self._broadcast(list(candidates.items()))
+
+        def race(batches):
+            known = dict(shared.value)
+            for batch in batches:
+                groups = np.asarray(batch["group"])
+                for group in np.unique(groups).tolist():
+                    rows = batch.filter(groups == group)
+                    points = Points(to_matrix(rows["vector"]))
+                    speeds = points.nearest(known[group])[1] if group in known else np.ones(len(rows))
+                    running = np.flatnonzero(speeds > 0)
+                    times = -np.log1p(-np.asarray(rows["lot"])[running]) / speeds[running]
+                    first = np.argsort(times)[:n]
+                    yield rows.take(running[first]).append_column("time", pa.array(times[first]))
+
+        runners = self._each_once.select("group", "vector", lot.alias("lot"))
+        timed = runners.mapInArrow(race, f"{runners.schema.toDDL()}, time double")
+        winners = top_per_group(timed, ["group"], ["time"], n).toArrow()
+        shared.destroy()
+        groups, vectors = winners["group"].to_numpy(), to_matrix(winners["vector"])
+        return {group: vectors[groups == group] for group in np.unique(groups).tolist()}
+
+    def _broadcast(self, models: list[tuple]) -> Broadcast:
         if sum(model[1].nbytes for model in models) > MAX_CENTER_BYTES:
             raise ValueError("too many centres for one pass; fit fewer models at a time")
-        shared, unit = self.spark.sparkContext.broadcast(models), self.unit
+        return self.spark.sparkContext.broadcast(models)
+
+    def _sum(self, measure: Callable, models: list[tuple]) -> list[np.ndarray]:
+        """For each ``(group, centres, ...)``, the sum of ``measure(points, centres, ...)`` over the group."""
+        shared, unit = self._broadcast(models), self.unit
 
         def measure_task(batches):
             sums = {}
@@ -131,38 +182,26 @@ class VectorPasses:
 
 def fit_groups(points: DataFrame, settings: ClusterSettings) -> list[Fit]:
     """Fit one model to each group of a table of ``id, group, vector``."""
-    choose_seeds = partial(seed_centers, points, settings.n_clusters, settings.seed)
-    seeds, passes = run_together(points.sparkSession, [choose_seeds, lambda: VectorPasses(points, points.count())])
-    with passes:
-        return passes.fit(list(seeds.items()), settings.max_iterations)
-
-
-def seed_centers(points: DataFrame, n_centers: int, seed: int) -> dict[int, np.ndarray]:
-    """Starting centres for each ``group``: ``n_centers`` distinct vectors, or all if there are fewer.
-
-    They are picked by k-means++ from a random pool, so every prefix of them is a good start too.
-    """
-    distinct = points.select("group", "vector").distinct()
-    pool = top_per_group(distinct, ["group"], [F.xxhash64(F.lit(seed), "vector")], max(SEEDING_POOL, n_centers))
-
-    def pick(rows: pa.Table) -> pa.Table:
-        chosen = _spread_out(to_matrix(rows.sort_by("rank")["vector"]), n_centers, np.random.default_rng(seed))
-        return pa.table({"group": rows["group"][:1], "n": [len(chosen)], "centers": to_lists(chosen[None])})
-
-    pool = pool.withColumn("group", F.col("group").cast("bigint"))
-    seeds = pool.groupBy("group").applyInArrow(pick, "group bigint, n bigint, centers array<double>")
-    return {group: np.reshape(centers, (n, -1)) for group, n, centers in sorted(seeds.collect())}
+    with VectorPasses(points, points.count()) as passes:
+        return passes.fit(list(passes.seed(settings.n_clusters, settings.seed).items()), settings.max_iterations)
+
+
+def _spread_out(
+    candidates: np.ndarray, weights: np.ndarray, n_centers: int, random: np.random.Generator, tries: int = 5
+) -> np.ndarray:
+    """Greedy k-means++: draw a few candidates by their cost under the chosen ones, and keep the best."""
+    chosen = [random.choice(len(candidates), p=weights / weights.sum())]
+    costs = weights * squared_norms(candidates - candidates[chosen[0]])
+    while len(chosen) < n_centers and costs.sum() > 0:
+        drawn = random.choice(len(candidates), tries, p=costs / costs.sum())
+        outcomes = {i: np.minimum(costs, weights * squared_norms(candidates - candidates[i])) for i in drawn}
+        index, costs = min(outcomes.items(), key=lambda outcome: outcome[1].sum())
+        chosen.append(index)
+    return candidates[chosen]
 
 
-def _spread_out(pool: np.ndarray, n_centers: int, random: np.random.Generator, tries: int = 5) -> np.ndarray:
-    """Greedy k-means++: draw a few vectors by their squared distance to the chosen ones, and keep the best."""
-    chosen, distances = [0], squared_norms(pool - pool[0])
-    while len(chosen) < n_centers and distances.sum() > 0:
-        drawn = random.choice(len(pool), tries, p=distances / distances.sum())
-        outcomes = {index: np.minimum(distances, squared_norms(pool - pool[index])) for index in drawn}
-        index, distances = min(outcomes.items(), key=lambda outcome: outcome[1].sum())
-        chosen.append(index)
-    return pool[chosen]
+def _member_counts(points: Points, centers: np.ndarray) -> np.ndarray:
+    return np.bincount(points.nearest(centers)[0], minlength=len(centers)).astype(np.float64)
 
 
 def _silhouette_total(points: Points, centers: np.ndarray, *clusters: np.ndarray) -> np.ndarray:

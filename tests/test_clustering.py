@@ -13,8 +13,10 @@ from basketwise.jobs.clusters import choose_clusters, list_clusters, refine_clus
 from basketwise.models import ClusterSettings
 from basketwise.operators import clustering, kmeans
 from basketwise.plans import clusters, clusters_sql
+from basketwise.plans.common_sql import NAMES
 from basketwise.sources.local import small_table
 from basketwise.sources.saved_models import center_table, load_centers, load_report, load_settings, load_vectors
+from basketwise.sources.scratch import materialize
 from basketwise.sources.tables import SCHEMAS, table_path
 from tests.comparing import assert_matches_sql, assert_same_rows, query, rows_of
 from tests.samples import id_matrix, read_vectors, write_tables
@@ -158,7 +160,9 @@ def test_only_the_parent_cluster_gets_subgroups_and_they_are_reported(spark, med
     assert_is_kmeans(points, levels["cluster_id"], at_least=20)
     assert_is_kmeans(points[inside], levels["subcluster_id"][inside].astype(int), at_least=6)
     assert set(levels["subcluster_id"][~inside]) == {None}
-    catalogued = {product for (product,) in query(medium_dir, "SELECT product_id FROM product_catalog")}
+    names = dict(query(medium_dir, f"FROM {NAMES}"))
+    assert levels["name"].tolist() == [names.get(product) for product in levels["product_id"]]
+    catalogued = set(names)
     reported = {product for product in levels["product_id"] if f"product_id={product}," in caplog.text}
     assert reported and reported <= catalogued & set(levels["product_id"][inside])
 
@@ -168,3 +172,14 @@ def test_one_cluster_can_be_listed_alone(spark, awkward_dir):
     listing = list_clusters(spark, vectors=awkward_dir, model=awkward_dir, catalog=catalog, length=4, cluster=3)
     expected = f"SELECT * FROM ({clusters_sql.FIRST_PRODUCTS_BY_NAME}) WHERE cluster_id = 3 AND position <= 4"
     assert_matches_sql(listing, awkward_dir, expected)
+
+
+def test_small_distant_groups_each_get_a_centre(spark):
+    random = np.random.default_rng(0)
+    far = 60 * random.normal(size=(10, 10))
+    points = random.normal(size=(50_100, 10)) + np.vstack([np.zeros((50_000, 10)), np.repeat(far, 10, axis=0)])
+    table = materialize(small_table(spark, enumerate(points), "id bigint, vector array<double>"))
+    centers = id_matrix(clustering.fit_centers(table, ClusterSettings()))[1]
+    assert distances(far, centers).min(axis=1).max() < 5
+    theirs = KMeans(k=21, seed=3).fit(table.select(array_to_vector("vector").alias("features")))
+    assert distances(points, centers).min(axis=1).sum() < 1.05 * theirs.summary.trainingCost
