@@ -7,13 +7,14 @@ under increasingly strict notions of similar:
 ``unadjusted``      all baskets of the days on which offers ran
 ``same_shop_week``  the same shop and week, which removes season and location
 ``same_customer``   the same customer, which removes who is more likely to get offers
-``personal_card``   the same, without cards that have more baskets than there are days. On such a shared card the
-                    visits of many people merge, which makes a basket both larger and likelier to have an offer.
-                    This is the ``preferred`` estimate
+``personal_card``   the same, on cards with at most about a basket a day. This is the ``preferred`` estimate
+``shared_card``     the same, on all other cards. The visits of many people merge there, which makes a basket both
+                    larger and likelier to have an offer, so this stratum overstates the effect
 ``blank_list``      as many logged calls, but none returned anything to show. This removes whatever makes a till
                     call at all, but rests on few baskets
 ``placebo``         blank lists against no call, on the same personal card. Nothing was shown, so an effect here
                     is bias that ``personal_card`` has as well
+``shared_placebo``  the same on shared cards
 
 The sales have no prices, so a receipt's size is its number of lines or of distinct products.
 """
@@ -30,9 +31,10 @@ MEASURES = ("lines", "products")
 INTERVAL_WIDTH = 1.96
 
 
-def offer_uplift(sales: DataFrame, offer_log: DataFrame) -> DataFrame:
+def offer_uplift(sales: DataFrame, offer_log: DataFrame, *, personal_baskets_per_day: float = 1.0) -> DataFrame:
     """One row per comparison and measure of size: the estimated ``uplift`` per basket and its 95% interval.
 
+    A card counts as shared if it has more than ``personal_baskets_per_day`` over the days on which offers ran.
     A comparison for which no group has baskets of both kinds gives no row.
     """
     first_day, last_day = offer_period(offer_log)
@@ -50,10 +52,12 @@ def offer_uplift(sales: DataFrame, offer_log: DataFrame) -> DataFrame:
     sizes = (F.col(f"n_{name}").cast("double").alias(name) for name in MEASURES)
     observations = baskets.select(F.inline(comparisons), *sizes)
     groups = _group_moments(observations.where(F.col("treated").isNotNull()))
-    shared_card = F.col("method").isin("personal_card", "placebo") & (F.col("n1") + F.col("n0") > n_days)
+    shared, method = F.col("n1") + F.col("n0") > personal_baskets_per_day * n_days, F.col("method")
+    stratum = F.when(shared & (method == "personal_card"), "shared_card")
+    stratum = stratum.when(shared & (method == "placebo"), "shared_placebo").otherwise(method)
 
     uplift, margin = F.col("uplift"), INTERVAL_WIDTH * F.col("std_error")
-    return _pooled_differences(groups.where(~shared_card)).withColumns(
+    return _pooled_differences(groups.withColumn("method", stratum)).withColumns(
         {
             "ci_low": uplift - margin,
             "ci_high": uplift + margin,
