@@ -1,6 +1,8 @@
 """Joins that stay balanced when a house card or a best seller holds a large part of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +10,9 @@ from pyspark.sql import functions as F
 from basketwise.functions.hashing import bucket, every_bucket
 from basketwise.session import shuffle_partitions
 
-# A key is hot from 1/200 of the rows on, so there are at most 200 hot keys.
-MAX_HOT_KEYS = 200
+# A key is hot from half of a shuffle partition's share of the rows on, and is cut into quarters of that share.
+HOT_KEYS_PER_PARTITION, SALTS_PER_PARTITION = 2, 4
+HOT_KEYS_PER_SKETCH = 200
 SKETCH_COUNTERS = 10_000
 
 
@@ -44,23 +47,34 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``facts`` to a table with few rows per key; ``how`` is inner, left, left_semi or left_anti.
 
-    A join with a small side is left to Spark. Otherwise the rows of each hot key are spread over all
-    shuffle partitions by the ``spread_by`` columns, and only the lookup rows of those keys are copied.
+    A join with a small side is left to Spark. Otherwise the rows of each hot key are spread over as
+    many partitions as they need by the ``spread_by`` columns, and only the lookup rows of those keys are copied.
     Hot keys are found in one scan of ``facts``, or of ``keys_as_in`` if that has the same keys at less cost.
     """
     keys = [on] if isinstance(on, str) else list(on)
     counted = facts if keys_as_in is None else keys_as_in
-    hot = [] if is_broadcast_size(lookup) or is_broadcast_size(counted) else _hot_key_hashes(counted, keys)
+    hot = {} if is_broadcast_size(lookup) or is_broadcast_size(counted) else hot_key_hashes(counted, keys)
     if not hot:
         return facts.join(lookup, keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
-    n_salts = F.when(key_hash.isin(hot), 4 * shuffle_partitions(facts.sparkSession)).otherwise(1)
+    n_salts = F.coalesce(*(F.when(key_hash.isin(hashes), n) for n, hashes in hot.items()), F.lit(1))
     salted = facts.withColumn("_salt", bucket(n_salts, *spread_by))
     copied = lookup.withColumn("_salt", every_bucket(n_salts))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
-def _hot_key_hashes(facts: DataFrame, keys: list[str]) -> list[int]:
-    n_rows, frequent = for_sketching(facts).agg(F.count("*"), heaviest(F.xxhash64(*keys), MAX_HOT_KEYS)).first()
-    return [key for key, n in frequent or [] if n * MAX_HOT_KEYS >= n_rows]
+def hot_key_hashes(facts: DataFrame, keys: list[str]) -> dict[int, list[int]]:
+    """The hashes of the hot keys, by their number of salts. The keys and all their salts are bounded by the partitions.
+
+    More partitions make more keys hot, so the keys are divided among more sketches, each merged by a task of its own.
+    """
+    n_partitions, key_hash = shuffle_partitions(facts.sparkSession), F.xxhash64(*keys)
+    most_hot = HOT_KEYS_PER_PARTITION * n_partitions
+    by_sketch = for_sketching(facts).groupBy(F.pmod(key_hash, F.lit(ceil(most_hot / HOT_KEYS_PER_SKETCH))))
+    sketches = by_sketch.agg(F.count("*"), heaviest(key_hash, 2 * HOT_KEYS_PER_SKETCH)).collect()
+    n_rows, hot = sum(size for _, size, _ in sketches), defaultdict(list)
+    for key, n in (entry for _, _, frequent in sketches for entry in frequent):
+        if n > 1 and n * most_hot >= n_rows:
+            hot[2 ** ceil(log2(SALTS_PER_PARTITION * n_partitions * n / n_rows))].append(key)
+    return hot
