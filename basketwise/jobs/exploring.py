@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketwise.jobs.loading import SalesStore
 from basketwise.jobs.reporting import report
 from basketwise.operators import splits
 from basketwise.operators.profiling import profile_columns
@@ -14,9 +15,10 @@ SIZES_FILE = "_sizes.json"
 def profile_sales(spark: SparkSession, *, sales: str) -> DataFrame:
     """Describe every stored column: its type, nulls, -1 markers and distinct values, and summarise the quantity.
 
-    sales: the stored sales, read with the schema that they were written with
+    sales: the stored sales, read with the schema that they were written with; a store's own columns are left out
     """
-    return profile_columns(spark.read.parquet(current_version(spark, sales).path))
+    stored = spark.read.parquet(current_version(spark, sales).path)
+    return profile_columns(stored.drop(*SalesStore.BOOKKEEPING) if "commit" in stored.columns else stored)
 
 
 def split_lines(
@@ -29,7 +31,7 @@ def split_lines(
     share: the chance of a line to be held out
     seed: decides which lines those are
     """
-    return _deliver(splits.hold_out_lines(read_sales(spark, sales), share, seed), target)
+    return _deliver(splits.hold_out_lines(read_sales(spark, sales).drop("week_start"), share, seed), target)
 
 
 def split_customers(
@@ -47,7 +49,7 @@ def split_customers(
     share: the chance of a customer to be held out
     seed: decides which customers those are
     """
-    return _deliver(splits.hold_out_customers(read_sales(spark, sales), share, seed), target)
+    return _deliver(splits.hold_out_customers(read_sales(spark, sales).drop("week_start"), share, seed), target)
 
 
 def _deliver(sides: DataFrame, target: str) -> DataFrame:

@@ -34,16 +34,12 @@ def first_rows(rows: DataFrame, order: Sequence[str], k: int) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order, which must have no ties."""
-    return number_as_laid_out(rows.repartitionByRange(*order).sortWithinPartitions(*order), name)
-
-
-def number_as_laid_out(rows: DataFrame, name: str) -> DataFrame:
-    """Compute ``rows`` once, and number them from 1 through one partition after the other.
+    """Number all rows from 1 in the given order, which must have no ties.
 
     Each task numbers its own rows, which are then shifted by the sizes of the partitions before.
     """
-    stored = materialize(rows.withColumn("_slot", F.monotonically_increasing_id()))
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    stored = materialize(ordered.withColumn("_slot", F.monotonically_increasing_id()))
     stored = stored.withColumn("_part", F.shiftright("_slot", PARTITION_SHIFT))
 
     # One row per partition, whatever the size of the table.

@@ -1,6 +1,7 @@
 """Cutting sales by time, and into random but repeatable holdouts."""
 
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,10 @@ HOLDOUT_SHARE = 0.1
 LINE_SEED = 3
 CUSTOMER_SEED = 5
 
+EPOCH = date(1970, 1, 1)
+# To keep a filter short, the years before the latest so many are read as one span.
+MAX_SPANS = 50
+
 
 def is_recent(sales: DataFrame, weeks: int = TRAINING_WEEKS) -> Column:
     """Whether a line's week number is at least the highest in ``sales`` minus ``weeks``; null if undated.
@@ -24,8 +29,16 @@ def is_recent(sales: DataFrame, weeks: int = TRAINING_WEEKS) -> Column:
 
 
 def recent_lines(sales: DataFrame, weeks: int = TRAINING_WEEKS) -> DataFrame:
-    """The lines of the training weeks, chosen by week number."""
-    return sales.where(is_recent(sales, weeks))
+    """The lines that ``is_recent`` picks, through one span of days per year, so that the others stay unread."""
+    monday = _week_of(sales).alias("monday")
+    calendar = sales.select(monday).dropna().distinct().select(F.unix_date("monday"), F.weekofyear("monday")).collect()
+    lowest = max((number for _, number in calendar), default=0) - weeks
+    # The weeks of one year lead back to the same Monday of its week 0.
+    years = groupby(sorted(week for week in calendar if week[1] >= lowest), lambda week: week[0] - 7 * week[1])
+    spans = [(mondays[0], mondays[-1] + 6) for mondays in ([day for day, _ in year] for _, year in years)]
+    if len(spans) > MAX_SPANS:
+        spans[:-MAX_SPANS] = [(spans[0][0], spans[-MAX_SPANS - 1][1])]
+    return _within(sales, spans).where(week_number() >= lowest)
 
 
 def label_by_week_number(sales: DataFrame, weeks: int = TRAINING_WEEKS) -> DataFrame:
@@ -46,10 +59,8 @@ def label_by_calendar_week(sales: DataFrame, weeks: int = TRAINING_WEEKS) -> Dat
 
 def lines_between(sales: DataFrame, first_day: date | None, last_day: date | None) -> DataFrame:
     """The lines of a span of days, through a filter that Parquet can skip files by. No span gives no lines."""
-    if first_day is None or last_day is None:
-        return sales.where(F.lit(False))
-    start, end = (F.lit(text).cast("timestamp_ntz") for text in (f"{first_day}", f"{last_day} 23:59:59.999999"))
-    return sales.where(F.col("sale_date_date").between(start, end))
+    known = first_day is not None and last_day is not None
+    return _within(sales, [((first_day - EPOCH).days, (last_day - EPOCH).days)] if known else [])
 
 
 def last_calendar_weeks(sales: DataFrame, weeks: int = TRAINING_WEEKS) -> DataFrame:
@@ -93,7 +104,25 @@ def side_sizes(sides: DataFrame) -> DataFrame:
     return lines_per_customer(sides).groupBy("side").agg(*sizes)
 
 
+def _week_of(sales: DataFrame) -> Column:
+    """The week's Monday. A store has it in its folder names, so no stored column needs to be read."""
+    return F.col("week_start") if "week_start" in sales.columns else week_start()
+
+
+def _within(sales: DataFrame, spans: list[tuple[int, int]]) -> DataFrame:
+    """The lines of spans from a first to a last day since 1970, as date ranges and as ranges of a store's weeks."""
+    in_time = in_weeks = F.lit(False)
+    for first, last in spans:
+        start, end = (F.date_from_unix_date(F.lit(day)) for day in (first, last + 1))
+        sold_at = F.col("sale_date_date")
+        in_time |= (sold_at >= start.cast("timestamp_ntz")) & (sold_at < end.cast("timestamp_ntz"))
+        in_weeks |= (F.col("week_start") >= F.trunc(start, "week")) & (F.col("week_start") < end)
+    return sales.where(in_time & in_weeks if "week_start" in sales.columns else in_time)
+
+
 def _latest_day(sales: DataFrame) -> date | None:
+    if "week_start" in sales.columns:
+        sales = sales.where(F.col("week_start") == F.lit(sales.agg(F.max("week_start")).first()[0]))
     return sales.agg(F.max(day_of())).first()[0]
 
 

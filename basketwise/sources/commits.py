@@ -10,10 +10,10 @@ Renaming a folder must be atomic, as it is on HDFS and POSIX file systems.
 """
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from basketwise.sources.folders import Location
@@ -58,8 +58,16 @@ def publish(rows: DataFrame, path: str) -> DataFrame:
 class GrowingTable:
     """A Parquet table that only gains rows. ``spark.read.parquet(path)`` sees exactly the committed ones."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        options: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
+        self.options = options or {}
         self.folder = Location(spark, path)
         self.schema = as_schema(schema)
         self.partition_by = list(partition_by)
@@ -80,16 +88,16 @@ class GrowingTable:
         if not self.commit_folder(number).exists():
             self.append(rows, number)
 
-    def append(self, rows: DataFrame, number: int, summary: dict | None = None) -> None:
-        """Add rows, and a ``summary`` of them, as the commit ``number``. This fails if another writer has taken it."""
+    def append(self, rows: DataFrame, number: int, summarize: Callable[[DataFrame], dict] | None = None) -> None:
+        """Add rows, and a summary of them as written, as the commit ``number``. This fails if that is taken."""
         rows = rows.select(self.schema.names)
         if self.partition_by:
             # Few files for a small partition, and several writers for a large one.
             rows = rows.hint("rebalance", *self.partition_by)
         with staged(self.folder, f"commit={number}") as folder:
-            rows.write.mode("append").partitionBy(self.partition_by).parquet(folder.path)
-            if summary is not None:
-                (folder / SUMMARY_FILE).write_json(summary)
+            rows.write.mode("append").options(**self.options).partitionBy(self.partition_by).parquet(folder.path)
+            if summarize:
+                (folder / SUMMARY_FILE).write_json(summarize(self.spark.read.schema(self.schema).parquet(folder.path)))
 
     def summary(self, number: int) -> dict:
         """What was stored with a commit. Commits never change, so it is read only once."""
@@ -97,11 +105,11 @@ class GrowingTable:
             self._summaries[number] = (self.commit_folder(number) / SUMMARY_FILE).read_json()
         return self._summaries[number]
 
-    def without_stored(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose keys the table doesn't hold yet; null equals null."""
+    def without_stored(self, rows: DataFrame, keys: Sequence[str], nearby: Column | str = "true") -> DataFrame:
+        """The rows whose keys the ``nearby`` part of the table doesn't hold yet; null equals null."""
         if not self.commits():
             return rows
-        stored = self.read().select(*keys)
+        stored = self.read().where(nearby).select(*keys)
         return rows.join(stored, [rows[key].eqNullSafe(stored[key]) for key in keys], "left_anti")
 
     def read(self, commits: Sequence[int] | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -33,18 +33,27 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return (shared_folder(spark) / f"basketwise-{label}-{uuid.uuid4().hex}").path
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table, and read it back, with the session ``spark`` if one is given.
+class ScratchTable:
+    """``rows`` computed once into the shared folder and read back, with the session ``spark`` if one is given.
 
-    That cuts the lineage and tells later joins the true size. The table lasts until the application ends, or
-    the enclosing ``scratch_scope``.
+    The table lasts until it is removed, the enclosing ``scratch_scope`` ends, or else the application does.
     """
-    spark = spark or rows.sparkSession
-    folder = TemporaryFolder(shared_folder(spark))
-    _made_in_scope.get([]).append(folder)
-    table = folder.location / "rows"
-    rows.write.parquet(table.path)
-    return spark.read.schema(rows.schema).parquet(table.path)
+
+    def __init__(self, rows: DataFrame, spark: SparkSession | None = None, options: Mapping[str, str] | None = None):
+        spark = spark or rows.sparkSession
+        self._folder = TemporaryFolder(shared_folder(spark))
+        _made_in_scope.get([]).append(self._folder)
+        path = (self._folder.location / "rows").path
+        rows.write.options(**options or {}).parquet(path)
+        self.rows = spark.read.schema(rows.schema).parquet(path)
+
+    def remove(self) -> None:
+        self._folder.remove()
+
+
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """The rows of a ``ScratchTable``. That cuts the lineage and tells later joins the true size."""
+    return ScratchTable(rows, spark).rows
 
 
 def materialize_and_release(build: Callable[[], DataFrame]) -> DataFrame:
@@ -64,7 +73,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch tables that a block makes when it ends, so that a long-lived stream doesn't pile them up."""
+    """Remove the scratch tables that a block or a decorated function makes when it ends, so they don't pile up."""
     made: list[TemporaryFolder] = []
     token = _made_in_scope.set(made)
     try:

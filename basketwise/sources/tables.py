@@ -50,8 +50,12 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 
 def read_sales(spark: SparkSession, path: str) -> DataFrame:
-    """Read stored sales: a sales store, or plain Parquet. In a file from pandas, the stored index is the line id."""
+    """Read stored sales: a sales store, or plain Parquet. In a file from pandas, the stored index is the line id.
+
+    The sales of a store keep ``week_start``, by which cuts in time skip whole folders.
+    """
     schema = as_schema(SCHEMAS["receipt_lines"])
     reader = spark.read.schema(f"{SCHEMAS['receipt_lines']}, {PANDAS_INDEX} bigint")
     stored = reader.parquet(current_version(spark, path).path)
-    return stored.withColumn("line_id", F.coalesce("line_id", PANDAS_INDEX)).select(schema.names)
+    layout = ["week_start"] if ("week_start", "date") in stored.dtypes else []
+    return stored.withColumn("line_id", F.coalesce("line_id", PANDAS_INDEX)).select(*schema.names, *layout)

@@ -8,7 +8,7 @@ from basketwise.models import FactorSettings
 from basketwise.operators import factorization
 from basketwise.operators.exports import POSITION, SALE_COLUMNS
 from basketwise.operators.interactions import pair_counts
-from basketwise.operators.ordering import number_as_laid_out
+from basketwise.operators.ordering import number_rows
 from basketwise.plans.loading_sql import KEPT_EXPORT_LINES
 from basketwise.sources.tables import load
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -27,7 +27,7 @@ def flaky(rows):
 
 
 def test_retried_writers_number_and_store_each_row_once(spark):
-    numbered = number_as_laid_out(flaky(spark.range(0, 1000, 1, 4)), "n")
+    numbered = number_rows(flaky(spark.range(0, 1000, 1, 4)), ["id"], "n")
     assert_same_rows(numbered, [(n, n + 1) for n in range(1000)])
 
 
