@@ -1,6 +1,8 @@
 """Learning product vectors from baskets, and the tables that are built straight from fresh vectors."""
 
+from dataclasses import asdict
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,22 +10,23 @@ from pyspark.sql import functions as F
 from basketwise.jobs.clusters import fit_clusters
 from basketwise.jobs.reporting import report
 from basketwise.models import ClusterSettings, EmbeddingSettings
-from basketwise.operators.baskets import collect_baskets
+from basketwise.operators.baskets import basket_lines
 from basketwise.operators.catalog import with_names
-from basketwise.operators.embeddings import learn_vectors
+from basketwise.operators.embeddings import learn_vectors, sentences
 from basketwise.operators.serving import CHECKOUT_OFFERS
 from basketwise.operators.similarity import neighbour_hit_rates, neighbours
 from basketwise.operators.splits import hold_out_customers, side_sizes
 from basketwise.session import run_together
 from basketwise.sources.catalog import read_catalog
-from basketwise.sources.commits import publish, versions
-from basketwise.sources.saved_models import confirm_saved, load_vectors, save_vectors
-from basketwise.sources.scratch import materialize
+from basketwise.sources.commits import current_version, publish, versions
+from basketwise.sources.saved_models import confirm_saved, load_report, load_vectors, save_vectors
+from basketwise.sources.scratch import materialize, scratch_scope
 from basketwise.sources.tables import read_sales
 
 STANDARD = EmbeddingSettings()
 
 
+@scratch_scope()
 def train_embeddings(
     spark: SparkSession,
     *,
@@ -36,13 +39,13 @@ def train_embeddings(
 
     sales: the stored sales
     model: where the vectors are saved
-    validation_baskets: where the baskets of the other customers go, for judging the vectors later
+    validation_baskets: where the baskets of the other customers go, very long ones in pieces
     """
     sides = hold_out_customers(read_sales(spark, sales))
     training, validation = (sides.where(F.col("side") == side) for side in ("train", "validation"))
     steps = [partial(learn_vectors, training, settings), partial(report, "customer split", side_sizes(sides))]
     if validation_baskets:
-        steps.append(partial(publish, collect_baskets(validation), validation_baskets))
+        steps.append(partial(publish, sentences(basket_lines(validation), settings.window), validation_baskets))
     fitted, sizes, *_ = run_together(spark, steps)
     saved = save_vectors(fitted, model, settings, sizes)
     confirm_saved(fitted, saved)
@@ -75,6 +78,7 @@ def backtest_embeddings(
     return training.union(validation)
 
 
+@scratch_scope()
 def build_related_products(
     spark: SparkSession,
     *,
@@ -114,12 +118,23 @@ def build_product_groups(
 
     sales: the stored sales
     catalog: the product catalogue
-    vectors: where the vectors are saved; if some are there already, the job goes on from them
+    vectors: where the vectors are saved; a stopped run with the same arguments and sales goes on from them
     model: where the cluster model is saved
     n_clusters: the number of groups
     """
-    if not versions(spark, vectors):
-        save_vectors(learn_vectors(read_sales(spark, sales), settings), vectors, settings)
+    lines = read_sales(spark, sales)
+    # A finished run has added a version of the model, so only a stopped one is described by the same values.
+    run = {
+        "sales_files": sha256("\n".join(sorted(lines.inputFiles())).encode()).hexdigest(),
+        "sales_bytes": current_version(spark, sales).size(),
+        "settings": asdict(settings),
+        "n_clusters": n_clusters,
+        "model": model,
+        "after_version": max(versions(spark, model), default=0),
+    }
+    if not versions(spark, vectors) or load_report(spark, vectors) != run:
+        with scratch_scope():
+            save_vectors(learn_vectors(lines, settings), vectors, settings, run)
     assigned = fit_clusters(spark, vectors=vectors, model=model, settings=ClusterSettings(n_clusters))
     grouped = load_vectors(spark, vectors).join(assigned, "product_id")
     return with_names(grouped, read_catalog(spark, catalog)).select("product_id", "name", "vector", "cluster_id")

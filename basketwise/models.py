@@ -27,7 +27,12 @@ class FactorSettings:
 
 @dataclass(frozen=True)
 class EmbeddingSettings:
-    """Settings of the skip-gram product vectors. Products with fewer than ``min_lines`` lines get none."""
+    """Settings of the skip-gram product vectors. Products with fewer than ``min_lines`` lines get none.
+
+    What shards learn about a rare product adds up; from ``settled_lines`` lines on, shards are averaged instead.
+    The changes that one gradient step makes to a product are scaled to count ``max_updates`` times at most, or a
+    best seller would diverge. Neither leaves a line out.
+    """
 
     dimensions: int = 100
     window: int = 3
@@ -35,6 +40,8 @@ class EmbeddingSettings:
     passes: int = 1
     step_size: float = 0.025
     seed: int = 33
+    settled_lines: int = 50
+    max_updates: int = 16
 
 
 @dataclass(frozen=True)

@@ -83,8 +83,9 @@ def load_settings(spark: SparkSession, path: str, kind: type[Settings]) -> Setti
 
 
 def load_report(spark: SparkSession, path: str) -> object:
-    """Load what the training job reported about a model."""
-    return (current_version(spark, path) / REPORT_FILE).read_json()
+    """Load what the training job reported about a model, if anything."""
+    file = current_version(spark, path) / REPORT_FILE
+    return file.read_json() if file.exists() else None
 
 
 def confirm_saved(fitted: DataFrame, loaded: DataFrame) -> None:

@@ -12,12 +12,14 @@ from basketwise.models import EmbeddingSettings
 from basketwise.operators import embeddings, sharded_skipgram
 from basketwise.operators.baskets import basket_lines
 from basketwise.operators.similarity import neighbours
-from basketwise.plans import products
+from basketwise.plans import clusters, products
 from basketwise.plans.common_sql import DATED_LINES, NAMES
-from basketwise.sources.saved_models import load_report
+from basketwise.sources.commits import versions
+from basketwise.sources.saved_models import load_report, load_vectors
 from basketwise.sources.tables import load, table_path
 from tests.comparing import query, rows_of
 from tests.samples import id_matrix, planted_baskets, sales_of, sales_rows, write_tables
+from tests.test_clustering import assert_is_kmeans
 
 SIDE_BY_SIDE = f"""
 SELECT product_id, lead(product_id) OVER (PARTITION BY sale_day, shop_id, contact_id ORDER BY line_id) AS next
@@ -26,10 +28,9 @@ FROM {DATED_LINES} QUALIFY next <> product_id
 VOCABULARY = f"SELECT product_id FROM {DATED_LINES} GROUP BY 1 HAVING count(*) >= 5 ORDER BY 1"
 
 
-@pytest.fixture(params=["mllib", "shards"])
-def either_trainer(request, monkeypatch):
-    if request.param == "shards":
-        monkeypatch.setattr(embeddings, "MAX_SHARED_NUMBERS", 0)
+@pytest.fixture(params=["few shards", "many shards"])
+def any_sharding(request, monkeypatch):
+    if request.param == "many shards":
         monkeypatch.setattr(sharded_skipgram, "MOST_SHARD_LINES", 2000)
 
 
@@ -41,7 +42,7 @@ def closeness_gain(data_dir, ids, vectors):
     return cosines[left, right].mean() - cosines[~np.eye(len(ids), dtype=bool)].mean()
 
 
-def test_planted_groups_are_found(spark, either_trainer):
+def test_planted_groups_are_found(spark, any_sharding):
     sales = sales_of(spark, [*planted_baskets(), (1, [77] * 4), (2, [-(2**40)]), (3, [-(2**40)] * 4)])
     vectors = embeddings.learn_vectors(sales, EmbeddingSettings())
     assert id_matrix(vectors)[0].tolist() == [-(2**40), *range(40)]
@@ -49,7 +50,7 @@ def test_planted_groups_are_found(spark, either_trainer):
     assert np.mean([product // 10 == neighbour // 10 for product, _, neighbour, _ in nearest]) >= 0.95
 
 
-def test_products_that_stand_side_by_side_get_close_vectors(spark, either_trainer, medium_dir):
+def test_products_that_stand_side_by_side_get_close_vectors(spark, any_sharding, medium_dir):
     ids, vectors = id_matrix(embeddings.learn_vectors(load(spark, medium_dir, "receipt_lines"), EmbeddingSettings()))
     assert vectors.shape == (len(query(medium_dir, VOCABULARY)), 100)
     assert np.isfinite(vectors).all() and vectors.any(axis=1).all()
@@ -78,8 +79,16 @@ def test_training_leaves_the_validation_customers_out(spark, small_dir, tmp_path
     assert closeness_gain(small_dir, *id_matrix(saved)) > 0.05
 
 
-def test_related_products_often_stand_side_by_side(spark, small_dir):
+def test_related_products_are_nearest_by_the_saved_vectors_and_often_side_by_side(spark, small_dir, monkeypatch):
+    saved, save = [], jobs.save_vectors
+    monkeypatch.setattr(jobs, "save_vectors", lambda *arguments: saved.append(arguments[1]) or save(*arguments))
     rows = products.baskets_to_similar_products(spark, small_dir).collect()
+    ids, vectors = id_matrix(load_vectors(spark, saved[0]))
+    cosines = unit_rows(vectors) @ unit_rows(vectors).T - 3 * np.eye(len(ids))
+    nearest = np.argsort(-cosines.round(6), kind="stable")[:, :3]
+    assert [row.neighbour_id for row in sorted(rows)] == ids[nearest].ravel().tolist()
+    expected = np.take_along_axis(cosines, nearest, 1).ravel()
+    assert [row.similarity for row in sorted(rows)] == pytest.approx(expected, abs=6e-7)
     words, names = [product for (product,) in query(small_dir, VOCABULARY)], dict(query(small_dir, f"FROM {NAMES}"))
     assert sorted(row[:2] for row in rows) == [(word, rank) for word in words for rank in (1, 2, 3)]
     assert all(row.neighbour_name == names.get(row.neighbour_id) for row in rows)
@@ -105,6 +114,49 @@ def test_product_groups_go_on_from_the_saved_vectors_after_a_stop(spark, awkward
     rows = jobs.build_product_groups(spark, **paths).collect()
     assert sorted((row.product_id,) for row in rows) == query(awkward_dir, VOCABULARY)
     assert {row.cluster_id for row in rows} == set(range(21))
+    with pytest.raises(InterruptedError):  # that run has finished, so the next one trains again
+        jobs.build_product_groups(spark, **paths)
+
+
+def test_a_stopped_run_is_not_resumed_with_other_sales_or_settings(spark, awkward_dir, tmp_path, monkeypatch):
+    def stop(*_, **__):
+        raise InterruptedError
+
+    monkeypatch.setattr(jobs, "fit_clusters", stop)
+    paths = {name: str(tmp_path / name) for name in ("catalog", "vectors", "model")}
+    newer = write_tables(tmp_path, {"receipt_lines": sales_rows(planted_baskets())})
+    for data_dir, window, n_trained in [(awkward_dir, 3, 1), (newer, 3, 2), (newer, 3, 2), (newer, 2, 3)]:
+        sales, settings = table_path(data_dir, "receipt_lines"), EmbeddingSettings(window=window)
+        with pytest.raises(InterruptedError):
+            jobs.build_product_groups(spark, **paths, sales=sales, settings=settings)
+        assert len(versions(spark, paths["vectors"])) == n_trained
+
+
+def test_named_clusters_have_names_close_vectors_and_settled_groups(spark, small_dir):
+    rows = sorted(clusters.baskets_to_named_clusters(spark, small_dir).collect())
+    ids, _, vectors, labels = map(np.array, zip(*rows, strict=True))
+    names = dict(query(small_dir, f"FROM {NAMES}"))
+    assert [row.name for row in rows] == [names.get(row.product_id) for row in rows]
+    assert closeness_gain(small_dir, ids, vectors) > 0.05
+    assert_is_kmeans(vectors, labels, at_least=18)
+
+
+def test_the_vectors_do_not_depend_on_the_cluster(spark, medium_dir, setting, monkeypatch):
+    here = id_matrix(products.train_product_embeddings(spark, medium_dir))
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 64)
+    setting("spark.sql.shuffle.partitions", "7")
+    elsewhere = id_matrix(products.train_product_embeddings(spark, medium_dir))
+    assert (here[0] == elsewhere[0]).all() and closeness_gain(medium_dir, *here) > 0.3
+    np.testing.assert_allclose(here[1], elsewhere[1], rtol=1e-6)
+
+
+def test_products_that_each_shard_sees_about_once_still_get_close_vectors(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharded_skipgram, "MOST_SHARD_LINES", 1000)
+    random = np.random.default_rng(0)
+    baskets = [(i, (10 * (i % 100) + random.permutation(10)[:4]).tolist()) for i in range(5000)]
+    data_dir = write_tables(tmp_path, {"receipt_lines": sales_rows(baskets)})
+    vectors = embeddings.learn_vectors(load(spark, data_dir, "receipt_lines"), EmbeddingSettings())
+    assert closeness_gain(data_dir, *id_matrix(vectors)) > 0.05
 
 
 def test_neighbours_turn_up_in_the_baskets_of_unseen_customers(spark, tmp_path):
