@@ -9,7 +9,7 @@ and all-zero vectors take no part in a cosine search.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from math import inf
 
 from pyspark import Broadcast
@@ -21,6 +21,7 @@ from basketwise.functions.matrices import to_matrix
 from basketwise.functions.top_matches import prepare_block
 from basketwise.functions.vectors import is_nonzero
 from basketwise.operators.cell_index import MAX_CELLS, CellIndex
+from basketwise.operators.excluding import match_in_shards
 from basketwise.operators.matching import match_queries, match_schema, query_rows
 from basketwise.operators.ordering import top_per_group
 from basketwise.session import matrix_fits_broadcast, shuffle_partitions
@@ -28,12 +29,12 @@ from basketwise.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Scanning so many candidates costs a query less than travelling to a few cells, so nothing is gained by guessing.
-FEW_CANDIDATES = 25_000
 TRIAL_QUERIES, TRIAL_SEED = 500, 1
 DEFAULT_RECALL = 0.98
 # Lists shorter than this are served by an index from which surplus copies of a vector have been removed.
 LONG_LIST = 1000
+# To make up for its excluded ids, a query first fetches at most so many more matches.
+SPARE_MATCHES = 256
 
 
 @dataclass(frozen=True)
@@ -86,24 +87,25 @@ class VectorSearch:
         """The exact ``k`` best candidates of every query.
 
         ``k`` is a number, or the name of a key column. ``own_id`` names a key column with a candidate that the
-        query must not get. ``exclude`` has one row of keys and ``match_id`` for each further such pair; a query
-        fetches that many more, so the excluded ids are never gathered.
+        query must not get. ``exclude`` has one row of keys and ``match_id`` for each further such pair. A query
+        fetches some spare matches for them, and only if its list still falls short is it searched shard by shard.
         """
         lists = _Lists(queries.drop(vector).columns, F.col(k) if isinstance(k, str) else F.lit(k), exclude)
-        depth = lists.length
-        if exclude is not None:
-            queries = queries.join(exclude.groupBy(lists.keys).agg(F.count("*").alias("_excluded")), lists.keys, "left")
-            depth += F.zeroifnull("_excluded")
-        queries = self._spread(query_rows(self._usable(queries, vector), lists.keys, vector, depth, own_id), lists)
-
-        if self.is_small:
-            matches = self._match_everywhere(queries, lists.keys)
-            return matches if exclude is None else lists.best_of(matches)
-
-        queries, is_long = materialize(queries), F.col("_depth") >= LONG_LIST
-        usual_depth, n_long = queries.agg(F.max(F.when(~is_long, F.col("_depth"))), F.count_if(is_long)).first()
-        found = _search_cells(self._index(usual_depth or 0), queries.where(~is_long), lists)
-        return found.union(_search_cells(self._index(inf), queries.where(is_long), lists)) if n_long else found
+        if exclude is None:
+            return self._search(queries, vector, lists, lists.length, own_id)
+
+        counts = materialize(exclude.groupBy(lists.keys).agg(F.count("*").alias("_n_excluded")))
+        depth = lists.length + F.least(F.zeroifnull("_n_excluded"), F.lit(SPARE_MATCHES))
+        found = self._search(queries.join(counts, lists.keys, "left"), vector, lists, depth, own_id)
+        heavy = counts.where(F.col("_n_excluded") > SPARE_MATCHES)
+        if heavy.isEmpty():
+            return found
+        found = materialize(found)
+        short = heavy.join(found.where(F.col("rank") == lists.length), lists.keys, "left_anti")
+        again = self._usable(queries, vector).join(materialize(short), lists.keys)
+        again = materialize(query_rows(again, lists.keys, vector, lists.length, own_id))
+        deeper = match_in_shards(again, lists.keys, exclude, self.candidates, self.n_candidates, self.cosine)
+        return found.join(again, lists.keys, "left_anti").union(replace(lists, exclude=None).best_of(deeper))
 
     def approximate_top_k(
         self, queries: DataFrame, vector: str, k: int, *, own_id: str | None = None, recall: float = DEFAULT_RECALL
@@ -113,7 +115,7 @@ class VectorSearch:
         How many cells that takes depends on the data, so it is measured first: a few random queries visit all
         cells and note how far down their route the true matches lay.
         """
-        if self.is_small and self.n_candidates <= FEW_CANDIDATES:
+        if self.n_candidates == 0:
             return self.top_k(queries, vector, k, own_id=own_id)
         lists, index = _Lists(queries.drop(vector).columns, F.lit(k)), self._index(k)
         queries = query_rows(self._usable(queries, vector), lists.keys, vector, lists.length, own_id)
@@ -127,6 +129,19 @@ class VectorSearch:
         routed = index.route_to_nearest(self._spread(queries, lists), n_cells)
         return lists.best_of(index.visit(routed, lists.keys))
 
+    def _search(self, queries: DataFrame, vector: str, lists: _Lists, depth: Column, own_id: str | None) -> DataFrame:
+        """The lists that can be made from each query's ``depth`` best candidates."""
+        queries = self._spread(query_rows(self._usable(queries, vector), lists.keys, vector, depth, own_id), lists)
+
+        if self.is_small:
+            matches = self._match_everywhere(queries, lists.keys)
+            return matches if exclude is None else lists.best_of(matches)
+
+        queries, is_long = materialize(queries), F.col("_depth") >= LONG_LIST
+        usual_depth, n_long = queries.agg(F.max(F.when(~is_long, F.col("_depth"))), F.count_if(is_long)).first()
+        found = _search_cells(self._index(usual_depth or 0), queries.where(~is_long), lists)
+        return found.union(_search_cells(self._index(inf), queries.where(is_long), lists)) if n_long else found
+
     def _usable(self, rows: DataFrame, vector: str) -> DataFrame:
         return rows.where(is_nonzero(vector)) if self.cosine else rows
 

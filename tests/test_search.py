@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketwise.functions.matrices import unit_rows
 from basketwise.functions.top_matches import best_matches, prepare_block
-from basketwise.operators import cell_index, matching, search
+from basketwise.operators import cell_index, excluding, matching, search
 from basketwise.operators.search import VectorSearch
 from basketwise.operators.similarity import neighbours
 from basketwise.plans import checkout, checkout_sql, products, products_sql, recommender, recommender_sql
@@ -17,11 +17,6 @@ from tests.comparing import assert_matches_sql, rows_of
 from tests.samples import read_vectors
 
 
-@pytest.fixture(autouse=True)
-def approximate_even_few_candidates(monkeypatch):
-    monkeypatch.setattr(search, "FEW_CANDIDATES", 0)
-
-
 def vector_table(spark, vectors):
     return small_table(spark, enumerate(vectors), "id bigint, vector array<double>")
 
@@ -133,3 +128,24 @@ def test_approximate_recommendations_are_mostly_the_true_ones(spark, sample_dir)
     found = recommender.approx_recommend_all_customers(spark, sample_dir)
     assert recall(found, customers, product_ids, x @ y.T, 3, tolerance=1e-12) >= 0.95
     assert found.agg(F.sum("score")).first()[0] >= 0.99 * np.sort(x @ y.T)[:, -3:].sum()
+
+
+def test_a_card_that_bought_nearly_everything_gets_one_short_list_per_shard(spark, either_way, monkeypatch):
+    monkeypatch.setattr(excluding, "SHARD_ROWS", 250)
+    emitted = []
+
+    def watched(*arguments):
+        emitted.append(excluding.match_in_shards(*arguments))
+        return emitted[-1]
+
+    monkeypatch.setattr(search, "match_in_shards", watched)
+    candidates, queries = np.split(np.random.default_rng(2).random((1004, 3)), [1000])
+    ranking = np.argsort(-queries @ candidates.T).tolist()
+    bought = [ranking[0][:900], ranking[1][1:900:2], ranking[2], ranking[3][:2]]
+    pairs = small_table(spark, [(i, match) for i in range(4) for match in bought[i]], "id bigint, match_id bigint")
+    found = VectorSearch(vector_table(spark, candidates), cosine=False).top_k(
+        vector_table(spark, queries), "vector", 3, exclude=pairs
+    )
+    lists = [[match for match in ranking[i] if match not in bought[i]][:3] for i in range(4)]
+    assert rows_of(found.drop("score")) == [(i, *entry) for i in range(4) for entry in enumerate(lists[i], 1)]
+    assert rows_of(emitted[0].groupBy("id").count()) == [(0, 3 * 4)]
