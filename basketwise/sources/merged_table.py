@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketwise.sources.commits import GrowingTable, staged, versions
 from basketwise.sources.folders import Location
+from basketwise.sources.sorted_lookup import SMALL_PAGES, near_keys
 
 # Batches are folded into the base once they are this many and a quarter of its size, or else very many.
 FEW_BATCHES, MANY_BATCHES = 16, 1024
@@ -29,7 +30,7 @@ class MergedTable:
     ):
         self.spark, self.order, self.merge = spark, order, merge
         self.base = Location(spark, path) / "base"
-        self.changes = GrowingTable(spark, (Location(spark, path) / "changes").path, schema)
+        self.changes = GrowingTable(spark, (Location(spark, path) / "changes").path, schema, options=SMALL_PAGES)
 
     def exists(self) -> bool:
         return self.changes.folder.is_folder()
@@ -37,7 +38,7 @@ class MergedTable:
     def add(self, rows: DataFrame, batch: int) -> None:
         """Store a batch's rows, which must be merged among themselves. A batch that is stored already is skipped."""
         self._fold_before(batch)
-        self.changes.append_once(rows, batch)
+        self.changes.append_once(rows.sortWithinPartitions(*self.order), batch)
 
     def read(self, before: float = inf) -> DataFrame:
         """The current rows, or the rows as they were ``before`` the latest batch."""
@@ -47,6 +48,10 @@ class MergedTable:
             rows = rows.union(self.spark.read.schema(rows.schema).parquet(base.path))
         return self.merge(rows) if self.merge and len(batches) + bool(base) > 1 else rows
 
+    def read_near(self, rows: DataFrame, before: float = inf) -> DataFrame:
+        """At least the stored rows that share the first column of ``order``, a whole number, with one of ``rows``."""
+        return self.read(before).where(near_keys(rows, self.order[0]))
+
     def _parts(self, before: float) -> tuple[Location | None, list[int]]:
         folded = max(versions(self.spark, self.base.path), default=-1)
         batches = [number for number in self.changes.commits() if folded < number < before]
@@ -60,4 +65,4 @@ class MergedTable:
         if base is None or 4 * pending >= base.size() or len(batches) >= MANY_BATCHES:
             rows = self.read(batch).repartitionByRange(*self.order).sortWithinPartitions(*self.order)
             with staged(self.base, f"version={batches[-1]}") as folder:
-                rows.write.mode("append").parquet(folder.path)
+                rows.write.mode("append").options(**SMALL_PAGES).parquet(folder.path)

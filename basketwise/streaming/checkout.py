@@ -1,9 +1,8 @@
 """The tills online: answering requests, and matching the offers shown with the sales that follow."""
 
-from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.operators.baskets import basket_lines
@@ -13,10 +12,10 @@ from basketwise.session import run_together
 from basketwise.sources.merged_table import MergedTable
 from basketwise.sources.saved_models import load_factor_model, load_vectors
 from basketwise.sources.scratch import materialize
+from basketwise.sources.sorted_lookup import SortedLookup
 from basketwise.streaming.running import CATCH_UP, StreamSettings, read_stream, run_stream
 
-BY_DAY = ("sale_day", "shop_id", "contact_id", "product_id")
-MEMBER_FIELDS = "sale_day date, shop_id bigint, contact_id bigint, product_id bigint"
+MEMBER_FIELDS = "basket_key bigint, sale_day date, shop_id bigint, contact_id bigint, product_id bigint"
 SHOWN_SCHEMA = f"{MEMBER_FIELDS}, offer_id bigint, kind string, position int"
 SOLD_SCHEMA = f"{MEMBER_FIELDS}, line_id bigint"
 
@@ -39,11 +38,14 @@ def stream_responses(
     """
     sources = OfferSource.for_both(load_factor_model(spark, recommender), load_vectors(spark, vectors))
     run_together(spark, (partial(source.search.prepare, CHECKOUT_OFFERS) for source in sources))
+    subjects = [SortedLookup(source.subjects.toDF(source.key, "vector"), source.key) for source in sources]
     responses = _response_table(spark, target)
 
     def answer(arrived: DataFrame, batch: int) -> None:
-        unanswered = _unseen(arrived.distinct(), responses, batch, ["request_id"], _same_id_range)
-        responses.add(checkout_lists(materialize(unanswered, spark), sources), batch)
+        unanswered = materialize(_unseen(arrived.distinct(), responses, batch, ["request_id"]), spark)
+        named = run_together(spark, (partial(table.rows_for, unanswered) for table in subjects))
+        narrowed = [OfferSource(source.key, rows, source.search) for source, rows in zip(sources, named, strict=True)]
+        responses.add(checkout_lists(unanswered, narrowed), batch)
 
     asked = read_stream(spark, requests, "checkout_requests", settings).select("request_id", "contact_id", "product_id")
     run_stream(asked, answer, target, settings)
@@ -65,20 +67,20 @@ def stream_conversions(
     target: the table of matches; both sides are remembered inside it
     """
     matches = _match_table(spark, target)
-    shown = MergedTable(spark, f"{target}/offers", SHOWN_SCHEMA, BY_DAY)
-    sold = MergedTable(spark, f"{target}/lines", SOLD_SCHEMA, BY_DAY)
+    shown = MergedTable(spark, f"{target}/offers", SHOWN_SCHEMA, ["basket_key"])
+    sold = MergedTable(spark, f"{target}/lines", SOLD_SCHEMA, ["basket_key"])
 
     def match(arrived: DataFrame, batch: int) -> None:
         listed = offered_products(distinct_offers(arrived.where(F.col("offer_id").isNotNull())))
-        listed = _unseen(listed, shown, batch, ["offer_id", "product_id"], _same_days)
-        lines = arrived.where(F.col("line_id").isNotNull())
+        listed = _unseen(_with_basket_key(listed), shown, batch, ["offer_id", "product_id"])
+        lines = _with_basket_key(arrived.where(F.col("line_id").isNotNull()))
         run_together(spark, [partial(shown.add, listed, batch), partial(sold.add, lines, batch)])
 
         # A match is found once, in the batch that brings its later half.
         new_offers, new_lines = shown.changes.read([batch]), sold.changes.read([batch])
-        found = match_lines(new_offers, sold.read().where(_same_days(new_offers)))
+        found = match_lines(new_offers, sold.read_near(new_offers))
         if batch > 0:
-            found = found.union(match_lines(shown.read(before=batch).where(_same_days(new_lines)), new_lines))
+            found = found.union(match_lines(shown.read_near(new_lines, before=batch), new_lines))
         matches.add(found, batch)
 
     lines = basket_lines(read_stream(spark, sales, "receipt_lines", settings))
@@ -92,19 +94,15 @@ def read_conversions(spark: SparkSession, path: str) -> DataFrame:
     return _match_table(spark, path).read()
 
 
-def _unseen(
-    rows: DataFrame, table: MergedTable, batch: int, keys: list[str], nearby: Callable[[DataFrame], Column]
-) -> DataFrame:
-    """The rows whose keys no earlier batch stored. ``nearby`` narrows the table to where their copies could be."""
-    return rows.join(table.read(before=batch).where(nearby(rows)), keys, "left_anti") if batch > 0 else rows
-
-
-def _same_id_range(requests: DataFrame) -> Column:
-    return F.col("request_id").between(*requests.agg(F.min("request_id"), F.max("request_id")).first())
+def _unseen(rows: DataFrame, table: MergedTable, batch: int, keys: list[str]) -> DataFrame:
+    """The rows whose keys no earlier batch stored."""
+    return rows.join(table.read_near(rows, before=batch), keys, "left_anti") if batch > 0 else rows
 
 
-def _same_days(rows: DataFrame) -> Column:
-    return F.col("sale_day").isin(rows.agg(F.collect_set("sale_day")).first()[0])
+def _with_basket_key(rows: DataFrame) -> DataFrame:
+    """Add one number that sorts by day and then by basket, so a late row leads to its basket and not its whole day."""
+    day = F.shiftleft(F.unix_date("sale_day").cast("bigint"), 32)
+    return rows.withColumn("basket_key", day + F.shiftrightunsigned(F.xxhash64("shop_id", "contact_id"), 32))
 
 
 def _response_table(spark: SparkSession, path: str) -> MergedTable:

@@ -1,16 +1,21 @@
 """Tables that follow the stream of sales: baskets, the customer-product matrix, and two monitors."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwise.functions.dates import day_of, week_start
+from basketwise.models import FactorModel
 from basketwise.operators.baskets import BASKET_AS_SHOWN, basket_lines, gather, gather_lines
 from basketwise.operators.exports import MISSING
 from basketwise.operators.interactions import PAIR, rated_lines, to_interactions
 from basketwise.operators.recommending import score
+from basketwise.session import run_together
 from basketwise.sources.merged_table import MergedTable
 from basketwise.sources.saved_models import load_factor_model
 from basketwise.sources.scratch import materialize
+from basketwise.sources.sorted_lookup import SortedLookup
 from basketwise.streaming.running import CATCH_UP, StreamSettings, read_stream, run_stream
 
 
@@ -103,9 +108,11 @@ def stream_model_error(
     target: the table of weekly errors
     """
     model, table = load_factor_model(spark, recommender), _error_table(spark, target)
+    sides = [SortedLookup(model.customers, "contact_id"), SortedLookup(model.products, "product_id")]
 
     def add(lines: DataFrame, batch: int) -> None:
-        weeks = score(lines, model, "left").groupBy("week_start")
+        needed = FactorModel(*run_together(spark, (partial(side.rows_for, lines) for side in sides)))
+        weeks = score(lines, needed, "left").groupBy("week_start")
         totals = weeks.agg(
             F.count("prediction").alias("n_scored"),
             F.count_if(F.col("prediction").isNull()).alias("n_cold"),
