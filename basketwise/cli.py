@@ -12,6 +12,7 @@ from basketwise.jobs import clusters, embeddings, exploring, loading, recommende
 from basketwise.plans import by_name
 from basketwise.session import create_session
 from basketwise.sources.commits import publish
+from basketwise.sources.scratch import scratch_scope
 from basketwise.streaming import checkout as checkout_streams
 from basketwise.streaming import loading as loading_streams
 from basketwise.streaming import sales as sales_streams
@@ -54,6 +55,7 @@ JOBS = (
 )
 
 
+@scratch_scope()
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and publish or show its result."""
     options = vars(build_parser().parse_args(argv))

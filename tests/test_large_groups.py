@@ -1,12 +1,19 @@
 """The helpers that keep hot keys and whole tables out of single tasks."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from basketwise.jobs.reporting import MAX_ROWS, report
+from basketwise.models import FactorSettings
+from basketwise.operators.factorization import PurchaseMatrix, solve_side
 from basketwise.operators.ordering import number_rows, running_totals
-from basketwise.operators.skew import join_lookup
+from basketwise.operators.purchase_tiles import hold_fixed
+from basketwise.operators.skew import hot_key_hashes, join_lookup
 from basketwise.operators.vector_sums import sum_product_vectors
+from basketwise.sources.merged_table import MergedTable
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -54,3 +61,37 @@ def test_vector_sums_carry_a_key_across_batches(spark, either_way, setting, fact
     totals = F.count("*"), F.array(F.sum("product_id"), F.count("*") / 2)
     expected = lines.where("product_id < 50").groupBy("key").agg(*totals)
     assert_same_rows(sum_product_vectors(lines, vectors, "key"), rows_of(expected))
+
+
+def test_more_partitions_make_smaller_keys_hot(spark, setting):
+    facts = spark.range(100_000).select(F.when(F.col("id") < 2000, F.col("id") % 10).otherwise(F.col("id")).alias("key"))
+    assert not hot_key_hashes(facts, ["key"])
+    setting("spark.sql.shuffle.partitions", "1000")
+    hot = hot_key_hashes(facts, ["key"])
+    assert sum(map(len, hot.values())) == 10 and hot.keys() <= {8, 16}
+
+
+def test_a_pass_over_the_purchases_shuffles_only_factors(spark, no_broadcast):
+    pairs = spark.range(500).selectExpr("id % 50 AS contact_id", "id AS product_id", "1L AS n_lines")
+    factors = spark.range(500).selectExpr("id", "array(1d, id) AS features", "0d AS loss_share")
+    with PurchaseMatrix(pairs) as matrix:
+        solved = solve_side(matrix.customers, hold_fixed(factors, 500, 2), FactorSettings(rank=2))
+        plan = solved._jdf.queryExecution().executedPlan().toString()
+    assert sorted(re.findall(r"hashpartitioning\((\w+).*ENSURE_REQUIREMENTS", plan)) == ["destination", "id"]
+
+
+def test_a_batch_with_a_late_row_reads_as_much_of_a_long_history_as_of_a_short_one(spark, tmp_path):
+    def stored_rows_read(n_stored):
+        table = MergedTable(spark, f"{tmp_path}/{n_stored}", "id bigint", ["id"])
+        table.add(spark.range(n_stored), 0)
+        batch = spark.range(n_stored - 500, n_stored + 500).union(spark.range(7, 8))
+        near = table.read_near(batch)
+        assert len(near.collect()) == 501
+        return near._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+    assert stored_rows_read(2_000_000) <= 1.5 * stored_rows_read(20_000) < 10_000
+
+
+def test_a_report_is_never_cut_short(spark):
+    with pytest.raises(ValueError, match="more than"):
+        report("everything", spark.range(MAX_ROWS + 1))
