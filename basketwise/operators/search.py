@@ -135,7 +135,7 @@ class VectorSearch:
 
         if self.is_small:
             matches = self._match_everywhere(queries, lists.keys)
-            return matches if exclude is None else lists.best_of(matches)
+            return matches if lists.exclude is None else lists.best_of(matches)
 
         queries, is_long = materialize(queries), F.col("_depth") >= LONG_LIST
         usual_depth, n_long = queries.agg(F.max(F.when(~is_long, F.col("_depth"))), F.count_if(is_long)).first()
