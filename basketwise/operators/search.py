@@ -9,7 +9,7 @@ and all-zero vectors take no part in a cosine search.
 """
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from math import inf
 
 from pyspark import Broadcast
@@ -39,16 +39,13 @@ SPARE_MATCHES = 256
 
 @dataclass(frozen=True)
 class _Lists:
-    """What is asked for: ``length`` matches for each value of ``keys``, none of them in ``exclude``."""
+    """What is asked for: ``length`` matches for each value of ``keys``."""
 
     keys: list[str]
     length: Column
-    exclude: DataFrame | None = None
 
     def best_of(self, matches: DataFrame) -> DataFrame:
         matches = matches.select(*self.keys, "match_id", "score")
-        if self.exclude is not None:
-            matches = matches.join(self.exclude, [*self.keys, "match_id"], "left_anti")
         ranked = top_per_group(matches, self.keys, [F.desc("score"), "match_id"], self.length)
         return ranked.select(*self.keys, "rank", "match_id", "score")
 
@@ -90,22 +87,19 @@ class VectorSearch:
         query must not get. ``exclude`` has one row of keys and ``match_id`` for each further such pair. A query
         fetches some spare matches for them, and only if its list still falls short is it searched shard by shard.
         """
-        lists = _Lists(queries.drop(vector).columns, F.col(k) if isinstance(k, str) else F.lit(k), exclude)
-        if exclude is None:
-            return self._search(queries, vector, lists, lists.length, own_id)
+        lists = _Lists(queries.drop(vector).columns, F.col(k) if isinstance(k, str) else F.lit(k))
+        if exclude is not None:
+            return self._top_k_without(exclude, queries, vector, lists, own_id)
+        queries = query_rows(self._usable(queries, vector), lists.keys, vector, lists.length, own_id)
+        queries = self._spread(queries, lists)
 
-        counts = materialize(exclude.groupBy(lists.keys).agg(F.count("*").alias("_n_excluded")))
-        depth = lists.length + F.least(F.zeroifnull("_n_excluded"), F.lit(SPARE_MATCHES))
-        found = self._search(queries.join(counts, lists.keys, "left"), vector, lists, depth, own_id)
-        heavy = counts.where(F.col("_n_excluded") > SPARE_MATCHES)
-        if heavy.isEmpty():
-            return found
-        found = materialize(found)
-        short = heavy.join(found.where(F.col("rank") == lists.length), lists.keys, "left_anti")
-        again = self._usable(queries, vector).join(materialize(short), lists.keys)
-        again = materialize(query_rows(again, lists.keys, vector, lists.length, own_id))
-        deeper = match_in_shards(again, lists.keys, exclude, self.candidates, self.n_candidates, self.cosine)
-        return found.join(again, lists.keys, "left_anti").union(replace(lists, exclude=None).best_of(deeper))
+        if self.is_small:
+            return self._match_everywhere(queries, lists.keys)
+
+        queries, is_long = materialize(queries), F.col("_depth") >= LONG_LIST
+        usual_depth, n_long = queries.agg(F.max(F.when(~is_long, F.col("_depth"))), F.count_if(is_long)).first()
+        found = _search_cells(self._index(usual_depth or 0), queries.where(~is_long), lists)
+        return found.union(_search_cells(self._index(inf), queries.where(is_long), lists)) if n_long else found
 
     def approximate_top_k(
         self, queries: DataFrame, vector: str, k: int, *, own_id: str | None = None, recall: float = DEFAULT_RECALL
@@ -129,18 +123,25 @@ class VectorSearch:
         routed = index.route_to_nearest(self._spread(queries, lists), n_cells)
         return lists.best_of(index.visit(routed, lists.keys))
 
-    def _search(self, queries: DataFrame, vector: str, lists: _Lists, depth: Column, own_id: str | None) -> DataFrame:
-        """The lists that can be made from each query's ``depth`` best candidates."""
-        queries = self._spread(query_rows(self._usable(queries, vector), lists.keys, vector, depth, own_id), lists)
-
-        if self.is_small:
-            matches = self._match_everywhere(queries, lists.keys)
-            return matches if lists.exclude is None else lists.best_of(matches)
+    def _top_k_without(
+        self, exclude: DataFrame, queries: DataFrame, vector: str, lists: _Lists, own_id: str | None
+    ) -> DataFrame:
+        """The excluded ids are struck from a longer list that is exact, so whatever is left of it is exact too."""
+        counts = materialize(exclude.groupBy(lists.keys).agg(F.count("*").alias("_n_excluded")))
+        fetched = lists.length + F.least(F.zeroifnull("_n_excluded"), F.lit(SPARE_MATCHES))
+        asking = queries.join(counts, lists.keys, "left").select(*queries.columns, fetched.alias("_fetched"))
+        longer = self.top_k(asking, vector, "_fetched", own_id=own_id)
+        found = lists.best_of(longer.join(exclude, [*lists.keys, "match_id"], "left_anti"))
+        heavy = counts.where(F.col("_n_excluded") > SPARE_MATCHES)
+        if heavy.isEmpty():
+            return found
 
-        queries, is_long = materialize(queries), F.col("_depth") >= LONG_LIST
-        usual_depth, n_long = queries.agg(F.max(F.when(~is_long, F.col("_depth"))), F.count_if(is_long)).first()
-        found = _search_cells(self._index(usual_depth or 0), queries.where(~is_long), lists)
-        return found.union(_search_cells(self._index(inf), queries.where(is_long), lists)) if n_long else found
+        found = materialize(found)
+        short = heavy.join(found.where(F.col("rank") == lists.length), lists.keys, "left_anti")
+        again = self._usable(queries, vector).join(materialize(short), lists.keys)
+        again = materialize(query_rows(again, lists.keys, vector, lists.length, own_id))
+        deeper = match_in_shards(again, lists.keys, exclude, self.candidates, self.n_candidates, self.cosine)
+        return found.join(again, lists.keys, "left_anti").union(lists.best_of(deeper))
 
     def _usable(self, rows: DataFrame, vector: str) -> DataFrame:
         return rows.where(is_nonzero(vector)) if self.cosine else rows
