@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields, is_dataclass
 from typing import get_args, get_origin
 
-from basketwise.jobs import clusters, embeddings, exploring, loading, recommender, refresh, serving
+from basketwise.jobs import clusters, embeddings, exploring, loading, offers, recommender, refresh, serving
 from basketwise.plans import by_name
 from basketwise.session import create_session
 from basketwise.sources.commits import publish
@@ -32,6 +32,7 @@ JOBS = (
     embeddings.backtest_embeddings,
     embeddings.build_related_products,
     embeddings.build_product_groups,
+    embeddings.extend_embeddings,
     clusters.choose_clusters,
     clusters.fit_clusters,
     clusters.fit_two_levels,
@@ -42,6 +43,8 @@ JOBS = (
     serving.serve_products,
     serving.serve_checkout,
     serving.serve_one,
+    offers.audit_exposure,
+    offers.train_acceptance,
     refresh.refresh_offers,
     loading_streams.stream_sales,
     loading_streams.stream_catalog,

@@ -7,20 +7,24 @@ from hashlib import sha256
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketwise.functions.lists import or_empty
 from basketwise.jobs.clusters import fit_clusters
 from basketwise.jobs.reporting import report
-from basketwise.models import ClusterSettings, EmbeddingSettings
+from basketwise.models import ClusterSettings, EmbeddingSettings, vector_width
 from basketwise.operators.baskets import basket_lines
 from basketwise.operators.catalog import with_names
-from basketwise.operators.embeddings import learn_vectors, sentences
+from basketwise.operators.clustering import assign_clusters
+from basketwise.operators.embeddings import learn_vectors, sentences, vectors_from_contexts
+from basketwise.operators.recommending import as_lists
+from basketwise.operators.search import VectorSearch
 from basketwise.operators.serving import CHECKOUT_OFFERS
 from basketwise.operators.similarity import neighbour_hit_rates, neighbours
 from basketwise.operators.splits import hold_out_customers, side_sizes
 from basketwise.session import run_together
 from basketwise.sources.catalog import read_catalog
 from basketwise.sources.commits import current_version, publish, versions
-from basketwise.sources.saved_models import confirm_saved, load_report, load_vectors, save_vectors
-from basketwise.sources.scratch import materialize, scratch_scope
+from basketwise.sources.saved_models import confirm_saved, load_centers, load_report, load_vectors, save_vectors
+from basketwise.sources.scratch import materialize, materialize_and_release, scratch_scope
 from basketwise.sources.tables import read_sales
 
 STANDARD = EmbeddingSettings()
@@ -138,3 +142,35 @@ def build_product_groups(
     assigned = fit_clusters(spark, vectors=vectors, model=model, settings=ClusterSettings(n_clusters))
     grouped = load_vectors(spark, vectors).join(assigned, "product_id")
     return with_names(grouped, read_catalog(spark, catalog)).select("product_id", "name", "vector", "cluster_id")
+
+
+def extend_embeddings(
+    spark: SparkSession,
+    *,
+    sales: str,
+    vectors: str,
+    clusters: str,
+    model: str,
+    window: int = STANDARD.window,
+    length: int = CHECKOUT_OFFERS,
+) -> DataFrame:
+    """Give new and rare products a vector from their baskets without retraining, and so a cluster and neighbours.
+
+    sales: the stored sales
+    vectors: the saved product vectors
+    clusters: the saved cluster model
+    model: where the old vectors, unchanged, are saved together with the new ones
+    window: how many places away in a basket a line still counts
+    length: neighbours per product, from the old vectors
+    """
+    old = load_vectors(spark, vectors)
+    new = materialize_and_release(partial(vectors_from_contexts, read_sales(spark, sales), old, window))
+    extended = old.union(new.select("product_id", F.col("vector").cast("array<float>")))
+    save_vectors(extended, model, EmbeddingSettings(dimensions=vector_width(old, "vector"), window=window, min_lines=1))
+
+    queries = new.select("product_id", "vector")
+    assigned = assign_clusters(queries, load_centers(spark, clusters))
+    nearest = VectorSearch(old, cosine=True).top_k(queries.toDF("new_id", "vector"), "vector", length)
+    lists = as_lists(nearest.withColumnRenamed("match_id", "product_id"), ["new_id"]).toDF("product_id", "neighbours")
+    described = new.join(assigned, "product_id", "left").join(lists, "product_id", "left")
+    return described.select(*new.columns, "cluster_id", or_empty("neighbours"))

@@ -3,6 +3,7 @@
 from basketwise.plans.common_sql import (
     DATED_LINES,
     NAMES,
+    NONZERO_VECTORS,
     OFFERS,
     RANKED_NEIGHBOURS,
     RANKED_PRODUCTS,
@@ -88,3 +89,48 @@ FROM (
 )
 GROUP BY ALL
 """
+
+EXPOSURE = f"""
+WITH entries AS (
+    SELECT 'customer' AS kind, product_id FROM {RANKED_PRODUCTS} WHERE rank <= 3
+    UNION ALL SELECT 'product', neighbour_id FROM {RANKED_NEIGHBOURS} WHERE rank <= 3),
+counts AS (
+    SELECT kind, coalesce(n, 0) AS n, n_lines IS NULL AS unsold,
+           row_number() OVER (PARTITION BY kind ORDER BY n_lines DESC NULLS LAST, product_id)
+               <= ceil(count(*) OVER (PARTITION BY kind) / 100) AS best
+    FROM (SELECT 'customer' AS kind, product_id FROM product_factors
+          UNION ALL SELECT 'product', product_id FROM product_vectors)
+    LEFT JOIN (SELECT kind, product_id, count(*) AS n FROM entries GROUP BY ALL) USING (kind, product_id)
+    LEFT JOIN (SELECT product_id, count(*) AS n_lines FROM receipt_lines GROUP BY ALL) USING (product_id)),
+gaps AS (SELECT kind, sum(abs(a.n - b.n)) / 2 AS gap FROM counts a JOIN counts b USING (kind) GROUP BY kind)
+SELECT kind, count(n) AS n_products, count(*) FILTER (n > 0) AS n_offered, coalesce(sum(n), 0)::BIGINT AS n_entries,
+       any_value(gap) / nullif(count(n) * sum(n), 0) AS gini,
+       sum(n * best::INT) / nullif(sum(n), 0) AS bestseller_share,
+       sum(n * unsold::INT) / nullif(sum(n), 0) AS unsold_share
+FROM (VALUES ('customer'), ('product')) kinds(kind) LEFT JOIN counts USING (kind) LEFT JOIN gaps USING (kind)
+GROUP BY kind
+"""
+
+# All columns but the fitted probability.
+ACCEPTANCE_FEATURES = f"""
+WITH listed AS (
+    SELECT DISTINCT offer_id, offered_at::DATE AS sale_day, shop_id, contact_id, product_id AS made_for,
+           unnest(recommendations) AS product_id
+    FROM offer_log),
+counted AS (
+    SELECT o.*,
+           count(*) FILTER (l.sale_day = o.sale_day AND l.contact_id = o.contact_id AND l.shop_id = o.shop_id) AS n,
+           count(*) FILTER (l.sale_day < o.sale_day AND l.contact_id = o.contact_id) AS n_own_lines,
+           count(*) FILTER (l.sale_day < o.sale_day) AS n_chain_lines
+    FROM listed o LEFT JOIN {DATED_LINES} l ON l.product_id = o.product_id
+    WHERE o.product_id IS NOT NULL GROUP BY ALL)
+SELECT offer_id, o.product_id,
+       if((SELECT max(offered_at)::DATE FROM offer_log) - sale_day < 28, 'test', 'train') AS side, n > 0 AS bought,
+       coalesce(list_dot_product(c.features::DOUBLE[], p.features::DOUBLE[]), 0) AS score,
+       coalesce(list_cosine_similarity(a.vector, b.vector), 0) AS similarity, n_own_lines, n_chain_lines
+FROM counted o
+LEFT JOIN customer_factors c ON c.contact_id = o.contact_id
+LEFT JOIN product_factors p ON p.product_id = o.product_id
+LEFT JOIN {NONZERO_VECTORS} a ON a.product_id = o.product_id
+LEFT JOIN {NONZERO_VECTORS} b ON b.product_id = o.made_for
+"""

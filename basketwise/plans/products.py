@@ -88,3 +88,9 @@ def bought_together_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find all sets of products that are often bought together, as candidates for bundled offers."""
     return frequent_sets(load(spark, data_dir, "receipt_lines"), BUNDLE_BASKETS, BUNDLE_SUPPORT)
+
+
+def embed_new_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give products without a saved vector the mean of those beside them in baskets, a cluster and neighbours."""
+    sales, model = table_path(data_dir, "receipt_lines"), fresh_path(spark, "vectors")
+    return jobs.extend_embeddings(spark, sales=sales, vectors=data_dir, clusters=data_dir, model=model)

@@ -82,3 +82,25 @@ SELECT array_to_string(products, ',') AS product_set, len(products)::INT AS n_pr
        count(*) / total AS support
 FROM held WHERE len(products) > 1 GROUP BY products, total
 """
+
+NEW_PRODUCT_VECTORS = f"""
+WITH placed AS (
+    SELECT *, row_number() OVER (PARTITION BY sale_day, shop_id, contact_id ORDER BY line_id) AS place
+    FROM {DATED_LINES}),
+elements AS (
+    SELECT a.product_id, generate_subscripts(v.vector, 1) AS i, unnest(v.vector)::DOUBLE AS x
+    FROM placed a JOIN placed b USING (sale_day, shop_id, contact_id)
+    JOIN product_vectors v ON v.product_id = b.product_id
+    WHERE abs(a.place - b.place) <= 3 AND a.product_id NOT IN (SELECT product_id FROM product_vectors)),
+new AS (
+    SELECT product_id, any_value(n) AS n_contexts, list(x ORDER BY i) AS vector
+    FROM (SELECT product_id, i, count(*) AS n, avg(x) AS x FROM elements GROUP BY ALL) GROUP BY product_id),
+nearest AS (
+    SELECT new.product_id,
+           list(v.product_id ORDER BY round(list_cosine_similarity(new.vector, v.vector), 6) DESC, v.product_id) AS ids
+    FROM new, {NONZERO_VECTORS} v WHERE list_dot_product(new.vector, new.vector) > 0 GROUP BY ALL)
+SELECT new.*,
+       (SELECT first(cluster_id ORDER BY list_distance(center, vector), cluster_id) FROM cluster_centers) AS cluster_id,
+       coalesce(ids[:3], []) AS neighbours
+FROM new LEFT JOIN nearest USING (product_id)
+"""

@@ -30,6 +30,11 @@ SCHEMAS = {
         "offer_id bigint, offered_at timestamp_ntz, shop_id bigint, contact_id bigint, "
         "product_id bigint, recommendations array<bigint>"
     ),
+    "trial_visits": (
+        "visit_id bigint, visited_at timestamp_ntz, shop_id bigint, contact_id bigint, "
+        "product_id bigint, recommendations array<bigint>, shown boolean"
+    ),
+    "trial_sales": "sale_id bigint, visit_id bigint, product_id bigint, quantity double, amount bigint",
 }
 
 

@@ -19,6 +19,7 @@ HOUSE_CARD, WIDE_ID = 7, 2**40
 FIRST_DAY = datetime(2024, 9, 2)
 
 ARROW_TYPES = {
+    "boolean": pa.bool_(),
     "bigint": pa.int64(),
     "int": pa.int32(),
     "double": pa.float64(),

@@ -12,12 +12,12 @@ from basketwise.models import EmbeddingSettings
 from basketwise.operators import embeddings, sharded_skipgram
 from basketwise.operators.baskets import basket_lines
 from basketwise.operators.similarity import neighbours
-from basketwise.plans import clusters, products
+from basketwise.plans import clusters, products, products_sql
 from basketwise.plans.common_sql import DATED_LINES, NAMES
 from basketwise.sources.commits import versions
 from basketwise.sources.saved_models import load_report, load_vectors
 from basketwise.sources.tables import load, table_path
-from tests.comparing import query, rows_of
+from tests.comparing import assert_matches_sql, assert_same_rows, query, rows_of
 from tests.samples import id_matrix, planted_baskets, sales_of, sales_rows, write_tables
 from tests.test_clustering import assert_is_kmeans
 
@@ -165,3 +165,15 @@ def test_neighbours_turn_up_in_the_baskets_of_unseen_customers(spark, tmp_path):
     assert sides["train"].n_trials + sides["validation"].n_trials == 4 * len(planted_baskets())
     # Three of a group's nine other products are in the basket, and three are neighbours.
     assert sides["validation"].hit_rate == pytest.approx(1 - comb(6, 3) / comb(9, 3), abs=0.06)
+
+
+def test_contexts_count_once_across_pieces_and_old_vectors_are_saved_unchanged(
+    spark, awkward_dir, tmp_path, monkeypatch, no_broadcast
+):
+    monkeypatch.setattr(embeddings, "MAX_SENTENCE_LINES", 7)
+    sales = table_path(awkward_dir, "receipt_lines")
+    new = jobs.extend_embeddings(spark, sales=sales, vectors=awkward_dir, clusters=awkward_dir, model=str(tmp_path))
+    assert_matches_sql(new, awkward_dir, products_sql.NEW_PRODUCT_VECTORS)
+    added = rows_of(new.select("product_id", new.vector.cast("array<float>")))
+    assert added
+    assert_same_rows(load_vectors(spark, str(tmp_path)), rows_of(load_vectors(spark, awkward_dir)) + added)

@@ -64,7 +64,7 @@ def test_vector_sums_carry_a_key_across_batches(spark, either_way, setting, fact
 
 
 def test_more_partitions_make_smaller_keys_hot(spark, setting):
-    facts = spark.range(100_000).select(F.when(F.col("id") < 2000, F.col("id") % 10).otherwise(F.col("id")).alias("key"))
+    facts = spark.range(100_000).selectExpr("if(id < 2000, id % 10, id) AS key")
     assert not hot_key_hashes(facts, ["key"])
     setting("spark.sql.shuffle.partitions", "1000")
     hot = hot_key_hashes(facts, ["key"])
