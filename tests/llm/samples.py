@@ -49,7 +49,7 @@ ODD_ROWS = [
     (7, " \t\r\n"),
     (8, "one"),
     (9, "ONE\n"),
-    (10, "É é İ ß K x   \U0001f600 é \x00 \x1f\x85 end"),
+    (10, "É é İ ß K\u00a0x \u2003 \U0001f600 e\u0301 \x00 \x1f\x85 end"),
     (11, prose(11, 30)),
     (11, prose(12, 30)),
     (None, prose(11, 30)),

@@ -45,4 +45,5 @@ def test_the_filter_hands_on_one_unchanged_row_per_text(odd_docs):
 
 
 def test_a_null_text_that_stays_is_still_null(spark):
-    assert_same_rows(drop_exact_duplicates(documents(spark, [(1, ""), (2, None)])).select("doc_id", "text"), [(2, None)])
+    kept = drop_exact_duplicates(documents(spark, [(1, ""), (2, None)]))
+    assert_same_rows(kept.select("doc_id", "text"), [(2, None)])

@@ -25,7 +25,8 @@ def test_every_id_lies_in_exactly_one_piece_of_a_gapless_sequence(spark, corpus_
     found, filled = Counter(), defaultdict(int)
     for piece in sorted(pieces.collect(), key=lambda piece: piece.offset):
         ids = np.frombuffer(piece.ids, "<u4").tolist()
-        assert (piece.length, piece.ids_crc32, piece.offset) == (len(ids), zlib.crc32(piece.ids), filled[piece.sequence_id])
+        assert (piece.length, piece.ids_crc32) == (len(ids), zlib.crc32(piece.ids))
+        assert piece.offset == filled[piece.sequence_id]
         filled[piece.sequence_id] += piece.length
         found.update((piece.doc_id, piece.doc_tokens, place, token) for place, token in enumerate(ids, piece.start))
     assert found == expected
@@ -47,7 +48,7 @@ def test_many_pools_give_the_same_sequences_in_any_layout(spark, small_dir):
 @given(st.lists(st.integers(1, 70)))
 def test_windows_cover_all_documents_and_only_the_last_has_a_real_gap(lengths):
     windows = plan_windows(lengths, SMALL)
-    places = [(doc, place) for w in windows for length, doc, start in w.pieces for place in range(start, start + length)]
+    places = [(doc, start + i) for window in windows for length, doc, start in window.pieces for i in range(length)]
     assert sorted(places) == [(doc, place) for doc, length in enumerate(lengths) for place in range(length)]
     for window in windows[:-1]:
         assert 0 <= window.tier - sum(piece.length for piece in window.pieces) <= (window.tier == 16)
@@ -55,7 +56,8 @@ def test_windows_cover_all_documents_and_only_the_last_has_a_real_gap(lengths):
 
 def test_short_documents_fill_long_windows_before_they_get_their_own_tier():
     windows = plan_windows([13, 3, 6, 2, 2, 2], SMALL)
-    assert [(w.tier, [piece.length for piece in w.pieces]) for w in windows] == [(16, [13, 3]), (8, [6, 2]), (4, [2, 2])]
+    assert [window.tier for window in windows] == [16, 8, 4]
+    assert [[piece.length for piece in window.pieces] for window in windows] == [[13, 3], [6, 2], [2, 2]]
 
 
 def test_the_ranks_of_a_step_get_one_tier_and_nearly_equal_work():

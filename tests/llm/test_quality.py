@@ -53,7 +53,8 @@ def test_the_gradient_is_that_of_the_log_loss():
 
 def test_shards_learn_an_interaction_of_word_and_metadata_that_no_linear_model_can(spark, monkeypatch):
     monkeypatch.setattr(quality, "SHARD_ROWS", 150)
-    rows = [(i, f"{['left', 'rite'][i % 2]} " * 8 + prose(i, 2), "ab"[i // 2 % 2], (i + i // 2) % 2) for i in range(400)]
+    openings = ["east " * 8, "west " * 8]
+    rows = [(i, openings[i % 2] + prose(i, 2), "ab"[i // 2 % 2], (i + i // 2) % 2) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, shelf string, quality int")
     model = fit_quality(docs, docs.where("doc_id < 300"), QualitySettings(metadata=("shelf",), rounds=6))
     assert_same_rows(keep_good(docs.where("doc_id >= 300"), model), [row for row in rows[300:] if row[3]])

@@ -10,7 +10,8 @@ from basketwise.llm.queries import PACKING_TOKENIZER, RECORD_TOKENIZER
 from basketwise.llm.tokens import Encoder, Vocabulary
 from tests.llm.samples import prose
 
-PARTS = [*" \n\t\r.,'sΣİé9!\x00\x1c\x7f\x85 ́  　﻿\U0001f600", "  ", "The", "'ll", "<|endoftext|>"]
+PARTS = [*" \n\t\r.,'sΣİé9!\x00\x1c\x7f\x85\u00a0\u0301\u1680\u2003\u3000\ufeff\U0001f600"]
+PARTS += ["  ", "The", "'ll", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=[PACKING_TOKENIZER, RECORD_TOKENIZER])
@@ -19,8 +20,8 @@ def encoder(request):
 
 
 def assert_same_ids(encoder, texts):
-    found = [np.frombuffer(ids, encoder.vocabulary.dtype).tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
-    end = encoder.vocabulary.end_id
+    dtype, end = encoder.vocabulary.dtype, encoder.vocabulary.end_id
+    found = [np.frombuffer(ids, dtype).tolist() for ids in encoder.encode(pa.array(texts)).to_pylist()]
     assert found == [[*encoder.tokenizer.encode(text, add_special_tokens=False).ids, end] for text in texts]
 
 

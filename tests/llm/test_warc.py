@@ -58,12 +58,13 @@ def test_a_large_file_is_read_in_several_partitions(spark, tmp_path, read, compr
         assert gzip.decompress(archive.read_bytes()).count(b"WARC/1.1\r\n") == 50
 
 
-@pytest.mark.parametrize("pack", [b"".join, lambda r: b"".join(map(gzip.compress, r)), lambda r: gzip.compress(b"".join(r))])
-def test_foreign_archives_are_decoded_and_filtered(tmp_path, read, pack):
+@pytest.mark.parametrize(("each", "whole"), [(bytes, bytes), (gzip.compress, bytes), (bytes, gzip.compress)])
+def test_foreign_archives_are_decoded_and_filtered(tmp_path, read, each, whole):
     body = gzip.compress(b"<p>hello</p>")
     http = b"HTTP/1.1 404 No\r\nTransfer-Encoding: chunked\r\nContent-Encoding: gzip\r\n\r\n%x\r\n%s\r\n0\r\n\r\n"
     response = record("response", http % (len(body), body), "Content-Type: application/http", "WARC-Target-URI: a:b")
-    (tmp_path / "x.warc.gz").write_bytes(pack([record("warcinfo", prose(0, 9000).encode(), "Note: a", " b"), response]))
+    about = record("warcinfo", prose(0, 9000).encode(), "Note: a", " b")
+    (tmp_path / "x.warc.gz").write_bytes(whole(each(about) + each(response)))
     ((info, page),) = read(tmp_path)
     assert info["other_headers"] == [("note", "a b")] and info["payload"] == prose(0, 9000).encode()
     assert (page["http_status"], page["payload"]) == (404, b"<p>hello</p>")
@@ -82,7 +83,7 @@ def test_unwanted_payloads_are_never_decoded(spark, tmp_path, read):
         read(tmp_path)
 
 
-@pytest.mark.parametrize("content", [record("a", b"12345")[:-6], gzip.compress(record("a", b"12345"))[:-9], b"<html>\n"])
+@pytest.mark.parametrize("content", [record("a", b"123")[:-6], gzip.compress(record("a", b"123"))[:-9], b"<html>\n"])
 def test_a_damaged_archive_fails_the_read(tmp_path, read, content):
     (tmp_path / "x.warc").write_bytes(content)
     with pytest.raises(WarcError):

@@ -6,7 +6,7 @@ from basketwise.llm.batches import runs, text_blocks
 from basketwise.llm.words import AT_PUNCTUATION, AT_WHITESPACE, Words
 from tests.llm.samples import plain_words, spaced_words
 
-TEXTS = st.lists(st.text("aAbZ09 \t\n\r\x0b\x00\x1f_-.@[`{\x7fÉé \U0001f600", max_size=40), min_size=1)
+TEXTS = st.lists(st.text("aAbZ09 \t\n\r\x0b\x00\x1f_-.@[`{\x7fÉé\u00a0\U0001f600", max_size=40), min_size=1)
 
 
 @given(TEXTS)
