@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from basketwise.functions.hashing import bucket
 from basketwise.llm.batches import ROW_BYTES
-from basketwise.llm.rows import long_id, text_bytes
+from basketwise.llm.rows import join_narrow, long_id, text_bytes
 from basketwise.sources.scratch import materialize
 
 BUCKET_BYTES = 8 * 2**20
@@ -106,9 +106,9 @@ def _levels(docs: DataFrame, carried: Column, bucket_bytes: int) -> Iterator[_Le
         if not overflow:
             yield _Level(spilled, _merge_buckets(dealt))
             return
-        yield _Level(spilled, _merge_buckets(dealt.join(too_large, "bucket", "left_anti")))
+        yield _Level(spilled, _merge_buckets(join_narrow(dealt, too_large, "bucket", "left_anti", spread_by=["row"])))
         chunk = bucket(ceil(2 * overflow / bucket_bytes), F.lit(depth), "row")
-        rest = dealt.join(too_large, "bucket", "left_semi")
+        rest = join_narrow(dealt, too_large, "bucket", "left_semi", spread_by=["row"])
         merged = _merge_buckets(rest.withColumns({"bucket": chunk, "hash": F.xxhash64(F.lit(depth), "text")}))
 
 

@@ -3,6 +3,7 @@ from pyspark import TaskContext
 
 import corpus_pipeline
 from basketwise.llm import queries, token_records, warc
+from basketwise.llm.__main__ import main
 from basketwise.llm.tables import load
 from tests.comparing import rows_of
 from tests.llm.samples import documents, edited, prose
@@ -48,3 +49,8 @@ def test_files_of_a_task_that_died_halfway_are_never_read(spark, small_dir, monk
 
     monkeypatch.setattr(module, "each_row", dying)
     assert rows_of(query(spark, small_dir)) == expected
+
+
+def test_the_command_writes_a_query_result(spark, small_dir, tmp_path):
+    main(["exact_duplicates", small_dir, f"{tmp_path}/result"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == rows_of(queries.exact_duplicates(spark, small_dir))
