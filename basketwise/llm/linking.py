@@ -52,7 +52,7 @@ def _chunk_seats(members: DataFrame) -> DataFrame:
 
 def _stray_seats(members: DataFrame, linked: DataFrame) -> DataFrame:
     """Strays fill a group's first chunks and its largest component the rest; each pair with a stray chunk meets."""
-    rooted = join_narrow(members, linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    rooted = materialize(members.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")))
     parts = rooted.groupBy("group", "root").agg(F.sum("load").alias("load"))
     plans = parts.groupBy("group").agg(
         F.max(F.struct("load", "root"))["root"].alias("main_root"),
@@ -72,7 +72,8 @@ def _seats(members: DataFrame, chunk: Column, partner: Column) -> DataFrame:
 
 
 def _compare(seats: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:
-    tiles = seats.join(payloads, "node").repartition("tile").sortWithinPartitions("tile", "across")
+    seated = join_narrow(payloads, materialize(seats), "node")
+    tiles = seated.repartition("tile").sortWithinPartitions("tile", "across")
     return tiles.mapInArrow(partial(_link_tiles, similar=similar), LINK_SCHEMA)
 
 

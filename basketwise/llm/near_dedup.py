@@ -24,6 +24,7 @@ from basketwise.llm.batches import binary_array, flat_bytes, text_blocks
 from basketwise.llm.linking import link_groups
 from basketwise.llm.rows import join_narrow, keyed, row_key, text_bytes
 from basketwise.llm.similarity_sketch import ShingleSets, sketch
+from basketwise.operators.skew import join_lookup
 from basketwise.sources.scratch import materialize, materialize_and_release
 
 BLOCK_BYTES = 2**18
@@ -137,10 +138,11 @@ def _with_first_rows(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
     confirm = partial(sets_overlap, percent=settings.percent)
     components = link_groups(members, _full_sets(texts, members, settings), confirm)
 
-    rooted = join_narrow(nodes, components, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    firsts = materialize(rooted.groupBy("root").agg(F.min("rank")["key"].alias("first")))
-    of_sets = materialize(join_narrow(rooted, firsts, "root", spread_by=["node"]).select("set_id", "first"))
-    return join_narrow(rows, of_sets, "set_id", "left", spread_by=["row"]).select("key", "n_shingles", "first")
+    rooted = nodes.join(components, "node", "left").select("set_id", "rank", F.coalesce("root", "node").alias("root"))
+    rooted = materialize(rooted)
+    firsts = rooted.groupBy("root").agg(F.min("rank")["key"].alias("first"))
+    of_sets = join_lookup(rooted, firsts, "root", spread_by=["set_id"]).select("set_id", "first")
+    return join_lookup(rows, of_sets, "set_id", "left", spread_by=["row"]).select("key", "n_shingles", "first")
 
 
 def _sketch_blocks(batches: Iterable[pa.RecordBatch], settings: NearDedupSettings) -> Iterator[pa.RecordBatch]:
