@@ -14,7 +14,7 @@ from basketwise.models import ClusterSettings, EmbeddingSettings, vector_width
 from basketwise.operators.baskets import basket_lines
 from basketwise.operators.catalog import with_names
 from basketwise.operators.clustering import assign_clusters
-from basketwise.operators.embeddings import learn_vectors, sentences, vectors_from_contexts
+from basketwise.operators.embeddings import learn_from_sentences, learn_vectors, sentences, vectors_from_contexts
 from basketwise.operators.recommending import as_lists
 from basketwise.operators.search import VectorSearch
 from basketwise.operators.serving import CHECKOUT_OFFERS
@@ -45,12 +45,16 @@ def train_embeddings(
     model: where the vectors are saved
     validation_baskets: where the baskets of the other customers go, very long ones in pieces
     """
-    sides = hold_out_customers(read_sales(spark, sales))
-    training, validation = (sides.where(F.col("side") == side) for side in ("train", "validation"))
-    steps = [partial(learn_vectors, training, settings), partial(report, "customer split", side_sizes(sides))]
-    if validation_baskets:
-        steps.append(partial(publish, sentences(basket_lines(validation), settings.window), validation_baskets))
-    fitted, sizes, *_ = run_together(spark, steps)
+    lines = read_sales(spark, sales)
+
+    def learn() -> DataFrame:
+        baskets = hold_out_customers(materialize(sentences(basket_lines(lines), settings.window)))
+        training, validation = (baskets.where(F.col("side") == side).drop("side") for side in ("train", "validation"))
+        publishing = [partial(publish, validation, validation_baskets)] if validation_baskets else []
+        return run_together(spark, [partial(learn_from_sentences, training, settings), *publishing])[0]
+
+    count_sides = partial(report, "customer split", side_sizes(hold_out_customers(lines)))
+    fitted, sizes = run_together(spark, [learn, count_sides])
     saved = save_vectors(fitted, model, settings, sizes)
     confirm_saved(fitted, saved)
     return saved
@@ -65,7 +69,7 @@ def backtest_embeddings(
     length: neighbours per product
     """
     sides = hold_out_customers(read_sales(spark, sales))
-    vectors = materialize(learn_vectors(sides.where(F.col("side") == "train"), settings))
+    vectors = learn_vectors(sides.where(F.col("side") == "train"), settings)
 
     def measure(side: str) -> DataFrame:
         rates = neighbour_hit_rates(sides.where(F.col("side") == side), vectors, length)

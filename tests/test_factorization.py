@@ -118,7 +118,7 @@ def test_no_tile_holds_all_of_a_house_card(spark, monkeypatch):
     monkeypatch.setattr(purchase_tiles, "MOST_PARTNERS", 100)
     monkeypatch.setattr(purchase_tiles, "MOST_TILE_PAIRS", 500)
     side = purchase_tiles.tile_side(pair_counts(sales_of(spark, [(7, range(4000)), (8, range(5))])), *PAIR)
-    sizes = [len(tile["counts"]) for tile in side.split.collect()]
+    sizes = [len(tile["counts"]) for tile in side.split.rows.collect()]
     assert sum(sizes) == 4000 and max(sizes) <= 1200
 
 
