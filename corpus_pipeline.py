@@ -8,7 +8,6 @@ repeated ids are judged by each row's own text, and an empty table stays empty.
 """
 
 import argparse
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,11 +57,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    docs = load(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize_and_release(partial(stage, spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the folder's documents.
+
+    Each result is written as Parquet in the shared folder, read by the next stage, and removed once that is written.
+    """
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return load(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return materialize_and_release(lambda: stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
 
 
 def main() -> None:
