@@ -82,22 +82,29 @@ def remove_spans(docs: DataFrame, hits: DataFrame) -> DataFrame:
     return split.select(F.col("doc").withField("text", F.coalesce(cleaned, "doc.text")).alias("doc")).select("doc.*")
 
 
-def _words() -> Column:
-    lowered = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
-    return F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words")
+def _split(texts: DataFrame, name: Column) -> DataFrame:
+    """Each text's ``name``, its ``words`` as they stand, and the ``hashes`` of their lower-case forms."""
+    split = texts.select(name, F.regexp_extract_all(whole_text(), F.lit(WORD), 0).alias("words"))
+    return split.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(_lowered(word))))
+
+
+def _lowered(text: Column) -> Column:
+    """Lower-case A-Z only. ``lower`` is many times faster than ``translate``, but right only for pure ASCII."""
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def _window_hash(length: int) -> Column:
     """The hash of ``length`` words from ``first`` on. Places beyond the last word are null, which hashing skips."""
-    return F.xxhash64(*(F.get("words", F.col("first") + place) for place in range(length)))
+    return F.xxhash64(*(F.get("hashes", F.col("first") + place) for place in range(length)))
 
 
 def _phrase() -> Column:
-    return F.array_join(F.slice("words", F.col("first") + 1, F.col("length")), " ").alias("phrase")
+    return _lowered(F.array_join(F.slice("words", F.col("first") + 1, F.col("length")), " ")).alias("phrase")
 
 
 def _benchmark_windows(benchmark: DataFrame, n: int) -> DataFrame:
-    items = benchmark.select(F.col("item_id").cast("string"), _words()).where(F.size("words") > 0)
+    items = _split(benchmark, F.col("item_id").cast("string")).where(F.size("words") > 0)
     sized = items.withColumn("length", F.least(F.size("words"), F.lit(n)))
     placed = sized.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("length"))))
     windows = placed.select("item_id", "length", _phrase(), _window_hash(n).alias("hash"))
@@ -106,7 +113,7 @@ def _benchmark_windows(benchmark: DataFrame, n: int) -> DataFrame:
 
 def _scan(docs: DataFrame, hashes: DataFrame, lengths: list[int]) -> DataFrame:
     """The document windows whose hash is in the set. Outer generators keep Spark from splitting each text twice."""
-    placed = docs.select(row_key(), _words()).select("*", F.posexplode_outer("words").alias("first", "word"))
+    placed = _split(docs, row_key()).select("*", F.posexplode_outer("hashes").alias("first", "word_hash"))
     probes = (F.struct(F.lit(length).alias("length"), _window_hash(length).alias("hash")) for length in lengths)
     probed = placed.select("key", "words", "first", F.inline_outer(F.array(*probes)))
     inside = probed.where(F.col("first") + F.col("length") <= F.size("words"))
