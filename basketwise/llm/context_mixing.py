@@ -40,12 +40,12 @@ from basketwise.llm.words import GOLDEN, Words
 from basketwise.sources.scratch import materialize, scratch_scope
 
 END = b"\n"
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2**20
 SHARD_EVENTS = 200_000
 STEP_EVENTS = 256
 EVENTS_AT_ONCE = 1024
 COHORT_BYTES = 2**14
-CACHE_BITS = 20
+CACHE_BITS = 19
 # Remembered log-odds are 16-bit multiples of this.
 ODDS_UNIT = np.float32(2**-10)
 MAX_ODDS = 30
@@ -108,23 +108,34 @@ class Coder:
 
     def _code(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The cost in nats of texts that come longest first."""
-        settings = self.model.settings
-        order, stride = settings.orders[-1], settings.adaptation_bytes
+        rate = ODDS_UNIT * self.model.settings.adaptation_rate
         weights, costs = np.full((len(starts), N_OPINIONS, 1), 1 / N_OPINIONS, np.float32), np.zeros(len(starts))
-        for done in range(0, lengths[0], stride):
-            n = np.count_nonzero(lengths > done)
-            inside = np.arange(done, done + stride) < lengths[:n, None]
-            stretch = data.take(starts[:n, None] + np.arange(done, done + order + stride), mode="clip")
-            opinions = self._recall((events_in(stretch, order) * inside).ravel()).reshape(n, -1, N_OPINIONS)
-            against = np.exp((opinions @ (weights[:n] * -ODDS_UNIT)).clip(-MAX_ODDS, MAX_ODDS)).reshape(n, stride, 8)
+        for opinions, inside in self._strides(data, starts, lengths):
+            n = len(opinions)
+            against = np.exp((opinions @ (weights[:n] * -ODDS_UNIT)).clip(-MAX_ODDS, MAX_ODDS)).reshape(n, -1, 8)
             against[~inside] = 0
             inverse_chances = against + 1
             costs[:n] += np.log(inverse_chances).reshape(n, -1).sum(axis=1)
             slopes = (against / inverse_chances).reshape(n, 1, -1) @ opinions
-            steps = slopes.reshape(n, -1, 1) * (ODDS_UNIT * settings.adaptation_rate)
-            weights[:n] += steps.clip(-MAX_ADAPTATION_STEP, MAX_ADAPTATION_STEP)
+            weights[:n] += (slopes.reshape(n, -1, 1) * rate).clip(-MAX_ADAPTATION_STEP, MAX_ADAPTATION_STEP)
         return costs
 
+    def _strides(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The opinions on the next bytes of each unfinished text, and which of those lie inside it.
+
+        The fewer texts are left, the more strides are looked up at once.
+        """
+        order, stride, done = self.model.settings.orders[-1], self.model.settings.adaptation_bytes, 0
+        while n := np.count_nonzero(lengths > done):
+            ahead = stride * min(max(1, COHORT_BYTES // (n * stride)), ceil((lengths[0] - done) / stride))
+            inside = np.arange(done, done + ahead) < lengths[:n, None]
+            stretch = data.take(starts[:n, None] + np.arange(done, done + order + ahead), mode="clip")
+            opinions = self._recall((events_in(stretch, order) * inside).ravel()).reshape(n, ahead, -1)
+            for first in range(0, ahead, stride):
+                part = np.s_[: np.count_nonzero(inside[:, first]), first : first + stride]
+                yield opinions[part].astype(np.float32).reshape(-1, 8 * stride, N_OPINIONS), inside[part]
+            done += ahead
+
     def _recall(self, events: np.ndarray) -> np.ndarray:
         slots = (events * GOLDEN >> (64 - CACHE_BITS)).view(np.int64)
         opinions = self.opinions.take(slots, axis=0)
@@ -134,7 +145,7 @@ class Coder:
             opinions[part] = self._forecast(events[part])
         stored = missing[np.unique(slots[missing], return_index=True)[1]]
         self.events[slots[stored]], self.opinions[slots[stored]] = events[stored], opinions[stored]
-        return opinions.astype(np.float32)
+        return opinions
 
     def _forecast(self, events: np.ndarray) -> np.ndarray:
         made = forecast(events, self.model.counters, self.model.parameters, self.model.settings)

@@ -26,7 +26,7 @@ from basketwise.llm.words import Words
 from basketwise.operators.skew import join_lookup
 from basketwise.sources.scratch import materialize
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 2 * 2**20
 COMMON_WORDS = 500_000
 LONGEST_COMMON_WORD = 32
 # No word is empty, so the end token can be counted under that name.

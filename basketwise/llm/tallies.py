@@ -4,7 +4,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
-MAX_TALLY_BYTES = 16 * 2**20
+MAX_TALLY_BYTES = 12 * 2**20
 
 
 def merge_tallies(tallies: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -21,6 +21,8 @@ def merge_tallies(tallies: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 held, size = [], 0
     if held:
         yield from _summed(held)
+    # Arrow would otherwise keep the memory of its hash tables for as long as the worker lives.
+    pa.default_memory_pool().release_unused()
 
 
 def _summed(tallies: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
