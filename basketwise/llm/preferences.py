@@ -72,7 +72,8 @@ def _turns(conversations: DataFrame, side: str, turns_per_part: int) -> DataFram
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    part = F.floor(F.greatest(number, F.lit(0)) / turns_per_part)
+    # Keys that can't be null get no extra filter on one side of the later join, so both sides share one shuffle.
+    part = F.zeroifnull(F.floor(F.greatest(number, F.lit(0)) / turns_per_part))
     named = conversations.where(F.col("conv_id").isNotNull())
     return named.select("conv_id", part.alias("part"), F.lit(side).alias("side"), turn.alias("turn"))
 
