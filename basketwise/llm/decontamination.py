@@ -70,16 +70,14 @@ def drop_contaminated(docs: DataFrame, hits: DataFrame) -> DataFrame:
 
 def remove_spans(docs: DataFrame, hits: DataFrame) -> DataFrame:
     """All rows, with every hit word and the separators after it cut out of ``text``. Nothing else changes."""
-    text = F.when(F.col("hit").isNotNull(), F.col("doc.text"))
-    split = (
-        keyed(docs)
-        .join(_per_document(hits), "key", "left")
-        .withColumn("units", F.regexp_extract_all(text, F.lit(f"{WORD}[{SEPARATORS}]*"), 0))
-    )
+    rows, contaminated = keyed(docs), materialize(hits.select("key").distinct())
+    marked = join_narrow(rows, contaminated, "key", "left_semi").join(_per_document(hits), "key")
+    split = marked.withColumn("units", F.regexp_extract_all("doc.text", F.lit(f"{WORD}[{SEPARATORS}]*"), 0))
     spared = F.array_except(F.sequence(F.lit(0), F.size("units") - 1), "hit")
     rest = F.array_join(F.transform(spared, lambda word: F.col("units")[word]), "")
-    cleaned = F.concat(F.regexp_extract(text, f"^[{SEPARATORS}]*", 0), rest)
-    return split.select(F.col("doc").withField("text", F.coalesce(cleaned, "doc.text")).alias("doc")).select("doc.*")
+    cleaned = F.col("doc").withField("text", F.concat(F.regexp_extract("doc.text", f"^[{SEPARATORS}]*", 0), rest))
+    clean = join_narrow(rows, contaminated, "key", "left_anti")
+    return clean.select("doc").union(split.select(cleaned)).select("doc.*")
 
 
 def _split(texts: DataFrame, name: Column) -> DataFrame:

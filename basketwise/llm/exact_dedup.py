@@ -45,9 +45,9 @@ def mark_exact_duplicates(docs: DataFrame, *, bucket_bytes: int = BUCKET_BYTES)
     rows = None
     for level in reversed(list(_levels(docs, F.sha2(text_bytes(), 256), bucket_bytes))):
         leaders = level.settled if rows is None else level.settled.select(rows.columns).union(rows)
-        verdicts = leaders.select(F.col("row").alias("via"), "leader", "keep_id", "copies")
+        outcomes = leaders.select(F.col("row").alias("via"), "leader", "keep_id", "copies")
         followers = level.spilled.select("row", "doc_id", "carried", F.col("leader").alias("via"))
-        rows = followers.join(verdicts, "via").drop("via")
+        rows = followers.join(outcomes, "via").drop("via")
     return rows.select(
         "doc_id",
         "keep_id",

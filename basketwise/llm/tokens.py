@@ -5,6 +5,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -39,16 +40,20 @@ class Vocabulary:
     end_id: int
     id_bytes: int
     wordwise: bool
+    specials_as_text: bool
 
     @classmethod
-    def from_file(cls, name: str, *, end_id: int, folder: str | None = None) -> "Vocabulary":
-        """Read a ``tokenizer.json`` from ``folder``, by default the one that ``TOKENIZER_DIR`` names."""
+    def from_file(cls, name: str, *, end_id: int, folder: str | None = None, specials_as_text: bool = False) -> Self:
+        """Read a ``tokenizer.json`` from ``folder``, by default the one that ``TOKENIZER_DIR`` names.
+
+        A text that spells out a special token gets that token's id, unless ``specials_as_text`` is set.
+        """
         tokenizer = Tokenizer.from_file(str(Path(folder or os.environ["TOKENIZER_DIR"], name)))
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        largest_id = max(end_id, *tokenizer.get_vocab().values())
+        id_bytes = 2 if max(end_id, *tokenizer.get_vocab().values()) < 2**16 else 4
         definition = tokenizer.to_str()
-        return cls(definition, end_id, 2 if largest_id < 2**16 else 4, _is_wordwise(json.loads(definition)))
+        return cls(definition, end_id, id_bytes, _is_wordwise(json.loads(definition)), specials_as_text)
 
     @property
     def dtype(self) -> np.dtype:
@@ -84,6 +89,7 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
         self.tokenizer = Tokenizer.from_str(vocabulary.definition)
+        self.tokenizer.encode_special_tokens = vocabulary.specials_as_text
         self.known = pa.array([], pa.binary())
         self.known_ids = pa.array([], pa.list_(pa.from_numpy_dtype(vocabulary.dtype)))
 

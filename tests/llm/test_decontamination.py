@@ -37,6 +37,12 @@ def test_spans_or_whole_documents_are_removed_and_clean_ones_left_alone(docs, hi
     assert_same_rows(remove_spans(docs, hits).select("doc_id", "text"), [(1, "... x Y "), (4, ""), *clean])
 
 
+def test_many_spans_are_cut_from_a_very_long_text(spark):
+    docs = documents(spark, [(1, "keep this. A b c! " * 20_000)])
+    hits = find_hits(docs, spark.createDataFrame(ITEMS, "item_id bigint, text string"), n=3)
+    assert remove_spans(docs, hits).first().text == "keep this. " * 20_000
+
+
 def test_a_benchmark_too_large_for_one_set_gives_the_same_hits(spark, odd_dir, odd_docs, no_broadcast):
     benchmark = load(spark, odd_dir, "benchmark")
     assert rows_of(find_hits(odd_docs, benchmark, max_set_size=3)) == rows_of(find_hits(odd_docs, benchmark)) != []

@@ -6,9 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketwise.llm import quality, queries
-from basketwise.llm.quality import QualitySettings, fit_quality, gradient, keep_good, logits, score_quality
+from basketwise.llm.quality import (
+    QualityModel,
+    QualitySettings,
+    fit_quality,
+    gradient,
+    keep_good,
+    logits,
+    score_quality,
+)
 from basketwise.llm.quality_features import SparseRows
 from basketwise.llm.rows import in_fold
+from basketwise.llm.saved_models import load_model, save_model
 from basketwise.llm.tables import load
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.samples import prose
@@ -51,12 +60,14 @@ def test_the_gradient_is_that_of_the_log_loss():
     assert gradient(PARAMETERS, ROWS, np.array([1.0, 0.0]))[1].ravel() == pytest.approx(numeric, abs=1e-6)
 
 
-def test_shards_learn_an_interaction_of_word_and_metadata_that_no_linear_model_can(spark, monkeypatch):
+def test_shards_learn_an_interaction_of_word_and_metadata_that_no_linear_model_can(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(quality, "SHARD_ROWS", 150)
     openings = ["east " * 8, "west " * 8]
     rows = [(i, openings[i % 2] + prose(i, 2), "ab"[i // 2 % 2], (i + i // 2) % 2) for i in range(400)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, shelf string, quality int")
-    model = fit_quality(docs, docs.where("doc_id < 300"), QualitySettings(metadata=("shelf",), rounds=6))
+    fitted = fit_quality(docs, docs.where("doc_id < 300"), QualitySettings(metadata=("shelf",), rounds=6))
+    save_model(spark, fitted, str(tmp_path))
+    model = load_model(spark, QualityModel, str(tmp_path))
     assert_same_rows(keep_good(docs.where("doc_id >= 300"), model), [row for row in rows[300:] if row[3]])
 
 

@@ -46,3 +46,10 @@ def test_an_unfamiliar_tokenizer_sees_whole_texts_and_large_ids_get_four_bytes(t
     vocabulary = Vocabulary.from_file("other.json", end_id=70_000, folder=str(tmp_path))
     assert not vocabulary.wordwise and vocabulary.id_bytes == 4
     assert_same_ids(Encoder(vocabulary), ["One, two.\nThree", ""])
+
+
+def test_a_text_can_be_kept_from_forging_a_special_token():
+    for specials_as_text in (False, True):
+        encoder = Encoder(Vocabulary.from_file(PACKING_TOKENIZER, end_id=1, specials_as_text=specials_as_text))
+        ids = np.frombuffer(encoder.encode(pa.array(["a<|endoftext|>b"]))[0].as_py(), "<u2")
+        assert (encoder.tokenizer.token_to_id("<|endoftext|>") in ids) != specials_as_text
