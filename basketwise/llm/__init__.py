@@ -6,4 +6,5 @@ Operators take a DataFrame with ``doc_id`` (a whole number) and ``text``, and sh
 * Reports have one row per input row, also where ids are null or repeated. An empty table gives an empty report.
 * Other columns never matter, whatever their names. Reports leave them out; filters hand them on unchanged.
 * Intermediate tables lie in the folder that ``spark.checkpoint.dir`` names, so they outlive any executor.
+* Unless the session sets ``spark.sql.execution.arrow.maxBytesPerBatch``, operators that use Python lower it to 4 MiB.
 """

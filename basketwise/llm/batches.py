@@ -45,6 +45,12 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator
         cuts = np.flatnonzero(np.diff(ends // block_bytes)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow has freed. It would otherwise keep that for as long as the worker lives."""
+    pa.default_memory_pool().release_unused()
 
 
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from basketwise.functions.hashing import bucket
 from basketwise.llm.batches import ROW_BYTES
-from basketwise.llm.rows import join_narrow, long_id, text_bytes
+from basketwise.llm.rows import in_small_batches, join_narrow, long_id, text_bytes
 from basketwise.sources.scratch import materialize
 
 BUCKET_BYTES = 8 * 2**20
@@ -83,7 +83,7 @@ def first_equal(texts: Sequence[bytes], hashes: Sequence[int], order: Sequence[i
 
 def _levels(docs: DataFrame, carried: Column, bucket_bytes: int) -> Iterator[_Level]:
     # Row numbers are drawn in the task that stores them, so a retry can't make them disagree.
-    records = docs.select(
+    records = in_small_batches(docs).select(
         F.monotonically_increasing_id().alias("row"), long_id(), text_bytes(), carried.alias("carried")
     ).withColumns(
         {

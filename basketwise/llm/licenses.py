@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from basketwise.llm.batches import text_blocks
 from basketwise.llm.license_rules import BASE_PHRASES, NO_LABEL, RULES, Rule
-from basketwise.llm.rows import long_id, text_bytes
+from basketwise.llm.rows import in_small_batches, long_id, text_bytes
 from basketwise.llm.words import AT_PUNCTUATION, Words
 from basketwise.sources.local import as_schema
 
@@ -46,7 +46,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     a detection. An empty or null text has no words and no detections.
     """
     scan = partial(_scan, rules=rules, schema=to_arrow_schema(as_schema(SCAN_SCHEMA)))
-    return docs.select(long_id(), text_bytes()).mapInArrow(scan, SCAN_SCHEMA)
+    return in_small_batches(docs).select(long_id(), text_bytes()).mapInArrow(scan, SCAN_SCHEMA)
 
 
 def license_report(scanned: DataFrame) -> DataFrame:

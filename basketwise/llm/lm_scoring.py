@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from basketwise.llm.batches import text_blocks
 from basketwise.llm.bit_predictor import MixingSettings
 from basketwise.llm.context_mixing import Coder, MixingModel
-from basketwise.llm.rows import long_id, text_bytes
+from basketwise.llm.rows import in_small_batches, long_id, text_bytes
 from basketwise.llm.tallies import merge_tallies
 from basketwise.llm.words import Words
 from basketwise.operators.skew import join_lookup
@@ -45,7 +45,7 @@ class Unigrams:
 
 def count_unigrams(docs: DataFrame) -> Unigrams:
     """Count the tokens of all rows. An empty or null text has just the end token."""
-    tallies = docs.select(text_bytes()).mapInArrow(_tally_words, "word binary, n bigint")
+    tallies = in_small_batches(docs).select(text_bytes()).mapInArrow(_tally_words, "word binary, n bigint")
     counts = materialize(tallies.groupBy("word").agg(F.sum("n").alias("n")))
     totals = counts.agg(F.sum("n"), F.count("*"), F.sum(F.when(F.col("word") == END_TOKEN, F.col("n")))).first()
     return Unigrams(counts, *(total or 0 for total in totals))
@@ -69,7 +69,7 @@ def score_documents(
         common=context.broadcast(_commonest(unigrams.counts, common_words)),
     )
     schema = "doc_id bigint, n_words bigint, log_counts double, rare array<binary>, bits double, n_bytes bigint"
-    scored = docs.select(long_id(), text_bytes()).mapInArrow(score, schema)
+    scored = in_small_batches(docs).select(long_id(), text_bytes()).mapInArrow(score, schema)
     scored = materialize(scored.withColumns({"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}))
 
     rare = scored.select("row", F.explode("rare").alias("word"))

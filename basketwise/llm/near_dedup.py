@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from basketwise.functions.hashing import every_bucket
 from basketwise.llm.batches import binary_array, flat_bytes, text_blocks
 from basketwise.llm.linking import link_groups
-from basketwise.llm.rows import join_narrow, keyed, row_key, text_bytes
+from basketwise.llm.rows import in_small_batches, join_narrow, keyed, row_key, text_bytes
 from basketwise.llm.similarity_sketch import ShingleSets, sketch
 from basketwise.operators.skew import join_lookup
 from basketwise.sources.scratch import materialize, materialize_and_release
@@ -126,7 +126,7 @@ def sets_overlap(left: pa.Array, right: pa.Array, percent: int) -> np.ndarray:
 
 def _with_first_rows(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """For every row: ``key``, ``n_shingles`` and, if it has words, ``first``: the smallest key of its component."""
-    texts = docs.select(row_key(), text_bytes())
+    texts = in_small_batches(docs).select(row_key(), text_bytes())
     schema = "key struct<doc_id: bigint, text_hash: bigint>, n_shingles bigint, set_id binary, payload binary"
     sketches = texts.mapInArrow(partial(_sketch_blocks, settings=settings), schema)
     rows = materialize(sketches.withColumn("row", F.monotonically_increasing_id()))

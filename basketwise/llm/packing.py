@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from basketwise.functions.hashing import bucket
-from basketwise.llm.batches import ROW_BYTES, flat_bytes
-from basketwise.llm.rows import long_id, whole_text
+from basketwise.llm.batches import ROW_BYTES, bounded_batches, flat_bytes, release_memory
+from basketwise.llm.rows import in_small_batches, long_id, whole_text
 from basketwise.llm.tokens import Vocabulary, batch_encoder, encodable_text
 from basketwise.sources.local import as_schema
 
@@ -87,13 +87,14 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, settings: PackingSet
     tier ever need it. The result doesn't depend on how the input is partitioned or ordered.
     """
     size = docs.agg(F.sum(F.octet_length(whole_text()).cast("bigint") + ROW_BYTES)).first()[0] or 1
-    texts = docs.select(long_id(), encodable_text())
+    texts = in_small_batches(docs).select(long_id(), encodable_text())
     pooled = texts.withColumn("pool", bucket(ceil(size / settings.pool_bytes), "doc_id", "text"))
     encoded = pooled.mapInArrow(batch_encoder(docs.sparkSession, vocabulary), "doc_id bigint, pool int, ids binary")
-    schema = to_arrow_schema(as_schema(SEQUENCE_SCHEMA))
+    schema, dtype = to_arrow_schema(as_schema(SEQUENCE_SCHEMA)), vocabulary.dtype
 
-    def pack_pool(pool: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_sequences(pool, vocabulary.dtype, settings)), schema)
+    def pack_pool(pool: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_memory()
+        yield from bounded_batches(_sequences(pa.Table.from_batches(pool), dtype, settings), schema, "ids")
 
     return encoded.groupBy("pool").applyInArrow(pack_pool, SEQUENCE_SCHEMA)
 

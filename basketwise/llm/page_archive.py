@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwise.llm.rows import join_narrow
+from basketwise.llm.rows import in_small_batches, join_narrow
 from basketwise.llm.warc import read_warc, write_warc
 from basketwise.sources.scratch import materialize, scratch_scope
 
@@ -26,7 +26,7 @@ def archive_pages(
     empty table gives an empty folder.
     """
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
-    hashed = pages.select(
+    hashed = in_small_batches(pages).select(
         F.col("page_id").cast("bigint"),
         F.coalesce(F.make_valid_utf8(F.col("url").cast("string")), F.lit("about:blank")).alias("url"),
         payload.alias("payload"),

@@ -23,7 +23,7 @@ from basketwise.functions.hashing import bucket
 from basketwise.llm.array_sums import PAGE_SCHEMA, as_pages, sum_pages
 from basketwise.llm.batches import binary_array, flat_bytes, runs, text_blocks
 from basketwise.llm.quality_features import FIRST_WORD, SparseRows, extract
-from basketwise.llm.rows import join_narrow, long_id, text_bytes
+from basketwise.llm.rows import in_small_batches, join_narrow, long_id, text_bytes
 from basketwise.sources.scratch import checkpoint, materialize, scratch_scope
 
 BLOCK_BYTES = 2**18
@@ -87,12 +87,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings =
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """For every row: ``doc_id`` and ``score``, the probability that it is good. Empty texts get a score too."""
-    return docs.select(long_id(), _score(docs, model).alias("score"))
+    return in_small_batches(docs).select(long_id(), _score(docs, model).alias("score"))
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score at least ``threshold``, unchanged."""
-    return docs.where(_score(docs, model) >= threshold)
+    return in_small_batches(docs).where(_score(docs, model) >= threshold)
 
 
 def logits(parameters: np.ndarray, rows: SparseRows) -> tuple[np.ndarray, np.ndarray]:
@@ -144,7 +144,8 @@ def _examples(docs: DataFrame, sample: DataFrame, n_shards: int, settings: Quali
             features, values = (binary_array(part, rows.offsets) for part in (rows.features, rows.values))
             yield block.select(["shard", "label"]).append_column("features", features).append_column("values", values)
 
-    inputs = docs.select(long_id(), F.struct(text_bytes(), _metadata(docs, settings)).alias("input"))
+    content = F.struct(text_bytes(), _metadata(docs, settings))
+    inputs = in_small_batches(docs).select(long_id(), content.alias("input"))
     labelled = join_narrow(inputs, sample, "doc_id").groupBy("lot", "label").agg(F.max("input").alias("input"))
     dealt = labelled.withColumn("shard", bucket(n_shards, "lot")).repartitionById(n_shards, "shard")
     in_order = dealt.sortWithinPartitions("shard", "lot").select("shard", "label", "input.*")

@@ -5,11 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketwise.llm.batches import BATCH_BYTES
 from basketwise.operators.skew import join_lookup
 from basketwise.session import matrix_fits_broadcast
 
 # The most that a row of a few ids and hashes takes in a broadcast hash table, in 8-byte words.
 NARROW_ROW_WORDS = 32
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text() -> Column:
@@ -22,6 +24,16 @@ def text_bytes() -> Column:
     return whole_text().cast("binary").alias("text")
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Have the session send these rows to Python a few megabytes at a time, unless its user has chosen a size.
+
+    An executor holds several copies of each task's batch, all outside its heap.
+    """
+    settings = docs.sparkSession.conf
+    settings.set(BATCH_BYTES_SETTING, settings.get(BATCH_BYTES_SETTING, str(BATCH_BYTES)))
+    return docs
+
+
 def long_id() -> Column:
     """The id as a 64-bit number."""
     return F.col("doc_id").cast("bigint").alias("doc_id")

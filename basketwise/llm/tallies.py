@@ -4,6 +4,8 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 
+from basketwise.llm.batches import release_memory
+
 MAX_TALLY_BYTES = 12 * 2**20
 
 
@@ -21,8 +23,7 @@ def merge_tallies(tallies: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 held, size = [], 0
     if held:
         yield from _summed(held)
-    # Arrow would otherwise keep the memory of its hash tables for as long as the worker lives.
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def _summed(tallies: list[pa.RecordBatch]) -> list[pa.RecordBatch]:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from basketwise.llm.batches import bounded_batches, each_row
 from basketwise.llm.files import BUFFER_BYTES, create_file, open_seekable, qualified
-from basketwise.llm.rows import long_id
+from basketwise.llm.rows import in_small_batches, long_id
 from basketwise.llm.tokens import BatchFunction, Vocabulary, batch_encoder, encodable_text
 from basketwise.sources.folders import Location
 from basketwise.sources.local import small_table
@@ -58,7 +58,7 @@ def write_token_records(docs: DataFrame, path: str, vocabulary: Vocabulary, *, n
     spark = docs.sparkSession
     folder = Location(spark, path)
     folder.create_folder()
-    texts = docs.select(long_id(), encodable_text()).withColumn("tie", F.xxhash64("text"))
+    texts = in_small_batches(docs).select(long_id(), encodable_text()).withColumn("tie", F.xxhash64("text"))
     ranges = texts.repartitionByRange(*([n_shards] if n_shards else []), "doc_id", "tie")
     write = partial(_write_shard, qualified(spark, path), batch_encoder(spark, vocabulary), vocabulary.id_bytes)
     written = ranges.sortWithinPartitions("doc_id", "tie").mapInArrow(

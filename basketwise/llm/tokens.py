@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from basketwise.llm.batches import binary_array, flat_bytes, offsets_of, text_blocks
 from basketwise.llm.rows import whole_text
 
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 3 * 2**20
 MAX_REMEMBERED_BYTES = 48 * 2**20
 FRAGMENTS_PER_CALL = 512
 
