@@ -41,13 +41,13 @@ class MixingSettings:
     """The shape of the model and how fast it learns.
 
     orders: the predictors' context lengths in bytes, ascending, up to 7
-    table_bits: the table has 2 ** table_bits pairs of counters, 8 bytes each, and goes to every task
+    table_bits: the table grows with the corpus up to 2 ** table_bits entries of 8 bytes, and goes to every task
     learning_rate: the step of the mixers and the map in training
     adaptation_rate, adaptation_bytes: the step of a document's own final mixer, and how often it is taken
     """
 
     orders: tuple[int, ...] = (0, 1, 2, 3, 4)
-    table_bits: int = 22
+    table_bits: int = 24
     learning_rate: float = 0.05
     adaptation_rate: float = 0.0002
     adaptation_bytes: int = 256

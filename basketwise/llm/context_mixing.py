@@ -11,7 +11,7 @@ the map, and goes on learning from the bytes coded so far. Nothing carries over
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from math import ceil, log
 
@@ -34,13 +34,14 @@ from basketwise.llm.bit_predictor import (
     improvement,
     initial_parameters,
 )
-from basketwise.llm.rows import text_bytes
+from basketwise.llm.rows import in_small_batches, text_bytes
 from basketwise.llm.tallies import merge_tallies
 from basketwise.llm.words import GOLDEN, Words
 from basketwise.sources.scratch import materialize, scratch_scope
 
 END = b"\n"
 BLOCK_BYTES = 2**20
+FEWEST_TABLE_BITS, ENTRIES_PER_EVENT = 18, 8
 SHARD_EVENTS = 200_000
 STEP_EVENTS = 256
 EVENTS_AT_ONCE = 1024
@@ -62,10 +63,12 @@ class MixingModel:
 @scratch_scope()
 def fit_mixing(docs: DataFrame, settings: MixingSettings = MixingSettings()) -> MixingModel:
     """Learn from the whole texts of all rows. Without rows, the model spends 8 bits on every byte."""
-    tallies = docs.select(text_bytes()).mapInArrow(partial(_tally, order=settings.orders[-1]), "event bigint, n bigint")
+    texts = in_small_batches(docs).select(text_bytes())
+    tallies = texts.mapInArrow(partial(_tally, order=settings.orders[-1]), "event bigint, n bigint")
     events = materialize(tallies.groupBy("event").agg(F.sum("n").alias("n")))
     n_events, n_bytes = events.agg(F.count("*"), F.sum("n")).first()
-    start = initial_parameters(settings)
+    needed_bits = max(FEWEST_TABLE_BITS, (ENTRIES_PER_EVENT * n_events).bit_length())
+    settings, start = replace(settings, table_bits=min(settings.table_bits, needed_bits)), initial_parameters(settings)
     if not n_events:
         return MixingModel(np.zeros(settings.n_counters, np.float32), start, settings)
 

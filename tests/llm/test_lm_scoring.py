@@ -10,8 +10,9 @@ import pytest
 
 from basketwise.llm import context_mixing, queries
 from basketwise.llm.bit_predictor import MixingSettings, events_in, forecast, initial_parameters
-from basketwise.llm.context_mixing import MAX_ADAPTATION_STEP, Coder, fit_mixing
+from basketwise.llm.context_mixing import MAX_ADAPTATION_STEP, Coder, MixingModel, fit_mixing
 from basketwise.llm.lm_scoring import count_unigrams, score_documents
+from basketwise.llm.saved_models import load_model, save_model
 from basketwise.llm.words import Words
 from tests.comparing import assert_same_rows
 from tests.llm.samples import ODD_ROWS, documents, prose, spaced_words
@@ -91,3 +92,15 @@ def test_shards_count_all_rows_and_learn_the_same_in_any_layout(spark, model, mo
 
 def test_without_training_a_byte_costs_eight_bits(spark):
     assert bits_per_byte(fit_mixing(documents(spark, [])), "any text", "") == pytest.approx(8)
+
+
+def test_the_table_grows_with_the_corpus_up_to_its_bound(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+    assert len(fit_mixing(docs).counters) > len(fit_mixing(docs.where("doc_id < 5")).counters)
+    assert fit_mixing(docs, MixingSettings(table_bits=12)).settings.table_bits == 12
+
+
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    save_model(spark, model, str(tmp_path))
+    loaded = load_model(spark, MixingModel, str(tmp_path))
+    assert loaded.settings == model.settings and bits_per_byte(loaded, "bade fi") == bits_per_byte(model, "bade fi")
