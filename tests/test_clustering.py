@@ -183,3 +183,12 @@ def test_small_distant_groups_each_get_a_centre(spark):
     assert distances(far, centers).min(axis=1).max() < 5
     theirs = KMeans(k=21, seed=3).fit(table.select(array_to_vector("vector").alias("features")))
     assert distances(points, centers).min(axis=1).sum() < 1.05 * theirs.summary.trainingCost
+
+
+def test_the_saved_centres_are_refined_as_by_twenty_plain_iterations(spark, small_dir):
+    points, centers = (read_vectors(small_dir, table)[1].copy() for table in ("product_vectors", "cluster_centers"))
+    for _ in range(20):
+        labels = distances(points, centers).argmin(axis=1)
+        for label in np.unique(labels):
+            centers[label] = points[labels == label].mean(axis=0)
+    np.testing.assert_allclose(columns(clusters.refine_cluster_centers(spark, small_dir))["center"], centers, atol=1e-9)
