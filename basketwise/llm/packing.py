@@ -28,6 +28,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from basketwise.functions.hashing import bucket
 from basketwise.llm.batches import ROW_BYTES, bounded_batches, flat_bytes, release_memory
+from basketwise.llm.repeats import number_copies
 from basketwise.llm.rows import in_small_batches, long_id, whole_text
 from basketwise.llm.tokens import Vocabulary, batch_encoder, encodable_text
 from basketwise.sources.local import as_schema
@@ -83,12 +84,13 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, settings: PackingSet
     """One row per sequence, with its ``ids`` as little-endian 32-bit numbers and the ``pieces`` that they come from.
 
     Every id of every row lies in exactly one piece. An empty or null text is just the end id, and repeated rows are
-    packed as often as they occur. A sequence is to be padded from ``n_tokens`` to ``tier``; only those of the longest
-    tier ever need it. The result doesn't depend on how the input is partitioned or ordered.
+    packed as often as they occur, in different pools if they are many. A sequence is to be padded from ``n_tokens`` to
+    ``tier``; only those of the longest tier ever need it. The result doesn't depend on how the input is partitioned or
+    ordered.
     """
     size = docs.agg(F.sum(F.octet_length(whole_text()).cast("bigint") + ROW_BYTES)).first()[0] or 1
-    texts = in_small_batches(docs).select(long_id(), encodable_text())
-    pooled = texts.withColumn("pool", bucket(ceil(size / settings.pool_bytes), "doc_id", "text"))
+    texts = number_copies(in_small_batches(docs).select(long_id(), encodable_text()))
+    pooled = texts.withColumn("pool", bucket(ceil(size / settings.pool_bytes), *texts.columns)).drop("copy")
     encoded = pooled.mapInArrow(batch_encoder(docs.sparkSession, vocabulary), "doc_id bigint, pool int, ids binary")
     schema, dtype = to_arrow_schema(as_schema(SEQUENCE_SCHEMA)), vocabulary.dtype
 

@@ -29,10 +29,12 @@ from pyspark.sql import functions as F
 
 from basketwise.llm.batches import bounded_batches, each_row
 from basketwise.llm.files import BUFFER_BYTES, create_file, open_seekable, qualified
+from basketwise.llm.repeats import number_copies
 from basketwise.llm.rows import in_small_batches, long_id
 from basketwise.llm.tokens import BatchFunction, Vocabulary, batch_encoder, encodable_text
 from basketwise.sources.folders import Location
 from basketwise.sources.local import small_table
+from basketwise.sources.scratch import scratch_scope
 
 MANIFEST = "manifest.json"
 MASK_DELTA = 0xA282EAD8
@@ -49,17 +51,20 @@ class CorruptRecordError(ValueError):
     """A record is cut short or doesn't match its checksum."""
 
 
+@scratch_scope()
 def write_token_records(docs: DataFrame, path: str, vocabulary: Vocabulary, *, n_shards: int | None = None) -> None:
     """Encode every row and store it in the new folder ``path``, in ascending order of ``doc_id`` across the shards.
 
     Null ids come first, and rows of one id are ordered by a hash of their text. An empty or null text gives just the
-    end id, and an empty table a data set without shards. By default Spark chooses the number of shards.
+    end id, and an empty table a data set without shards. Every repeated row gets a record, and many of them span
+    shards. By default Spark chooses the number of shards.
     """
     spark = docs.sparkSession
     folder = Location(spark, path)
     folder.create_folder()
-    texts = in_small_batches(docs).select(long_id(), encodable_text()).withColumn("tie", F.xxhash64("text"))
-    ranges = texts.repartitionByRange(*([n_shards] if n_shards else []), "doc_id", "tie")
+    texts = number_copies(in_small_batches(docs).select(long_id(), encodable_text()))
+    hashed = texts.withColumn("tie", F.xxhash64("text"))
+    ranges = hashed.repartitionByRange(*([n_shards] if n_shards else []), "doc_id", "tie", "copy")
     write = partial(_write_shard, qualified(spark, path), batch_encoder(spark, vocabulary), vocabulary.id_bytes)
     written = ranges.sortWithinPartitions("doc_id", "tie").mapInArrow(
         write, "number bigint, name string, n_records bigint, n_tokens bigint"

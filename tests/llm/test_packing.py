@@ -10,6 +10,7 @@ from basketwise.llm import queries
 from basketwise.llm.packing import PackingSettings, as_pieces, pack_documents, plan_steps, plan_windows
 from basketwise.llm.tables import load
 from tests.comparing import rows_of
+from tests.llm.samples import documents, prose
 
 SMALL = PackingSettings(tiers=(4, 8, 16), max_padding=1, step_tokens=64, ranks=2)
 
@@ -45,6 +46,18 @@ def test_many_pools_give_the_same_sequences_in_any_layout(spark, small_dir):
     assert len({row[0] for row in one}) == len(one) and len({row[0] >> 32 for row in one}) > 3
 
 
+def test_a_row_repeated_very_often_is_packed_in_many_pools(spark):
+    docs = documents(spark, [(i, prose(i, 5)) for i in range(2000)] + [(None, None)] * 1000)
+    settings = PackingSettings(pool_bytes=100_000)
+    one, other = (
+        as_pieces(pack_documents(layout, queries.packing_vocabulary(), settings)).where("doc_id IS NULL").collect()
+        for layout in (docs, docs.repartition(3))
+    )
+    per_pool = Counter(piece.sequence_id >> 32 for piece in one)
+    assert per_pool.total() == 1000 and max(per_pool.values()) < 200
+    assert Counter(one) == Counter(other)
+
+
 @given(st.lists(st.integers(1, 70)))
 def test_windows_cover_all_documents_and_only_the_last_has_a_real_gap(lengths):
     windows = plan_windows(lengths, SMALL)

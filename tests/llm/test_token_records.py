@@ -1,4 +1,5 @@
 import io
+import json
 import zlib
 
 import numpy as np
@@ -46,6 +47,15 @@ def test_shuffled_reads_find_every_record_through_the_index(spark, tmp_path, voc
         write_token_records(documents(spark, []), path, vocabulary)
 
 
+def test_a_row_repeated_very_often_spans_shards(spark, tmp_path, vocabulary):
+    rows = [(i, prose(i, 3)) for i in range(200)] + [(100, "the same")] * 600
+    write_token_records(documents(spark, rows), f"{tmp_path}/records", vocabulary, n_shards=4)
+    shards = json.loads((tmp_path / "records/manifest.json").read_text())["shards"]
+    assert max(shard["n_records"] for shard in shards) < 300
+    records = read_token_records(spark, f"{tmp_path}/records").orderBy("start").collect()
+    assert [record.doc_id for record in records] == sorted(doc_id for doc_id, _ in rows)
+
+
 def test_any_flipped_bit_or_lost_tail_is_noticed():
     record = frame(b"some payload")
     assert read_frame(io.BytesIO(record)) == b"some payload"
