@@ -10,6 +10,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketwise.llm.rows import join_narrow
+from basketwise.sources.scratch import materialize
+
 SIDES = ("chosen", "rejected")
 TURNS_PER_PART = 1024
 
@@ -39,15 +42,16 @@ def format_preferences(
     A pair is ``usable`` if both completions have something to learn from; equal conversations and those without a
     partner are returned, but not usable.
 
-    A pair is one row, ``part`` 0, unless its turn numbers reach ``turns_per_part``. It then goes on in further rows,
-    whose texts are to be joined in order, so that no row or task has to hold an endless conversation.
+    A pair is one row, ``part`` 0, unless a side has more than ``turns_per_part`` turns. It then goes on in further
+    rows, whose texts are to be joined in order, so that no row or task has to hold an endless conversation. Turn
+    numbers only give the order: they may have gaps and ties, and differ between the sides.
 
     Repeated rows count once, and turns of one number are ordered by role and text. A null turn number counts as 0,
     a null role as ``unknown`` and a null text as empty. Rows with a null ``conv_id`` belong to no pair, other columns
     are ignored, and empty tables give no rows. The template's own markers are defused inside roles and texts by a
     zero-width space, so a text can't forge a turn.
     """
-    turns = _turns(chosen, "chosen", turns_per_part).union(_turns(rejected, "rejected", turns_per_part))
+    turns = _in_parts(_turns(chosen, "chosen").union(_turns(rejected, "rejected")), turns_per_part)
     parts = turns.groupBy("conv_id", "part").agg(*(_in_order(side).alias(side) for side in SIDES))
     parts = parts.withColumn("n_common", _common_prefix())
 
@@ -65,17 +69,37 @@ def format_preferences(
     )
 
 
-def _turns(conversations: DataFrame, side: str, turns_per_part: int) -> DataFrame:
-    number = F.zeroifnull(F.col("turn").cast("bigint"))
+def _turns(conversations: DataFrame, side: str) -> DataFrame:
     turn = F.struct(
-        number.alias("number"),
+        F.zeroifnull(F.col("turn").cast("bigint")).alias("number"),
         F.coalesce(F.col("role").cast("string"), F.lit("unknown")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    # Keys that can't be null get no extra filter on one side of the later join, so both sides share one shuffle.
-    part = F.zeroifnull(F.floor(F.greatest(number, F.lit(0)) / turns_per_part))
     named = conversations.where(F.col("conv_id").isNotNull())
-    return named.select("conv_id", part.alias("part"), F.lit(side).alias("side"), turn.alias("turn"))
+    return named.select("conv_id", F.lit(side).alias("side"), turn.alias("turn"))
+
+
+def _in_parts(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's ``part``. Only conversations too long for one part have to be put in order for that."""
+    sizes = turns.groupBy("conv_id", "side").count()
+    too_long = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id").distinct())
+    only_part = F.lit(0).cast("bigint")
+    if too_long.isEmpty():
+        return turns.withColumn("part", only_part)
+    short, long = (join_narrow(turns, too_long, "conv_id", how, spread_by=["turn"]) for how in ("anti", "semi"))
+    # Keys that can't be null get no extra filter on one side of the later join, so both sides share one shuffle.
+    part = F.zeroifnull(F.floor(F.col("place") / turns_per_part))
+    return short.withColumn("part", only_part).union(_with_places(long).select(*turns.columns, part))
+
+
+def _with_places(turns: DataFrame) -> DataFrame:
+    """The different turns with their ``place`` on their side, from 0. Each task numbers one stretch of the order."""
+    ranges = turns.distinct().repartitionByRange("conv_id", "side", "turn")
+    stored, stretch = materialize(ranges.withColumn("stretch", F.spark_partition_id())), ["conv_id", "side", "stretch"]
+    so_far = F.sum("count").over(Window.partitionBy("conv_id", "side").orderBy("stretch"))
+    starts = stored.groupBy(stretch).count().select(*stretch, (so_far - F.col("count")).alias("start"))
+    within = F.row_number().over(Window.partitionBy(stretch).orderBy("turn")) - 1
+    return stored.join(starts, stretch).withColumn("place", F.col("start") + within)
 
 
 def _in_order(side: str) -> Column:
