@@ -126,12 +126,17 @@ class Encoder:
 
 
 def _fragment_starts(data: np.ndarray) -> np.ndarray:
-    """Mark the space or line break right before a word, and the full stop or comma right after an ASCII letter."""
-    # Every white space character beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-    visible = (data > ord(" ")) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
+    """Mark the space or line break right after a word, and the full stop or comma right after an ASCII letter.
+
+    A run of white space is never cut: its tokens depend on whether a word, a special token or the text's end follows.
+    """
+    # Every white space character beyond ASCII is two bytes from C2, or three from E1, E2 or E3.
+    visible = data > ord(" ")
+    visible[1:] &= data[:-1] != 0xC2
+    visible[2:] &= (data[:-2] < 0xE1) | (data[:-2] > 0xE3)
     letter = (data | 0x20) - np.uint8(ord("a")) < 26
     starts = np.zeros(len(data) + 1, bool)
-    starts[:-2] = ((data == ord(" ")) | (data == ord("\n")))[:-1] & visible[1:]
+    starts[1:-1] = visible[:-1] & ((data == ord(" ")) | (data == ord("\n")))[1:]
     starts[1:-1] |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
     return starts
 

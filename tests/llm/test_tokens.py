@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -32,6 +34,14 @@ def test_fragments_give_the_ids_of_the_whole_text(encoder, texts):
     assert_same_ids(encoder, texts)
 
 
+def test_white_space_at_the_end_of_a_text_is_not_affected_by_the_next_text(encoder):
+    assert_same_ids(encoder, ["\n\n", "0", "a \n\n", "", "b  ", "c"])
+
+
+def test_any_three_parts_give_the_ids_of_the_whole_text(encoder):
+    assert_same_ids(encoder, ["".join(parts) for parts in product(PARTS, repeat=3)])
+
+
 def test_ids_stay_right_when_words_are_forgotten(encoder, monkeypatch):
     monkeypatch.setattr(tokens, "MAX_REMEMBERED_BYTES", 2000)
     for seed in range(20):
