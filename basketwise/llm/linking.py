@@ -2,10 +2,10 @@
 
 Comparisons happen in tiles of bounded size, and a tile hands on only a spanning forest of what it found.
 
-1. A group is cut into random chunks, and each chunk is a tile. A few members also sit in a second chunk, which ties
-   the chunks together. For a group of true near copies this linear pass already connects nearly everything.
-2. In a group of several chunks, the members outside its largest component are then compared with all the others.
-   Members of that component are never compared with each other again.
+1. A group is cut into small random chunks, and each chunk is a tile. A few members also sit in a second chunk, which
+   ties the chunks together. For a group of true near copies this linear pass already connects nearly everything.
+2. In a group of several chunks, the members outside its largest component are then compared with all the others, in
+   full tiles, so that each is sent to few of them. Members of that component are never compared with each other again.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -29,21 +29,23 @@ LINKS_PER_FLUSH = 2**18
 Similar = Callable[[pa.Array, pa.Array], np.ndarray]
 
 
-def link_groups(members: DataFrame, payloads: DataFrame, similar: Similar) -> DataFrame:
+def link_groups(members: DataFrame, payloads: DataFrame, similar: Similar, chunk_nodes: int) -> DataFrame:
     """The components, as ``(node, root)``, of the graph that links all similar nodes which share a group.
 
-    members: a stored table of ``group``, ``node``, ``load`` (the node's share of a tile) and ``group_load``, the sum
+    members: a stored table of ``group``, ``node``, ``load`` (the node's share of a tile), and the group's totals
+        ``group_size`` and ``group_load``
     payloads: ``node`` and the ``payload`` that ``similar`` looks at
+    chunk_nodes: about how many members meet in the first pass, if a tile holds them; it has no effect on the result
     """
-    linked = connected_components(_compare(_chunk_seats(members), payloads, similar))
-    spread = members.where(F.col("group_load") > 1)
+    n_chunks = F.greatest(F.ceil("group_load"), F.floor(F.col("group_size") / chunk_nodes))
+    linked = connected_components(_compare(_chunk_seats(members, n_chunks), payloads, similar))
+    spread = members.where(n_chunks > 1)
     if spread.isEmpty():
         return linked
     return connected_components(linked.union(_compare(_stray_seats(spread, linked), payloads, similar)))
 
 
-def _chunk_seats(members: DataFrame) -> DataFrame:
-    n_chunks = F.ceil("group_load")
+def _chunk_seats(members: DataFrame, n_chunks: Column) -> DataFrame:
     own, second = (bucket(n_chunks, F.lit(draw), "group", "node") for draw in range(2))
     sits_twice = (own != second) & (bucket(SECOND_SEAT_EVERY, "node") == 0)
     seated = members.withColumn("chunk", F.explode(F.when(sits_twice, F.array(own, second)).otherwise(F.array(own))))

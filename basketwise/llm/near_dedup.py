@@ -41,6 +41,7 @@ class NearDedupSettings:
     bands, band_rows: the sketch has bands * band_rows bins. By default a pair right at 75% is overlooked about
         3 times in a million, and a pair at 80% about 5 times in a billion.
     tile_nodes, tile_shingles: about how many documents and shingles meet on one side of a comparison
+    chunk_nodes: about how many members of a large group meet in its first, linear pass
     """
 
     shingle_words: int = 5
@@ -50,6 +51,7 @@ class NearDedupSettings:
     seed: int = 1
     tile_nodes: int = 1024
     tile_shingles: int = 2**19
+    chunk_nodes: int = 128
 
     @property
     def n_bins(self) -> int:
@@ -133,10 +135,11 @@ def _with_first_rows(docs: DataFrame, settings: NearDedupSettings) -> DataFrame:
     nodes = materialize(_distinct_sets(rows))
 
     screen = partial(sketches_agree, least=settings.least_agreement)
-    families = link_groups(_bucket_members(nodes, settings), nodes.select("node", "payload"), screen)
+    candidates = _bucket_members(nodes, settings)
+    families = link_groups(candidates, nodes.select("node", "payload"), screen, settings.chunk_nodes)
     members = _family_members(families, nodes, settings)
     confirm = partial(sets_overlap, percent=settings.percent)
-    components = link_groups(members, _full_sets(texts, members, settings), confirm)
+    components = link_groups(members, _full_sets(texts, members, settings), confirm, settings.chunk_nodes)
 
     rooted = nodes.join(components, "node", "left").select("set_id", "rank", F.coalesce("root", "node").alias("root"))
     rooted = materialize(rooted)
@@ -174,17 +177,18 @@ def _bucket_members(nodes: DataFrame, settings: NearDedupSettings) -> DataFrame:
     placed = banded.select("node", F.xxhash64("band", band).alias("group"))
     buckets = placed.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("who"))
     different = buckets.where(F.col("size") > 1).groupBy("size", "who").agg(F.min("group").alias("group"))
-    loads = materialize(different.select("group", (F.col("size") / settings.tile_nodes).alias("group_load")))
-    members = join_narrow(placed, loads, "group", spread_by=["node"])
-    return materialize(members.withColumn("load", F.lit(1 / settings.tile_nodes)))
+    sizes = materialize(different.select("group", F.col("size").alias("group_size")))
+    members = materialize(join_narrow(placed, sizes, "group", spread_by=["node"]))
+    load = F.lit(1 / settings.tile_nodes)
+    return members.withColumns({"load": load, "group_load": F.col("group_size") / settings.tile_nodes})
 
 
 def _family_members(families: DataFrame, nodes: DataFrame, settings: NearDedupSettings) -> DataFrame:
     everyone = families.union(families.select("root", "root").distinct()).withColumnRenamed("root", "group")
     load = F.greatest(F.col("n_shingles") / settings.tile_shingles, F.lit(1 / settings.tile_nodes))
     members = join_narrow(nodes.select("node", "rank.key", load.alias("load")), materialize(everyone), "node")
-    loads = materialize(members.groupBy("group").agg(F.sum("load").alias("group_load")))
-    return materialize(join_narrow(members, loads, "group", spread_by=["node"]))
+    totals = members.groupBy("group").agg(F.count("*").alias("group_size"), F.sum("load").alias("group_load"))
+    return materialize(join_narrow(members, materialize(totals), "group", spread_by=["node"]))
 
 
 def _full_sets(texts: DataFrame, members: DataFrame, settings: NearDedupSettings) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from basketwise.llm import queries, queries_sql
 from basketwise.llm.components import connected_components
+from basketwise.llm.linking import link_groups
 from basketwise.llm.near_dedup import NearDedupSettings, drop_near_duplicates, mark_near_duplicates
 from basketwise.llm.similarity_sketch import EMPTY, ROUND_SHIFT, ShingleSets, sketch
 from tests.comparing import assert_same_rows
@@ -21,7 +22,8 @@ def test_query_matches_brute_force(spark, corpus_dir):
     assert_matches_sql(queries.near_duplicates(spark, corpus_dir), corpus_dir, queries_sql.NEAR_DUPLICATE_COMPONENTS)
 
 
-def test_no_link_is_lost_in_groups_of_many_tiles(spark, tmp_path, no_broadcast):
+@pytest.mark.parametrize("settings", [NearDedupSettings(tile_nodes=12), NearDedupSettings(chunk_nodes=4)])
+def test_no_link_is_lost_in_groups_of_many_tiles(spark, tmp_path, no_broadcast, settings):
     texts = [edited(prose(0, 150), seed, seed % 7) for seed in range(150)]
     texts += [edited(texts[seed], 1000 + seed, 1) for seed in range(6, 150, 7)]  # linked only to an outsider
     texts += [numbered("chain", start, start + 100) for start in range(0, 300, 10)]
@@ -29,10 +31,25 @@ def test_no_link_is_lost_in_groups_of_many_tiles(spark, tmp_path, no_broadcast):
     texts += [numbered(f"below{pair}", 0, end) for pair in range(20) for end in (78, 104)]
     random.Random(0).shuffle(texts)
     documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
-    marked = mark_near_duplicates(spark.read.parquet(f"{tmp_path}/documents.parquet"), NearDedupSettings(tile_nodes=12))
+    marked = mark_near_duplicates(spark.read.parquet(f"{tmp_path}/documents.parquet"), settings)
     assert_matches_sql(marked, tmp_path, queries_sql.NEAR_DUPLICATE_COMPONENTS)
 
 
+def test_a_member_of_a_huge_group_of_near_copies_is_compared_with_about_one_chunk(spark):
+    size, chunk_nodes, n_compared = 20_000, 128, spark.sparkContext.accumulator(0)
+
+    def all_alike(left, right):
+        n_compared.add(len(left) * len(right))
+        return np.ones((len(left), len(right)), bool)
+
+    members = spark.range(size).selectExpr(
+        "0L AS group", "id AS node", "1 / 1024 AS load", f"{size} AS group_size", f"{size} / 1024 AS group_load"
+    )
+    linked = link_groups(members, members.selectExpr("node", "X'00' AS payload"), all_alike, chunk_nodes)
+    assert_same_rows(linked, [(node, 0) for node in range(1, size)])
+    assert 0 < n_compared.value < 2 * chunk_nodes * size
+
+
 def test_the_filter_keeps_one_row_per_component_and_all_without_words(odd_docs):
     kept = drop_near_duplicates(odd_docs.where("doc_id IS DISTINCT FROM 1"))
     assert kept.dtypes == odd_docs.dtypes
