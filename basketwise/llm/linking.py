@@ -4,8 +4,8 @@ Comparisons happen in tiles of bounded size, and a tile hands on only a spanning
 
 1. A group is cut into small random chunks, and each chunk is a tile. A few members also sit in a second chunk, which
    ties the chunks together. For a group of true near copies this linear pass already connects nearly everything.
-2. In a group of several chunks, the members outside its largest component are then compared with all the others, in
-   full tiles, so that each is sent to few of them. Members of that component are never compared with each other again.
+2. In a group of several chunks, the members outside its largest component are then compared with all the others.
+   Members of that component are never compared with each other again.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -42,7 +42,7 @@ def link_groups(members: DataFrame, payloads: DataFrame, similar: Similar, chunk
     spread = members.where(n_chunks > 1)
     if spread.isEmpty():
         return linked
-    return connected_components(linked.union(_compare(_stray_seats(spread, linked), payloads, similar)))
+    return connected_components(linked.union(_compare(_stray_seats(spread, linked, chunk_nodes), payloads, similar)))
 
 
 def _chunk_seats(members: DataFrame, n_chunks: Column) -> DataFrame:
@@ -52,14 +52,19 @@ def _chunk_seats(members: DataFrame, n_chunks: Column) -> DataFrame:
     return _seats(seated, F.col("chunk"), F.col("chunk"))
 
 
-def _stray_seats(members: DataFrame, linked: DataFrame) -> DataFrame:
-    """Strays fill a group's first chunks and its largest component the rest; each pair with a stray chunk meets."""
+def _stray_seats(members: DataFrame, linked: DataFrame, chunk_nodes: int) -> DataFrame:
+    """Strays fill a group's first chunks and its largest component the rest; each pair with a stray chunk meets.
+
+    Every chunk of that component takes a copy of the strays, so it is cut finely only while it outweighs those copies.
+    """
     rooted = materialize(members.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    parts = rooted.groupBy("group", "root").agg(F.sum("load").alias("load"))
+    parts = rooted.groupBy("group", "root").agg(F.sum("load").alias("load"), F.count("*").alias("size"))
+    main, stray_load = F.max(F.struct("load", "root", "size")), F.sum("load") - F.max("load")
+    n_fine = F.floor(F.least(main["size"] / chunk_nodes, F.try_divide(main["load"], stray_load)))
     plans = parts.groupBy("group").agg(
-        F.max(F.struct("load", "root"))["root"].alias("main_root"),
-        F.ceil(F.max("load")).alias("n_main"),
-        F.ceil(F.sum("load") - F.max("load")).alias("n_stray"),
+        main["root"].alias("main_root"),
+        F.greatest(F.ceil(main["load"]), n_fine).alias("n_main"),
+        F.ceil(stray_load).alias("n_stray"),
     )
     planned = join_narrow(rooted, materialize(plans.where(F.col("n_stray") > 0)), "group", spread_by=["node"])
     n_main, n_stray, is_stray = F.col("n_main"), F.col("n_stray"), F.col("root") != F.col("main_root")

@@ -18,6 +18,12 @@ def numbered(name, first, end):
     return " ".join(f"{name}w{number}" for number in range(first, end))
 
 
+def one_group(spark, size):
+    return spark.range(size).selectExpr(
+        "0L AS group", "id AS node", "1 / 1024 AS load", f"{size} AS group_size", f"{size} / 1024 AS group_load"
+    )
+
+
 def test_query_matches_brute_force(spark, corpus_dir):
     assert_matches_sql(queries.near_duplicates(spark, corpus_dir), corpus_dir, queries_sql.NEAR_DUPLICATE_COMPONENTS)
 
@@ -42,14 +48,25 @@ def test_a_member_of_a_huge_group_of_near_copies_is_compared_with_about_one_chun
         n_compared.add(len(left) * len(right))
         return np.ones((len(left), len(right)), bool)
 
-    members = spark.range(size).selectExpr(
-        "0L AS group", "id AS node", "1 / 1024 AS load", f"{size} AS group_size", f"{size} / 1024 AS group_load"
-    )
+    members = one_group(spark, size)
     linked = link_groups(members, members.selectExpr("node", "X'00' AS payload"), all_alike, chunk_nodes)
     assert_same_rows(linked, [(node, 0) for node in range(1, size)])
     assert 0 < n_compared.value < 2 * chunk_nodes * size
 
 
+def test_a_few_strays_find_their_only_partners_in_small_tiles(spark):
+    n_main, size, chunk_nodes = 5000, 5010, 128
+
+    def alike(left, right):
+        assert len(left) < 2 * chunk_nodes and len(right) < 2 * chunk_nodes
+        one, other = left.to_numpy()[:, None], right.to_numpy()
+        return (np.maximum(one, other) < n_main) | (abs(one - other) == n_main)
+
+    members = one_group(spark, size)
+    linked = link_groups(members, members.selectExpr("node", "node AS payload"), alike, chunk_nodes)
+    assert_same_rows(linked, [(node, 0) for node in range(1, size)])
+
+
 def test_the_filter_keeps_one_row_per_component_and_all_without_words(odd_docs):
     kept = drop_near_duplicates(odd_docs.where("doc_id IS DISTINCT FROM 1"))
     assert kept.dtypes == odd_docs.dtypes
