@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from itertools import count
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -10,11 +11,13 @@ from basketwise.functions.matrices import row_slices, squared_norms, unit_rows
 
 COSINE_DECIMALS = 6
 FIRST_TILE, WIDEST_TILE = 64, 1024
+AXES_AT_ONCE = 64
 # Copies of a vector beyond so many are put into tiles of their own, which only very long lists need.
 USUAL_COPIES = 16
 
 # A tile has ascending ``ids``, their ``vectors``, the length of the ``longest``, the vectors ``scaled`` by that length
 # in single precision, and the fewest ``copies_ahead`` of any member: equal vectors with lower ids.
+# A tile of similar vectors also has a unit ``axis`` and the widest ``angle`` of a member to it.
 Block = list[dict]
 
 
@@ -46,29 +49,36 @@ def prepare_block(ids: np.ndarray, vectors: np.ndarray, cosine: bool) -> Block:
     tiles, start = [], 0
     while start < len(order):
         members = order[start : start + min(max(2 * start, FIRST_TILE), WIDEST_TILE)]
-        members = members[np.argsort(ids[members])]
-        longest = lengths[members].max()
-        tiles.append(
-            {
-                "ids": ids[members],
-                "vectors": vectors[members],
-                "longest": longest,
-                "scaled": np.float32(vectors[members] / (longest or 1.0)),
-                "copies_ahead": copies_ahead[members].min(),
-            }
-        )
+        tiles.append(_tile(members, ids, vectors, lengths, copies_ahead))
         start += len(members)
     return tiles
 
 
+def prepare_cell(ids: np.ndarray, vectors: np.ndarray, axis: np.ndarray, angles: np.ndarray) -> Block:
+    """Cut candidates at known ``angles`` around an axis into rings, which a cosine search can skip."""
+    vectors = unit_rows(vectors)
+    lengths, copies_ahead = np.sqrt(squared_norms(vectors)), np.zeros(len(ids), np.int64)
+    return [
+        _tile(ring, ids, vectors, lengths, copies_ahead) | {"axis": axis, "angle": angles[ring].max()}
+        for ring in np.array_split(np.argsort(angles), ceil(len(ids) / WIDEST_TILE))
+    ]
+
+
+def highest_cosine(alignment: np.ndarray, angle: np.ndarray | float) -> np.ndarray:
+    """A bound, never negative, for vectors within ``angle`` of an axis whose cosine with the query is ``alignment``."""
+    return np.cos((np.arccos(alignment.clip(-1, 1)) - angle).clip(0, np.pi / 2))
+
+
 def best_matches(queries: np.ndarray, depths: np.ndarray, floors: np.ndarray, block: Block, cosine: bool) -> Matches:
     """Each query's ``depth`` best candidates by falling score, then rising id. Scores below a floor may be left out.
 
     Pairs are screened in single precision, and only those that may enter a list get their final score. Floors rise
     as lists fill up, and a query stops once the remaining vectors are too short to reach its floor.
     """
-    directions = unit_rows(queries)
-    queries, directions = directions if cosine else queries, np.float32(directions)
+    units = unit_rows(queries)
+    queries, directions = units if cosine else queries, np.float32(units)
+    axes = [tile["axis"] for tile in block if "axis" in tile]
+    alignments = (row for start in range(0, len(axes), AXES_AT_ONCE) for row in axes[start:][:AXES_AT_ONCE] @ units.T)
     lengths = np.sqrt(squared_norms(queries))
     floors = np.where(lengths > 0, floors, np.inf)
     kept, pending = _lowest_ids(np.flatnonzero(lengths == 0), depths, block), []
@@ -76,7 +86,8 @@ def best_matches(queries: np.ndarray, depths: np.ndarray, floors: np.ndarray, bl
         # Scaled scores lie within -1 and 1, and a bar is a query's floor on that scale.
         reach = lengths * tile["longest"]
         bars = np.float32((floors / np.where(reach > 0, reach, 1.0)).clip(-2, 2) - slack(queries.shape[1]))
-        active = np.flatnonzero((bars <= 1) & (depths > tile["copies_ahead"]))
+        ceilings = highest_cosine(next(alignments), tile["angle"]) if "axis" in tile else 1
+        active = np.flatnonzero((bars <= ceilings) & (depths > tile["copies_ahead"]))
         for part in row_slices(len(active), len(tile["ids"])):
             rows = active[part]
             passed = directions[rows] @ tile["scaled"].T >= bars[rows, None]
@@ -89,6 +100,20 @@ def best_matches(queries: np.ndarray, depths: np.ndarray, floors: np.ndarray, bl
     return _merge([kept, *pending], depths) if pending else kept
 
 
+def _tile(
+    members: np.ndarray, ids: np.ndarray, vectors: np.ndarray, lengths: np.ndarray, copies_ahead: np.ndarray
+) -> dict:
+    members = members[np.argsort(ids[members])]
+    own, longest = vectors[members], lengths[members].max()
+    return {
+        "ids": ids[members],
+        "vectors": own,
+        "longest": longest,
+        "scaled": np.float32(own / (longest or 1.0)),
+        "copies_ahead": copies_ahead[members].min(),
+    }
+
+
 def _final_scores(passed: np.ndarray, queries: np.ndarray, depths: np.ndarray, vectors: np.ndarray, cosine: bool):
     """Rows, columns and scores of the pairs in one tile that may enter a list."""
     if np.count_nonzero(passed) <= 4 * depths.sum():

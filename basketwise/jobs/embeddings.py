@@ -18,7 +18,7 @@ from basketwise.operators.embeddings import learn_from_sentences, learn_vectors,
 from basketwise.operators.recommending import as_lists
 from basketwise.operators.search import VectorSearch
 from basketwise.operators.serving import CHECKOUT_OFFERS
-from basketwise.operators.similarity import neighbour_hit_rates, neighbours
+from basketwise.operators.similarity import neighbour_hit_rates, neighbour_sets, neighbours
 from basketwise.operators.splits import hold_out_customers, side_sizes
 from basketwise.session import run_together
 from basketwise.sources.catalog import read_catalog
@@ -69,10 +69,11 @@ def backtest_embeddings(
     length: neighbours per product
     """
     sides = hold_out_customers(read_sales(spark, sales))
-    vectors = learn_vectors(sides.where(F.col("side") == "train"), settings)
+    vectors = materialize_and_release(partial(learn_vectors, sides.where(F.col("side") == "train"), settings))
+    nearest = neighbour_sets(vectors, length)
 
     def measure(side: str) -> DataFrame:
-        rates = neighbour_hit_rates(sides.where(F.col("side") == side), vectors, length)
+        rates = neighbour_hit_rates(sides.where(F.col("side") == side), vectors, length, nearest)
         n_trials, n_hits = F.zeroifnull(F.sum("n_baskets")), F.zeroifnull(F.sum("n_hits"))
         return rates.agg(
             F.lit(side).alias("side"),

@@ -3,32 +3,40 @@
 The vectors stay in a Spark table. Only the directory, one row for each of at most ``MAX_CELLS`` cells, goes to
 every task. A crowded cell is cut into shards and a popular cell's visitors into lanes, so that each meeting of
 one shard with one lane has a bounded size.
+
+An exact search may need most cells for every query, so many queries can't be copied to their cells. Then queries and
+candidates are each stored once, in packs of neighbouring rows, and a task reads one pack of each.
 """
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cached_property, partial
+from itertools import accumulate
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from basketwise.functions.geometry import Points
 from basketwise.functions.hashing import bucket, every_bucket, uniform
-from basketwise.functions.matrices import row_slices, squared_norms, to_matrix, unit_rows
-from basketwise.functions.top_matches import prepare_block, slack
+from basketwise.functions.matrices import row_slices, squared_norms, to_lists, to_matrix, unit_rows
+from basketwise.functions.top_matches import Block, highest_cosine, prepare_block, prepare_cell, slack
 from basketwise.operators.kmeans import VectorPasses
 from basketwise.operators.matching import match_queries, match_schema
-from basketwise.session import shuffle_partitions
+from basketwise.session import shuffle_partitions, task_count
 from basketwise.sources.local import small_table
-from basketwise.sources.scratch import materialize
+from basketwise.sources.scratch import checkpoint, materialize
 
 MAX_CELLS = 16_384
 CELL_SEED, SPARE_LOTS = 0, 1000
 SHARD_ROWS = 50_000
-LANE_ROWS = 20_000
+LEAST_LANE_ROWS, LANE_ROWS = 100, 20_000
 MEETING = ("cell", "shard", "lane")
+# Packs of vectors narrower than this hold more rows. The other columns of a row weigh about so many elements.
+PACKED_WIDTH, ROW_OVERHEAD = 100, 10
+# Many rows as the bytes of an Arrow batch, which Spark passes on unread, with the cells that they lie in or need.
+PACK_SCHEMA = "cells array<bigint>, rows binary"
 
 # Per cell: ``axis``, the widest ``angle`` of a member to it, the ``longest`` member, ``size`` and ``lowest_id``.
 Directory = dict[str, np.ndarray]
@@ -40,6 +48,7 @@ class CellIndex:
     def __init__(self, candidates: DataFrame, cosine: bool):
         self.spark, self.cosine = candidates.sparkSession, cosine
         centers = _cell_centers(candidates, cosine)
+        self._pack_scale = max(1, PACKED_WIDTH // (centers.shape[1] + ROW_OVERHEAD))
         self.members = materialize(_place(candidates, centers, cosine))
         cells = self.members.groupBy("cell").agg(
             F.max("angle").alias("angle"),
@@ -54,15 +63,92 @@ class CellIndex:
 
     def route_to_nearest(self, queries: DataFrame, n_cells: int) -> DataFrame:
         """Set ``_cells`` to each query's ``n_cells`` most promising cells, best first; more if its list needs more."""
-        return self._route(queries, partial(_nearest_cells, n_cells=n_cells))
+        return materialize(self._route(queries, partial(_nearest_cells, n_cells=n_cells)))
 
     def route_to_reachable(self, queries: DataFrame) -> DataFrame:
         """Replace ``_cells`` by all other cells in which a member could reach the query's ``_floor``."""
-        return self._route(queries, partial(_reachable_cells, cosine=self.cosine))
+        return materialize(self._route(queries, partial(_reachable_cells, cosine=self.cosine)))
 
     def visit(self, routed: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Every query's best matches in each shard of its ``_cells``; ``_probe`` is the cell's place in that list."""
         visits = routed.select("*", F.posexplode("_cells").alias("_probe", "cell")).drop("_cells")
+        carried, cosine = [*keys, "_probe"], self.cosine
+
+        def meet(lane: pa.Table, shard: pa.Table) -> pa.Table:
+            block = prepare_block(shard["match_id"].to_numpy(), to_matrix(shard["vector"]), cosine)
+            batches = lane.combine_chunks().to_batches()
+            found = [matches for batch in batches for matches in match_queries(batch, carried, block, cosine)]
+            return pa.Table.from_batches(found) if found else pa.table({})
+
+        meetings = self._meetings(visits, keys, every_bucket, shuffle_partitions(self.spark))
+        return meetings.applyInArrow(meet, match_schema(visits, carried))
+
+    def search_in_packs(self, queries: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """For a stored table of query rows, matches among which are the exact best ones of every query."""
+        shared, cosine, lane_rows = self.directory, self.cosine, LANE_ROWS * self._pack_scale
+
+        def pack(batches):
+            cells = shared.value["cell"]
+            for lane in _even_parts(batches, lane_rows):
+                reach = (_within_reach(lane[part], shared.value, cosine) for part in row_slices(len(lane), len(cells)))
+                yield _pack(lane, cells[sum(reachable.sum(axis=0) for reachable in reach) > 0])
+
+        def meet(batches):
+            for wanted, lane, shard in (row for batch in batches for row in zip(*batch.columns, strict=True)):
+                block = _block_of(_unpack(shard), wanted.values, shared.value, cosine)
+                yield from match_queries(_unpack(lane), keys, block, cosine)
+
+        bounded = self._with_floors(queries, keys, lane_rows)
+        lanes = checkpoint(bounded.mapInArrow(pack, PACK_SCHEMA)).toDF("reachable", "lane")
+        met = lanes.hint("shuffle_replicate_nl").join(self._packs, F.arrays_overlap("reachable", "cells"))
+        met = met.select(F.array_intersect("reachable", "cells").alias("wanted"), "lane", "rows")
+        return met.mapInArrow(meet, match_schema(queries, keys))
+
+    @cached_property
+    def _packs(self) -> DataFrame:
+        """The members, cell after cell, in partitions of bounded size that are packed into one row each."""
+        sizes, n_members = self.sizes.values(), sum(self.sizes.values())
+        spans = zip(self.sizes, accumulate(sizes, initial=0), sizes, strict=False)
+        spans = F.broadcast(small_table(self.spark, spans, "cell bigint, start bigint, size bigint"))
+        n_packs = ceil(n_members / (SHARD_ROWS * self._pack_scale))
+        place = F.col("start") + bucket(F.col("size"), "match_id")
+        placed = self.members.join(spans, "cell").withColumn("pack", (place * n_packs / n_members).cast("int"))
+        dealt = placed.repartitionById(n_packs, "pack").select("cell", "match_id", "vector", "angle")
+
+        def pack(batches):
+            if batches := list(batches):
+                members = pa.concat_batches(batches).sort_by("cell")
+                yield _pack(members, np.unique(members["cell"]))
+
+        return checkpoint(dealt.mapInArrow(pack, PACK_SCHEMA))
+
+    def _with_floors(self, queries: DataFrame, keys: Sequence[str], lane_rows: int) -> DataFrame:
+        """Set ``_floor`` to the last score of a full list from the nearest cell, which most other cells can't reach."""
+        names, cosine = queries.columns, self.cosine
+
+        def meet(lane: pa.Table, shard: pa.Table) -> pa.Table:
+            if not len(lane):
+                return pa.table({})
+            block = prepare_block(shard["match_id"].to_numpy(), to_matrix(shard["vector"]), cosine)
+            floors, depths = lane["_floor"].to_numpy().copy(), np.asarray(lane["_depth"])
+            (numbered,) = lane.append_column("_row", [np.arange(len(lane))]).combine_chunks().to_batches()
+            for found in match_queries(numbered, ["_row"], block, cosine):
+                rows, ranks, scores = (np.asarray(found[name]) for name in ("_row", "rank", "score"))
+                last = ranks == depths[rows]
+                floors[rows[last]] = scores[last]
+            return lane.drop_columns("_floor").append_column("_floor", [floors]).select(names)
+
+        visits = self._route(queries, partial(_nearest_cells, n_cells=1))
+        visits = visits.select(*names, F.col("_cells")[0].alias("cell"))
+        n_tasks = task_count(self.spark, queries.count(), least_rows=LEAST_LANE_ROWS, most_rows=lane_rows)
+        # Any one shard of a crowded cell gives a valid floor.
+        meetings = self._meetings(visits, keys, lambda n_shards: bucket(n_shards, F.lit(0), *keys), n_tasks)
+        return meetings.applyInArrow(meet, queries.schema)
+
+    def _meetings(
+        self, visits: DataFrame, keys: Sequence[str], shards_of: Callable[[Column], Column], n_tasks: int
+    ) -> PandasCogroupedOps:
+        """Group lanes of visitors with shards of their ``cell``. ``shards_of`` says which of so many they visit."""
         demand = visits.groupBy("cell").count().collect()
         cuts = [(cell, ceil(self.sizes[cell] / SHARD_ROWS), ceil(n / LANE_ROWS)) for cell, n in demand]
         cuts = F.broadcast(small_table(self.spark, cuts, "cell bigint, n_shards int, n_lanes int"))
@@ -70,20 +156,12 @@ class CellIndex:
         def by_meeting(rows: DataFrame, shard: Column, lane: Column) -> GroupedData:
             dealt = rows.join(cuts, "cell").select(*rows.columns, shard.alias("shard"), lane.alias("lane"))
             # Scoring costs far more than the shuffled bytes suggest, so these don't decide the number of tasks.
-            return dealt.repartition(shuffle_partitions(self.spark), *MEETING).groupBy(*MEETING)
+            return dealt.repartition(n_tasks, *MEETING).groupBy(*MEETING)
 
         n_shards, n_lanes = F.col("n_shards"), F.col("n_lanes")
-        visitors = by_meeting(visits, every_bucket(n_shards), bucket(n_lanes, *keys))
+        visitors = by_meeting(visits, shards_of(n_shards), bucket(n_lanes, *keys))
         members = by_meeting(self.members.drop("angle", "length"), bucket(n_shards, "match_id"), every_bucket(n_lanes))
-        carried, cosine = [*keys, "_probe"], self.cosine
-
-        def meet(lane: pa.Table, shard: pa.Table) -> pa.Table:
-            block = prepare_block(shard["match_id"].to_numpy(), to_matrix(shard["vector"]), cosine)
-            batches = lane.combine_chunks().to_batches()
-            found = [matches for batch in batches for matches in match_queries(batch, carried, block, cosine)]
-            return pa.Table.from_batches(found) if found else pa.table({})
-
-        return visitors.cogroup(members).applyInArrow(meet, match_schema(visits, carried))
+        return visitors.cogroup(members)
 
     def _route(self, queries: DataFrame, choose: Callable) -> DataFrame:
         """``choose`` gives, per query, an order of the directory's rows and which places of that order to visit."""
@@ -99,7 +177,7 @@ class CellIndex:
                     routes = pa.ListArray.from_arrays(np.int32(offsets), cells[order[chosen]])
                     yield batch[part].select(names).append_column("_cells", routes)
 
-        return materialize(queries.mapInArrow(route, f"{kept.schema.toDDL()}, _cells array<bigint>"))
+        return queries.mapInArrow(route, f"{kept.schema.toDDL()}, _cells array<bigint>")
 
 
 def _cell_centers(candidates: DataFrame, cosine: bool) -> np.ndarray:
@@ -143,18 +221,52 @@ def _nearest_cells(queries: pa.RecordBatch, directory: Directory, n_cells: int)
 
 
 def _reachable_cells(queries: pa.RecordBatch, directory: Directory, cosine: bool) -> tuple[np.ndarray, np.ndarray]:
+    reachable, visited = _within_reach(queries, directory, cosine), queries["_cells"]
+    rows = np.repeat(np.arange(len(queries)), np.asarray(visited.value_lengths()))
+    reachable[rows, np.searchsorted(directory["cell"], np.asarray(visited.flatten()))] = False
+    return np.broadcast_to(np.arange(reachable.shape[1]), reachable.shape), reachable
+
+
+def _within_reach(queries: pa.RecordBatch, directory: Directory, cosine: bool) -> np.ndarray:
     """No member lies closer in angle to a query than the cell's axis less the cell's width, which bounds its score."""
     vectors = to_matrix(queries["_vector"])
     lengths = 1.0 if cosine else np.sqrt(squared_norms(vectors))[:, None]
-    gap = np.arccos((unit_rows(vectors) @ directory["axis"].T).clip(-1, 1)) - directory["angle"]
-    ceiling = lengths * directory["longest"] * (np.cos(gap.clip(0, np.pi / 2)) + slack(vectors.shape[1]))
+    cosines = highest_cosine(unit_rows(vectors) @ directory["axis"].T, directory["angle"])
+    ceiling = lengths * directory["longest"] * (cosines + slack(vectors.shape[1]))
     reachable = ceiling >= np.asarray(queries["_floor"])[:, None]
 
     # For an all-zero query everything ties, and the n lowest ids lie in the n cells that start lowest.
     starts_low = np.argsort(np.argsort(directory["lowest_id"])) <= np.asarray(queries["_depth"])[:, None]
-    reachable &= (lengths > 0) | starts_low
+    return reachable & ((lengths > 0) | starts_low)
 
-    visited = queries["_cells"]
-    rows = np.repeat(np.arange(len(queries)), np.asarray(visited.value_lengths()))
-    reachable[rows, np.searchsorted(directory["cell"], np.asarray(visited.flatten()))] = False
-    return np.broadcast_to(np.arange(reachable.shape[1]), reachable.shape), reachable
+
+def _block_of(members: pa.RecordBatch, cells: pa.Array, directory: Directory, cosine: bool) -> Block:
+    """Some cells of a pack, in tiles that queries can skip: by angle for cosines, by length for dot products."""
+    if not cosine:
+        own = members.filter(np.isin(members["cell"], cells))
+        return prepare_block(np.asarray(own["match_id"]), to_matrix(own["vector"]), cosine)
+    block = []
+    for cell in cells.to_pylist():
+        own = members[slice(*np.searchsorted(members["cell"], [cell, cell + 1]))]
+        axis = directory["axis"][np.searchsorted(directory["cell"], cell)]
+        block += prepare_cell(np.asarray(own["match_id"]), to_matrix(own["vector"]), axis, np.asarray(own["angle"]))
+    return block
+
+
+def _even_parts(batches: Iterable[pa.RecordBatch], usual_rows: int) -> Iterator[pa.RecordBatch]:
+    """A task's rows in parts of equal size, as near to ``usual_rows`` as they can be."""
+    if batches := list(batches):
+        rows = pa.concat_batches(batches)
+        step = ceil(len(rows) / max(1, round(len(rows) / usual_rows)))
+        yield from (rows[start : start + step] for start in range(0, len(rows), step))
+
+
+def _pack(rows: pa.RecordBatch, cells: np.ndarray) -> pa.RecordBatch:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as writer:
+        writer.write_batch(rows)
+    return pa.record_batch({"cells": to_lists(cells[None]), "rows": [sink.getvalue().to_pybytes()]})
+
+
+def _unpack(rows: pa.BinaryScalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_buffer()).read_next_batch()

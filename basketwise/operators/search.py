@@ -35,6 +35,8 @@ DEFAULT_RECALL = 0.98
 LONG_LIST = 1000
 # To make up for its excluded ids, a query first fetches at most so many more matches.
 SPARE_MATCHES = 256
+# Queries are sent to their cells only if that can't make more copies than this; otherwise they meet them in packs.
+MOST_VISITS = 250_000
 
 
 @dataclass(frozen=True)
@@ -91,10 +93,8 @@ class VectorSearch:
         if exclude is not None:
             return self._top_k_without(exclude, queries, vector, lists, own_id)
         queries = query_rows(self._usable(queries, vector), lists.keys, vector, lists.length, own_id)
-        queries = self._spread(queries, lists)
-
         if self.is_small:
-            return self._match_everywhere(queries, lists.keys)
+            return self._match_everywhere(self._spread(queries, lists), lists.keys)
 
         queries, is_long = materialize(queries), F.col("_depth") >= LONG_LIST
         usual_depth, n_long = queries.agg(F.max(F.when(~is_long, F.col("_depth"))), F.count_if(is_long)).first()
@@ -179,6 +179,8 @@ class VectorSearch:
 
 def _search_cells(index: CellIndex, queries: DataFrame, lists: _Lists) -> DataFrame:
     """The last score of a list from the nearest cell is a floor that most other cells provably can't reach."""
+    if queries.count() * len(index.sizes) > MOST_VISITS:
+        return lists.best_of(index.search_in_packs(queries, lists.keys))
     routed = index.route_to_nearest(queries, 1)
     nearby = materialize(lists.best_of(index.visit(routed, lists.keys)))
     floors = nearby.where(F.col("rank") == lists.length).select(*lists.keys, F.col("score").alias("_floor"))

@@ -40,13 +40,21 @@ def addon_offers(requests: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     return found.toDF("request_id", "rank", "product_id", "similarity")
 
 
-def neighbour_hit_rates(sales: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
-    """Per product, how many of its baskets with two or more products hold one of its ``k`` nearest neighbours."""
+def neighbour_sets(vectors: DataFrame, k: int) -> DataFrame:
+    """A stored table with the ``k`` ``nearest`` others of every product whose vector has a direction."""
+    ranked = neighbours(vectors.select("product_id", "vector"), k)
+    lists = ranked.groupBy("product_id").agg(F.collect_list("neighbour_id").alias("nearest"))
+    return materialize(vectors.where(is_nonzero("vector")).select("product_id").join(lists, "product_id", "left"))
+
+
+def neighbour_hit_rates(sales: DataFrame, vectors: DataFrame, k: int, known: DataFrame | None = None) -> DataFrame:
+    """Per product, how many of its baskets with two or more products hold one of its ``k`` nearest neighbours.
+
+    To measure several tables of sales with one search, pass the vectors' ``neighbour_sets`` as ``known``.
+    """
 
     def find_nearest() -> DataFrame:
-        ranked = neighbours(vectors.select("product_id", "vector"), k)
-        lists = ranked.groupBy("product_id").agg(F.collect_list("neighbour_id").alias("nearest"))
-        return materialize(vectors.where(is_nonzero("vector")).select("product_id").join(lists, "product_id", "left"))
+        return neighbour_sets(vectors, k) if known is None else known
 
     nearest, baskets = run_together(sales.sparkSession, [find_nearest, lambda: basket_sets(basket_lines(sales))])
     members = baskets.short.where(F.size("products") > 1).withColumn("product_id", F.explode("products"))
