@@ -13,8 +13,10 @@ from basketwise.operators.exports import MISSING
 from basketwise.operators.interactions import PAIR
 from basketwise.operators.ordering import first_rows
 from basketwise.operators.skew import join_lookup
+from basketwise.session import task_count
 
 SUMMARIES = {"mean_value": F.avg, "stddev_value": F.stddev_samp, "min_value": F.min, "max_value": F.max}
+LEAST_TASK_LINES, MOST_TASK_LINES = 50_000, 1_000_000
 
 
 def profile_columns(table: DataFrame, summarize: Sequence[str] = ("quantity",)) -> DataFrame:
@@ -105,8 +107,10 @@ def weekly_coverage(
     known = known.groupBy("product_id").agg(*(F.max(flag).alias(flag) for flag in tables))
 
     dated = sales.where(F.col("sale_date_date").isNotNull()).select("line_id", *PAIR, week_start().alias("week_start"))
+    # After the join by product nearly every line starts a group of its own, so a task's memory follows its lines.
+    n_tasks = task_count(sales.sparkSession, sales.count(), least_rows=LEAST_TASK_LINES, most_rows=MOST_TASK_LINES)
     visits = (
-        join_lookup(dated, known, "product_id", "left", spread_by=["line_id"])
+        join_lookup(dated, known, "product_id", "left", spread_by=["line_id"], n_partitions=n_tasks)
         .groupBy("week_start", "contact_id")
         .agg(F.count("*").alias("n_lines"), *(F.count(flag).alias(flag) for flag in tables))
         .join(customers.select("contact_id", F.lit(True).alias("modelled")), "contact_id", "left")

@@ -44,32 +44,40 @@ def join_lookup(
     *,
     spread_by: Sequence[str],
     keys_as_in: DataFrame | None = None,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Join ``facts`` to a table with few rows per key; ``how`` is inner, left, left_semi or left_anti.
 
     A join with a small side is left to Spark. Otherwise the rows of each hot key are spread over as
     many partitions as they need by the ``spread_by`` columns, and only the lookup rows of those keys are copied.
     Hot keys are found in one scan of ``facts``, or of ``keys_as_in`` if that has the same keys at less cost.
+    With ``n_partitions``, the join runs in just so many tasks, whatever the sizes and the session's settings.
     """
+
+    def dealt(rows: DataFrame, *by: str) -> DataFrame:
+        return rows.repartition(n_partitions, *by) if n_partitions else rows
+
     keys = [on] if isinstance(on, str) else list(on)
     counted = facts if keys_as_in is None else keys_as_in
-    hot = {} if is_broadcast_size(lookup) or is_broadcast_size(counted) else hot_key_hashes(counted, keys)
+    if is_broadcast_size(lookup):
+        return dealt(facts, *spread_by).join(lookup, keys, how)
+    hot = {} if is_broadcast_size(counted) else hot_key_hashes(counted, keys, n_partitions)
     if not hot:
-        return facts.join(lookup, keys, how)
+        return dealt(facts, *keys).join(dealt(lookup, *keys), keys, how)
 
     key_hash = F.xxhash64(*(F.col(key).try_cast(facts.schema[key].dataType) for key in keys))
     n_salts = F.coalesce(*(F.when(key_hash.isin(hashes), n) for n, hashes in hot.items()), F.lit(1))
     salted = facts.withColumn("_salt", bucket(n_salts, *spread_by))
     copied = lookup.withColumn("_salt", every_bucket(n_salts))
-    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return dealt(salted, *keys, "_salt").join(dealt(copied, *keys, "_salt"), [*keys, "_salt"], how).drop("_salt")
 
 
-def hot_key_hashes(facts: DataFrame, keys: list[str]) -> dict[int, list[int]]:
+def hot_key_hashes(facts: DataFrame, keys: list[str], n_partitions: int | None = None) -> dict[int, list[int]]:
     """The hashes of the hot keys, by their number of salts. The keys and all their salts are bounded by the partitions.
 
     More partitions make more keys hot, so the keys are divided among more sketches, each merged by a task of its own.
     """
-    n_partitions, key_hash = shuffle_partitions(facts.sparkSession), F.xxhash64(*keys)
+    n_partitions, key_hash = n_partitions or shuffle_partitions(facts.sparkSession), F.xxhash64(*keys)
     most_hot = HOT_KEYS_PER_PARTITION * n_partitions
     by_sketch = for_sketching(facts).groupBy(F.pmod(key_hash, F.lit(ceil(most_hot / HOT_KEYS_PER_SKETCH))))
     sketches = by_sketch.agg(F.count("*"), heaviest(key_hash, 2 * HOT_KEYS_PER_SKETCH)).collect()
