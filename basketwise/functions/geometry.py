@@ -9,6 +9,8 @@ from basketwise.functions.matrices import row_slices, squared_norms
 # Relative to the squared lengths involved: how far a distance from a matrix product may be off,
 # and below which distance that error would show in its leading digits.
 ROUNDING, NEARLY_ZERO = 1e-12, 1e-3
+# Squared lengths between this and its inverse neither overflow nor vanish in single precision.
+SINGLE_RANGE = 1e24
 
 
 class Points:
@@ -35,10 +37,34 @@ class Points:
         distances[small] = squared_norms(self.matrix[small] - centers[labels[small]])
         return labels, distances
 
+    def labels(self, centers: np.ndarray) -> np.ndarray:
+        """The indexes of ``nearest``. Single precision decides wherever its error can't change the outcome."""
+        squares, width = squared_norms(centers), centers.shape[1]
+        scales = self.squares + squares.max()
+        if not (1 / SINGLE_RANGE < squares.max() and scales.max(initial=0) < SINGLE_RANGE):
+            return self.nearest(centers)[0]
+        margins = np.float32(2 * (width + 4) * np.finfo(np.float32).eps * scales)
+        weights = np.float32(np.column_stack([-2 * centers, squares]))
+        # One product counts the centres that may be nearest and adds up their indexes.
+        tally, tallies = np.float32([np.ones(len(centers)), np.arange(len(centers))]), np.empty((2, len(scales)))
+        for part in row_slices(len(scales), len(centers)):
+            rough = weights @ self._single[part].T
+            tallies[:, part] = tally @ np.float32(rough <= rough.min(axis=0) + margins[part])
+        labels, doubtful = np.int64(tallies[1]), np.flatnonzero(tallies[0] != 1)
+        labels[doubtful] = Points(self.matrix[doubtful]).nearest(centers)[0]
+        return labels
+
     def cluster_totals(self, centers: np.ndarray) -> np.ndarray:
         """One row per centre: its number of points, their summed squared distance to it, and their sum."""
-        labels, distances = self.nearest(centers)
-        return np.array([np.bincount(labels, values, len(centers)) for values in (None, distances, *self._columns)]).T
+        labels, n_centers = self.labels(centers), len(centers)
+        sizes, squares = (np.bincount(labels, values, n_centers) for values in (None, self.squares))
+        by_label = np.argsort(labels.astype(np.min_scalar_type(n_centers)), kind="stable")
+        members = np.split(by_label, sizes.cumsum()[:-1])
+        sums = np.array([np.add.reduce(self.matrix.take(rows, axis=0)) for rows in members])
+        costs = squares + np.einsum("ij,ij->i", centers, sizes[:, None] * centers - 2 * sums)
+        for tight in np.flatnonzero(costs <= NEARLY_ZERO * squares):
+            costs[tight] = squared_norms(self.matrix[members[tight]] - centers[tight]).sum()
+        return np.column_stack([sizes, costs, sums])
 
     def silhouettes(
         self, labels: np.ndarray, sizes: np.ndarray, means: np.ndarray, variances: np.ndarray
@@ -59,8 +85,8 @@ class Points:
         return np.divide(outside - inside, np.maximum(inside, outside), out=np.zeros(len(labels)), where=defined)
 
     @cached_property
-    def _columns(self) -> list[np.ndarray]:
-        return list(self.matrix.T.copy())
+    def _single(self) -> np.ndarray:
+        return np.float32(np.column_stack([self.matrix, np.ones(len(self.matrix))]))
 
     def _excess_distances(self, centers: np.ndarray):
         """Slice by slice, the squared distances to all centres less the point's own squared length."""
