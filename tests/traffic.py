@@ -25,3 +25,8 @@ def traffic(spark, work: Callable) -> Traffic:
     ids = {stage for job in jobs() - earlier for stage in tracker.getJobInfo(job).stageIds}
     stages = [store.lastStageAttempt(stage) for stage in ids if tracker.getStageInfo(stage)]
     return Traffic(result, sum(s.shuffleWriteBytes() for s in stages), sum(s.outputBytes() for s in stages))
+
+
+def one_shuffle(rows, key: str) -> int:
+    """The bytes that it takes to shuffle a table once."""
+    return traffic(rows.sparkSession, rows.repartition(key).write.format("noop").mode("overwrite").save).shuffled
