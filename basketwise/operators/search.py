@@ -24,6 +24,7 @@ from basketwise.operators.cell_index import MAX_CELLS, CellIndex
 from basketwise.operators.excluding import match_in_shards
 from basketwise.operators.matching import match_queries, match_schema, query_rows
 from basketwise.operators.ordering import top_per_group
+from basketwise.operators.skew import is_broadcast_size
 from basketwise.session import matrix_fits_broadcast, shuffle_partitions
 from basketwise.sources.scratch import materialize
 
@@ -53,7 +54,7 @@ class _Lists:
 
 
 class VectorSearch:
-    """Prepares a two-column table of ids and vectors once, for any number of searches.
+    """Prepares a stored two-column table of ids and vectors once, for any number of searches.
 
     In ``queries``, all columns but ``vector`` are keys: together they are unique, and none is null. A result has
     the keys, ``rank`` from 1, the candidate's ``match_id`` and its ``score``.
@@ -170,13 +171,28 @@ class VectorSearch:
         """An index for lists up to ``depth``. Of equal vectors, only the lowest ids can ever enter such a list."""
         if sufficient := [known for known in self._indexes if known >= depth]:
             return self._indexes[min(sufficient)]
-        members = self.candidates
-        if depth < LONG_LIST:
-            members = materialize(top_per_group(members, fingerprint("vector"), ["match_id"], depth + 1).drop("rank"))
+        members = _lowest_copies(self.candidates, depth + 1) if depth < LONG_LIST else self.candidates
         self._indexes[depth] = CellIndex(members, self.cosine)
         return self._indexes[depth]
 
 
+def _lowest_copies(candidates: DataFrame, n: int) -> DataFrame:
+    """Of equal vectors, the ``n`` with the lowest ids. If few vectors have more copies, only those are moved."""
+    key = ["_high", "_low"]
+    marked = candidates.withColumns(dict(zip(key, fingerprint("vector"), strict=True)))
+    crowded = materialize(marked.groupBy(key).count().where(F.col("count") > n).select(key))
+
+    def lowest(rows: DataFrame) -> DataFrame:
+        return materialize(top_per_group(rows, key, ["match_id"], n).select(candidates.columns))
+
+    if crowded.isEmpty():
+        return candidates
+    if not is_broadcast_size(crowded):
+        return lowest(marked)
+    others = marked.join(crowded, key, "left_anti").select(candidates.columns)
+    return others.union(lowest(marked.join(crowded, key, "left_semi")))
+
+
 def _search_cells(index: CellIndex, queries: DataFrame, lists: _Lists) -> DataFrame:
     """The last score of a list from the nearest cell is a floor that most other cells provably can't reach."""
     if queries.count() * len(index.sizes) > MOST_VISITS:

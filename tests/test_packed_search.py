@@ -7,6 +7,7 @@ from basketwise.operators import cell_index, matching, search
 from basketwise.operators.search import VectorSearch
 from basketwise.operators.similarity import neighbours
 from basketwise.plans import checkout, checkout_sql, products, products_sql, recommender, recommender_sql
+from basketwise.session import BROADCAST_BYTES_SETTING
 from tests.comparing import assert_matches_sql, rows_of
 from tests.samples import planted_baskets, sales_rows, write_tables
 from tests.test_search import vector_table
@@ -61,3 +62,16 @@ def test_a_backtest_searches_once_for_both_sides(spark, tmp_path, monkeypatch):
     data_dir = write_tables(tmp_path, {"receipt_lines": sales_rows(planted_baskets())})
     assert products.backtest_product_embeddings(spark, data_dir).count() == 2
     assert len(searches) == 1
+
+
+def test_removing_surplus_copies_leaves_the_other_vectors_where_they_are(spark, setting):
+    matrix = np.random.default_rng(2).normal(size=(2000, 60))
+    matrix[::100] = matrix[0]
+    vectors = vector_table(spark, matrix)
+    expected = rows_of(neighbours(vectors, 3))
+    setting(BROADCAST_BYTES_SETTING, "0")
+    prepared = VectorSearch(vectors, cosine=True)
+    moved = traffic(spark, lambda: prepared.prepare(3))
+    assert sum(prepared._index(3).sizes.values()) == 2000 - 20 + 4
+    assert rows_of(prepared.top_k(vectors, "vector", 3, own_id=vectors.columns[0])) == expected
+    assert 0 < moved.written < 1.2 * traffic(spark, lambda: cell_index.CellIndex(prepared.candidates, True)).written
