@@ -190,7 +190,7 @@ def _cell_centers(candidates: DataFrame, cosine: bool) -> np.ndarray:
     drawn = to_matrix(drawn.toArrow()["vector"])
     start = np.unique(unit_rows(drawn) if cosine else drawn, axis=0)
     points = candidates.select(F.col("match_id").alias("id"), F.lit(0).alias("group"), "vector")
-    return VectorPasses(points, n_candidates, unit=cosine).fit([(0, start)], max_iterations=0)[0].means
+    return VectorPasses(points, n_candidates, unit=cosine, in_place=True).fit([(0, start)], max_iterations=0)[0].means
 
 
 def _place(candidates: DataFrame, centers: np.ndarray, cosine: bool) -> DataFrame:

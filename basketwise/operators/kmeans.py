@@ -61,11 +61,16 @@ class VectorPasses:
     """Rows of ``id, group, vector``, laid out once for many passes. Use it in a ``with`` block.
 
     With ``lanes``, the rows are copied into groups 0 .. ``lanes`` - 1 with tasks of their own, so that many
-    models on few vectors can be divided by model. With ``unit``, vectors count by direction only.
+    models on few vectors can be divided by model. With ``unit``, vectors count by direction only. With
+    ``in_place``, the rows of a stored table are read where they lie, which is cheaper for one pass in one lane.
     """
 
-    def __init__(self, points: DataFrame, n_rows: int, *, lanes: int = 1, unit: bool = False):
+    def __init__(self, points: DataFrame, n_rows: int, *, lanes: int = 1, unit: bool = False, in_place: bool = False):
         self.spark, self.unit = points.sparkSession, unit
+        if in_place and lanes == 1:
+            self.n_parts = points.rdd.getNumPartitions()
+            self.points = self._each_once = points.withColumn("part", F.spark_partition_id())
+            return
         n_tasks = task_count(self.spark, n_rows * lanes, least_rows=LEAST_TASK_ROWS, most_rows=MOST_TASK_ROWS)
         self.n_parts = ceil(n_tasks / lanes)
         points = points.withColumn("part", bucket(self.n_parts, "id"))

@@ -75,3 +75,11 @@ def test_removing_surplus_copies_leaves_the_other_vectors_where_they_are(spark,
     assert sum(prepared._index(3).sizes.values()) == 2000 - 20 + 4
     assert rows_of(prepared.top_k(vectors, "vector", 3, own_id=vectors.columns[0])) == expected
     assert 0 < moved.written < 1.2 * traffic(spark, lambda: cell_index.CellIndex(prepared.candidates, True)).written
+
+
+def test_finding_the_cells_shuffles_no_vectors(spark):
+    matrix = np.random.default_rng(3).normal(size=(4000, 60))
+    candidates = vector_table(spark, matrix).toDF("match_id", "vector").localCheckpoint()
+    moved = traffic(spark, lambda: cell_index.CellIndex(candidates, True))
+    assert sum(moved.result.sizes.values()) == len(matrix) and len(moved.result.sizes) == 32
+    assert 0 < moved.shuffled < matrix.nbytes / 10
