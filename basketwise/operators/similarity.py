@@ -1,5 +1,7 @@
 """Using the product vectors: neighbours, add-ons for a basket, and customers' places among the products."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,9 @@ from basketwise.functions.vectors import is_nonzero
 from basketwise.operators.baskets import BASKET, basket_lines
 from basketwise.operators.cooccurrence import basket_sets
 from basketwise.operators.search import VectorSearch
-from basketwise.operators.skew import join_lookup
+from basketwise.operators.skew import is_broadcast_size, join_lookup
 from basketwise.operators.vector_sums import sum_product_vectors
-from basketwise.session import run_together
+from basketwise.session import matrix_fits_broadcast, run_together
 from basketwise.sources.scratch import materialize
 
 
@@ -57,9 +59,7 @@ def neighbour_hit_rates(sales: DataFrame, vectors: DataFrame, k: int, known: Dat
         return neighbour_sets(vectors, k) if known is None else known
 
     nearest, baskets = run_together(sales.sparkSession, [find_nearest, lambda: basket_sets(basket_lines(sales))])
-    members = baskets.short.where(F.size("products") > 1).withColumn("product_id", F.explode("products"))
-    outcomes = join_lookup(members, nearest, "product_id", spread_by=["products"])
-    outcomes = outcomes.select("product_id", "n_baskets", F.arrays_overlap("nearest", "products").alias("hit"))
+    outcomes = _short_outcomes(baskets.short.where(F.size("products") > 1), nearest, k)
     if baskets.long is not None:
         outcomes = outcomes.unionByName(_long_outcomes(baskets.long, nearest))
 
@@ -69,6 +69,40 @@ def neighbour_hit_rates(sales: DataFrame, vectors: DataFrame, k: int, known: Dat
     )
 
 
+def _short_outcomes(baskets: DataFrame, nearest: DataFrame, k: int) -> DataFrame:
+    """A shuffled join copies a basket for each member, so lists within the broadcast limit go to the tasks instead."""
+    spark = baskets.sparkSession
+    if not is_broadcast_size(nearest):
+        n_rows, n_ids = nearest.agg(F.count("*"), F.count_distinct("product_id")).first()
+        if 0 < n_ids == n_rows and matrix_fits_broadcast(spark, n_rows, k + 1):
+            table = nearest.toArrow().sort_by("product_id")
+            shared = spark.sparkContext.broadcast((np.int64(table["product_id"]), table["nearest"].combine_chunks()))
+
+            def look_up(batches):
+                for batch in batches:
+                    yield _look_up_hits(batch, *shared.value)
+
+            return baskets.mapInArrow(look_up, "product_id bigint, n_baskets bigint, hit boolean")
+
+    members = baskets.withColumn("product_id", F.explode("products"))
+    outcomes = join_lookup(members, nearest, "product_id", spread_by=["products"])
+    return outcomes.select("product_id", "n_baskets", F.arrays_overlap("nearest", "products").alias("hit"))
+
+
+def _look_up_hits(baskets: pa.RecordBatch, ids: np.ndarray, nearest: pa.ListArray) -> pa.RecordBatch:
+    """The outcomes of the members among the ascending ``ids``, which include all their own ``nearest``."""
+    products, owners = np.asarray(baskets["products"].flatten()), np.int64(baskets["products"].value_parent_indices())
+    places = np.searchsorted(ids, products).clip(max=len(ids) - 1)
+    known = ids[places] == products
+    places, owners = places[known], owners[known]
+    wanted = nearest.take(places)
+    askers = np.asarray(wanted.value_parent_indices())
+    # A basket and a place among the ids make one number.
+    found = np.isin(owners[askers] * len(ids) + np.searchsorted(ids, wanted.flatten()), owners * len(ids) + places)
+    hits = np.bincount(askers[found], minlength=len(places)) > 0
+    return pa.record_batch({"product_id": ids[places], "n_baskets": baskets["n_baskets"].take(owners), "hit": hits})
+
+
 def _long_outcomes(members: DataFrame, nearest: DataFrame) -> DataFrame:
     """In a basket too long to gather, each member looks up just its own few neighbours."""
     with_company = members.groupBy(*BASKET).count().where(F.col("count") > 1).select(*BASKET)

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from basketwise.operators.embeddings import vectors_from_contexts
+from basketwise.operators.similarity import neighbour_hit_rates
 from basketwise.sources.local import small_table
 from tests.comparing import rows_of
 from tests.traffic import traffic
@@ -34,3 +35,13 @@ def test_the_contexts_of_known_products_are_not_shuffled(spark, setting, sales,
     large = traffic(spark, lambda: rows_of(vectors_from_contexts(sales, vectors, 3)))
     assert large.result == small.result and {row[0] for row in large.result} == {-2, -1, 500, 501, 502}
     assert 0 < large.shuffled < 1.2 * small.shuffled
+
+
+@pytest.mark.parametrize("n_vectors", [2, 500], ids=["no neighbours", "many"])
+def test_a_basket_is_not_shuffled_with_each_of_its_members(spark, setting, sales, vectors, n_vectors):
+    vectors = vectors.where(f"product_id < {n_vectors}")
+    small = traffic(spark, lambda: rows_of(neighbour_hit_rates(sales, vectors, 3)))
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    large = traffic(spark, lambda: rows_of(neighbour_hit_rates(sales, vectors, 3)))
+    assert large.result and large.result == small.result
+    assert 0 < large.shuffled < 1.2 * small.shuffled
