@@ -11,10 +11,16 @@ from basketwise.functions.lists import or_empty
 from basketwise.jobs.clusters import fit_clusters
 from basketwise.jobs.reporting import report
 from basketwise.models import ClusterSettings, EmbeddingSettings, vector_width
-from basketwise.operators.baskets import basket_lines
+from basketwise.operators.baskets import BASKET, basket_lines
 from basketwise.operators.catalog import with_names
 from basketwise.operators.clustering import assign_clusters
-from basketwise.operators.embeddings import learn_from_sentences, learn_vectors, sentences, vectors_from_contexts
+from basketwise.operators.embeddings import (
+    learn_from_sentences,
+    learn_vectors,
+    sentences,
+    store_sentences,
+    vectors_from_contexts,
+)
 from basketwise.operators.recommending import as_lists
 from basketwise.operators.search import VectorSearch
 from basketwise.operators.serving import CHECKOUT_OFFERS
@@ -48,7 +54,10 @@ def train_embeddings(
     lines = read_sales(spark, sales)
 
     def learn() -> DataFrame:
-        baskets = hold_out_customers(materialize(sentences(basket_lines(lines), settings.window)))
+        sides = hold_out_customers(sentences(basket_lines(lines), settings.window))
+        # Training never asks whose basket it reads, so only the published ones are stored with their keys.
+        keys = {key: F.when(F.col("side") == "validation", F.col(key)) for key in BASKET}
+        baskets = store_sentences(sides.withColumns(keys))
         training, validation = (baskets.where(F.col("side") == side).drop("side") for side in ("train", "validation"))
         publishing = [partial(publish, validation, validation_baskets)] if validation_baskets else []
         return run_together(spark, [partial(learn_from_sentences, training, settings), *publishing])[0]
